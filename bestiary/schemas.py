@@ -169,3 +169,5 @@ ASSET_RUNS = DeclaredTable(
 )
 # Of two attempts to build one asset, the one that is greater in these columns is the later.
 RUN_ORDER = ("finished_at", "event_id")
+
+DECLARED_TABLES = (CREATURES, *REFRESH_SOURCES, CSV_RECORDS, CHANGES, ASSETS, ASSET_DEPS, ASSET_RUNS)
