@@ -31,25 +31,23 @@ def named_entries(entries: Column | str) -> Column:
 def column_changes(old: str, new: str) -> Column:
     """(column_name, change_kind, old_dtype, new_dtype) for each column that differs between two schemas.
 
-    Names match exactly and in any order, and the first entry of a repeated name counts. The result is
-    null if either schema is.
+    Names match exactly and in any order, and the first entry of a repeated name counts. Without an
+    ``old`` schema nothing differs.
     """
-    return F.expr(f"""filter(
-        transform(
-            transform(
-                array_compact(array_union({old}.column_name, {new}.column_name)),
-                name -> struct(
-                    name AS column_name,
-                    get({old}, int(array_position({old}.column_name, name)) - 1) AS old,
-                    get({new}, int(array_position({new}.column_name, name)) - 1) AS new)),
-            pair -> struct(
-                pair.column_name AS column_name,
-                CASE WHEN pair.old IS NULL THEN 'added'
-                    WHEN pair.new IS NULL THEN 'removed'
-                    WHEN NOT pair.old.dtype <=> pair.new.dtype THEN 'retyped' END AS change_kind,
-                pair.old.dtype AS old_dtype,
-                pair.new.dtype AS new_dtype)),
-        change -> change.change_kind IS NOT NULL)""")
+    pairs = f"""transform(
+        array_compact(array_union({old}.column_name, {new}.column_name)),
+        name -> struct(
+            name AS column_name,
+            get({old}, int(array_position({old}.column_name, name)) - 1) AS old,
+            get({new}, int(array_position({new}.column_name, name)) - 1) AS new))"""
+    judged = f"""transform({pairs}, pair -> struct(
+        pair.column_name AS column_name,
+        CASE WHEN pair.old IS NULL THEN 'added'
+            WHEN pair.new IS NULL THEN 'removed'
+            WHEN NOT pair.old.dtype <=> pair.new.dtype THEN 'retyped' END AS change_kind,
+        pair.old.dtype AS old_dtype,
+        pair.new.dtype AS new_dtype))"""
+    return F.expr(f"if({old} != {new}, filter({judged}, change -> change.change_kind IS NOT NULL), array())")
 
 
 def _lookup(table: dict[str, str], key: Column) -> Column:

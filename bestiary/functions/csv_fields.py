@@ -1,38 +1,92 @@
-"""The strict CSV dialect of the deliveries, as SQL expressions.
+"""The strict CSV dialect of the deliveries, as SQL expressions over a record's text.
 
-Spark's CSV reader repairs broken quoting and accepts numbers such as ``1e3`` or ``1,5``. A load has to
-reject those and say why, so fields are split and typed with regular expressions instead.
+Spark's CSV parser repairs broken quoting and accepts numbers such as ``1e3`` or ``1,5``. A load has to reject
+those and say why, so records are judged by regular expressions, and only sound ones reach the parser.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType
+from collections.abc import Mapping
+
+from pyspark.sql.types import BooleanType, DataType, DecimalType, DoubleType, LongType, StringType
+
+from bestiary.functions.sql import sql_array
+
+Types = Mapping[str, DataType]
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
-SOUND_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+SOUND_RECORD = rf"{FIELD}(?:,{FIELD})*+"
+
+_FRACTION = r"(?:\.[0-9]++)?+"
+INTEGER = "-?[0-9]++"
+NUMBER = INTEGER + _FRACTION
+BOOLEAN = "(?i:true|false|1|0)"
+
+
+def matches_sql(text: str, pattern: str) -> str:
+    """Whether the whole of ``text`` matches."""
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+
+
+def raw_fields_sql(record: str) -> str:
+    """The fields of a soundly quoted record, still in their quotes."""
+    return f"regexp_extract_all({record} || ',', r'({FIELD}),')"
+
+
+def unquoted_sql(field: str) -> str:
+    """The text that a raw field stands for; null if it is empty."""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field} END"""
+
+
+def shape_fault_sql(record: str, width: int | str) -> str:
+    """Why a record isn't ``width`` soundly quoted fields; null if it is."""
+    return f"""CASE WHEN NOT {matches_sql(record, SOUND_RECORD)} THEN 'bad_quoting'
+        WHEN size({raw_fields_sql(record)}) != {width} THEN 'bad_field_count' END"""
+
+
+def fault_sql(record: str, types: Types) -> str:
+    """Why a record doesn't fit the columns; null if it does. A single match clears nearly all good records."""
+    surely_fits = ",".join(map(_surely_fitting_field, types.values()))
+    bad_value = f"if({misfit_sql(record, types)} IS NULL, NULL, 'bad_value')"
+    return f"if({matches_sql(record, surely_fits)}, NULL, coalesce({shape_fault_sql(record, len(types))}, {bad_value}))"
+
+
+def misfit_sql(record: str, types: Types) -> str:
+    """The first column whose field is malformed or too big, in a record of the right shape; else null."""
+    kinds = sql_array(kind.simpleString() for kind in types.values())
+    tests = " ".join(f"WHEN '{kind.simpleString()}' THEN {_fits_sql(kind)}" for kind in dict.fromkeys(types.values()))
+    fits = f"""transform(
+        transform({raw_fields_sql(record)}, raw -> {unquoted_sql("raw")}),
+        (field, place) -> field IS NULL OR CASE {kinds}[place] {tests} END)"""
+    return f"get({sql_array(types)}, int(array_position({fits}, false)) - 1)"
 
-INTEGER = r"\A-?[0-9]++\z"
-NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-BOOLEAN = r"(?i)\A(?:true|false|1|0)\z"
 
+def values_sql(record: str, types: Types) -> str:
+    """A struct of the values of a faultless record. Booleans stay text, as the parser doesn't know 1 and 0."""
+    parsed_as = {name: StringType() if kind == BooleanType() else kind for name, kind in types.items()}
+    schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in parsed_as.items())
+    # The parser takes U+FFFF for the end of a line unless it stands in quotes.
+    all_quoted = f"""array_join(
+        transform({raw_fields_sql(record)}, raw -> if(startswith(raw, '"'), raw, '"' || raw || '"')), ',')"""
+    return rf"""from_csv(if(contains({record}, '\uFFFF'), {all_quoted}, {record}), '{schema}', map('escape', '"'))"""
 
-def split_fields(column: str) -> Column:
-    """A record's unquoted fields, empty ones as null; null if its quoting is broken."""
-    return F.expr(f"""CASE WHEN {column} RLIKE r'{SOUND_RECORD}' THEN transform(
-        regexp_extract_all({column} || ',', r'({FIELD}),'),
-        field -> CASE WHEN field IN ('', '""') THEN NULL
-            WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-            ELSE field END) END""")
 
+def _surely_fitting_field(kind: DataType) -> str:
+    """A pattern for the fields of a type that have too few digits to overflow it."""
+    if kind == StringType():
+        return FIELD
+    digits = kind.precision - kind.scale - 1 if isinstance(kind, DecimalType) else 18
+    whole = f"-?[0-9]{{1,{digits}}}+"
+    value = {BooleanType(): BOOLEAN, LongType(): whole}.get(kind, whole + _FRACTION)
+    return f'(?:{value}|"(?:{value})?")?+'
 
-def typed_sql(text: str, kind: DataType) -> str:
-    """SQL that reads the expression ``text`` as ``kind``, giving null if it is malformed or too big.
 
-    Doubles are the exception: one that is too big comes out infinite.
-    """
-    if isinstance(kind, StringType):
-        return text
-    pattern = BOOLEAN if isinstance(kind, BooleanType) else INTEGER if isinstance(kind, IntegralType) else NUMBER
-    return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {kind.simpleString()}), NULL)"
+def _fits_sql(kind: DataType) -> str:
+    if kind == StringType():
+        return "true"
+    pattern = {BooleanType(): BOOLEAN, LongType(): INTEGER}.get(kind, NUMBER)
+    value = f"try_cast(field AS {kind.simpleString()})"
+    in_range = f"abs({value}) < double('Infinity')" if kind == DoubleType() else f"{value} IS NOT NULL"
+    return f"{matches_sql('field', pattern)} AND {in_range}"

@@ -14,16 +14,17 @@ ZeroHeight = Literal["null", "infinity", "error"]
 MEASURES = ("weight_kilograms", "height_meters")
 
 # Summed as decimals, so that only a total beyond 64 bits gives null, not a partial sum.
-BASE_STATS_SQL = f"try_cast({' + '.join(f'cast({stat} AS decimal(19, 0))' for stat in STATS)} AS bigint)"
+_STAT_SUM_SQL = " + ".join(f"cast({stat} AS decimal(19, 0))" for stat in STATS)
+BASE_STATS_SQL = f"try_cast({_STAT_SUM_SQL} AS bigint)"
 
 # Integer arithmetic: a double quotient would be inexact above 2^53 steps.
 HATCH_TIME_SQL = "egg_steps div 100 + if(egg_steps % 100 > 0, 1, 0)"
 
 # Dividend and divisor of the BMI in each precision. For "double" both are scaled to whole numbers
-# first, so the division rounds once and equal fractions give the same double.
+# first, so only the division is inexact and equal fractions give the same double.
 _BMI_TERMS = {
     "single": ("double(weight_kilograms)", "double(float(height_meters) * float(height_meters))"),
-    "double": ("double(weight_kilograms * 10000)", "double(height_meters * height_meters * 10000)"),
+    "double": ("rint(double(weight_kilograms) * 10000)", "pow(rint(double(height_meters) * 100), 2)"),
     "decimal": ("weight_kilograms", "height_meters * height_meters"),
 }
 _AT_ZERO_HEIGHT = {
@@ -71,6 +72,11 @@ def base_stats() -> Column:
     return F.expr(BASE_STATS_SQL)
 
 
+def stat_sum() -> Column:
+    """The sum of the six stats as a double, for means: it is null only if a stat is."""
+    return F.expr(f"double({_STAT_SUM_SQL})")
+
+
 def egg_hatch_time() -> Column:
     """Egg steps in hundreds, rounded up."""
     return F.expr(HATCH_TIME_SQL)

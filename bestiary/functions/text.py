@@ -1,4 +1,4 @@
-"""Readings of the catalogue's free-text columns, and quoting for generated SQL."""
+"""Readings of the catalogue's free-text columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +19,3 @@ def list_items(column: str) -> Column:
     """The distinct, lower-cased items of a list-like text, sorted by code point."""
     items = F.transform(F.split(column, ","), lambda item: F.lower(F.btrim(item, F.lit(_LIST_PUNCTUATION))))
     return F.sort_array(F.array_distinct(F.array_remove(items, "")))
-
-
-def sql_name(*parts: str) -> str:
-    """A Spark SQL identifier that survives spaces, dots and backticks in its parts."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def sql_text(value: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,57 +1,73 @@
 """Reachability and build order in a directed graph of any depth.
 
-Edges are cut into even blocks by the id of the node they lead to. A sweep hands the known labels to every
-block, follows the edges inside each block as far as they go, and merges what the blocks found. Ids that
+Edges are cut into even blocks by the id of the node they lead to. A sweep joins the known labels to the
+edges, follows the edges inside each block as far as they go, and merges what the blocks found. Ids that
 were handed out together share a block, so the number of sweeps follows how often a path changes block,
 not how long it is. The edges of a hub are simply spread over several blocks.
 """
 
+import heapq
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.materialize import Measured, materialize, measure
-from bestiary.shipping import ship_with_tasks
 from bestiary.session import shuffle_partitions
+from bestiary.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A block is held in memory by one task, and is not worth a task of its own if it is tiny.
-MOST_BLOCK_EDGES = 2_000_000
+MOST_BLOCK_EDGES = 500_000
 FEWEST_BLOCK_EDGES = 2_000
 
+_UNKNOWN = -1
 
-class Graph:
-    """A graph given by rows of (source, target), both bigint. Repeated edges count once."""
 
-    def __init__(self, edges: DataFrame, blocks: int | None = None) -> None:
-        distinct = measure(edges.select("source", "target").distinct())
-        worthwhile = min(shuffle_partitions(edges.sparkSession), 1 + distinct.count // FEWEST_BLOCK_EDGES)
-        self.block_count = blocks or max(worthwhile, 1 + distinct.count // MOST_BLOCK_EDGES)
-        in_ranges = distinct.rows.repartitionByRange(self.block_count, "target", "source")
-        self.edges = materialize(in_ranges.withColumn("block", F.spark_partition_id()))
+class Graph:
+    """Distinct ``edges`` (source, target, block), in ``block_count`` blocks that are ranges of targets."""
+
+    def __init__(self, edges: DataFrame, block_count: int) -> None:
+        self.edges = edges
+        self.block_count = block_count
+
+    @classmethod
+    def from_edges(cls, edges: DataFrame, block_count: int | None = None) -> "Graph":
+        """The graph given by rows of (source, target), both bigint. Repeated edges count once."""
+        if block_count is None:
+            count = edges.count()
+            worthwhile = min(shuffle_partitions(edges.sparkSession), 1 + count // FEWEST_BLOCK_EDGES)
+            block_count = max(worthwhile, 1 + count // MOST_BLOCK_EDGES)
+        in_ranges = edges.select("source", "target").distinct().repartitionByRange(block_count, "target", "source")
+        return cls(materialize(in_ranges.withColumn("block", F.spark_partition_id())), block_count)
+
+    def leaving(self, nodes: Measured) -> "Graph":
+        """The graph of just the edges that start at one of the ``nodes``, a column ``node``."""
+        sources = nodes.select(F.col("node").alias("source"))
+        return Graph(materialize(lookup_join(self.edges, sources, ["source"], "semi")), self.block_count)
 
     def nearest_seed(self, seeds: DataFrame) -> Measured:
-        """(node, hops, seed) for the ``seeds``, a column ``node``, and for all that they reach.
+        """(node, hops, seed) for the distinct ``seeds``, a column ``node``, and for all that they reach.
 
         ``hops`` is the length of the shortest path from a seed, and ``seed`` the lowest one that near.
         """
-        labels = measure(seeds.selectExpr("node", "0L AS hops", "node AS seed").distinct())
+        labels = measure(seeds.selectExpr("node", "0L AS hops", "node AS seed"))
         while True:
-            offers = self._sweep(labels, _relax, "node bigint, hops bigint, seed bigint")
+            offers = self._sweep(labels, _shortest_paths, "node bigint, hops bigint, seed bigint")
             best = (
-                labels.rows.selectExpr("node", "hops", "seed", "false AS is_new")
+                labels.rows.withColumn("is_new", F.lit(False))
                 .unionByName(offers.withColumn("is_new", F.lit(True)))
                 .groupBy("node")
                 .agg(F.min(F.struct("hops", "seed", "is_new")).alias("best"))
             )
-            labels = measure(best.select("node", "best.*"), improved=F.count_if("is_new"))
-            if not labels.figures["improved"]:
-                return labels.select("node", "hops", "seed")
+            merged = measure(best.select("node", "best.*"), improved=F.count_if("is_new"))
+            labels = merged.select("node", "hops", "seed")
+            if not merged.figures["improved"]:
+                return labels
 
     def waves(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` with a ``wave``: 1 without incoming edges, else 1 more than the latest node before it.
@@ -62,61 +78,54 @@ class Graph:
         settled = measure(roots.selectExpr("node", "1L AS wave"))
         first_wave = settled.rows
         while True:
-            reports = self._sweep(settled, _settle, "node bigint, wave bigint, waiting bigint")
+            reports = self._sweep(settled, _settle_waves, "node bigint, wave bigint, waiting bigint")
             ready = reports.groupBy("node").agg(F.max("wave").alias("wave"), F.sum("waiting").alias("waiting"))
             settled, before = measure(first_wave.unionByName(ready.where("waiting = 0").drop("waiting"))), settled
             if settled.count == before.count:
                 return lookup_join(nodes, settled, ["node"], "left")
 
     def _sweep(self, labels: Measured, in_block: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-        """Run ``in_block`` on each block's edges, which carry their source's labels, or -1 if it has none."""
+        """Run ``in_block`` on each block's edges (node, target), which carry the labels of their ``node``."""
         edges = self.edges.withColumnRenamed("source", "node")
-        labelled = lookup_join(edges, labels, ["node"], "left").fillna(-1)
+        labelled = lookup_join(edges, labels, ["node"], "left").fillna(_UNKNOWN)
         return labelled.repartitionById(self.block_count, "block").groupBy("block").applyInPandas(in_block, schema)
 
 
-def _number_nodes(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's node ids in order, and each edge's source and target as places in that list."""
-    ids, places = np.unique(np.concatenate([edges["node"], edges["target"]]), return_inverse=True)
-    return ids, places[: len(edges)], places[len(edges) :]
-
+def _targets_by_source(edges: pd.DataFrame) -> dict[int, list[int]]:
+    targets = defaultdict(list)
+    for source, target in zip(edges["node"], edges["target"], strict=True):
+        targets[source].append(target)
+    return targets
 
-def _relax(edges: pd.DataFrame) -> pd.DataFrame:
-    """The best (hops, seed) that this block's edges offer each node."""
-    ids, sources, targets = _number_nodes(edges)
-    reached = edges["hops"].to_numpy() >= 0
-    seeds, seed_places = np.unique(edges["seed"].to_numpy()[reached], return_inverse=True)
-    # One integer per node orders first by hops and then by seed.
-    hop, unreached = max(len(seeds), 1), np.iinfo(np.int64).max
-    labels = np.full(len(ids), unreached)
-    labels[sources[reached]] = edges["hops"].to_numpy()[reached] * hop + seed_places
 
-    given, active = labels.copy(), reached
-    while active.any():
-        before = labels.copy()
-        np.minimum.at(labels, targets[active], labels[sources[active]] + hop)
-        active = (labels < before)[sources]
-    better = labels < given
-    hops, seed_places = np.divmod(labels[better], hop)
-    return pd.DataFrame({"node": ids[better], "hops": hops, "seed": seeds[seed_places]})
+def _shortest_paths(edges: pd.DataFrame) -> pd.DataFrame:
+    """The best (hops, seed) that this block's edges offer each node, by Dijkstra's algorithm."""
+    reached = edges.loc[edges["hops"] != _UNKNOWN, ["hops", "seed", "node"]]
+    given = set(reached.itertuples(index=False, name=None))
+    targets, queue, best = _targets_by_source(edges), sorted(given), {}
+    while queue:
+        hops, seed, node = label = heapq.heappop(queue)
+        if node not in best:
+            best[node] = label
+            for target in targets[node]:
+                heapq.heappush(queue, (hops + 1, seed, target))
+    return pd.DataFrame(list(set(best.values()) - given), columns=reached.columns)
 
 
-def _settle(edges: pd.DataFrame) -> pd.DataFrame:
+def _settle_waves(edges: pd.DataFrame) -> pd.DataFrame:
     """For each target: the wave that this block's edges call for, and how many of them are still open."""
-    ids, sources, targets = _number_nodes(edges)
-    waves = np.full(len(ids), -1)
-    waves[sources] = edges["wave"]
+    settled = edges[edges["wave"] != _UNKNOWN]
+    given = dict(zip(settled["node"], settled["wave"], strict=True))
+    targets, waiting, waves = _targets_by_source(edges), Counter(edges["target"]), defaultdict(int)
     # The block's first and last target may have more edges next door, so only the merge can settle them.
-    is_inner = np.zeros(len(ids), dtype=bool)
-    is_inner[targets] = True
-    is_inner[[targets.min(), targets.max()]] = False
-
-    while True:
-        waiting = np.bincount(targets[waves[sources] < 0], minlength=len(ids))
-        called_for = np.zeros(len(ids), dtype=np.int64)
-        np.maximum.at(called_for, targets, waves[sources] + 1)
-        ready = is_inner & (waves < 0) & (waiting == 0)
-        if not ready.any():
-            own = np.unique(targets)
-            return pd.DataFrame({"node": ids[own], "wave": called_for[own], "waiting": waiting[own]})
-        waves[ready] = called_for[ready]
+    shared = {min(waiting), max(waiting)}
+    ready = list(given.items())
+    while ready:
+        node, wave = ready.pop()
+        for target in targets[node]:
+            waves[target] = max(waves[target], wave + 1)
+            waiting[target] -= 1
+            if not waiting[target] and target not in given and target not in shared:
+                ready.append((target, waves[target]))
+    reports = [(node, waves[node], open_edges) for node, open_edges in waiting.items()]
+    return pd.DataFrame(reports, columns=["node", "wave", "waiting"])

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.text import sql_name
+from bestiary.functions.sql import sql_name, sql_names
 from bestiary.operators.materialize import Measured, measure
 from bestiary.operators.shape import rename, require_columns, stack
 from bestiary.schemas import SchemaError
@@ -110,7 +110,7 @@ def is_hot_sql(keys: Sequence[str], hot_keys: Sequence[HotKey]) -> str:
 
 
 def _hash_sql(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(sql_name, columns))})"
+    return f"xxhash64({sql_names(columns)})"
 
 
 def _spread(
@@ -133,12 +133,11 @@ def _salted(table: DataFrame, index: int, keys: Sequence[str], hot_keys: Sequenc
     rules = ", ".join(
         f"{hot.key_hash}L, struct({hot.salts} AS salts, {hot.largest_table == index} AS deals)" for hot in hot_keys
     )
-    salts = """CASE WHEN _hot IS NULL THEN array(0)
-        WHEN _hot.deals THEN array(int(pmod(_row_hash, _hot.salts)))
+    salts = f"""CASE WHEN _hot IS NULL THEN array(0)
+        WHEN _hot.deals THEN array(pmod(hash(spark_partition_id(), {sql_names(table.columns)}), _hot.salts))
         ELSE sequence(0, _hot.salts - 1) END"""
-    marked = table.selectExpr(
-        "*",
-        f"if({is_hot_sql(keys, hot_keys)}, map({rules})[{_hash_sql(keys)}], NULL) AS _hot",
-        f"xxhash64(spark_partition_id(), {_hash_sql(table.columns)}) AS _row_hash",
+    return (
+        table.selectExpr("*", f"if({is_hot_sql(keys, hot_keys)}, map({rules})[{_hash_sql(keys)}], NULL) AS _hot")
+        .selectExpr("* EXCEPT (_hot)", f"{salts} AS _salts")
+        .selectExpr("* EXCEPT (_salts)", f"explode(_salts) AS {_SALT}")
     )
-    return marked.selectExpr("*", f"explode({salts}) AS {_SALT}").drop("_hot", "_row_hash")

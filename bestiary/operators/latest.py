@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bestiary.functions.text import sql_name
+from bestiary.functions.sql import sql_names
 from bestiary.operators.joins import lookup_join
-from bestiary.operators.materialize import measure
+from bestiary.operators.materialize import Measured
 from bestiary.operators.shape import project
 
 
@@ -16,8 +16,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Every task reduces its own rows first, so a hot key sends one row per task through the shuffle.
     """
-    others = ", ".join(sql_name(name) for name in rows.columns if name not in keys)
-    winner = F.expr(f"max_by(struct({others}), struct({', '.join(map(sql_name, order))})) AS _winner")
+    others = [name for name in rows.columns if name not in keys]
+    winner = F.expr(f"max_by(struct({sql_names(others)}), struct({sql_names(order)})) AS _winner")
     return project(rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*"), rows.columns)
 
 
@@ -30,21 +30,23 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return rows.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
 
 
-def overlay(state: DataFrame, updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def overlay(state: DataFrame, updates: Measured, key: str, order: Sequence[str]) -> DataFrame:
     """``state`` with each updated key reduced to its one latest row, whichever side that is on.
 
     State rows with a null ``order`` have never been updated: their keys may repeat or be null, and any
-    update beats them. Rows of untouched keys pass through unshuffled while the updated keys are few.
+    update beats them. While the updates are few, the rows of other keys aren't shuffled; otherwise every
+    row is shuffled once.
     """
-    touched = measure(updates.select(key).distinct())
-    rivals = lookup_join(state.where(F.col(order[0]).isNotNull()), touched, [key], "semi")
-    winners = latest_per_key(rivals.unionByName(updates), [key], order)
-    return lookup_join(state, touched, [key], "anti").unionByName(winners)
-
-
-def newer_than(updates: DataFrame, state: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Of ``updates``, one per key, those later than what ``state`` holds for their key."""
-    updated = state.where(F.col(order[0]).isNotNull()).select(key, F.struct(*order).alias("_held"))
-    held = lookup_join(updated, updates.select(key), [key], "semi")
-    is_newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
-    return project(updates.join(held, key, "left").where(is_newer), updates.columns)
+    touched, was_updated = updates.select(key), F.col(order[0]).isNotNull()
+    if touched.is_small:
+        bystanders, rivals = state, lookup_join(state.where(was_updated), touched, [key], "semi")
+    else:
+        bystanders, rivals = state.where(~was_updated), state.where(was_updated)
+    winners = latest_per_key(rivals.unionByName(updates.rows), [key], order)
+    return lookup_join(bystanders, touched, [key], "anti").unionByName(winners)
+
+
+def newer_than(updates: DataFrame, held: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The ``updates`` that are later than what is ``held`` for their key. Both have one row per key."""
+    compared = updates.join(held.select(key, F.struct(*order).alias("_held")), key, "left")
+    return project(compared.where(F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))), updates.columns)

@@ -1,33 +1,48 @@
 """Reliable checkpoints, optionally with figures gathered while they are written."""
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
-from bestiary.functions.text import sql_name
+from bestiary.functions.sql import sql_name
 from bestiary.paths import shared_folder
 from bestiary.session import broadcast_limit
 
-# Room for a fixed-width value, or for the pointer to a variable-width one, with its share of row overhead.
-VALUE_BYTES = 12
+# Room for a fixed-width value, or for the pointer to a longer one, with its share of row overhead.
+_VALUE_BYTES = 12
+_WIDE_DECIMAL_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Measured:
-    """Rows whose number and size are known from the data, not estimated from a plan."""
+    """Rows with upper bounds on their number and size that come from the data, not from a plan's estimate.
+
+    ``content_bytes`` is the total length of their texts and arrays, if that is known.
+    """
 
     rows: DataFrame
     count: int
-    size_bytes: int
-    figures: dict[str, Any]
+    content_bytes: float = math.inf
+    figures: dict[str, Any] = field(default_factory=dict)
 
     def select(self, *columns: Column | str) -> "Measured":
-        """Some of the columns, perhaps renamed; the size stays as an upper bound."""
+        """Some of the columns, perhaps renamed."""
         return replace(self, rows=self.rows.select(*columns))
 
+    def where(self, condition: Column | str) -> "Measured":
+        """Some of the rows. Unless all of them are small already, those are measured again."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows) if self.is_small else measure(rows)
+
+    @property
+    def size_bytes(self) -> float:
+        schema = self.rows.schema
+        return self.count * _fixed_bytes(schema) + (self.content_bytes if _content_sizes("", schema) else 0)
+
     @property
     def is_small(self) -> bool:
         """Whether the rows fit under the session's broadcast threshold, and so into one task."""
@@ -41,7 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and compute named aggregates over them in the same pass."""
+    """Materialize ``rows`` and compute named aggregates over them in the same pass.
+
+    They are gathered in the job's last stage, where Spark counts a task once however often it had to run.
+    """
     figures = Observation()
     stored = materialize(rows.observe(figures, *(value.alias(name) for name, value in aggregates.items())))
     return stored, figures.get
@@ -49,20 +67,29 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 
 def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     """Materialize ``rows`` and note how big they are. Any ``aggregates`` end up in ``figures``."""
-    row_bytes = " + ".join(_size_sql(sql_name(field.name), field.dataType) for field in rows.schema)
-    stored, figures = materialize_with(rows, count=F.count("*"), size=F.expr(f"sum({row_bytes})"), **aggregates)
-    return Measured(stored, figures.pop("count"), figures.pop("size") or 0, figures)
+    content = F.expr(f"sum({' + '.join(['0L', *_content_sizes('', rows.schema)])})")
+    stored, figures = materialize_with(rows, count=F.count("*"), content=content, **aggregates)
+    return Measured(stored, figures.pop("count"), figures.pop("content") or 0, figures)
+
+
+def _fixed_bytes(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return _VALUE_BYTES + sum(_fixed_bytes(member.dataType) for member in kind)
+    is_wide = isinstance(kind, DecimalType) and kind.precision > 18
+    return _VALUE_BYTES + (_WIDE_DECIMAL_BYTES if is_wide else 0)
 
 
-def _size_sql(value: str, kind: DataType) -> str:
-    content = "0"
+def _content_sizes(value: str, kind: DataType) -> list[str]:
+    """SQL for the length of each variable-width part of ``value``, which is empty for the row itself."""
     if isinstance(kind, StringType | BinaryType):
-        content = f"octet_length({value})"
-    elif isinstance(kind, StructType):
-        content = " + ".join(_size_sql(f"{value}.{sql_name(field.name)}", field.dataType) for field in kind)
-    elif isinstance(kind, ArrayType):
-        content = f"aggregate({value}, 0L, (total, item) -> total + {_size_sql('item', kind.elementType)})"
-    elif isinstance(kind, MapType):
+        return [f"coalesce(octet_length({value}), 0)"]
+    if isinstance(kind, StructType):
+        members = {".".join(filter(None, [value, sql_name(member.name)])): member.dataType for member in kind}
+        return [size for member in members.items() for size in _content_sizes(*member)]
+    if isinstance(kind, ArrayType):
+        item = " + ".join([str(_fixed_bytes(kind.elementType)), *_content_sizes("item", kind.elementType)])
+        return [f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"]
+    if isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        content = _size_sql(f"map_entries({value})", ArrayType(entry))
-    return f"({VALUE_BYTES}L + coalesce({content}, 0))"
+        return _content_sizes(f"map_entries({value})", ArrayType(entry))
+    return []

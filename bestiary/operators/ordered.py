@@ -12,8 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bestiary.functions.sql import sql_array
 from bestiary.operators.joins import find_hot_keys, is_hot_sql, lookup_join, null_safe_join
-from bestiary.operators.materialize import VALUE_BYTES, Measured, materialize_with, measure
+from bestiary.operators.materialize import Measured, materialize_with, measure
+from bestiary.session import session_settings, shuffle_partitions
 
 Order = Sequence[Column | str]
 # A function with the signature of ``scan``.
@@ -21,6 +23,11 @@ Scanner = Callable[..., DataFrame]
 
 _BLOCK, _SEQUENCE, _ORIGIN, _WHOLE = "_block", "_sequence", "_origin", "_whole"
 
+# Spark finds the boundaries by collecting a sample of the sort keys. With many partitions and a key as wide
+# as the row, its default sample would run to gigabytes, so it is thinned to about this many values.
+_MOST_SAMPLED_VALUES = 5_000_000
+_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -117,7 +124,6 @@ def scan_tally(tally: DataFrame, group: Sequence[str], order: Order, /, **sums:
         scanned = scan_tally(tally.withColumn(_WHOLE, F.lit(0)), [_WHOLE], order, **sums)
         return replace(scanned, rows=scanned.rows.drop(_WHOLE))
     stored = measure(tally)
-    stored = replace(stored, size_bytes=stored.size_bytes + stored.count * len(sums) * VALUE_BYTES)
     method = _scan_whole_groups if stored.is_small else scan
     return replace(stored, rows=method(stored.rows, group, order, **sums))
 
@@ -150,7 +156,7 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     for block, size, first_sequence in sorted(extents):
         shifts[block] = next_position - first_sequence
         next_position += size
-    position = F.expr(f"{_SEQUENCE} + array({', '.join(f'{shift}L' for shift in shifts)})[{_BLOCK}]")
+    position = F.expr(f"{_SEQUENCE} + {sql_array(shifts, 'bigint')}[{_BLOCK}]")
     return blocks.withColumn(name, position).drop(_ORIGIN, _BLOCK, _SEQUENCE)
 
 
@@ -174,7 +180,11 @@ def _cut_into_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
         .sortWithinPartitions(*order)
         .withColumns({_BLOCK: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})
     )
-    blocks, figures = materialize_with(numbered, last_block=F.max(_BLOCK))
+    spark = rows.sparkSession
+    affordable = max(1, _MOST_SAMPLED_VALUES // (len(order) * shuffle_partitions(spark)))
+    thinner = {_SAMPLE_SETTING: str(affordable)} if affordable < int(spark.conf.get(_SAMPLE_SETTING)) else {}
+    with session_settings(spark, thinner):
+        blocks, figures = materialize_with(numbered, last_block=F.max(_BLOCK))
     return blocks, (figures["last_block"] or 0) + 1
 
 

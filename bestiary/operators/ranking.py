@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.text import sql_name
+from bestiary.functions.sql import sql_name
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.ordered import restart_per_group, scan_tally, sum_before, with_position
 

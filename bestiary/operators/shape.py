@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bestiary.functions.text import sql_name
+from bestiary.functions.sql import sql_name
 from bestiary.schemas import HEADER_NAMES, SchemaError
 
 _PLAIN_NAMES = {header.lower(): plain for plain, header in HEADER_NAMES.items()}
@@ -48,8 +48,8 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str | StructType) -> DataFrame:
     """A few rows of metadata as a DataFrame. Going through Arrow keeps Python workers out of the plan."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(schema.names)})
     return spark.createDataFrame(table, schema).coalesce(1)

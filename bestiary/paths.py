@@ -33,8 +33,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._file_system.isFile(self._path)
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """What lies directly in this folder."""
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
     def absolute(self) -> str:
         return self._file_system.makeQualified(self._path).toString()

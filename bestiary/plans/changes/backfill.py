@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bestiary.functions.sql import sql_array
 from bestiary.functions.times import local_day
 from bestiary.operators.joins import lookup_join
-from bestiary.operators.materialize import materialize
+from bestiary.operators.materialize import measure
 from bestiary.operators.shape import stack
 from bestiary.paths import output_folder
 from bestiary.plans.profile.build import in_generation
 from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
+from bestiary.session import concurrently
 from bestiary.sinks.partitions import replace_partitions
 from bestiary.sources.tables import read_table
 
@@ -33,15 +35,18 @@ def type_count_backfill(
     is rebuilt: a row adds 1 to its type when it starts to count and takes 1 away when it is superseded.
     """
     changes = read_table(spark, source, CHANGES).withColumn("day", local_day("received_at", time_zone))
-    # One value per calendar day, whatever the number of changes.
-    arrival_days = sorted(row.day for row in changes.select("day").distinct().collect())
+    # The days are one value per calendar day, whatever the number of changes.
+    arrival_days, reigns = concurrently(
+        spark,
+        lambda: sorted(row.day for row in changes.select("day").distinct().collect()),
+        lambda: measure(_reigns(changes.where("id IS NOT NULL"), generation)),
+    )
     due = [day for day in arrival_days if days is None or day in days]
 
-    reigns = materialize(_reigns(changes.where("id IS NOT NULL"), generation))
-    first_changed = reigns.where("is_first").selectExpr("id", "day AS until")
-    release = read_table(spark, source, CREATURES).where(in_generation(generation)).select("id", "type_1")
-    release = lookup_join(release, first_changed, ["id"], "left")
-    counted = stack([release.withColumn("day", F.lit(min(arrival_days, default=date.max))), reigns.where("counts")])
+    first_changed = reigns.select("id", F.col("day").alias("until"), "is_first").where("is_first")
+    release = read_table(spark, source, CREATURES).where(in_generation(generation))
+    release = release.select("id", "type_1", F.lit(min(arrival_days, default=date.max)).alias("day"))
+    counted = stack([lookup_join(release, first_changed, ["id"], "left"), reigns.rows.where("counts")])
 
     counts = _daily_counts(counted, due).hint("rebalance", "refresh_day")
     return replace_partitions(counts, output_folder(spark, target) / DAILY_COUNTS_TABLE, "refresh_day", days)
@@ -73,7 +78,7 @@ def _reigns(changes: DataFrame, generation: int) -> DataFrame:
 def _daily_counts(counted: DataFrame, due: Sequence[date]) -> DataFrame:
     """For each due day and type, how many (type_1, day, until) periods cover it."""
     by_day = Window.partitionBy("type_1").orderBy("day")
-    due_days = f"cast(array({', '.join(repr(day.isoformat()) for day in due)}) AS array<date>)"
+    due_days = sql_array(due, "date")
     return (
         counted.selectExpr("type_1", "stack(2, day, 1L, until, -1L) AS (day, step)")
         .where("day IS NOT NULL")

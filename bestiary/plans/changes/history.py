@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import base_stats
+from bestiary.functions.sql import sql_names
 from bestiary.operators.latest import latest_per_key
 from bestiary.operators.ordered import Scanner, following, previous, scan_groups, sum_before
 from bestiary.paths import output_folder
-from bestiary.schemas import CHANGES, CREATURES
+from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 
 HISTORY_TABLE = "creature_history"
-_PERIOD_COLUMNS = ("id", "version_no", "change_id", "valid_from", "valid_to")
+STATE_COLUMNS = [name for name in CREATURES.columns if name != "id"]
 
 
 def creature_version_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -21,26 +22,31 @@ def creature_version_history(spark: SparkSession, source: str, target: str | Non
     A change that repeats the state before it starts no version. A delete ends one, and a version that
     still holds has no ``valid_to``.
     """
-    values = ", ".join(name for name in CREATURES.columns if name != "id")
-    changes = (
-        read_table(spark, source, CHANGES)
-        .where("id IS NOT NULL")
-        .selectExpr("id", "change_id", "changed_at AS valid_from", f"if(is_delete, NULL, struct({values})) AS state")
-    )
-    versions = scan_groups(changes, ["id"], _versions)
+    versions = scan_groups(states_of(read_table(spark, source, CHANGES)), ["id"], _versions)
     history = VersionedTable(output_folder(spark, target) / HISTORY_TABLE).replace(versions)
-    return history.select(*_PERIOD_COLUMNS, "name", "type_1", "weight_kilograms", base_stats().alias("base_stats"))
+    periods = history.drop(*STATE_COLUMNS).columns
+    return history.select(*periods, "name", "type_1", "weight_kilograms", base_stats().alias("base_stats"))
+
+
+def states_of(changes: DataFrame) -> DataFrame:
+    """The changes that have an id, with their values as one struct ``state`` that is null for a delete."""
+    state = f"if(is_delete, NULL, struct({sql_names(STATE_COLUMNS)})) AS state"
+    return changes.where("id IS NOT NULL").selectExpr("id", *CHANGE_ORDER, state)
 
 
-def _versions(changes: DataFrame, scan: Scanner) -> DataFrame:
-    one_per_instant = latest_per_key(changes, ["id", "valid_from"], ["change_id"])
-    compared = scan(one_per_instant, ["id"], ["valid_from"], before=previous("state"))
+def _versions(states: DataFrame, scan: Scanner) -> DataFrame:
+    one_per_instant = latest_per_key(states, ["id", "changed_at"], ["change_id"])
+    compared = scan(one_per_instant, ["id"], ["changed_at"], before=previous("state"))
     turns = compared.where("NOT state <=> before.state").drop("before")
+    is_version = F.col("state").isNotNull()
     periods = scan(
-        turns, ["id"], ["valid_from"], after=following("valid_from"), earlier=sum_before(F.expr("int(state IS NOT NULL)"))
+        turns, ["id"], ["changed_at"], after=following("changed_at"), earlier=sum_before(is_version.cast("int"))
     )
-    return (
-        periods.where("state IS NOT NULL")
-        .withColumns({"version_no": F.col("earlier") + 1, "valid_to": F.col("after.valid_from")})
-        .select(*_PERIOD_COLUMNS, "state.*")
+    return periods.where(is_version).selectExpr(
+        "id",
+        "earlier + 1 AS version_no",
+        "change_id",
+        "changed_at AS valid_from",
+        "after.changed_at AS valid_to",
+        "state.*",
     )

@@ -1,14 +1,17 @@
 """Keeping a published profile current from the change feed, without going back to the wide table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bestiary.functions.sql import sql_names
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.latest import latest_per_key, newer_than
-from bestiary.operators.materialize import measure
+from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.shape import project
-from bestiary.paths import SharedPath, output_folder
+from bestiary.paths import output_folder
 from bestiary.plans.profile.build import ProfileRules, build_profile, in_generation
 from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
+from bestiary.session import concurrently
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
@@ -19,35 +22,45 @@ _RULES = ProfileRules()
 
 
 def incremental_profile_refresh(
-    spark: SparkSession, source: str, target: str | None = None, generation: int = 1
+    spark: SparkSession, source: str, target: str | None = None, generation: int = 1, received_since: str | None = None
 ) -> DataFrame:
-    """Bring a generation's profile up to date from the feed. Only the first run reads the wide table."""
+    """Bring a generation's profile up to date from the feed. Only the first run reads the wide table.
+
+    The stored rows are patched, then counted and ranked again, since one edit can move every rank. A ledger
+    remembers each id's deciding change, also for ids outside the profile, so a late or repeated change does
+    nothing. ``received_since``, an ISO time, spares reading the part of the feed that earlier runs have seen.
+    """
     folder = output_folder(spark, target) / f"generation_{generation:d}"
     profile = VersionedTable(folder / LIVE_PROFILE_TABLE)
-    if not profile.exists():
-        creatures = read_table(spark, source, CREATURES).where(in_generation(generation))
-        profile.replace(build_profile(creatures, _RULES))
-    updated = update_profile(folder, read_table(spark, source, CHANGES), generation)
-    return updated.select("id", "name", "type_1", *_RULES.metrics)
+    ledger = UpsertTable(folder / LEDGER_TABLE, "id", CHANGE_ORDER)
+
+    def stored_profile() -> DataFrame:
+        if profile.exists():
+            return profile.read()
+        release = read_table(spark, source, CREATURES).where(in_generation(generation))
+        return profile.replace(build_profile(release, _RULES))
 
+    changes = read_table(spark, source, CHANGES)
+    if received_since:
+        changes = changes.where(F.col("received_at") >= F.lit(received_since).cast("timestamp_ntz"))
+    current, deciding = concurrently(spark, stored_profile, lambda: measure(_deciding(changes, ledger, generation)))
 
-def update_profile(folder: SharedPath, changes: DataFrame, generation: int) -> DataFrame:
-    """Apply changes to the stored profile, then count and rank again, since one edit can move every rank.
+    if deciding.count:
+        untouched = lookup_join(project(current, CREATURES.columns), deciding.select("id"), ["id"], "anti")
+        entering = deciding.rows.where("member IS NOT NULL").select("member.*")
+        current = profile.replace(build_profile(materialize(untouched.unionByName(entering)), _RULES))
+        # The ledger goes last, so that after a crash the same changes are applied again.
+        ledger.upsert(deciding.rows.drop("member"))
+    return current.select("id", "name", "type_1", *_RULES.metrics)
 
-    A ledger remembers each id's deciding change, also for ids that have left the profile, so that a late
-    or repeated change does nothing. It is written last: after a crash the same changes are applied again.
+
+def _deciding(changes: DataFrame, ledger: UpsertTable, generation: int) -> DataFrame:
+    """Each id's latest change, unless it is applied already.
+
+    Only a change that puts its id in the profile takes its values through the shuffle, as ``member``.
     """
-    profile = VersionedTable(folder / LIVE_PROFILE_TABLE)
-    ledger = UpsertTable(folder / LEDGER_TABLE, "id", CHANGE_ORDER)
-    deciding = measure(latest_per_key(changes.where("id IS NOT NULL"), ["id"], CHANGE_ORDER))
-    if ledger.exists():
-        deciding = measure(newer_than(deciding.rows, ledger.read(), "id", CHANGE_ORDER))
-    if not deciding.count:
-        return profile.read()
-
-    untouched = lookup_join(profile.read(), deciding.rows.select("id"), ["id"], "anti")
-    entering = deciding.rows.where("NOT is_delete").where(in_generation(generation))
-    creatures = project(untouched, CREATURES.columns).unionByName(project(entering, CREATURES.columns))
-    updated = profile.replace(build_profile(creatures, _RULES))
-    ledger.upsert(deciding.rows.select("id", *CHANGE_ORDER))
-    return updated
+    values = F.expr(f"struct({sql_names(CREATURES.columns)})")
+    member = F.when(~F.col("is_delete") & in_generation(generation), values)
+    keyed = changes.where("id IS NOT NULL").select("id", *CHANGE_ORDER, member.alias("member"))
+    latest = latest_per_key(keyed, ["id"], CHANGE_ORDER)
+    return newer_than(latest, ledger.read(), "id", CHANGE_ORDER) if ledger.exists() else latest

@@ -10,26 +10,28 @@ from bestiary.sources.tables import read_table
 
 CURRENT_TABLE = "current_creatures"
 
-_ARRIVAL_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)"
-_FEED_POSITION = f"array({_ARRIVAL_MICROS}, change_id)"
+# A place in the feed: the time of arrival in microseconds, and the change id among arrivals of that instant.
+Position = list[int]
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_ARRIVAL_MICROS = f"timestampdiff(MICROSECOND, {_EPOCH}, received_at)"
+_POSITION = f"array({_ARRIVAL_MICROS}, change_id)"
 
-def upsert_creature_changes(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = 2
-) -> DataFrame:
+
+def upsert_creature_changes(spark: SparkSession, source: str, target: str | None = None, batches: int = 2) -> DataFrame:
     """Apply the changes that haven't been applied yet, in ``batches`` of similar size in order of arrival.
 
     Each id's latest change decides, whichever batch brings it. A batch and the feed position that it
     reaches are stored in one step, so a stopped run resumes there. Untouched rows have no ``change_id``.
     """
     table = UpsertTable(output_folder(spark, target) / CURRENT_TABLE, "id", CHANGE_ORDER)
-    table.start_from(as_unchanged(read_table(spark, source, CREATURES)))
+    if not table.exists():
+        table.start_from(as_unchanged(read_table(spark, source, CREATURES)))
 
     feed = read_table(spark, source, CHANGES).where("id IS NOT NULL")
     start = table.note("applied_through")
-    for end in _batch_ends(_after(feed, start), batches):
-        batch = _after(feed, start).where(f"{_FEED_POSITION} <= array({end[0]}L, {end[1]}L)")
-        table.upsert(batch.drop("received_at"), applied_through=end)
+    for end in _batch_ends(_between(feed, start, None), batches):
+        table.upsert(_between(feed, start, end), applied_through=end)
         start = end
     return table.read().where("NOT is_delete").selectExpr(*CREATURES.columns, "change_id")
 
@@ -41,21 +43,28 @@ def as_unchanged(creatures: DataFrame) -> DataFrame:
     )
 
 
-def _after(feed: DataFrame, position: list[int] | None) -> DataFrame:
-    if position is None:
-        return feed
-    micros, change_id = position
-    # The first condition is implied by the second, but unlike it reaches the Parquet scan.
-    return feed.where(
-        f"""received_at >= TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * {micros}L
-        AND {_FEED_POSITION} > array({micros}L, {change_id}L)"""
-    )
+def _between(feed: DataFrame, after: Position | None, through: Position | None) -> DataFrame:
+    """A stretch of the feed. The tests of ``received_at`` add nothing, but they reach the Parquet scan."""
+    if after:
+        feed = feed.where(f"received_at >= {_arrival_sql(after)} AND {_POSITION} > {_position_sql(after)}")
+    if through:
+        feed = feed.where(f"received_at <= {_arrival_sql(through)} AND {_POSITION} <= {_position_sql(through)}")
+    return feed
+
+
+def _arrival_sql(position: Position) -> str:
+    return f"{_EPOCH} + INTERVAL 1 MICROSECOND * {position[0]}L"
+
+
+def _position_sql(position: Position) -> str:
+    return f"array({position[0]}L, {position[1]}L)"
 
 
-def _batch_ends(pending: DataFrame, batches: int) -> list[list[int]]:
-    """The feed position at which each batch ends; none if nothing is pending."""
+def _batch_ends(pending: DataFrame, batches: int) -> list[Position]:
+    """The position at which each batch ends; none if nothing is pending."""
     levels = [number / batches for number in range(1, batches + 1)]
-    cuts, last = pending.agg(F.percentile_approx(F.expr(_ARRIVAL_MICROS), levels), F.max(F.expr(_FEED_POSITION))).first()
+    cuts, last = pending.agg(F.percentile_approx(F.expr(_ARRIVAL_MICROS), levels), F.max(F.expr(_POSITION))).first()
     if last is None:
         return []
-    return [[micros, last[1]] for micros in sorted({*cuts[:-1], last[0]})]
+    last_arrival, last_change_id = last
+    return [[arrival, last_change_id] for arrival in sorted({*cuts[:-1], last_arrival})]

@@ -1,5 +1,7 @@
 """A small copy of the sources to develop against."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from bestiary.operators.materialize import measure
 from bestiary.operators.ordered import with_position
 from bestiary.paths import output_folder
 from bestiary.schemas import REFRESH_SOURCES
+from bestiary.session import concurrently
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_refresh_sources
 
@@ -32,9 +35,10 @@ def sample_sources_by_id(
     )
 
     folder = output_folder(spark, target)
-    copies = [
-        VersionedTable(folder / table.name).replace(lookup_join(rows, chosen, ["id"], "semi"))
+    writes = [
+        partial(VersionedTable(folder / table.name).replace, lookup_join(rows, chosen.select("id"), ["id"], "semi"))
         for table, rows in zip(REFRESH_SOURCES, sources, strict=True)
     ]
+    copies = concurrently(spark, *writes)
     counts = count_per_key(dict(zip(("base_rows", "battle_rows", "repro_rows"), copies, strict=True)), "id")
     return lookup_join(counts, chosen, ["id"]).select("id", "gen", *counts.columns[1:])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import bmi, row_metrics
+from bestiary.functions.sql import sql_array
 from bestiary.schemas import BASE, CHANGES, CREATURES
 from bestiary.sources.tables import read_table
 
@@ -26,24 +27,24 @@ def approx_bmi_rank(spark: SparkSession, source: str) -> DataFrame:
     ranked, cuts = rows.selectExpr("count(bmi)", f"percentile_approx(bmi, array({levels}), 10000) AS cuts").first()
     if not ranked:
         return rows.selectExpr("*", "bigint(NULL) AS rank_estimate")
-    steps = ", ".join(str(2**power) for power in reversed(range(_SEARCH_STEPS)))
-    highest_first = f"array({', '.join(f'{cut!r}D' for cut in cuts)})"
-    band = f"aggregate(array({steps}), 0, (band, step) -> band + if({highest_first}[band + step - 1] > bmi, step, 0))"
-    return rows.selectExpr("*", f"if(bmi IS NULL, NULL, 1 + floor(({band} + 0.5D) * {ranked} / {_BANDS})) AS rank_estimate")
+    steps = sql_array((2**power for power in reversed(range(_SEARCH_STEPS))), "int")
+    highest_first = sql_array(cuts, "double")
+    band = f"aggregate({steps}, 0, (band, step) -> band + if({highest_first}[band + step - 1] > bmi, step, 0))"
+    middle = f"1 + floor(({band} + 0.5D) * {ranked} / {_BANDS})"
+    return rows.selectExpr("*", f"if(bmi IS NULL, NULL, {middle}) AS rank_estimate")
 
 
 def approx_metric_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Quantiles of BMI, stat total and hatch time per primary type, each within 0.5% of the exact position."""
     metrics = read_table(spark, source, CREATURES).select("type_1", *row_metrics())
-    sketched = (
+    return (
         metrics.unpivot("type_1", None, "metric", "value")
         .where("value IS NOT NULL")
         .groupBy("type_1", "metric")
         .agg(F.count("*").alias("value_count"), F.percentile_approx("value", QUANTILE_LEVELS, 2000).alias("estimate"))
         .withColumn("quantile_level", F.lit(list(QUANTILE_LEVELS)))
-    )
-    return sketched.select("type_1", "metric", "value_count", F.inline(F.arrays_zip("quantile_level", "estimate"))).select(
-        "type_1", "metric", "quantile_level", "value_count", "estimate"
+        .select("type_1", "metric", "value_count", F.inline(F.arrays_zip("quantile_level", "estimate")))
+        .select("type_1", "metric", "quantile_level", "value_count", "estimate")
     )
 
 

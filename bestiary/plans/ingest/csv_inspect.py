@@ -1,31 +1,38 @@
-"""Looking at a CSV delivery before loading it. Both jobs are one scan and one pre-aggregated shuffle."""
+"""Looking at a CSV delivery before loading it. Records are aggregated where they are read, never shuffled."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.csv_fields import BOOLEAN, INTEGER, NUMBER, split_fields
+from bestiary.functions.csv_fields import BOOLEAN, FIELD, NUMBER, matches_sql, raw_fields_sql, unquoted_sql
+from bestiary.operators.joins import lookup_join
+from bestiary.operators.materialize import materialize
+from bestiary.operators.shape import stack
 from bestiary.schemas import CREATURES, HEADER_NAMES
 from bestiary.sources.csv_folder import read_delivery
-from bestiary.sources.csv_records import FIELD_COUNT, REASONS, is_header, parse_by_position
+from bestiary.sources.csv_records import REASONS, is_header, judge_by_position
 
 EXPECTED_HEADER = ",".join(HEADER_NAMES.get(name, name.upper()) for name in CREATURES.columns)
 
-# What a field of each type looks like, from the narrowest type to the widest.
-_TYPE_PATTERNS = {"boolean": BOOLEAN, "integer": INTEGER, "number": NUMBER}
+_FIELD_COUNT = len(CREATURES.columns)
+_NARROWEST_FIRST = ("boolean", "integer", "number")
 
 
 def csv_load_report(spark: SparkSession, source: str) -> DataFrame:
     """Per file: whether its header is the expected one, and how many records would load or fail, and why."""
-    parsed = parse_by_position(read_delivery(spark, source))
+    records = read_delivery(spark, source)
     as_expected = F.col("record_text").rlike(rf"(?i)\A{re.escape(EXPECTED_HEADER)}\z")
-    is_record = ~is_header()
-    return parsed.groupBy("file_name").agg(
-        F.coalesce(F.every(F.when(is_header(), as_expected)), F.lit(False)).alias("header_ok"),
-        F.count_if(is_record).alias("records"),
-        F.count_if(is_record & F.isnull("reason")).alias("accepted"),
-        *(F.count_if(is_record & (F.col("reason") == reason)).alias(reason) for reason in REASONS),
+    headers = records.where(is_header()).select("file_name", as_expected.alias("as_expected"))
+    outcomes = judge_by_position(records).selectExpr("file_name", "coalesce(reason, 'accepted') AS outcome")
+    return (
+        stack([headers, outcomes])
+        .groupBy("file_name")
+        .agg(
+            F.coalesce(F.every("as_expected"), F.lit(False)).alias("header_ok"),
+            F.count("outcome").alias("records"),
+            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("accepted", *REASONS)),
+        )
     )
 
 
@@ -35,32 +42,64 @@ def infer_csv_schema(spark: SparkSession, source: str, agreeing_percent: int = 9
     The narrowest type that fits ``agreeing_percent`` of the filled fields wins, so an occasional ``N/A``
     doesn't turn a numeric column into text.
     """
-    fields = (
+    digits_after_point = "if(contains(field, '.'), length(substring_index(field, '.', -1)), 0)"
+    counts = (
         read_delivery(spark, source)
         .where(~is_header())
-        .select(split_fields("record_text").alias("fields"))
-        .selectExpr(f"posexplode(if(array_size(fields) = {FIELD_COUNT}, fields, NULL)) AS (place, field)")
-    )
-    field = F.col("field")
-    counts = fields.groupBy("place").agg(
-        F.count_if(field.isNull()).alias("empty_fields"),
-        F.count(field).alias("filled_fields"),
-        *(F.count_if(field.rlike(pattern)).alias(f"{kind}_fields") for kind, pattern in _TYPE_PATTERNS.items()),
-        F.max(F.when(field.contains(".") & field.rlike(NUMBER), F.length(F.substring_index(field, ".", -1)))).alias(
-            "max_scale"
-        ),
+        .where(matches_sql("record_text", f"{FIELD}(?:,{FIELD}){{{_FIELD_COUNT - 1}}}+"))
+        .selectExpr(f"posexplode({raw_fields_sql('record_text')}) AS (place, raw)")
+        .selectExpr("place", f"{unquoted_sql('raw')} AS field")
+        .selectExpr("*", f"if({matches_sql('field', NUMBER)}, {digits_after_point}, NULL) AS scale")
+        .groupBy("place")
+        .agg(
+            F.count_if(F.isnull("field")).alias("empty_fields"),
+            F.count("field").alias("filled_fields"),
+            F.count_if(F.col("scale") == 0).alias("integer_fields"),
+            F.count("scale").alias("number_fields"),
+            F.count_if(F.expr(matches_sql("field", BOOLEAN))).alias("boolean_fields"),
+            F.max("scale").alias("max_scale"),
+        )
     )
     fitting = " ".join(
-        f"WHEN {kind}_fields * 100 >= filled_fields * {agreeing_percent:d} THEN '{kind}'" for kind in _TYPE_PATTERNS
+        f"WHEN {kind}_fields * 100 >= filled_fields * {agreeing_percent:d} THEN '{kind}'" for kind in _NARROWEST_FIRST
     )
-    places = spark.range(FIELD_COUNT, numPartitions=1).selectExpr("int(id) AS place")
+    places = spark.range(_FIELD_COUNT, numPartitions=1).selectExpr("int(id) AS place")
     return (
         places.join(counts, "place", "left")
         .fillna(0)
         .selectExpr(
             "place + 1 AS field_position",
-            *(f"{kind}_fields" for kind in ("empty", "filled", "integer", "number", "boolean")),
-            "max_scale",
+            "* EXCEPT (place)",
             f"CASE WHEN filled_fields = 0 THEN 'string' {fitting} ELSE 'string' END AS inferred_type",
         )
     )
+
+
+def resent_files(spark: SparkSession, source: str) -> DataFrame:
+    """List the files that repeat an earlier file under a new name, since loading both would double its rows.
+
+    Files are the same if they have the same records in the same places, whatever their headers. A file's
+    fingerprint adds up 120 bits of each record's SHA-256, so no file has to be gathered in one task.
+    """
+    halves = [f"sum(cast(conv(substr(digest, {start}, 15), 16, 10) AS decimal(28, 0)))" for start in (1, 16)]
+    files = materialize(
+        read_delivery(spark, source)
+        .where(~is_header())
+        .selectExpr("file_name", "record_id", "sha2(record_no || ':' || record_text, 256) AS digest")
+        .groupBy("file_name")
+        .agg(
+            F.min("record_id").alias("arrived"),
+            F.count("*").alias("records"),
+            F.expr(f"concat_ws('-', {', '.join(halves)}) AS fingerprint"),
+        )
+    )
+    originals = (
+        files.groupBy("fingerprint")
+        .agg(F.min_by("file_name", "arrived").alias("first_file_name"), F.count("*").alias("deliveries"))
+        .where("deliveries > 1")
+    )
+    return (
+        lookup_join(files, originals, ["fingerprint"])
+        .where("file_name != first_file_name")
+        .select("file_name", "first_file_name", "records", "deliveries")
+    )

@@ -9,29 +9,28 @@ from pyspark.sql import functions as F
 
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.latest import latest_per_key
-from bestiary.operators.materialize import materialize, measure
+from bestiary.operators.materialize import measure
 from bestiary.paths import SharedPath, output_folder
 from bestiary.schemas import CREATURES
+from bestiary.session import concurrently
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.csv_folder import read_delivery
-from bestiary.sources.csv_records import is_header, parse_by_header, parse_by_position, split_by_outcome
+from bestiary.sources.csv_records import accepted, judge_by_header, judge_by_position, rejected
 from bestiary.sources.tables import conform, read_table
 
 REJECTS_TABLE = "rejected_records"
 
+_EMPTY_FIRST_FIELD = r'\A(?:"")?,'
+
 
 def load_dataset_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the wide table by the well-formed records of a delivery, read by position."""
-    parsed = parse_by_position(read_delivery(spark, source).where(~is_header()))
-    folder = output_folder(spark, target)
-    return VersionedTable(folder / CREATURES.name).replace(_set_rejects_aside(parsed, folder))
+    return _load(judge_by_position(read_delivery(spark, source)), output_folder(spark, target))
 
 
 def load_csv_evolving_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the wide table by a delivery read by its headers, so columns may come, go or move."""
-    parsed = parse_by_header(read_delivery(spark, source))
-    folder = output_folder(spark, target)
-    return VersionedTable(folder / CREATURES.name).replace(_set_rejects_aside(parsed, folder, "extra_fields"))
+    return _load(judge_by_header(read_delivery(spark, source)), output_folder(spark, target), "extra_fields")
 
 
 def merge_csv_delivery(
@@ -47,24 +46,33 @@ def merge_csv_delivery(
     table = VersionedTable(folder / CREATURES.name)
     current = conform(table.read(), CREATURES) if table.exists() else read_table(spark, source, CREATURES)
 
-    parsed = parse_by_position(read_delivery(spark, delivery or source).where(~is_header()))
-    parsed = parsed.withColumn("reason", F.expr("coalesce(reason, if(id IS NULL, 'null_id', NULL))"))
-    arrivals = materialize(last_record_per_id(_set_rejects_aside(parsed, folder)))
+    judged = judge_by_position(read_delivery(spark, delivery or source))
+    lacks_id = F.col("arranged").rlike(_EMPTY_FIRST_FIELD)
+    judged = judged.withColumn("reason", F.coalesce("reason", F.when(lacks_id, "null_id")))
+    arrivals, _ = concurrently(
+        spark,
+        lambda: measure(last_record_per_id(accepted(judged))),
+        lambda: VersionedTable(folder / REJECTS_TABLE).replace(rejected(judged)),
+    )
 
     known = lookup_join(current.select("id"), arrivals.select("id"), ["id"], "semi")
-    updated = measure(known.distinct().withColumn("origin", F.lit("updated")))
-    kept = lookup_join(current, updated, ["id"], "anti").withColumn("origin", F.lit("kept"))
-    merged = lookup_join(arrivals, updated, ["id"], "left").fillna({"origin": "inserted"})
+    updated = measure(known.distinct().withColumn("is_known", F.lit(True)))
+    kept = lookup_join(current, updated, ["id"], "anti").selectExpr("*", "'kept' AS origin")
+    merged = lookup_join(arrivals.rows, updated, ["id"], "left").selectExpr(
+        *CREATURES.columns, "if(is_known, 'updated', 'inserted') AS origin"
+    )
     return table.replace(kept.unionByName(merged))
 
 
 def last_record_per_id(loaded: DataFrame) -> DataFrame:
     """The creature columns of each id's most recently delivered record."""
-    return latest_per_key(loaded.where("id IS NOT NULL"), ["id"], ["record_id"]).drop("record_id")
+    return latest_per_key(loaded, ["id"], ["record_id"]).drop("record_id")
 
 
-def _set_rejects_aside(parsed: DataFrame, folder: SharedPath, *other_columns: str) -> DataFrame:
-    """Store the rejected records and return the accepted ones."""
-    accepted, rejected = split_by_outcome(parsed, *other_columns)
-    VersionedTable(folder / REJECTS_TABLE).replace(rejected)
-    return accepted
+def _load(judged: DataFrame, folder: SharedPath, *other_columns: str) -> DataFrame:
+    loaded, _ = concurrently(
+        folder.spark,
+        lambda: VersionedTable(folder / CREATURES.name).replace(accepted(judged, *other_columns)),
+        lambda: VersionedTable(folder / REJECTS_TABLE).replace(rejected(judged)),
+    )
+    return loaded

@@ -1,12 +1,15 @@
 """Setting up the three tables that the refresh reads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.operators.shape import project, stack
 from bestiary.paths import SharedPath, output_folder
 from bestiary.schemas import BASE, CREATURES, FULL_BATTLE, REFRESH_SOURCES, REPRO, SchemaError
-from bestiary.sinks.catalog import Labels, Namespace
+from bestiary.session import concurrently
+from bestiary.sinks.catalog import Buckets, Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_refresh_sources, read_table
 
@@ -16,33 +19,44 @@ SLICES = {"base": BASE, "battle": FULL_BATTLE, "repro": REPRO}
 def slice_wide_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Cut the wide table into base, battle and reproduction tables; return them stacked by ``slice_name``."""
     written = write_slices(read_table(spark, source, CREATURES), output_folder(spark, target))
-    return stack(rows.select(F.lit(name).alias("slice_name"), "*") for name, rows in written.items())
-
-
-def write_slices(wide: DataFrame, folder: SharedPath) -> dict[str, DataFrame]:
-    """Write the three slices, each from a scan of just its columns. A missing column stops all three."""
-    slices = {name: project(wide, table.columns) for name, table in SLICES.items()}
-    return {name: VersionedTable(folder / SLICES[name].name).replace(rows) for name, rows in slices.items()}
+    return stack(rows.select(F.lit(name).alias("slice_name"), "*") for name, rows in zip(SLICES, written, strict=True))
 
 
 def register_source_tables(
-    spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Copy the three sources into a catalog namespace with their labels, and list what is registered.
 
-    Nothing is written unless all three have exactly their declared columns.
+    With ``buckets`` they are bucketed by id, so that every refresh from ``catalog:<namespace>`` joins them
+    without a shuffle.
     """
-    sources = list(zip(REFRESH_SOURCES, read_refresh_sources(spark, source, keep_extra=True), strict=True))
-    for table, rows in sources:
-        if undeclared := [name for name in rows.columns if name not in table.types]:
-            raise SchemaError(f"{table.name} has the undeclared columns {undeclared}")
-
     catalog = Namespace(output_folder(spark, target), namespace)
-    for table, rows in sources:
-        catalog.publish_table(table.name, rows, Labels(table.description))
+    copy_sources(catalog, source, buckets)
     return stack(_describe(catalog, table.name) for table in REFRESH_SOURCES)
 
 
+def write_slices(wide: DataFrame, folder: SharedPath) -> list[DataFrame]:
+    """Write the three slices, each from a scan of just its columns. A missing column stops all three."""
+    writes = [
+        partial(VersionedTable(folder / table.name).replace, project(wide, table.columns)) for table in SLICES.values()
+    ]
+    return concurrently(folder.spark, *writes)
+
+
+def copy_sources(catalog: Namespace, source: str, buckets: int | None = None) -> None:
+    """Publish the three sources in ``catalog``. None is written unless all have exactly their declared columns."""
+    layout, writes = Buckets("id", buckets) if buckets else None, []
+    for table, rows in zip(REFRESH_SOURCES, read_refresh_sources(catalog.spark, source, keep_extra=True), strict=True):
+        if undeclared := [name for name in rows.columns if name not in table.types]:
+            raise SchemaError(f"{table.name} has the undeclared columns {undeclared}")
+        writes.append(partial(catalog.publish_table, table.name, rows, Labels(table.description), layout))
+    concurrently(catalog.spark, *writes)
+
+
 def _describe(catalog: Namespace, name: str) -> DataFrame:
     rows, properties = catalog.read(name), catalog.properties(name)
     return rows.select(

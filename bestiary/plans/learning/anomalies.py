@@ -1,9 +1,9 @@
 """Ranking catalogue entries by how unusual they are.
 
-Every column, and some relations between columns, is reduced to a bin. The model is a histogram of each such
-trait, for some traits within a context: a weakness is judged among creatures of the same two types. An
-entry's score adds up, over its traits, ln(rows in the fullest bin / rows in its own bin), so 0 means
-ordinary in every respect.
+Every column, and some relations between columns, is reduced to a number and that to a bin on a logarithmic
+scale. The model is a histogram of each such trait, for some traits within a context: a weakness is judged
+among creatures of the same two types. An entry's score adds up, over its traits, ln(rows in the fullest bin /
+rows in its own bin), so 0 means ordinary in every respect.
 """
 
 from typing import NamedTuple
@@ -11,92 +11,99 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import BASE_STATS_SQL, bmi_sql
+from bestiary.functions.metrics import bmi_sql
+from bestiary.functions.sql import sql_array
 from bestiary.operators.joins import lookup_join
-from bestiary.operators.materialize import materialize
 from bestiary.operators.ranking import with_ordinal_rank
 from bestiary.paths import output_folder
-from bestiary.plans.quality.values import UNIT_TOLERANCE, UNITS
+from bestiary.plans.quality.units import MEASURED_TWICE
 from bestiary.schemas import CREATURES, STATS, TYPES, WEAKNESSES
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 
 MODEL_TABLE = "trait_histograms"
 
+# Bins per factor of e. The finest scale tells all small whole numbers apart.
+COARSE, FINE, EXACT = 2, 10, 200
+
 
 class Trait(NamedTuple):
-    """``bin`` and ``context`` are SQL for integers, each with at most a few thousand possible values."""
+    """``value`` is SQL for a number, and ``context`` names what it is judged among."""
 
     name: str
-    bin: str
-    context: str = "0"
-
-
-def _magnitude(value: str, bins_per_unit: int = 2) -> str:
-    return f"try_cast(rint({bins_per_unit} * asinh({value})) AS int)"
+    value: str
+    scale: int = COARSE
+    context: str = "all"
 
 
 def _type_number(column: str) -> str:
-    return f"int(array_position(array({', '.join(repr(name.title()) for name in TYPES)}), {column}))"
+    return f"find_in_set({column}, '{','.join(name.title() for name in TYPES)}')"
 
 
 def _text_shape(column: str) -> str:
     odd_characters, is_list = rf"{column} RLIKE r'[^ -~]|\\|^ | $'", f"{column} LIKE '[%]'"
-    return f"4 * {_magnitude(f'length({column})', 1)} + 2 * int({odd_characters}) + int({is_list})"
+    return f"4 * rint(log1p(length({column}))) + 2 * int({odd_characters}) + int({is_list})"
 
 
-_TYPE_PAIR = f"32 * nvl({_type_number('type_1')}, 31) + nvl({_type_number('type_2')}, 31)"
 _SIZES = ("height_inches", "height_meters", "weight_pounds", "weight_kilograms")
 
+CONTEXTS = {
+    "all": "0",
+    "type_pair": f"32 * nvl({_type_number('type_1')}, 31) + nvl({_type_number('type_2')}, 31)",
+    "rarity": "nvl(int(is_legendary), 2)",
+}
 TRAITS = (
-    Trait("id", "int(signum(id))"),
-    *(Trait(name, _text_shape(name)) for name in ("name", "classification_info", "forms", "abilities")),
-    *(Trait(name, _magnitude(name)) for name in (*_SIZES, *STATS, "capturing_rate", "egg_steps", "egg_cycles")),
-    *(Trait(name, _magnitude(name, 10)) for name in ("gen", "gender_male_ratio")),
-    *(Trait(name, f"int({name})") for name in ("is_legendary", "is_mythical")),
-    *(Trait(name, _type_number(name)) for name in ("type_1", "type_2")),
-    *(Trait(name, _magnitude(name, 10), "type_pair") for name in WEAKNESSES),
-    *(
-        Trait(f"{measure}_units", f"int(abs({metric} - {imperial} * {factor}) > {UNIT_TOLERANCE})")
-        for measure, (metric, imperial, factor) in UNITS.items()
-    ),
-    Trait("bmi", _magnitude(bmi_sql())),
-    Trait("steps_per_cycle", _magnitude("try_divide(egg_steps, egg_cycles)")),
-    Trait("base_stats", _magnitude(BASE_STATS_SQL, 5), "nvl(int(is_legendary), 2)"),
+    Trait("id", "signum(id)"),
+    *(Trait(name, _text_shape(name), EXACT) for name in ("name", "classification_info", "forms", "abilities")),
+    *(Trait(name, name) for name in (*_SIZES, *STATS, "capturing_rate", "egg_steps", "egg_cycles")),
+    *(Trait(name, name, FINE) for name in ("gen", "gender_male_ratio", "is_legendary", "is_mythical")),
+    *(Trait(name, _type_number(name), EXACT) for name in ("type_1", "type_2")),
+    *(Trait(name, name, FINE, "type_pair") for name in WEAKNESSES),
+    *(Trait(f"{measure.name}_units", measure.agrees_sql(measure.metric)) for measure in MEASURED_TWICE),
+    Trait("bmi", bmi_sql()),
+    Trait("steps_per_cycle", "try_divide(egg_steps, egg_cycles)"),
+    Trait("base_stats", f"0D + {' + '.join(STATS)}", FINE // 2, "rarity"),
 )
 
 
 def suspicious_entry_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score every entry, rank the entries for review, and name the trait that is oddest about each."""
-    entries = materialize(
-        read_table(spark, source, CREATURES)
-        .withColumn("type_pair", F.expr(_TYPE_PAIR))
-        .selectExpr(
-            "monotonically_increasing_id() AS entry",
-            "id",
-            "name",
-            f"array({', '.join(trait.context for trait in TRAITS)}) AS contexts",
-            f"array({', '.join(trait.bin for trait in TRAITS)}) AS bins",
-        )
-    )
-    cell = ["trait", "context", "bin"]
-    traits = entries.select("*", F.posexplode("bins").alias("trait", "bin")).withColumn("context", F.expr("contexts[trait]"))
-    names = F.lit([trait.name for trait in TRAITS])
+    traits = _binned_traits(read_table(spark, source, CREATURES))
+    names = sql_array(trait.name for trait in TRAITS)
 
     # Surprise is kept in whole thousandths, so that its sum doesn't depend on the order of adding.
     fullest = F.max("count").over(Window.partitionBy("trait", "context"))
-    histograms = traits.groupBy(*cell).count().withColumns(
-        {"trait_name": names[F.col("trait")], "surprise": F.floor(1000 * F.ln(fullest / F.col("count")))}
-    )
+    figures = {"trait_name": F.expr(f"{names}[trait]"), "surprise": F.floor(1000 * F.ln(fullest / F.col("count")))}
+    histograms = traits.groupBy("cell", "trait", "context", "bin").count().withColumns(figures)
     model = VersionedTable(output_folder(spark, target) / MODEL_TABLE).replace(histograms)
 
+    # An entry's traits lie side by side, so they are added up again before anything is shuffled.
     scored = (
-        lookup_join(traits, model.select(*cell, "surprise"), cell)
+        lookup_join(traits, model.select("cell", "surprise"), ["cell"])
         .groupBy("entry", "id", "name")
         .agg(
             F.expr("sum(surprise) / 1000 AS score"),
-            F.expr(f"max_by(trait, surprise * {len(TRAITS)} - trait) AS oddest"),
+            F.expr(f"{names}[int(max(surprise * {len(TRAITS)} + trait) % {len(TRAITS)})] AS oddest_trait"),
         )
-        .select("id", "name", "score", names[F.col("oddest")].alias("oddest_trait"))
+        .drop("entry")
     )
     return with_ordinal_rank(scored, F.col("score"), ["id", "name", "oddest_trait"], "review_rank")
+
+
+def _binned_traits(creatures: DataFrame) -> DataFrame:
+    """One row per entry and trait. ``cell`` numbers its (trait, context, bin); a missing value has no bin."""
+    values = ", ".join(f"double({trait.value})" for trait in TRAITS)
+    scales = sql_array((trait.scale for trait in TRAITS), "int")
+    context_of = sql_array((list(CONTEXTS).index(trait.context) for trait in TRAITS), "int")
+    return (
+        creatures.selectExpr(
+            "monotonically_increasing_id() AS entry",
+            "id",
+            "name",
+            f"array({', '.join(CONTEXTS.values())}) AS contexts",
+            f"transform(array({values}), (value, trait) -> try_cast(rint({scales}[trait] * asinh(value)) AS int)) AS bins",
+        )
+        .selectExpr("entry", "id", "name", "contexts", "posexplode(bins) AS (trait, bin)")
+        .selectExpr("* EXCEPT (contexts)", f"contexts[{context_of}[trait]] AS context")
+        .selectExpr("*", f"shiftleft(bigint(context * {len(TRAITS)} + trait), 32) + nvl(bin, 1000000) AS cell")
+    )

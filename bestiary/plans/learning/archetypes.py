@@ -32,7 +32,8 @@ def stat_archetype_clusters(
     spark: SparkSession, source: str, target: str | None = None, clusters: int = 6
 ) -> DataFrame:
     """Group creatures into builds, store each build's centre and size, and return every row's build."""
-    rows = read_table(spark, source, BATTLE).where(has_plausible_stats()).select("id", *STATS, base_stats().alias("base_stats"))
+    usable = read_table(spark, source, BATTLE).where(has_plausible_stats())
+    rows = usable.select("id", *STATS, base_stats().alias("base_stats"))
     spread = rows.selectExpr("*", *(f"{stat} / base_stats AS {stat}_share" for stat in STATS))
     points = materialize(spread.groupBy(*SHARES).agg(F.count("*").alias("copies")))
     anchors, centres, sizes = _refine(points, _starting_centres(points, clusters))

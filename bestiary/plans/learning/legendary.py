@@ -26,8 +26,8 @@ def legendary_classifier(
 
     The model is a logistic regression. One that is stored in ``target`` is used again unless ``retrain``.
     """
-    usable = read_table(spark, source, CREATURES).where(F.col("id").isNotNull() & has_plausible_stats() & has_measures())
-    training, asked = split_for_training(usable, "is_legendary")
+    is_usable = F.col("id").isNotNull() & has_plausible_stats() & has_measures()
+    training, asked = split_for_training(read_table(spark, source, CREATURES).where(is_usable), "is_legendary")
     model = VersionedTable(output_folder(spark, target) / MODEL_TABLE)
     if retrain or not model.exists():
         model.replace(fit_legendary_model(training))

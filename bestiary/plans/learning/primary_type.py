@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.text import known_type
 from bestiary.operators.joins import lookup_join
+from bestiary.operators.materialize import materialize
 from bestiary.operators.shape import literal_rows
 from bestiary.paths import output_folder
 from bestiary.plans.learning.holdout import split_for_training
+from bestiary.plans.quality.weaknesses import usual_values
 from bestiary.schemas import CREATURES, TYPES, WEAKNESSES
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
@@ -39,7 +41,8 @@ def impute_primary_type(
             "id",
             known_type("type_1").alias("known_type"),
             F.coalesce(known_type("type_2"), F.lit(_NO_TYPE)).alias("second_type"),
-            F.expr(f"array({', '.join(WEAKNESSES)}) AS factors"),
+            F.array(*WEAKNESSES).alias("factors"),
+            *WEAKNESSES,
         )
     )
     training, asked = split_for_training(rows, "known_type")
@@ -47,6 +50,7 @@ def impute_primary_type(
     if retrain or not model.exists():
         model.replace(fit_prototypes(training))
     inputs = ["second_type", "factors"]
+    asked = materialize(asked.drop(*WEAKNESSES))
     predictions = _predict(asked.select(*inputs).distinct(), model.read())
     return lookup_join(asked, predictions, inputs, "left").select("id", "known_type", "predicted_type")
 
@@ -54,18 +58,7 @@ def impute_primary_type(
 def fit_prototypes(training: DataFrame) -> DataFrame:
     """(primary_type, second_type, prototype, training_rows), with the pairs that weren't seen filled in."""
     pair = ["known_type", "second_type"]
-    seen = (
-        training.groupBy(*pair, "factors")
-        .count()
-        .select(*pair, "count", F.posexplode("factors").alias("place", "factor"))
-        .groupBy(*pair, "place", "factor")
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*pair, "place")
-        .agg(F.expr("max_by(factor, struct(factor IS NOT NULL, count, factor)) AS factor"), F.sum("count").alias("count"))
-        .groupBy(*pair)
-        .agg(F.expr("sort_array(collect_list(struct(place, factor))).factor"), F.max("count"))
-        .collect()
-    )
+    seen = usual_values(training, pair, WEAKNESSES).select(*pair, "usual.value", "members").collect()
     learned = {(first, second): factors for first, second, factors, _ in seen}
     sizes = {(first, second): size for first, second, _, size in seen}
     prototypes = [

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bestiary.operators.graph import Graph
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.latest import latest_per_key
+from bestiary.operators.materialize import measure
 from bestiary.plans.monitoring.freshness import ASSET_LABELS
 from bestiary.schemas import ASSET_DEPS, ASSET_RUNS, ASSETS, RUN_ORDER
 from bestiary.sources.tables import read_table
@@ -30,9 +31,31 @@ def rebuild_after_failure(spark: SparkSession, source: str) -> DataFrame:
     failed = latest_per_key(attempts, ["asset_id"], RUN_ORDER).where("status != 'success'")
     flow = _data_flow(spark, source)
     affected = flow.nearest_seed(failed.selectExpr("asset_id AS node"))
-    among_affected = lookup_join(flow.edges, affected.select(F.col("node").alias("source")), ["source"], "semi")
-    return Graph(among_affected).waves(affected.rows).selectExpr("node AS asset_id", "hops = 0 AS has_failed", "wave")
+    return flow.leaving(affected).waves(affected.rows).selectExpr("node AS asset_id", "hops = 0 AS has_failed", "wave")
+
+
+def stale_assets(spark: SparkSession, source: str) -> DataFrame:
+    """List the assets that are out of date: something that they read was rebuilt after their last build began.
+
+    Such an asset looks healthy, since its own last build succeeded. Each comes with the number of its inputs
+    that are newer, the newest of them, and how many seconds it lags behind that one.
+    """
+    successes = read_table(spark, source, ASSET_RUNS).where("status = 'success'")
+    built = measure(latest_per_key(successes.select("asset_id", "started_at", *RUN_ORDER), ["asset_id"], RUN_ORDER))
+    inputs = built.select(F.col("asset_id").alias("upstream_id"), F.col("finished_at").alias("input_built_at"))
+    reads = lookup_join(read_table(spark, source, ASSET_DEPS).distinct(), inputs, ["upstream_id"])
+    return (
+        lookup_join(reads, built.select("asset_id", "started_at"), ["asset_id"])
+        .where("upstream_id != asset_id AND input_built_at > started_at")
+        .groupBy("asset_id", "started_at")
+        .agg(
+            F.count("*").alias("newer_inputs"),
+            F.expr("max(struct(input_built_at, upstream_id)).upstream_id AS newest_input_id"),
+            F.expr("timestampdiff(SECOND, started_at, max(input_built_at)) AS seconds_behind"),
+        )
+    )
 
 
 def _data_flow(spark: SparkSession, source: str) -> Graph:
-    return Graph(read_table(spark, source, ASSET_DEPS).selectExpr("upstream_id AS source", "asset_id AS target"))
+    reads = read_table(spark, source, ASSET_DEPS)
+    return Graph.from_edges(reads.selectExpr("upstream_id AS source", "asset_id AS target"))

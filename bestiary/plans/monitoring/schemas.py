@@ -1,6 +1,6 @@
 """What the refresh log says about the columns of each asset."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.column_lists import (
@@ -24,27 +24,26 @@ CHANGE_KINDS = ("added", "removed", "retyped")
 def schema_change_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a "pass" or "warn" verdict per asset, and return the columns in which its last two builds differ."""
     verdicts = compare_last_builds(builds_of(read_table(spark, source, ASSET_RUNS)))
-    verdicts = verdicts.withColumn("verdict", F.expr("if(passed, 'pass', 'warn')")).drop("last_builds", "passed")
+    verdicts = verdicts.selectExpr("* EXCEPT (last_builds, passed)", "if(passed, 'pass', 'warn') AS verdict")
     stored = VersionedTable(output_folder(spark, target) / VERDICTS_TABLE).replace(verdicts)
     return stored.select("asset_id", F.inline("changes"), "event_id")
 
 
 def schema_drift_history(spark: SparkSession, source: str) -> DataFrame:
     """Condense the log into each asset's schema versions: unbroken stretches of builds with the same columns."""
-    pairs = F.sort_array(F.array_distinct(named_entries("column_schema")))
-    builds = builds_of(read_table(spark, source, ASSET_RUNS)).select("asset_id", *RUN_ORDER, pairs.alias("pairs"))
-    return scan_groups(builds, ["asset_id"], _schema_versions)
+    return scan_groups(builds_of(read_table(spark, source, ASSET_RUNS)), ["asset_id"], _schema_versions)
 
 
 def ddl_from_schema(spark: SparkSession, source: str) -> DataFrame:
     """Turn each declared asset's latest recorded schema into the statement that creates its warehouse table."""
     builds = builds_of(read_table(spark, source, ASSET_RUNS))
-    usable = builds.withColumn("column_schema", named_entries("column_schema")).where("size(column_schema) > 0")
-    names, types = F.col("column_schema.column_name"), F.col("types")
+    usable = builds.where("exists(column_schema, entry -> entry.column_name IS NOT NULL)")
+    names, types = F.col("entries.column_name"), F.col("types")
     return (
         latest_per_key(usable, ["asset_id"], RUN_ORDER)
         .join(read_table(spark, source, ASSETS), "asset_id")
-        .withColumn("types", F.transform("column_schema.dtype", warehouse_type))
+        .withColumn("entries", named_entries("column_schema"))
+        .withColumn("types", F.transform("entries.dtype", warehouse_type))
         .select(
             "asset_id",
             create_table_statement(F.col("asset_name"), names, types).alias("statement"),
@@ -61,18 +60,23 @@ def builds_of(runs: DataFrame) -> DataFrame:
 
 def compare_last_builds(builds: DataFrame) -> DataFrame:
     """Per asset: its ``last_builds``, newest first, the ``changes`` between the two, and their counts by kind."""
-    last_two = (
+    newest_first = Window.partitionBy("asset_id").orderBy(*map(F.desc, RUN_ORDER))
+    build = F.struct(*RUN_ORDER, "column_schema")
+    counts = [f"bigint(size(filter(changes, each -> each.change_kind = '{kind}'))) AS {kind}" for kind in CHANGE_KINDS]
+    return (
         last_rows(builds, ["asset_id"], RUN_ORDER, 2)
-        .groupBy("asset_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*RUN_ORDER, "column_schema")), asc=False).alias("last_builds"))
-    )
-    changes = column_changes("get(last_builds, 1).column_schema", "last_builds[0].column_schema")
-    return last_two.withColumn("changes", F.coalesce(changes, F.array())).selectExpr(
-        "*",
-        "last_builds[0].event_id AS event_id",
-        "get(last_builds, 1).event_id AS previous_event_id",
-        *(f"bigint(size(filter(changes, each -> each.change_kind = '{kind}'))) AS {kind}" for kind in CHANGE_KINDS),
-        "size(changes) = 0 AS passed",
+        .withColumns({"newer": build, "older": F.lead(build).over(newest_first)})
+        .where("recency = 1")
+        .withColumn("changes", column_changes("older.column_schema", "column_schema"))
+        .selectExpr(
+            "asset_id",
+            "event_id",
+            "older.event_id AS previous_event_id",
+            "array_compact(array(newer, older)) AS last_builds",
+            "changes",
+            *counts,
+            "size(changes) = 0 AS passed",
+        )
     )
 
 
@@ -82,17 +86,23 @@ def _schema_versions(builds: DataFrame, scan: Scanner) -> DataFrame:
         builds,
         ["asset_id"],
         RUN_ORDER,
-        before=previous("pairs", "finished_at"),
+        before=previous("column_schema", "finished_at"),
         earlier_builds=sum_before(F.lit(1)),
         all_builds=group_sum(F.lit(1)),
         last_finished_at=group_max("finished_at"),
     )
-    firsts = placed.where("NOT pairs <=> before.pairs").selectExpr(
-        "* EXCEPT (pairs, before)",
-        "before.finished_at AS finished_before",
-        "bigint(size(pairs)) AS column_count",
-        "bigint(array_size(array_except(pairs, before.pairs))) AS pairs_added",
-        "bigint(array_size(array_except(before.pairs, pairs))) AS pairs_removed",
+    # Most builds repeat the very list before them. Only the others are worth turning into sets.
+    firsts = (
+        placed.where("NOT column_schema <=> before.column_schema")
+        .withColumns({"pairs": _as_set("column_schema"), "pairs_before": _as_set("before.column_schema")})
+        .where("NOT pairs <=> pairs_before")
+        .selectExpr(
+            "* EXCEPT (column_schema, before, pairs, pairs_before)",
+            "before.finished_at AS finished_before",
+            "bigint(size(pairs)) AS column_count",
+            "bigint(array_size(array_except(pairs, pairs_before))) AS pairs_added",
+            "bigint(array_size(array_except(pairs_before, pairs))) AS pairs_removed",
+        )
     )
     versions = scan(
         firsts,
@@ -111,3 +121,7 @@ def _schema_versions(builds: DataFrame, scan: Scanner) -> DataFrame:
         "pairs_added",
         "pairs_removed",
     )
+
+
+def _as_set(entries: str) -> Column:
+    return F.sort_array(F.array_distinct(named_entries(entries)))

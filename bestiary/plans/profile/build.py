@@ -69,23 +69,31 @@ def in_generation(generation: int) -> Column:
     return F.col("gen") == generation
 
 
-def build_profile(rows: DataFrame, rules: ProfileRules, group: Sequence[str] = ()) -> DataFrame:
+def count_types(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The ``type_count`` of each primary type in each ``group``; null is a type too."""
+    return rows.groupBy(*group, "type_1").agg(F.count("*").alias("type_count"))
+
+
+def build_profile(
+    rows: DataFrame, rules: ProfileRules, group: Sequence[str] = (), type_counts: DataFrame | None = None
+) -> DataFrame:
     """Append the metrics to creature rows, counting and ranking inside each ``group``.
 
-    ``rows`` are computed once. Counts and ranks then come from narrow aggregates over that checkpoint.
+    Ordinal ranks sort the rows into a checkpoint. Shared ranks leave them where they are but read them
+    several times, so for those ``rows`` should be stored or materialized. ``type_counts`` that are at hand
+    save a pass.
     """
     columns = [name for name in rows.columns if name not in rules.left_out]
     rows, value = project(rows, columns), rules.ranked_value()
     if rules.ties == "ordinal":
-        stored = profile = with_ordinal_rank(rows, value, columns, "bmi_rank", rules.null_bmi, group)
+        rows = profile = with_ordinal_rank(rows, value, columns, "bmi_rank", rules.null_bmi, group)
     else:
-        stored = materialize(rows)
-        profile = with_shared_rank(stored, value, MEASURES, "bmi_rank", rules.null_bmi, group)
+        profile = with_shared_rank(rows, value, MEASURES, "bmi_rank", rules.null_bmi, group)
     if rules.repeated_ids == "error":
-        require_unique(stored, "id")
+        require_unique(rows, "id")
     if "type_count" in rules.metrics:
-        keys = [*group, "type_1"]
-        profile = lookup_join(profile, stored.groupBy(*keys).agg(F.count("*").alias("type_count")), keys)
+        counts = count_types(rows, group) if type_counts is None else type_counts
+        profile = lookup_join(profile, counts, [*group, "type_1"])
 
     own_metrics = {"base_stats": base_stats(), "egg_hatch_time": egg_hatch_time(), "bmi": rules.bmi()}
     profile = project(profile.withColumns(own_metrics), [*columns, *rules.metrics])

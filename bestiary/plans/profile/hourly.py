@@ -10,8 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.paths import SharedPath, output_folder, unique_name
-from bestiary.plans.profile.build import FRAME_RULES, build_profile, in_generation, join_sources
-from bestiary.plans.profile.publish import PROFILE_TABLE, replace_profile
+from bestiary.plans.profile.build import FRAME_RULES, build_profile, count_types, in_generation, join_sources
+from bestiary.plans.profile.publish import PROFILE_LABELS, PROFILE_TABLE, replace_profile
 from bestiary.sinks.catalog import Namespace
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_refresh_sources
@@ -39,15 +39,24 @@ class HourlyRun:
 
         return self._stored("selected", build)
 
-    def enriched(self) -> DataFrame:
-        return self._stored("enriched", lambda: build_profile(self.selected(), FRAME_RULES))
+    def type_counts(self) -> DataFrame:
+        selected = self.selected()
+        return self._stored("type_counts", lambda: count_types(selected))
 
     def published(self, namespace: str | None = None) -> DataFrame:
         """The profile table. An hour that finishes after a later one leaves the later one's rows in place."""
-        table = VersionedTable(self.folder / PROFILE_TABLE)
-        if table.note("hour", "") < self.hour:
-            profile, catalog = self.enriched(), Namespace(self.folder, namespace)
-            self._attempt("published", table, lambda: replace_profile(catalog, profile, hour=self.hour))
+        table, catalog = VersionedTable(self.folder / PROFILE_TABLE), Namespace(self.folder, namespace)
+        if table.note("hour", "") >= self.hour:
+            # The run may have stopped between writing the table and telling the catalog.
+            version = table.current()
+            return catalog.attach(PROFILE_TABLE, table.location(version.parts[0]), version.schema, PROFILE_LABELS)
+        selected, type_counts = self.selected(), self.type_counts()
+
+        def publish() -> DataFrame:
+            profile = build_profile(selected, FRAME_RULES, type_counts=type_counts)
+            return replace_profile(catalog, profile, hour=self.hour)
+
+        self._attempt("published", table, publish)
         return table.read()
 
     def _stored(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,2 +1,37 @@
 -- Each creature's rank by BMI, highest first. Ties share a rank, and creatures without a BMI rank first.
-SELECT id, bmi, bmi_rank FROM (${ranked_rows})
+-- A plain ranking window would sort every row in one task. Instead, distinct measures are ranked inside
+-- narrow logarithmic bands of BMI and shifted by the rows in higher bands. The column types keep a BMI below
+-- 10^13, so there are at most 62,000 bands to sum up and broadcast.
+WITH tally AS (
+    SELECT
+        weight_kilograms,
+        height_meters,
+        count(*) AS creatures,
+        try_divide(weight_kilograms, height_meters * height_meters) AS quotient
+    FROM ${filtered}
+    GROUP BY weight_kilograms, height_meters
+),
+banded AS (
+    SELECT *, ${exact_bmi} AS exact_bmi, floor(1024 * signum(quotient) * log1p(abs(quotient))) AS band
+    FROM tally
+),
+bands AS (
+    SELECT band, sum(sum(creatures)) OVER (ORDER BY band DESC NULLS FIRST) - sum(creatures) AS in_higher_bands
+    FROM banded
+    GROUP BY band
+),
+ranks AS (
+    SELECT /*+ BROADCAST(bands) */
+        weight_kilograms,
+        height_meters,
+        ${bmi_value} AS bmi,
+        1 + in_higher_bands
+            + sum(creatures) OVER (PARTITION BY banded.band ORDER BY exact_bmi DESC)
+            - sum(creatures) OVER (PARTITION BY banded.band ORDER BY exact_bmi DESC RANGE CURRENT ROW)
+            AS bmi_rank
+    FROM banded
+    JOIN bands ON banded.band <=> bands.band
+)
+SELECT creature.id, ranks.bmi, ranks.bmi_rank
+FROM ${filtered} AS creature
+JOIN ranks ON creature.weight_kilograms <=> ranks.weight_kilograms AND creature.height_meters <=> ranks.height_meters

@@ -1,14 +1,15 @@
 """Reports that explain why two builds of the profile disagree."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import MEASURES
+from bestiary.functions.metrics import MEASURES, base_stats, egg_hatch_time
 from bestiary.operators.joins import join_on_key, lookup_join, with_group_size
 from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.ranking import with_ordinal_rank, with_shared_rank
-from bestiary.plans.profile.build import FRAME_RULES, SQL_RULES, build_profile, in_generation, join_sources
-from bestiary.schemas import STATS
+from bestiary.plans.profile.build import FRAME_RULES, SQL_RULES, in_generation, join_sources
 from bestiary.sources.tables import read_refresh_sources
 
 
@@ -35,16 +36,21 @@ def rejoin_metrics_by_id(spark: SparkSession, source: str, generation: int = 1)
     """What joining separately built metric tables back on id alone gives: each mix of values, and how often.
 
     An id with k rows comes out k^4 times. Those rows are counted by multiplying tallies and never formed,
-    and ids that don't repeat skip the joins.
+    and ids that don't repeat skip the joins. A count beyond 64 bits is null.
     """
-    needed = ["name", "egg_steps", *MEASURES, *STATS]
-    rows = join_sources(read_refresh_sources(spark, source), in_generation(generation), needed)
+    base, battle, repro = read_refresh_sources(spark, source)
+    narrow_sources = [
+        base.where(in_generation(generation)).select("id", "name", *MEASURES),
+        battle.select("id", base_stats().alias("base_stats")),
+        repro.select("id", egg_hatch_time().alias("egg_hatch_time")),
+    ]
+    ranked = with_shared_rank(materialize(join_sources(narrow_sources)), SQL_RULES.ranked_value(), MEASURES, "bmi_rank")
     values = ["name", "bmi_rank", "egg_hatch_time", "base_stats"]
-    profile = materialize(build_profile(rows, SQL_RULES).select("id", *values))
+    profile = materialize(ranked.select("id", *values))
 
     repeated_ids = measure(profile.groupBy("id").count().where("count > 1").select("id"))
     single = lookup_join(profile, repeated_ids, ["id"], "anti").selectExpr("*", "1L AS copies")
     repeated = materialize(lookup_join(profile, repeated_ids, ["id"], "semi"))
     tallies = [repeated.groupBy("id", name).agg(F.count("*").alias(f"{name}_rows")) for name in values]
-    copies = " * ".join(f"{name}_rows" for name in values)
-    return single.unionByName(join_on_key(tallies).selectExpr("id", *values, f"{copies} AS copies"))
+    copies = reduce(F.try_multiply, (f"{name}_rows" for name in values))
+    return single.unionByName(join_on_key(tallies).select("id", *values, copies.alias("copies")))

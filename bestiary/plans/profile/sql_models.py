@@ -1,11 +1,12 @@
 """The SQL refresh: ten catalog views that analysts can query, and the profile table built on them.
 
-Each model is a file in ``models/``. Its first line describes it, and ``${name}`` stands for another model,
-a source, or a shared expression.
+Each view is a file in ``models/``. Its first line describes it, and ``${name}`` stands for another view, a
+source, or a shared expression.
 """
 
 import uuid
 from datetime import UTC, datetime
+from functools import partial
 from importlib.resources import files
 from string import Template
 
@@ -13,22 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import BASE_STATS_SQL, EXACT_BMI_SQL, HATCH_TIME_SQL, bmi_sql
-from bestiary.functions.text import sql_name
+from bestiary.functions.sql import sql_name, sql_names
+from bestiary.operators.materialize import materialize
 from bestiary.operators.shape import literal_rows, plain_name, stack
 from bestiary.paths import output_folder
-from bestiary.plans.profile.build import SQL_RULES
-from bestiary.schemas import REFRESH_SOURCES
-from bestiary.session import SPLIT_SKEWED_JOINS, session_settings
+from bestiary.plans.profile.build import SQL_RULES, build_profile
+from bestiary.schemas import REFRESH_SOURCES, DeclaredTable
+from bestiary.session import SPLIT_SKEWED_JOINS, concurrently, session_settings
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.tables import catalog_name, conform, read_unchecked, table_files
+from bestiary.sources.tables import catalog_name, read_unchecked, stored_names, table_files
 
-# In the order in which they can be built.
-VIEWS = ("base", "battle", "repro", "joined", "renamed", "filtered", "bmi", "bmi_rank", "hatch", "stats")
+# The views in the order of building. Those of one layer read only earlier layers.
+LAYERS = (("base", "battle", "repro"), ("joined",), ("renamed",), ("filtered",), ("bmi", "bmi_rank", "hatch", "stats"))
+VIEWS = tuple(view for layer in LAYERS for view in layer)
 TABLE = "profile"
 METADATA_TABLE = "model_metadata"
 
-_HOLDS_BMI = ("bmi", "bmi_rank", TABLE)
+_TABLE_LABELS = Labels("Creatures of one generation with BMI, shared BMI rank, hatch time and stat total.", pii=True)
 _METADATA_COLUMNS = (
     "model_name string, ordinal int, column_name string, data_type string, materialized string, row_count bigint"
 )
@@ -39,7 +42,9 @@ def publish_sql_profile(
 ) -> DataFrame:
     """Build all SQL models, record their columns and the table's row count, and return the table."""
     catalog = Namespace(output_folder(spark, target), namespace)
-    profile = build_models(catalog, source, generation)
+    build_views(catalog, source, generation)
+    with session_settings(spark, SPLIT_SKEWED_JOINS):
+        profile = _build_table(catalog)
     _record_build(catalog, view_counts={})
     return profile
 
@@ -49,18 +54,17 @@ def model_build_metadata(
 ) -> DataFrame:
     """Build all SQL models, then record and return the columns and row count of each, views included."""
     catalog = Namespace(output_folder(spark, target), namespace)
-    build_models(catalog, source, generation)
+    build_views(catalog, source, generation)
     # Counting in one query lets the views share the shuffles that they have in common.
     counts = stack(catalog.read(view).select(F.lit(view).alias("view"), F.count("*")) for view in VIEWS)
     with session_settings(spark, SPLIT_SKEWED_JOINS):
-        view_counts = dict(counts.collect())
-    return _record_build(catalog, view_counts).drop("build_id", "built_at")
+        _, view_counts = concurrently(spark, partial(_build_table, catalog), counts.collect)
+    return _record_build(catalog, dict(view_counts)).drop("build_id", "built_at")
 
 
-def build_models(catalog: Namespace, source: str, generation: int = 1) -> DataFrame:
-    """Create or replace the views, then replace the table in full."""
+def build_views(catalog: Namespace, source: str, generation: int = 1) -> None:
+    """Create or replace the ten views over the three sources."""
     names = {
-        **_resolve_sources(catalog, str(source)),
         **{view: catalog.qualified(view) for view in VIEWS},
         "generation": f"{generation:d}",
         "bmi_value": bmi_sql(),
@@ -68,34 +72,44 @@ def build_models(catalog: Namespace, source: str, generation: int = 1) -> DataFr
         "egg_hatch_time": HATCH_TIME_SQL,
         "base_stats": BASE_STATS_SQL,
     }
-    names["ranked_rows"], _ = _load_model("ranked_rows", names)
-    for view in VIEWS:
-        catalog.publish_view(view, *_load_model(view, names))
-    query, labels = _load_model(TABLE, names)
-    with session_settings(catalog.spark, SPLIT_SKEWED_JOINS):
-        return catalog.publish_table(TABLE, catalog.spark.sql(query), labels)
-
-
-def _load_model(name: str, names: dict[str, str]) -> tuple[str, Labels]:
-    heading, query = (files(__package__) / "models" / f"{name}.sql").read_text().split("\n", 1)
-    return Template(query).substitute(names), Labels(heading.removeprefix("-- "), pii=name in _HOLDS_BMI)
-
-
-def _resolve_sources(catalog: Namespace, source: str) -> dict[str, str]:
-    """The catalog name of each source and its columns as it spells them. Files get an external table."""
-    names, renames = {}, {}
-    for table in REFRESH_SOURCES:
-        rows = read_unchecked(catalog.spark, source, table)
-        wanted = [name for name in conform(rows, table).columns if name not in SQL_RULES.left_out]
-        spelling = {plain_name(name): sql_name(name) for name in rows.columns}
-        names[f"{table.name}_columns"] = ", ".join(spelling[name] for name in wanted)
-        renames.update({name: f"{spelling[name]} AS {name}" for name in wanted})
-        names[table.name] = catalog_name(source, table)
-        if names[table.name] is None:
-            (location,) = table_files(catalog.spark, source, table)
-            catalog.attach(table.name, location, rows.schema, Labels(table.description))
-            names[table.name] = catalog.qualified(table.name)
-    return {**names, "plain_columns": ", ".join(renames.values())}
+    sources = concurrently(catalog.spark, *(partial(_resolve, catalog, source, table) for table in REFRESH_SOURCES))
+    spellings = {}
+    for table, (name, columns) in zip(REFRESH_SOURCES, sources, strict=True):
+        names |= {table.name: name, f"{table.name}_columns": sql_names(columns)}
+        spellings |= {plain_name(column): sql_name(column) for column in columns}
+    names["plain_columns"] = ", ".join(f"{spelling} AS {plain}" for plain, spelling in spellings.items())
+
+    def publish(view: str) -> None:
+        heading, query = (files(__package__) / "models" / f"{view}.sql").read_text().split("\n", 1)
+        labels = Labels(heading.removeprefix("-- "), pii=view in ("bmi", "bmi_rank"))
+        catalog.publish_view(view, Template(query).substitute(names), labels)
+
+    for layer in LAYERS:
+        concurrently(catalog.spark, *(partial(publish, view) for view in layer))
+
+
+def _build_table(catalog: Namespace) -> DataFrame:
+    """Replace the table by the filtered rows with the values of the four metric views.
+
+    Each row gets its own metrics, from one evaluation of the join. Joining those views back on id would
+    repeat that join for each of them, and multiply the rows of repeated ids.
+    """
+    filtered = materialize(catalog.read("filtered"))
+    return catalog.publish_table(TABLE, build_profile(filtered, SQL_RULES), _TABLE_LABELS)
+
+
+def _resolve(catalog: Namespace, source: str, table: DeclaredTable) -> tuple[str, list[str]]:
+    """A source's catalog name, and its staged columns as it spells them. Files get an external table."""
+    rows = read_unchecked(catalog.spark, source, table)
+    columns = [name for name in stored_names(rows, table) if plain_name(name) not in SQL_RULES.left_out]
+    if name := catalog_name(source, table):
+        return name, columns
+    location, *more = table_files(catalog.spark, source, table)
+    if more:
+        catalog.publish_table(table.name, rows, Labels(table.description))
+    else:
+        catalog.attach(table.name, location, rows.schema, Labels(table.description))
+    return catalog.qualified(table.name), columns
 
 
 def _record_build(catalog: Namespace, view_counts: dict[str, int]) -> DataFrame:
@@ -107,5 +121,6 @@ def _record_build(catalog: Namespace, view_counts: dict[str, int]) -> DataFrame:
         for ordinal, (name, kind) in enumerate(catalog.read(model).dtypes, start=1)
     ]
     build = {"build_id": F.lit(uuid.uuid4().hex), "built_at": F.lit(datetime.now(UTC))}
-    metadata = literal_rows(catalog.spark, columns, _METADATA_COLUMNS).withColumns(build)
-    return VersionedTable(catalog.folder / METADATA_TABLE).append(metadata)
+    history = VersionedTable(catalog.folder / METADATA_TABLE)
+    history.append(literal_rows(catalog.spark, columns, _METADATA_COLUMNS).withColumns(build))
+    return history.read().where(F.col("build_id") == build["build_id"])

@@ -11,6 +11,7 @@ from bestiary.operators.shape import stack
 from bestiary.paths import output_folder
 from bestiary.plans.profile.build import ProfileRules, build_profile
 from bestiary.schemas import REFRESH_SOURCES
+from bestiary.session import concurrently
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 
@@ -31,12 +32,16 @@ def publish_validated_profile(
     sources = {table.name: read_table(spark, source, table) for table in REFRESH_SOURCES}
     judged = materialize(_judge_ids(sources, generation))
 
-    faults = judged.where("verdict NOT IN ('published', 'other_generation')").selectExpr("id", "verdict AS reason")
-    source_rows = stack(rows.select(F.lit(name).alias("source_table"), "*") for name, rows in sources.items())
-    VersionedTable(folder / QUARANTINE_TABLE).replace(lookup_join(source_rows, faults, ["id"]))
+    def publish() -> DataFrame:
+        profile = build_profile(judged.where("verdict = 'published'").select("id", "creature.*"), VALIDATED_RULES)
+        return VersionedTable(folder / VALIDATED_TABLE).replace(profile)
 
-    profile = build_profile(judged.where("verdict = 'published'").select("id", "creature.*"), VALIDATED_RULES)
-    published = VersionedTable(folder / VALIDATED_TABLE).replace(profile)
+    def quarantine() -> None:
+        faults = judged.where("verdict NOT IN ('published', 'other_generation')").selectExpr("id", "verdict AS reason")
+        source_rows = stack(rows.select(F.lit(name).alias("source_table"), "*") for name, rows in sources.items())
+        VersionedTable(folder / QUARANTINE_TABLE).replace(lookup_join(source_rows, faults, ["id"]))
+
+    published, _ = concurrently(spark, publish, quarantine)
     held_back = judged.where("verdict NOT IN ('published', 'null_id')").select("id", "verdict")
     return stack([published.selectExpr("id", "'published' AS verdict", *VALIDATED_RULES.metrics), held_back])
 

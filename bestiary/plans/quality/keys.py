@@ -27,7 +27,7 @@ def source_key_audit(spark: SparkSession, source: str) -> DataFrame:
     fewest, most = f"least({', '.join(names)})", f"greatest({', '.join(names)})"
     suspects = measure(count_per_key(tables, "id").where(f"id IS NULL OR {fewest} = 0 OR {most} > 1"))
 
-    repeated = measure(suspects.rows.where(f"id IS NOT NULL AND {fewest} > 0").select("id"))
+    repeated = suspects.where(f"id IS NOT NULL AND {fewest} > 0").select("id")
     repeats = {name: lookup_join(rows, repeated, ["id"], "semi") for name, rows in tables.items()}
     varies = " OR ".join(f"{name}_varies" for name in names)
     conflicts = one_row_per_key(repeats, "id").selectExpr("id", f"{varies} AS conflicting")
@@ -48,7 +48,10 @@ def release_diff(spark: SparkSession, source: str) -> DataFrame:
     """
     compared = [name for names in _COMPARED.values() for name in names]
     release = project(read_table(spark, source, CREATURES), ["id", *compared])
-    cuts = {table.name: project(read_table(spark, source, table), ["id", *_COMPARED[table.name]]) for table in REFRESH_SOURCES}
+    cuts = {
+        name: project(rows, ["id", *columns])
+        for (name, columns), rows in zip(_COMPARED.items(), read_refresh_sources(spark, source), strict=True)
+    }
 
     verdicts = ", ".join(_verdict_sql(name) for name in cuts)
     found = materialize(
@@ -56,7 +59,8 @@ def release_diff(spark: SparkSession, source: str) -> DataFrame:
         .where("id IS NOT NULL")
         .selectExpr("id", f"inline(array({verdicts}))")
         .where("change_kind != 'changed' OR changed_columns != ''")
-        .select("source_table", "id", "change_kind", F.expr("if(change_kind = 'changed', changed_columns, NULL) AS changed_columns"))
+        .withColumn("changed_columns", F.expr("if(change_kind = 'changed', changed_columns, NULL)"))
+        .select("source_table", "id", "change_kind", "changed_columns")
     )
     undecided = found.where("change_kind = 'undecided'").select("source_table", "id")
     return found.where("change_kind != 'undecided'").unionByName(_compare_value_sets(undecided, release, cuts))

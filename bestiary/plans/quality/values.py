@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType, StringType
 
-from bestiary.functions.text import sql_text
+from bestiary.functions.sql import sql_array, sql_text
 from bestiary.operators.shape import literal_rows, stack
 from bestiary.paths import output_folder
 from bestiary.schemas import (
@@ -20,19 +20,13 @@ from bestiary.schemas import (
     STATS,
     TYPES,
     WEAKNESS_FACTORS,
+    DeclaredTable,
 )
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.tables import read_table
+from bestiary.sources.tables import read_refresh_sources
 
 OFFENDERS_TABLE = "rule_offenders"
 
-# Metric column, imperial column and the exact factor between them.
-UNITS = {
-    "height": ("height_meters", "height_inches", "0.0254"),
-    "weight": ("weight_kilograms", "weight_pounds", "0.45359237"),
-}
-UNIT_TOLERANCE = "0.1"
-
 # Per table and column, the SQL predicate that a value has to meet.
 VALUE_RULES = {
     BASE.name: {"gen": "BETWEEN 1 AND 9", "height_meters": "> 0", "weight_kilograms": "> 0"},
@@ -44,19 +38,7 @@ VALUE_RULES = {
     REPRO.name: {"egg_steps": "> 0"},
 }
 
-
-def unit_consistency_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find heights and weights whose metric and imperial values differ by more than 0.1, in exact decimals."""
-    tests = ", ".join(
-        f"struct('{measure}' AS measure, {metric} AS stated, {imperial} * {factor} AS converted)"
-        for measure, (metric, imperial, factor) in UNITS.items()
-    )
-    return (
-        read_table(spark, source, BASE)
-        .selectExpr("id", "name", f"inline(array({tests}))")
-        .where(f"abs(stated - converted) > {UNIT_TOLERANCE}")
-        .selectExpr("id", "name", "measure", "double(stated) AS stated", "double(converted) AS converted")
-    )
+_SOURCE_COLUMNS = [(table.name, name) for table in REFRESH_SOURCES for name in table.columns]
 
 
 def value_rule_checks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -64,7 +46,7 @@ def value_rule_checks(spark: SparkSession, source: str, target: str | None = Non
 
     Nulls are counted but don't offend.
     """
-    tables = {table.name: read_table(spark, source, table) for table in REFRESH_SOURCES}
+    tables = {table.name: rows for table, rows in zip(REFRESH_SOURCES, read_refresh_sources(spark, source), strict=True)}
     offenders = stack(_offenders(tables[name], name, rules) for name, rules in VALUE_RULES.items())
     failures = (
         VersionedTable(output_folder(spark, target) / OFFENDERS_TABLE)
@@ -82,18 +64,9 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
     Each table is scanned once. Equal values are counted in the scanning task, so a column with few values
     adds next to nothing to the shuffle.
     """
-    columns = [
-        (table.name, name, ordinal) for table in REFRESH_SOURCES for ordinal, name in enumerate(table.columns, 1)
-    ]
-    slots = {(table, name): slot for slot, (table, name, _) in enumerate(columns)}
-    cells = stack(
-        read_table(spark, source, table).selectExpr(
-            f"inline(array({', '.join(_cell_sql(slots[table.name, name], name, kind) for name, kind in table.types.items())}))"
-        )
-        for table in REFRESH_SOURCES
-    )
     figures = (
-        cells.groupBy("slot", "whole", "number", "text")
+        stack(map(_cells, REFRESH_SOURCES, read_refresh_sources(spark, source)))
+        .groupBy("slot", "whole", "number", "text")
         .agg(F.count("*").alias("copies"))
         .withColumn("is_null", F.expr("whole IS NULL AND number IS NULL AND text IS NULL"))
         .withColumn("number", F.nanvl("number", F.lit(None)))
@@ -107,22 +80,20 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
             F.max(F.length("text")).cast("bigint").alias("max_length"),
         )
     )
-    declared = literal_rows(
-        spark,
-        [(slot, *column) for slot, column in enumerate(columns)],
-        "slot int, table_name string, column_name string, ordinal int",
-    )
+    columns = [
+        (_SOURCE_COLUMNS.index((table.name, name)), table.name, name, ordinal)
+        for table in REFRESH_SOURCES
+        for ordinal, name in enumerate(table.columns, start=1)
+    ]
+    declared = literal_rows(spark, columns, "slot int, table_name string, column_name string, ordinal int")
     return declared.join(figures, "slot", "left").fillna(0, ["total_rows", "null_rows", "distinct_values"]).drop("slot")
 
 
 def _offenders(rows: DataFrame, table: str, rules: Mapping[str, str]) -> DataFrame:
-    broken = {name: f"NOT ({name} {rule})" for name, rule in rules.items()}
-    findings = ", ".join(
-        f"if({test}, struct('{name}' AS column_name, string({name}) AS value), NULL)" for name, test in broken.items()
-    )
-    return rows.where(" OR ".join(broken.values())).selectExpr(
-        f"'{table}' AS table_name", "id", f"inline(array_compact(array({findings})))"
-    )
+    values = ", ".join(f"if(NOT {name} {rule}, string({name}), NULL)" for name, rule in rules.items())
+    findings = f"""zip_with({sql_array(rules)}, array({values}),
+        (name, value) -> if(value IS NULL, NULL, struct(name AS column_name, value AS value)))"""
+    return rows.selectExpr(f"'{table}' AS table_name", "id", f"inline(array_compact({findings}))")
 
 
 def _totals(rows: DataFrame, table: str, rules: Mapping[str, str]) -> DataFrame:
@@ -133,10 +104,16 @@ def _totals(rows: DataFrame, table: str, rules: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(f"array({counts}) AS counts").selectExpr(f"'{table}' AS table_name", "inline(counts)")
 
 
+def _cells(table: DeclaredTable, rows: DataFrame) -> DataFrame:
+    """One row per value, with the ``slot`` that numbers its column among those of all sources."""
+    cells = [_cell_sql(_SOURCE_COLUMNS.index((table.name, name)), name, kind) for name, kind in table.types.items()]
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (slot, whole, number, text)")
+
+
 def _cell_sql(slot: int, name: str, kind: DataType) -> str:
     """A value in a shape common to all columns. ``whole`` tells apart integers that are equal as doubles."""
     is_text, is_fraction = isinstance(kind, StringType), isinstance(kind, DecimalType | DoubleType)
     whole = "NULL" if is_text or is_fraction else name
     number = name if is_fraction or isinstance(kind, LongType) else "NULL"
     text = name if is_text else "NULL"
-    return f"struct({slot} AS slot, bigint({whole}) AS whole, double({number}) AS number, string({text}) AS text)"
+    return f"{slot}, bigint({whole}), double({number}), string({text})"

@@ -1,101 +1,132 @@
-"""Checks on the weakness columns."""
+"""Checks on the weakness columns, and the repair of the one that older cuts filled wrongly."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.operators.joins import lookup_join
-from bestiary.operators.shape import stack
-from bestiary.schemas import BATTLE, BATTLE_WEAKNESSES, CREATURES, WEAKNESSES
-from bestiary.sources.tables import read_table
+from bestiary.functions.sql import sql_array, sql_names
+from bestiary.operators.joins import lookup_join, null_safe_join
+from bestiary.operators.shape import literal_rows
+from bestiary.paths import output_folder
+from bestiary.schemas import BATTLE, BATTLE_WEAKNESSES, CREATURES, FULL_BATTLE, WEAKNESSES, SchemaError
+from bestiary.sinks.versioned import VersionedTable
+from bestiary.sources.tables import conform, read_table
+
+_TYPE_PAIR = ("type_1", "type_2")
 
 
 def mislabelled_column_scan(spark: SparkSession, source: str) -> DataFrame:
     """For each weakness column of the battle table, find the column of the wide table that it agrees with most.
 
     Agreement is counted over all pairs of rows that share an id, without forming them: per id and value,
-    the rows that hold it in one column times the rows that hold it in the other.
+    it is the rows that hold the value in one column times the rows that hold it in the other.
     """
-    battle = _occurrences(read_table(spark, source, BATTLE), BATTLE_WEAKNESSES, "cut")
-    wide = _occurrences(read_table(spark, source, CREATURES), WEAKNESSES, "wide")
+    cut = _holders(read_table(spark, source, BATTLE), BATTLE_WEAKNESSES, "cut")
+    wide = _holders(read_table(spark, source, CREATURES), WEAKNESSES, "wide")
     # Weaknesses follow from the types, so the same two sets of columns meet again and again.
     meetings = (
-        battle.join(wide, ["id", "value"])
+        null_safe_join(cut, wide.hint("merge"), ["id", "value"])
         .groupBy("cut_columns", "wide_columns")
-        .agg(F.sum(F.col("cut_rows") * F.col("wide_rows")).alias("pairs"))
-    )
-    agreement = ", ".join(
-        f"struct('{name}' AS source, sum(pairs * getbit(wide_columns, {place})) AS matches)"
-        for place, name in enumerate(WEAKNESSES)
+        .agg(F.expr("sum(cut_rows * wide_rows) AS pairs"))
     )
-    no_pairs = spark.sql("SELECT 0 AS cut_columns, 0 AS wide_columns, 0L AS pairs")
+    at_least_none = literal_rows(spark, [(0, 0, 0)], "cut_columns int, wide_columns int, pairs bigint")
+    matches = ", ".join(f"'{name}', sum(pairs * getbit(wide_columns, {bit}))" for bit, name in enumerate(WEAKNESSES))
+    best_first = "struct(-matches[name], name != column_name, name AS name)"
     return (
-        stack([meetings, no_pairs])
-        .select("*", F.posexplode(F.lit(list(BATTLE_WEAKNESSES))).alias("place", "column_name"))
-        .where("cut_columns = 0 OR getbit(cut_columns, place) = 1")
+        meetings.unionByName(at_least_none)
+        .selectExpr("*", f"posexplode({sql_array(BATTLE_WEAKNESSES)}) AS (bit, column_name)")
+        .where("cut_columns = 0 OR getbit(cut_columns, bit) = 1")
         .groupBy("column_name")
-        .agg(F.expr("sum(if(cut_columns = 0, pairs, 0)) AS pairs"), F.expr(f"array({agreement}) AS agreement"))
+        .agg(F.expr("sum(pairs) FILTER (WHERE cut_columns = 0) AS pairs"), F.expr(f"map({matches}) AS matches"))
+        .selectExpr("*", f"array_min(transform(map_keys(matches), name -> {best_first})).name AS best_source")
         .selectExpr(
             "column_name",
             "pairs",
-            "map_from_entries(agreement)[column_name] AS own_matches",
-            """array_min(transform(agreement, each -> struct(
-                -each.matches, each.source != column_name, each.source AS source, each.matches AS matches))) AS best""",
-        )
-        .selectExpr(
-            "* EXCEPT (best)",
-            "best.source AS best_source",
-            "best.matches AS best_matches",
-            "best.source != column_name AS mislabelled",
+            "matches[column_name] AS own_matches",
+            "best_source",
+            "matches[best_source] AS best_matches",
+            "best_source != column_name AS mislabelled",
         )
     )
 
 
 def weakness_consistency_check(spark: SparkSession, source: str) -> DataFrame:
     """Flag each weakness value that isn't the most common one among creatures of the same two types."""
-    types = ["type_1", "type_2"]
-    creatures = read_table(spark, source, BATTLE).where("type_1 IS NOT NULL").select("id", *types, *BATTLE_WEAKNESSES)
-    # Weaknesses follow from the types, so few distinct rows are left to unpivot after the first count.
-    usual = (
-        creatures.groupBy(*types, *BATTLE_WEAKNESSES)
-        .agg(F.count("*").alias("copies"))
-        .unpivot([*types, "copies"], list(BATTLE_WEAKNESSES), "column_name", "usual_value")
-        .where("usual_value IS NOT NULL AND NOT isnan(usual_value)")
-        .groupBy(*types, "column_name", "usual_value")
-        .agg(F.sum("copies").alias("usual_rows"))
-        .groupBy(*types)
-        .agg(
-            *(
-                F.expr(f"""min_by(struct(usual_value, usual_rows), struct(-usual_rows, usual_value))
-                    FILTER (WHERE column_name = '{name}') AS usual_{name}""")
-                for name in BATTLE_WEAKNESSES
-            )
+    creatures = read_table(spark, source, BATTLE).where("type_1 IS NOT NULL")
+    found = creatures.selectExpr("id", *_TYPE_PAIR, f"array({sql_names(BATTLE_WEAKNESSES)}) AS found")
+    return (
+        lookup_join(found, usual_values(creatures, _TYPE_PAIR, BATTLE_WEAKNESSES), _TYPE_PAIR)
+        .where("found != usual.value")
+        .selectExpr("*", "posexplode(found) AS (place, found_value)")
+        .selectExpr(
+            "id",
+            *_TYPE_PAIR,
+            f"{sql_array(BATTLE_WEAKNESSES)}[place] AS column_name",
+            "found_value",
+            "usual[place].value AS usual_value",
+            "usual[place].holders AS usual_rows",
         )
+        .where("found_value != usual_value AND NOT isnan(found_value)")
     )
-    unusual = {name: f"({name} != usual_{name}.usual_value AND NOT isnan({name}))" for name in BATTLE_WEAKNESSES}
-    findings = ", ".join(
-        f"if({test}, struct('{name}' AS column_name, {name} AS found_value, usual_{name} AS usual), NULL)"
-        for name, test in unusual.items()
+
+
+def repair_battle_weaknesses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rewrite an older cut of the battle table, whose steel_weakness holds the dark values, with both columns.
+
+    The lost steel value is the one most common among the wide table's creatures of the same two types. Going
+    by types rather than by id also covers the creatures that have since been retyped or dropped.
+    """
+    battle = read_table(spark, source, BATTLE, keep_extra=True)
+    if "dark_weakness" in battle.columns:
+        raise SchemaError(f"{BATTLE.name} has a dark_weakness column, so it isn't one of the faulty cuts")
+    typed = read_table(spark, source, CREATURES).where("type_1 IS NOT NULL")
+    steel = usual_values(typed, _TYPE_PAIR, ["steel_weakness"])
+    repaired = lookup_join(
+        battle.withColumnRenamed("steel_weakness", "dark_weakness"),
+        steel.selectExpr(*_TYPE_PAIR, "usual[0].value AS steel_weakness"),
+        _TYPE_PAIR,
+        "left",
     )
+    table = VersionedTable(output_folder(spark, target) / BATTLE.name)
+    written = table.replace(conform(repaired, FULL_BATTLE, keep_extra=True))
+    return written.select("id", *_TYPE_PAIR, "dark_weakness", "steel_weakness")
+
+
+def usual_values(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group: its ``members``, and as ``usual`` each double column's commonest ``value`` with its ``holders``.
+
+    The lower value wins a tie. Null and NaN don't count, and a column with nothing else has a null value.
+    Weaknesses follow from the types, so few distinct rows are left to unpivot after the first count.
+    """
     return (
-        lookup_join(creatures, usual, types)
-        .where(" OR ".join(unusual.values()))
-        .selectExpr("id", *types, f"inline(array_compact(array({findings})))")
-        .select("id", *types, "column_name", "found_value", "usual.*")
+        rows.groupBy(*group, *columns)
+        .count()
+        .selectExpr(*group, "count", f"posexplode(array({sql_names(columns)})) AS (place, value)")
+        .groupBy(*group, "place", F.expr("nanvl(value, NULL) AS value"))
+        .agg(F.sum("count").alias("holders"))
+        .groupBy(*group, "place")
+        .agg(
+            F.expr("min_by(struct(place, value, holders), struct(value IS NULL, -holders, value)) AS usual"),
+            F.sum("holders").alias("members"),
+        )
+        .groupBy(*group)
+        .agg(F.max("members").alias("members"), F.sort_array(F.collect_list("usual")).alias("usual"))
     )
 
 
-def _occurrences(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
+def _holders(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
     """How many rows of each id hold a value in exactly a certain set of columns, given as a bit mask.
 
-    NaN agrees with nothing, which frees it to stand for the row itself: every row has it once, with no bits.
+    Every row is also listed once under the null value, with no columns, which is what counts all pairs.
     """
-    values = f"array_distinct(array_compact(array(double('NaN'), {', '.join(f'{name} + 0D' for name in columns)})))"
-    mask = " + ".join(f"if({name} = value, {1 << place}, 0)" for place, name in enumerate(columns))
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = f"array_distinct(array(NULL, {', '.join(f'{name} + 0D' for name in columns)}))"
+    mask = " | ".join(f"if({name} = value, {1 << bit}, 0)" for bit, name in enumerate(columns))
     return (
         rows.where("id IS NOT NULL")
         .selectExpr("id", *columns, f"explode({values}) AS value")
-        .groupBy("id", "value", F.expr(f"if(isnan(value), 0, {mask}) AS {side}_columns"))
+        .where("NOT isnan(value)")
+        .groupBy("id", "value", F.expr(f"{mask} AS {side}_columns"))
         .agg(F.count("*").alias(f"{side}_rows"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import base_stats
+from bestiary.functions.metrics import stat_sum
 from bestiary.functions.text import list_items
 from bestiary.operators.joins import join_on_key, lookup_join
 from bestiary.operators.materialize import materialize
@@ -14,7 +14,7 @@ from bestiary.sources.tables import read_table
 def ability_summary(spark: SparkSession, source: str) -> DataFrame:
     """For each ability: how common it is, how strong its holders are, and its most frequent companion."""
     rows = read_table(spark, source, BATTLE).select(
-        "id", list_items("abilities").alias("items"), base_stats().alias("base_stats")
+        "id", list_items("abilities").alias("items"), stat_sum().alias("base_stats")
     )
     summary = (
         rows.select("id", "base_stats", F.size("items").alias("listed"), F.explode_outer("items").alias("ability"))

@@ -56,14 +56,15 @@ def stat_percentile_in_type(spark: SparkSession, source: str) -> DataFrame:
 
 def bmi_rank_movers(spark: SparkSession, source: str, generation: int = 1) -> DataFrame:
     """How a generation's BMI ranking would move from the current sources to the newest release."""
+    tables = {"old": BASE, "new": CREATURES}
     both = stack(
-        read_table(spark, source, table).where(in_generation(generation)).select("id", *MEASURES, F.lit(side).alias("side"))
-        for side, table in (("old", BASE), ("new", CREATURES))
+        read_table(spark, source, table).select("id", "gen", *MEASURES, F.lit(side).alias("side"))
+        for side, table in tables.items()
     )
-    best = materialize(highest_bmi(both, ["side"]))
+    best = materialize(highest_bmi(both.where(in_generation(generation)), ["side"]))
     ranked = with_shared_rank(best, exact_bmi(), MEASURES, "rank", group=["side"])
     entry = F.struct(bmi().alias("bmi"), "exact_bmi", "rank")
-    sides = ranked.groupBy("id").agg(*(F.max(F.when(F.col("side") == side, entry)).alias(side) for side in ("old", "new")))
+    sides = ranked.groupBy("id").agg(*(F.max(F.when(F.col("side") == side, entry)).alias(side) for side in tables))
     return sides.selectExpr(
         "id",
         "old.bmi AS old_bmi",

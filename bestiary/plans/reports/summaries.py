@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import MEASURES, base_stats, bmi, egg_hatch_time, has_measures
+from bestiary.functions.metrics import bmi, egg_hatch_time, has_measures, stat_sum
 from bestiary.functions.text import known_type
 from bestiary.operators.ordered import group_sum, scan_tally, sum_before
 from bestiary.plans.profile.build import join_sources
-from bestiary.schemas import BASE, CREATURES, REPRO, STATS, TYPES, WEAKNESSES
+from bestiary.schemas import BASE, CREATURES, REPRO, TYPES, WEAKNESSES
 from bestiary.sources.tables import read_refresh_sources, read_table
 
 
 def type_generation_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise the joined sources by generation and primary type, with both subtotals and a grand total."""
-    needed = ["gen", "type_1", "is_legendary", "egg_steps", *MEASURES, *STATS]
+    base, battle, repro = read_refresh_sources(spark, source)
+    narrow_sources = [
+        base.select("id", "gen", "is_legendary", F.when(has_measures(), bmi()).alias("bmi")),
+        battle.select("id", "type_1", stat_sum().alias("stats")),
+        repro.select("id", egg_hatch_time().alias("hatch")),
+    ]
     summary = (
-        join_sources(read_refresh_sources(spark, source), columns=needed)
-        .withColumns({"stats": base_stats(), "bmi": F.when(has_measures(), bmi()), "hatch": egg_hatch_time()})
+        join_sources(narrow_sources)
         .cube("gen", "type_1")
         .agg(
             F.expr("elt(int(grouping_id()) + 1, 'gen_type', 'gen', 'type', 'all') AS grouping_level"),

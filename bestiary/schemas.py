@@ -57,6 +57,10 @@ class DeclaredTable:
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.types.items()])
 
+    def narrowed(self, columns: Iterable[str]) -> "DeclaredTable":
+        """The same table, declared with only some of its columns."""
+        return DeclaredTable(self.name, self.description, {name: self.types[name] for name in columns})
+
 
 CREATURES = DeclaredTable(
     "raw_creatures",

@@ -1,15 +1,19 @@
 """Names, descriptions, owners and tags for published tables and views in the Spark catalog."""
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from bestiary.functions.text import sql_name, sql_text
+from bestiary.functions.sql import sql_name, sql_text
 from bestiary.paths import SharedPath
 from bestiary.sinks.versioned import VersionedTable
 
+_LAYOUT_PROPERTY = "bestiary.layout"
+
 
 @dataclass(frozen=True)
 class Labels:
@@ -29,6 +33,18 @@ class Labels:
         }
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table's rows hashed into files by a column. Tables with equal buckets join without a shuffle."""
+
+    column: str
+    count: int
+
+    def ddl(self) -> str:
+        column = sql_name(self.column)
+        return f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.count:d} BUCKETS"
+
+
 def type_ddl(kind: DataType) -> str:
     """A type as Spark SQL spells it, with the precision and scale of decimals and nested names quoted."""
     if isinstance(kind, StructType):
@@ -50,7 +66,7 @@ class Namespace:
     def __init__(self, folder: SharedPath, name: str | None = None) -> None:
         location = folder.absolute()
         self.spark = folder.spark
-        self.folder = folder
+        self.folder = SharedPath(self.spark, location)
         self.name = name or f"bestiary_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(self.name)} LOCATION {sql_text(location)}")
 
@@ -64,36 +80,49 @@ class Namespace:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
 
     def publish_view(self, name: str, query: str, labels: Labels) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {_labels_ddl(labels)} AS {query}")
+        described = f"COMMENT {sql_text(labels.description)} {_properties_ddl(labels.properties())}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {described} AS {query}")
 
-    def publish_table(self, name: str, rows: DataFrame, labels: Labels, **notes: object) -> DataFrame:
+    def publish_table(
+        self, name: str, rows: DataFrame, labels: Labels, buckets: Buckets | None = None, **notes: object
+    ) -> DataFrame:
         """Write ``rows`` in full, then point the name at them. Readers never see an empty table."""
         table = VersionedTable(self.folder / name)
+        if buckets:
+            # Rebalancing gives a bucket one file, or several written in parallel if a hot key lies in it.
+            bucket = F.pmod(F.hash(buckets.column), buckets.count)
+            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+            table = VersionedTable(table.path, lambda writer, folder: self._save_bucketed(writer, folder, buckets))
         table.replace(rows, **labels.properties(), **notes)
-        self.attach(name, table.location(table.current().parts[0]), rows.schema, labels)
-        return self.read(name)
+        return self.attach(name, table.location(table.current().parts[0]), rows.schema, labels, buckets)
 
-    def attach(self, name: str, files: SharedPath, schema: StructType, labels: Labels) -> None:
+    def attach(
+        self, name: str, files: SharedPath, schema: StructType, labels: Labels, buckets: Buckets | None = None
+    ) -> DataFrame:
         """Create or replace an external table over Parquet files. No file is copied or removed."""
-        table, location = self.qualified(name), sql_text(files.absolute())
+        table, location, comment = self.qualified(name), sql_text(files.absolute()), sql_text(labels.description)
+        layout = f"({columns_ddl(schema)}) USING parquet {buckets.ddl() if buckets else ''}"
+        layout_digest = hashlib.sha256(layout.encode()).hexdigest()
+        properties = _properties_ddl({**labels.properties(), _LAYOUT_PROPERTY: layout_digest})
+
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and isn't an external table, so replacing it could lose data")
-            if columns_ddl(self.read(name).schema) == columns_ddl(schema):
+            if self.properties(name).get(_LAYOUT_PROPERTY) == layout_digest:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-                self.spark.sql(f"ALTER TABLE {table} SET {_properties_ddl(labels)}")
-                self.spark.sql(f"COMMENT ON TABLE {table} IS {sql_text(labels.description)}")
-                return
+                self.spark.sql(f"ALTER TABLE {table} SET {properties}")
+                self.spark.sql(f"COMMENT ON TABLE {table} IS {comment}")
+                return self.read(name)
             self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns_ddl(schema)}) USING parquet LOCATION {location} {_labels_ddl(labels)}"
-        )
-
+        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location} COMMENT {comment} {properties}")
+        return self.read(name)
 
-def _properties_ddl(labels: Labels) -> str:
-    pairs = ", ".join(f"{sql_text(name)} = {sql_text(value)}" for name, value in labels.properties().items())
-    return f"TBLPROPERTIES ({pairs})"
+    def _save_bucketed(self, writer: DataFrameWriter, folder: str, buckets: Buckets) -> None:
+        """Spark writes buckets only for a named table, so they get an external one for the length of the write."""
+        draft = self.qualified(f"draft_{uuid.uuid4().hex}")
+        writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column).saveAsTable(draft, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {draft}")
 
 
-def _labels_ddl(labels: Labels) -> str:
-    return f"COMMENT {sql_text(labels.description)} {_properties_ddl(labels)}"
+def _properties_ddl(properties: dict[str, str]) -> str:
+    return f"TBLPROPERTIES ({', '.join(f'{sql_text(name)} = {sql_text(value)}' for name, value in properties.items())})"

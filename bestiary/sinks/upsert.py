@@ -1,16 +1,17 @@
 """A stored table in which the latest row of each key wins."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.latest import latest_per_key, overlay
-from bestiary.operators.materialize import measure
+from bestiary.operators.materialize import Measured, materialize
 from bestiary.operators.shape import project
 from bestiary.paths import SharedPath
-from bestiary.sinks.versioned import VersionedTable
+from bestiary.sinks.versioned import Part, VersionedTable
 
 # The table is rewritten once the updates beside it exceed this share of its rows.
 REWRITE_SHARE = 0.25
@@ -19,9 +20,9 @@ REWRITE_SHARE = 0.25
 class UpsertTable:
     """Upserts that cost in proportion to the batch, not to the table.
 
-    A small batch is stored beside the table and laid over it by ``read``. Batches may come late, twice or
-    in any order, since ``order`` alone decides between two rows of a key. For the same reason a deleted
-    key has to stay as a row that says so.
+    A batch is stored beside the table and laid over it by ``read``. Batches may come late, twice or in any
+    order, since ``order`` alone decides between two rows of a key. For the same reason a deleted key has to
+    stay as a row that says so.
     """
 
     def __init__(self, path: SharedPath, key: str, order: Sequence[str]) -> None:
@@ -37,35 +38,38 @@ class UpsertTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that doesn't exist yet. Rows with a null ``order`` may repeat a key or lack one."""
-        if not self.stored.exists():
-            self.stored.replace(rows)
+        if self.exists():
+            raise FileExistsError(f"{self.stored.path} has rows already")
+        self.stored.replace(rows)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Apply a batch of rows with non-null keys, recording ``notes`` in the same step."""
-        latest = latest_per_key(rows, [self.key], self.order)
-        version = self.stored.latest()
-        if version is None:
-            self.stored.replace(latest, **notes)
-            return
-        main, *pending = version.parts
-        batch = measure(project(latest, version.schema.names))
-        if version.row_count - main.row_count + batch.count <= REWRITE_SHARE * main.row_count:
-            self.stored.append(batch.rows, **notes)
-            return
-        updates = batch.rows
-        if pending:
-            updates = updates.unionByName(self.stored.read_parts(pending, version.schema))
-        state = self.stored.read_parts([main], version.schema)
-        self.stored.replace(overlay(state, updates, self.key, self.order), **notes)
-
-    def rows_of(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``batch``."""
-        return lookup_join(self.read(), batch.select(self.key).distinct(), [self.key], "semi")
-
-    def read(self) -> DataFrame:
-        version = self.stored.current()
-        main, *pending = version.parts
-        state = self.stored.read_parts([main], version.schema)
-        if not pending:
+        if version := self.stored.latest():
+            rows = project(rows, version.schema.names)
+            if version.row_count > (1 + REWRITE_SHARE) * version.parts[0].row_count:
+                self.stored.replace(self.read(), **version.notes)
+        self.stored.append(latest_per_key(rows, [self.key], self.order), **notes)
+
+    def read(self, keys: Measured | None = None) -> DataFrame:
+        """The current rows: all of them, or those of some distinct ``keys``."""
+        return self._resolve(self.stored.current().parts, keys)
+
+    def last_change(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the keys of the last batch had before it, and those that they have now."""
+        *earlier, last = self.stored.current().parts
+        batch = self._measured([last])
+        before = materialize(self._resolve(earlier, batch.select(self.key)))
+        return before, latest_per_key(before.unionByName(batch.rows), [self.key], self.order)
+
+    def _resolve(self, parts: Sequence[Part], keys: Measured | None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else lookup_join(rows, keys, [self.key], "semi")
+
+        state = wanted(self.stored.read(parts[:1]))
+        if len(parts) <= 1:
             return state
-        return overlay(state, self.stored.read_parts(pending, version.schema), self.key, self.order)
+        updates = self._measured(parts[1:])
+        return overlay(state, replace(updates, rows=wanted(updates.rows)), self.key, self.order)
+
+    def _measured(self, parts: Sequence[Part]) -> Measured:
+        return Measured(self.stored.read(parts), sum(part.row_count for part in parts))

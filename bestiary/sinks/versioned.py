@@ -1,27 +1,34 @@
 """Parquet tables that are replaced or extended in one step.
 
-Rows always go to a new folder. They become visible when a small numbered file names that folder, so a
-failed write leaves the earlier table readable, and a job may read the table that it is replacing::
+Spark's own overwrite deletes a table before it writes the new one. Here rows always go to a new folder, and
+become visible when a small numbered file names that folder. So a failed write leaves the earlier table
+readable, and a job may read the table that it is replacing::
 
     <table>/data/rows-<random>/part-*.parquet
     <table>/versions/00000001.json
 
-A table has one writer at a time. Nothing is ever deleted here: folders that the newest version doesn't
-name are left to the storage's retention rules, and the version files must be kept.
+A table has one writer at a time. Nothing is ever deleted here: ``superseded`` lists the folders that may go,
+and the version files have to stay.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary.paths import SharedPath, unique_name
 from bestiary.schemas import SchemaError
 
+# A table that has been appended to this often has its smaller parts merged, so small files don't pile up.
+MOST_PARTS = 32
+
+# Writes Parquet files into a new folder.
+Save = Callable[[DataFrameWriter, str], None]
+
 
 @dataclass(frozen=True)
 class Part:
@@ -33,6 +40,8 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
+    """A state of the table: the part that last replaced it, then those appended since."""
+
     number: int
     schema: StructType
     parts: list[Part]
@@ -44,19 +53,21 @@ class Version:
 
 
 class VersionedTable:
-    def __init__(self, path: SharedPath) -> None:
+    def __init__(self, path: SharedPath, save: Save = DataFrameWriter.parquet) -> None:
         self.path = path
+        self._save = save
+        self._seen: Version | None = None
 
     def exists(self) -> bool:
-        return self._version_file(1).exists()
+        return self.latest() is not None
 
     def latest(self) -> Version | None:
         number = self._latest_number()
-        if not number:
-            return None
-        stored = json.loads(self._version_file(number).read_text())
-        parts = [Part(**part) for part in stored["parts"]]
-        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"])
+        if number and (self._seen is None or self._seen.number != number):
+            stored = json.loads(self._version_file(number).read_text())
+            parts = [Part(**part) for part in stored["parts"]]
+            self._seen = Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"])
+        return self._seen
 
     def current(self) -> Version:
         if version := self.latest():
@@ -71,40 +82,48 @@ class VersionedTable:
     def location(self, part: Part) -> SharedPath:
         return self.path / "data" / part.folder
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The table, or some of its parts."""
         version = self.current()
-        return self.read_parts(version.parts, version.schema)
-
-    def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        return self.path.spark.read.schema(schema).parquet(*(self.location(part).uri for part in parts))
+        folders = [self.location(part).uri for part in (version.parts if parts is None else parts)]
+        return self.path.spark.read.schema(version.schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, record ``notes`` with them, and return the table as read back."""
-        return self._commit(self._latest_number() + 1, [], rows, notes)
+        self._commit([], rows, notes)
+        return self.read()
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows`` to the table, record ``notes`` with them, and return those rows as read back."""
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` to the table as its last part, and record ``notes`` with them."""
         version = self.latest()
-        if version is None:
-            return self.replace(rows, **notes)
-        if rows.schema.simpleString() != version.schema.simpleString():
-            raise SchemaError(f"rows to append don't have the columns of {self.path}")
-        return self._commit(version.number + 1, version.parts, rows, notes)
-
-    def _commit(self, number: int, kept: list[Part], rows: DataFrame, notes: dict[str, Any]) -> DataFrame:
-        folder, written = unique_name("rows"), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet((self.path / "data" / folder).uri)
-        part = Part(folder, written.get["rows"])
-        content = {"schema": rows.schema.jsonValue(), "parts": list(map(asdict, [*kept, part])), "notes": notes}
+        if version and rows.schema.simpleString() != version.schema.simpleString():
+            raise SchemaError(f"the rows to append don't have the columns of {self.path}")
+        if version and len(version.parts) >= MOST_PARTS:
+            smaller = sorted(version.parts[1:], key=lambda part: part.row_count)[: MOST_PARTS // 2]
+            larger = [part for part in version.parts if part not in smaller]
+            version = self._commit(larger, self.read(smaller), version.notes)
+        self._commit(version.parts if version else [], rows, notes)
+
+    def superseded(self) -> list[SharedPath]:
+        """The folders of earlier versions and of failed writes. Ask only while no job is writing the table."""
+        needed = {part.folder for part in self.current().parts}
+        return [self.path / "data" / name for name in (self.path / "data").names() if name not in needed]
+
+    def _commit(self, kept: list[Part], rows: DataFrame, notes: dict[str, Any]) -> Version:
+        number, folder, written = self._latest_number() + 1, unique_name("rows"), Observation()
+        self._save(rows.observe(written, F.count("*").alias("rows")).write, (self.path / "data" / folder).uri)
+        parts = [*kept, Part(folder, written.get["rows"])]
+        content = {"schema": rows.schema.jsonValue(), "parts": list(map(asdict, parts)), "notes": notes}
         self._version_file(number).create_text(json.dumps(content))
-        return self.read_parts([part], rows.schema)
+        self._seen = Version(number, rows.schema, parts, notes)
+        return self._seen
 
     def _version_file(self, number: int) -> SharedPath:
         return self.path / "versions" / f"{number:08d}.json"
 
     def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a galloping search finds the last without a listing."""
-        found, step = 0, 1
+        """Versions are numbered without gaps, so doubling steps find the last without listing them all."""
+        found, step = self._seen.number if self._seen else 0, 1
         while step:
             if self._version_file(found + step).exists():
                 found, step = found + step, step * 2

@@ -16,6 +16,7 @@ from bestiary.schemas import CSV_RECORDS
 from bestiary.sources.tables import read_table
 
 CSV_PREFIX = "csv:"
+CSV_FILES = "*.{csv,CSV}{,.gz,.bz2}"
 
 _ENDS_INSIDE_QUOTES = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 _ENDS_SOUNDLY = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
@@ -24,13 +25,13 @@ _ENDS_SOUNDLY = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
 def read_delivery(spark: SparkSession, source: str) -> DataFrame:
     """The records of ``csv:<folder>``, or those of the table of records at any other source location."""
     if str(source).startswith(CSV_PREFIX):
-        return read_csv_folder(spark, source.removeprefix(CSV_PREFIX))
+        return read_csv_files(spark, source.removeprefix(CSV_PREFIX))
     return read_table(spark, source, CSV_RECORDS)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the folder's CSV files. Record ids rise with the files' age, then name."""
-    lines = materialize(_numbered_lines(spark, folder))
+def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per record of a folder or list of CSV files. Record ids follow modification time, then name."""
+    lines = materialize(_numbered_lines(spark, paths))
     lines = lookup_join(lines, _multi_line_records(lines), ["file_name", "stretch", "is_edge"], "left")
     rejoined = (
         lines.where("opened_at IS NOT NULL")
@@ -50,12 +51,12 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The lines of each file in order.
 
     An edge is a line that cannot lie in the middle of a quoted record; each starts a new ``stretch``.
     """
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,CSV}{,.gz,.bz2}").selectExpr(
+    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES).selectExpr(
         "value AS line",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_modification_time AS modified",

@@ -1,20 +1,27 @@
-"""Typing delivered CSV records as creatures. Each record is judged alone and none is dropped.
+"""Reading delivered CSV records as creatures. Each record is judged alone and none is dropped.
 
-The parsers return the input's columns, the 42 creature columns, a ``reason`` that is null for an accepted
-record, and for the reason "bad_value" the first ``bad_column``.
+Judging gives every record but the headers a ``reason``, which is null if it can be loaded, and its fields in
+the declared order as the text ``arranged``. ``accepted`` and ``rejected`` then take their shares.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
-from bestiary.functions.csv_fields import split_fields, typed_sql
-from bestiary.functions.text import sql_text
+from bestiary.functions.csv_fields import (
+    SOUND_RECORD,
+    fault_sql,
+    matches_sql,
+    misfit_sql,
+    raw_fields_sql,
+    shape_fault_sql,
+    unquoted_sql,
+    values_sql,
+)
+from bestiary.functions.sql import sql_array, sql_text
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.materialize import materialize
 from bestiary.schemas import CREATURES, CSV_RECORDS, HEADER_NAMES
 
-FIELD_COUNT = len(CREATURES.columns)
 REASONS = ("bad_quoting", "bad_field_count", "bad_value")
 
 
@@ -22,77 +29,66 @@ def is_header() -> Column:
     return F.col("record_no") == 1
 
 
-def parse_by_position(records: DataFrame) -> DataFrame:
-    """Read the fields of every record in the order of the declared columns."""
-    split = records.withColumn("fields", split_fields("record_text"))
-    return _typed(split.withColumn("reason", F.expr(_shape_fault_sql(str(FIELD_COUNT)))))
+def judge_by_position(records: DataFrame) -> DataFrame:
+    """Judge records whose fields stand in the order of the declared columns."""
+    reason = fault_sql("record_text", CREATURES.types)
+    return records.where(~is_header()).selectExpr("*", "record_text AS arranged", f"{reason} AS reason")
 
 
-def parse_by_header(records: DataFrame) -> DataFrame:
-    """Read the fields of every record but the headers by the names in its file's header.
+def judge_by_header(records: DataFrame) -> DataFrame:
+    """Judge records whose fields are named by their file's header.
 
-    Columns that a file lacks are null. Filled fields under unknown names go to ``extra_fields`` as
+    Columns that a file lacks are empty. Filled fields under unknown names go to ``extra_fields`` as
     ``name=value;...``. Two more reasons occur: "no_header" and "bad_header".
     """
-    split = records.where(~is_header()).withColumn("fields", split_fields("record_text"))
-    arranged = lookup_join(split, _file_layouts(records), ["file_name"], "left").selectExpr(
+    with_layout = lookup_join(records.where(~is_header()), _file_layouts(records), ["file_name"], "left")
+    # Only the files whose header departs from the declared one have ``places`` and need taking apart.
+    split = with_layout.selectExpr("*", f"if(places IS NULL, NULL, {raw_fields_sql('record_text')}) AS fields")
+    extra_field = f"extra.name || '=' || {unquoted_sql('get(fields, extra.place)')}"
+    arranged = split.selectExpr(
         *records.columns,
-        f"""CASE WHEN has_header IS NULL THEN 'no_header' WHEN width IS NULL THEN 'bad_header'
-            ELSE {_shape_fault_sql("width")} END AS reason""",
-        """nullif(array_join(transform(extras, extra -> extra.name || '=' || get(fields, extra.place)), ';'), '')
-            AS extra_fields""",
-        "transform(places, place -> get(fields, place)) AS fields",
+        "coalesce(array_join(transform(places, place -> get(fields, place)), ',', ''), record_text) AS arranged",
+        f"nullif(array_join(transform(extras, extra -> {extra_field}), ';'), '') AS extra_fields",
+        f"""CASE WHEN has_header IS NULL THEN 'no_header'
+            WHEN width IS NULL THEN 'bad_header'
+            WHEN places IS NOT NULL THEN {shape_fault_sql("record_text", "width")} END AS reason""",
     )
-    return _typed(arranged)
+    reason = F.coalesce("reason", F.expr(fault_sql("arranged", CREATURES.types)))
+    return materialize(arranged.withColumn("reason", reason))
 
 
-def split_by_outcome(parsed: DataFrame, *other_columns: str) -> tuple[DataFrame, DataFrame]:
-    """The accepted records with their values and the rejected ones with their text, from a single parse."""
-    parsed = materialize(parsed.withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)")))
-    return (
-        parsed.where("reason IS NULL").selectExpr("record_id", *CREATURES.columns, *other_columns),
-        parsed.where("reason IS NOT NULL").select(*CSV_RECORDS.columns, "reason", "bad_column"),
-    )
+def accepted(judged: DataFrame, *other_columns: str) -> DataFrame:
+    """The ``record_id``, the 42 values and any other columns of the records that can be loaded."""
+    parsed = judged.where("reason IS NULL").selectExpr("*", f"{values_sql('arranged', CREATURES.types)} AS parsed")
+    values = [f"cast(parsed.{name} AS {kind.simpleString()}) AS {name}" for name, kind in CREATURES.types.items()]
+    return parsed.selectExpr("record_id", *values, *other_columns)
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The other records as they came, with their ``reason`` and, for a bad value, the ``bad_column``."""
+    bad_column = f"if(reason = 'bad_value', {misfit_sql('arranged', CREATURES.types)}, NULL)"
+    return judged.where("reason IS NOT NULL").selectExpr(*CSV_RECORDS.columns, "reason", f"{bad_column} AS bad_column")
 
 
 def _file_layouts(records: DataFrame) -> DataFrame:
     """For each file with a header: its width, the place of each declared column, and the other names."""
+    declared = sql_array(CREATURES.columns)
     plain = " ".join(f"WHEN {sql_text(header.lower())} THEN '{name}'" for name, header in HEADER_NAMES.items())
-    declared = f"array({', '.join(map(sql_text, CREATURES.columns))})"
+    names = f"""transform(
+        transform({raw_fields_sql("header")}, raw -> lower({unquoted_sql("raw")})),
+        name -> CASE name {plain} ELSE name END)"""
+    place = "int(array_position(names, name)) - 1"
     return (
         records.where(is_header())
         .groupBy("file_name")
         .agg(F.min_by("record_text", "record_id").alias("header"))
-        .withColumn("names", F.transform(split_fields("header"), lambda name: F.lower(name)))
-        .withColumn("names", F.expr(f"transform(names, name -> CASE name {plain} ELSE name END)"))
+        .selectExpr("file_name", f"if({matches_sql('header', SOUND_RECORD)}, {names}, NULL) AS names")
         .selectExpr(
             "file_name",
             "true AS has_header",
             "array_size(names) AS width",
-            f"transform({declared}, name -> int(array_position(names, name)) - 1) AS places",
-            f"""transform(
-                array_except(array_compact(names), {declared}),
-                name -> struct(name AS name, int(array_position(names, name)) - 1 AS place)) AS extras""",
+            f"if(names != {declared}, transform({declared}, name -> {place}), NULL) AS places",
+            f"""transform(array_except(array_compact(names), {declared}),
+                name -> struct(name AS name, {place} AS place)) AS extras""",
         )
     )
-
-
-def _shape_fault_sql(width: str) -> str:
-    return f"CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) != {width} THEN 'bad_field_count' END"
-
-
-def _typed(split: DataFrame) -> DataFrame:
-    """Replace ``fields``, which are in declared order, by typed columns, and complete ``reason``."""
-    values, misfits = [], []
-    for place, (name, kind) in enumerate(CREATURES.types.items()):
-        text = f"get(fields, {place})"
-        values.append(f"{typed_sql(text, kind)} AS {name}")
-        if not isinstance(kind, StringType):
-            overflow = f" OR abs({name}) = double('Infinity')" if isinstance(kind, DoubleType) else ""
-            misfits.append(f"WHEN {name} IS NULL AND {text} IS NOT NULL{overflow} THEN '{name}'")
-    return (
-        split.selectExpr("*", *values)
-        .withColumn("bad_column", F.expr(f"CASE WHEN reason IS NOT NULL THEN NULL {' '.join(misfits)} END"))
-        .withColumn("reason", F.expr("if(bad_column IS NULL, reason, 'bad_value')"))
-        .drop("fields")
-    )

@@ -4,12 +4,15 @@ A source location is either ``catalog:<namespace>`` or a folder. In a folder, a
 folder called ``<name>.parquet``, or the table ``<name>`` that another job has published there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.functions.text import sql_name
-from bestiary.operators.shape import project, require_columns, with_plain_names
+from bestiary.functions.sql import sql_name
+from bestiary.operators.shape import plain_name, project, require_columns, with_plain_names
 from bestiary.paths import SharedPath
 from bestiary.schemas import REFRESH_SOURCES, DeclaredTable, SchemaError
+from bestiary.session import concurrently
 from bestiary.sinks.versioned import VersionedTable
 
 CATALOG_PREFIX = "catalog:"
@@ -17,7 +20,7 @@ CATALOG_PREFIX = "catalog:"
 
 def catalog_name(source: str, table: DeclaredTable) -> str | None:
     """The table's full name in the catalog, or None if ``source`` is a folder."""
-    if not source.startswith(CATALOG_PREFIX):
+    if not str(source).startswith(CATALOG_PREFIX):
         return None
     return sql_name(*source.removeprefix(CATALOG_PREFIX).split("."), table.name)
 
@@ -54,11 +57,17 @@ def conform(rows: DataFrame, table: DeclaredTable, keep_extra: bool = False) ->
     return rows if columns == rows.columns else project(rows, columns)
 
 
+def stored_names(rows: DataFrame, table: DeclaredTable) -> list[str]:
+    """The declared columns as ``rows`` spell them, after the same checks."""
+    spelling = {plain_name(name): name for name in rows.columns}
+    return [spelling[name] for name in conform(rows, table).columns]
+
+
 def read_table(spark: SparkSession, source: str, table: DeclaredTable, keep_extra: bool = False) -> DataFrame:
     """A checked scan of a declared table. Undeclared columns follow the others if ``keep_extra``."""
-    return conform(read_unchecked(spark, str(source), table), table, keep_extra)
+    return conform(read_unchecked(spark, source, table), table, keep_extra)
 
 
 def read_refresh_sources(spark: SparkSession, source: str, keep_extra: bool = False) -> list[DataFrame]:
     """The base, battle and reproduction tables, in that order."""
-    return [read_table(spark, source, table, keep_extra) for table in REFRESH_SOURCES]
+    return concurrently(spark, *(partial(read_table, spark, source, table, keep_extra) for table in REFRESH_SOURCES))

@@ -1,26 +1,25 @@
 """Tables that follow the stream of edits.
 
 An edit counts however late it arrives, so there are no watermarks. What has to be remembered about each id,
-deletions included, lies in tables whose latest change wins.
+deletions included, lies in narrow tables whose latest change wins.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import MEASURES, bmi, exact_bmi, has_measures, row_metrics
 from bestiary.functions.times import hour_number, hour_start
-from bestiary.operators.latest import latest_per_key
-from bestiary.operators.materialize import materialize
 from bestiary.operators.shape import stack
-from bestiary.paths import SharedPath, output_folder
 from bestiary.plans.changes.upsert import as_unchanged
 from bestiary.plans.profile.build import in_generation
 from bestiary.plans.reports.standings import highest_bmi
-from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
+from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES, STATS
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
-from bestiary.streaming.runner import is_due, open_stream, run_stream
+from bestiary.streaming.runner import StreamJob, is_due
 
 METRICS_TABLE = "current_metrics"
 TYPE_COUNTS_TABLE = "type_counts"
@@ -33,15 +32,16 @@ def stream_upsert_metrics(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the current metrics of every edited creature; return those that aren't deleted."""
-    folder = output_folder(spark, target)
-    table = UpsertTable(folder / METRICS_TABLE, "id", CHANGE_ORDER)
+    job = StreamJob(spark, source, target, every)
+    table = UpsertTable(job.folder / METRICS_TABLE, "id", CHANGE_ORDER)
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
         if is_due(table, batch_id):
             table.upsert(changes, batch=batch_id)
 
-    columns = ["id", "change_id", "changed_at", "name", "gen", "type_1", *row_metrics(), "is_delete"]
-    run_stream(_edits(source, folder).select(*columns), folder, apply_batch, every)
+    labels = ["name", "gen", "type_1"]
+    edits = _edits(job, [*labels, "egg_steps", *MEASURES, *STATS])
+    job.run(edits.select("id", "change_id", "changed_at", *labels, *row_metrics(), "is_delete"), apply_batch)
     return table.read().where("NOT is_delete").drop("is_delete")
 
 
@@ -52,24 +52,23 @@ def stream_type_counts(
 
     A batch takes its ids' former rows out of the counts and puts their new ones in; nothing is recounted.
     """
-    folder = output_folder(spark, target)
-    state, counts = UpsertTable(folder / STATE_TABLE, "id", CHANGE_ORDER), VersionedTable(folder / TYPE_COUNTS_TABLE)
-    columns = ["id", "gen", "type_1", "is_legendary"]
-    state.start_from(as_unchanged(read_table(spark, source, CREATURES).select(*columns)))
-    if not counts.exists():
-        counts.replace(_add_up(_contributions(state.read(), 1)))
+    job = StreamJob(spark, source, target, every)
+    state = UpsertTable(job.folder / STATE_TABLE, "id", CHANGE_ORDER)
+    counts = VersionedTable(job.folder / TYPE_COUNTS_TABLE)
+    columns = ["gen", "type_1", "is_legendary"]
+    if not state.exists():
+        state.start_from(as_unchanged(read_table(spark, source, CREATURES).select("id", *columns)))
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        if not is_due(state, batch_id):
-            return
-        before = materialize(state.rows_of(changes))
-        after = latest_per_key(before.unionByName(changes), ["id"], CHANGE_ORDER)
-        # The counts go first: they need the state as it was before the batch, also on a second attempt.
-        if is_due(counts, batch_id):
+        if is_due(state, batch_id):
+            state.upsert(changes, batch=batch_id)
+        if not counts.exists():
+            counts.replace(_add_up(_contributions(state.read(), 1)), batch=batch_id)
+        elif is_due(counts, batch_id):
+            before, after = state.last_change()
             counts.replace(_add_up(counts.read(), _contributions(before, -1), _contributions(after, 1)), batch=batch_id)
-        state.upsert(changes, batch=batch_id)
 
-    run_stream(_edits(source, folder).select(*columns, *CHANGE_ORDER, "is_delete"), folder, apply_batch, every)
+    job.run(_edits(job, columns), apply_batch)
     return counts.read()
 
 
@@ -77,8 +76,8 @@ def stream_hourly_changes(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count the edits made in each hour, and those that arrived too late for the refresh at its end."""
-    folder = output_folder(spark, target)
-    hours = VersionedTable(folder / HOURS_TABLE)
+    job = StreamJob(spark, source, target, every)
+    hours = VersionedTable(job.folder / HOURS_TABLE)
     counters = {
         "changes": F.lit(True),
         "deletes": F.col("is_delete"),
@@ -86,23 +85,23 @@ def stream_hourly_changes(
         "late_changes": hour_number("received_at") > hour_number("changed_at"),
     }
 
-    def per_hour(rows: DataFrame) -> DataFrame:
-        totals = [F.sum(F.col(name).cast("bigint")).alias(name) for name in counters]
-        return rows.groupBy("hour_start").agg(*totals, F.max("last_received_at").alias("last_received_at"))
-
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        # Computed even if the batch is written already, since that is what advances the stream's state.
-        added = materialize(per_hour(changes.where("is_new")))
-        if is_due(hours, batch_id):
-            hours.replace(per_hour(added.unionByName(hours.read())) if hours.exists() else added, batch=batch_id)
+        if not is_due(hours, batch_id):
+            # The table has this batch already, but only computing it advances the stream's own state.
+            changes.write.format("noop").mode("append").save()
+            return
+        added = changes.where("is_new")
+        known = stack([added, hours.read()]) if hours.exists() else added
+        totals = [*(F.sum(name).alias(name) for name in counters), F.max("last_received_at").alias("last_received_at")]
+        hours.replace(known.groupBy("hour_start").agg(*totals), batch=batch_id)
 
-    changes = open_stream(source, CHANGES, folder).select(
+    changes = job.open(CHANGES, [*CHANGE_ORDER, "received_at", "is_delete", "gen"]).select(
         "change_id",
         hour_start(hour_number("changed_at")).alias("hour_start"),
         F.col("received_at").alias("last_received_at"),
-        *(test.alias(name) for name, test in counters.items()),
+        *(test.cast("tinyint").alias(name) for name, test in counters.items()),
     )
-    run_stream(_mark_first_sightings(changes), folder, apply_batch, every)
+    job.run(_mark_first_sightings(changes), apply_batch)
     return hours.read()
 
 
@@ -118,31 +117,30 @@ def stream_bmi_leaders(
 
     Any creature may have to move up when a leader shrinks or goes, so the state holds every id's BMI.
     """
-    folder = output_folder(spark, target)
-    state, board = UpsertTable(folder / STATE_TABLE, "id", CHANGE_ORDER), VersionedTable(folder / LEADERS_TABLE)
+    job = StreamJob(spark, source, target, every)
+    state = UpsertTable(job.folder / STATE_TABLE, "id", CHANGE_ORDER)
+    board = VersionedTable(job.folder / LEADERS_TABLE)
     standing = F.when(
         ~F.col("is_delete") & in_generation(generation) & has_measures(),
         F.struct(exact_bmi().alias("exact_bmi"), bmi().alias("bmi")),
     )
     columns = ["id", *CHANGE_ORDER, standing.alias("standing")]
-    release = highest_bmi(read_table(spark, source, CREATURES).where(in_generation(generation)), ["gen"])
-    state.start_from(as_unchanged(release.select("id", "gen", *MEASURES)).select(*columns))
+    if not state.exists():
+        release = highest_bmi(read_table(spark, source, CREATURES).where(in_generation(generation)), ["gen"])
+        state.start_from(as_unchanged(release.select("id", "gen", *MEASURES)).select(*columns))
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
         if is_due(state, batch_id):
             state.upsert(changes, batch=batch_id)
         if is_due(board, batch_id):
-            order = [F.desc("exact_bmi"), "id"]
-            top = state.read().where("standing IS NOT NULL").select("id", "standing.*").orderBy(*order).limit(leaders)
-            rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-            board.replace(top.select(rank.alias("bmi_rank"), "id", "bmi"), batch=batch_id)
+            board.replace(_highest(state.read(), leaders), batch=batch_id)
 
-    run_stream(_edits(source, folder).select(*columns), folder, apply_batch, every)
+    job.run(_edits(job, ["gen", *MEASURES]).select(*columns), apply_batch)
     return board.read()
 
 
-def _edits(source: str, folder: SharedPath) -> DataFrame:
-    return open_stream(source, CHANGES, folder).where("id IS NOT NULL")
+def _edits(job: StreamJob, columns: Sequence[str]) -> DataFrame:
+    return job.open(CHANGES, ["id", *CHANGE_ORDER, "is_delete", *columns]).where("id IS NOT NULL")
 
 
 def _contributions(creatures: DataFrame, sign: int) -> DataFrame:
@@ -156,6 +154,13 @@ def _add_up(*counts: DataFrame) -> DataFrame:
     return stack(counts).groupBy("gen", "type_1").agg(*totals).where("type_count > 0")
 
 
+def _highest(state: DataFrame, leaders: int) -> DataFrame:
+    """Every task keeps only its own leaders, so the window numbers no more than ``leaders`` rows."""
+    order = [F.desc("exact_bmi"), "id"]
+    top = state.where("standing IS NOT NULL").select("id", "standing.*").orderBy(*order).limit(leaders)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("bmi_rank"), "id", "bmi")
+
+
 def _mark_first_sightings(stream: DataFrame) -> DataFrame:
     """The distinct rows of each batch, with ``is_new`` unless an earlier batch had them.
 

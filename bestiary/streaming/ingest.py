@@ -1,38 +1,55 @@
 """Streams that bring rows in: CSV records, and the three sources."""
 
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import base_stats, bmi, egg_hatch_time
+from bestiary.functions.metrics import MEASURES, base_stats, bmi, egg_hatch_time
 from bestiary.operators.joins import join_on_key, lookup_join
 from bestiary.operators.materialize import materialize
 from bestiary.operators.shape import stack
-from bestiary.paths import output_folder
 from bestiary.plans.ingest.csv_load import REJECTS_TABLE
 from bestiary.plans.profile.build import in_generation
-from bestiary.schemas import CREATURES, CSV_RECORDS, REFRESH_SOURCES
+from bestiary.schemas import BASE, BATTLE, CREATURES, CSV_RECORDS, REPRO, STATS
+from bestiary.session import concurrently
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.csv_records import is_header, parse_by_position, split_by_outcome
-from bestiary.streaming.runner import is_due, open_stream, run_stream
+from bestiary.sources.csv_folder import CSV_FILES, CSV_PREFIX, read_csv_files
+from bestiary.sources.csv_records import accepted, judge_by_position, rejected
+from bestiary.streaming.runner import StreamJob, is_due
 
 ARRIVALS_TABLE = "source_arrivals"
 JOINED_TABLE = "joined_creatures"
 
+# The records of CSV files are numbered batch by batch, each batch in a range of this size.
+_RECORD_IDS_PER_BATCH = 10**11
+
 
 def stream_csv_ingest(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append arriving CSV records to the wide table or to the rejects; return each record's outcome."""
-    folder = output_folder(spark, target)
-    loaded, rejects = VersionedTable(folder / CREATURES.name), VersionedTable(folder / REJECTS_TABLE)
+    """Append arriving CSV records to the wide table or to the rejects; return each record's outcome.
+
+    With the source ``csv:<folder>`` it watches a folder of CSV files instead of the table of records.
+    """
+    job = StreamJob(spark, source, target, every)
+    loaded, rejects = VersionedTable(job.folder / CREATURES.name), VersionedTable(job.folder / REJECTS_TABLE)
 
-    def apply_batch(records: DataFrame, batch_id: int) -> None:
-        outcomes = split_by_outcome(parse_by_position(records), "file_name")
-        for table, rows in zip((loaded, rejects), outcomes, strict=True):
-            if is_due(table, batch_id):
-                table.append(rows, batch=batch_id)
+    def load_records(records: DataFrame, batch_id: int) -> None:
+        judged = judge_by_position(records)
+        shares = {loaded: accepted(judged, "file_name"), rejects: rejected(judged)}
+        due = [partial(table.append, rows, batch=batch_id) for table, rows in shares.items() if is_due(table, batch_id)]
+        concurrently(spark, *due)
 
-    run_stream(open_stream(source, CSV_RECORDS, folder).where(~is_header()), folder, apply_batch, every)
+    def load_files(files: DataFrame, batch_id: int) -> None:
+        records = read_csv_files(spark, [unquote(file.path) for file in files.collect()])
+        load_records(records.withColumn("record_id", F.col("record_id") + batch_id * _RECORD_IDS_PER_BATCH), batch_id)
+
+    if job.source.startswith(CSV_PREFIX):
+        job.run(job.open_paths(job.source.removeprefix(CSV_PREFIX), CSV_FILES), load_files)
+    else:
+        job.run(job.open(CSV_RECORDS), load_records)
     values = ["id", "name", "gen", "type_1", "height_meters", "weight_kilograms"]
     return stack(
         [
@@ -51,27 +68,43 @@ def stream_source_join(
     rather than in the state of a stream-stream join, which would keep a hot id in a single task. A batch
     appends the combinations whose last row it brought.
     """
-    folder = output_folder(spark, target)
-    arrivals, joined = VersionedTable(folder / ARRIVALS_TABLE), VersionedTable(folder / JOINED_TABLE)
-    base, battle, repro = (open_stream(source, table, folder).where("id IS NOT NULL") for table in REFRESH_SOURCES)
-    sides = [
-        base.where(in_generation(generation)).select("id", "name", bmi().alias("bmi")),
-        battle.select("id", "type_1", base_stats().alias("base_stats")),
-        repro.select("id", egg_hatch_time().alias("egg_hatch_time")),
-    ]
+    job = StreamJob(spark, source, target, every)
+    arrivals, joined = VersionedTable(job.folder / ARRIVALS_TABLE), VersionedTable(job.folder / JOINED_TABLE)
+    base, battle, repro = concurrently(
+        spark,
+        lambda: job.open(BASE, ["id", "name", "gen", *MEASURES]),
+        lambda: job.open(BATTLE, ["id", "type_1", *STATS]),
+        lambda: job.open(REPRO, ["id", "egg_steps"]),
+    )
+    sides = {
+        "base": base.where(in_generation(generation)).select("id", "name", bmi().alias("bmi")),
+        "battle": battle.select("id", "type_1", base_stats().alias("base_stats")),
+        "repro": repro.select("id", egg_hatch_time().alias("egg_hatch_time")),
+    }
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         if is_due(arrivals, batch_id):
-            arrivals.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch=batch_id)
+            arrivals.append(rows, batch=batch_id)
         if not is_due(joined, batch_id):
             return
-        related = materialize(lookup_join(arrivals.read(), rows.select("id").distinct(), ["id"], "semi"))
+        related = _last_arrivals_and_partners(arrivals)
         tables = [
-            related.where(F.col("side") == index).selectExpr(*side.columns, f"batch_id = {batch_id} AS is_new_{index}")
-            for index, side in enumerate(sides)
+            related.where(F.col("side") == name).select(*side.columns, F.col("is_new").alias(f"new_{name}"))
+            for name, side in sides.items()
         ]
-        completed = join_on_key(tables).where(" OR ".join(f"is_new_{index}" for index in range(len(sides))))
+        completed = join_on_key(tables).where(" OR ".join(f"new_{name}" for name in sides))
         joined.append(completed.select("id", "name", "type_1", "base_stats", "egg_hatch_time", "bmi"), batch=batch_id)
 
-    run_stream(stack(side.withColumn("side", F.lit(index)) for index, side in enumerate(sides)), folder, apply_batch, every)
+    arriving = stack(side.withColumn("side", F.lit(name)) for name, side in sides.items())
+    job.run(arriving.where("id IS NOT NULL"), apply_batch)
     return joined.read()
+
+
+def _last_arrivals_and_partners(arrivals: VersionedTable) -> DataFrame:
+    """The rows of the last batch, marked ``is_new``, and the earlier rows that share an id with them."""
+    *earlier, last = arrivals.current().parts
+    newcomers = arrivals.read([last]).withColumn("is_new", F.lit(True))
+    if not earlier:
+        return newcomers
+    partners = materialize(lookup_join(arrivals.read(earlier), newcomers.select("id").distinct(), ["id"], "semi"))
+    return newcomers.unionByName(partners.withColumn("is_new", F.lit(False)))

@@ -1,76 +1,110 @@
 """Opening declared tables as streams, and running a stream so that each batch takes effect once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from bestiary.paths import SharedPath
+from bestiary.operators.shape import literal_rows
+from bestiary.paths import SharedPath, output_folder
 from bestiary.schemas import DeclaredTable
 from bestiary.session import session_settings
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.tables import catalog_name, conform, read_table, table_files
+from bestiary.sources.tables import catalog_name, conform, read_table, stored_names
 
 # A backlog of files is worked off in at least this many batches, each of a bounded size.
 BACKLOG_BATCHES = 2
 MOST_FILES_PER_BATCH = 10_000
 FILES_PER_BATCH_SETTING = "spark.bestiary.filesPerBatch"
 
+_BEFORE_ANY_BATCH = -1
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def open_stream(source: str, table: DeclaredTable, folder: SharedPath) -> DataFrame:
-    """A table as a stream with its declared schema.
-
-    A folder of Parquet files is watched where it is. A single file can neither grow nor be read in parts by
-    a stream, so it is first split, once, into files under the job's ``folder``.
-    """
-    spark, source = folder.spark, str(source)
-    if name := catalog_name(source, table):
-        return conform(spark.readStream.table(name), table)
-    (location,) = table_files(spark, source, table)
-    if location.is_file():
-        location = _split_into_files(read_table(spark, source, table), folder / "replay" / table.name)
-
-    backlog = len(spark.read.schema(table.schema).parquet(location.uri).inputFiles())
-    per_batch = min(math.ceil(backlog / BACKLOG_BATCHES), MOST_FILES_PER_BATCH) or MOST_FILES_PER_BATCH
-    per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(per_batch))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(location.uri)
-
-
-def run_stream(
-    rows: DataFrame, folder: SharedPath, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
-) -> None:
-    """Feed the stream's batches to ``apply_batch``: those available now, or new ones ``every`` interval.
-
-    After a stop Spark offers the last batch again, so ``apply_batch`` has to ask ``is_due`` for each table
-    and note ``batch=batch_id`` when it writes.
-    """
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", (folder / "progress").uri)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(rows.sparkSession, _STATE_ON_DISK):
-        query = writer.foreachBatch(apply_batch).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class StreamJob:
+    """One run of a streaming job: over the files that are there now, or over new ones ``every`` interval."""
+
+    def __init__(self, spark: SparkSession, source: str, target: str | None, every: str | None) -> None:
+        self.spark = spark
+        self.source = str(source)
+        self.folder = output_folder(spark, target)
+        self.every = every
+
+    def open(self, table: DeclaredTable, columns: Sequence[str] | None = None) -> DataFrame:
+        """A table, or the ``columns`` of it that are needed, as a stream with the declared schema.
+
+        A folder of Parquet files is watched where it is. Anything else, such as a single file, can neither
+        grow nor be read in parts by a stream. It is taken as a snapshot and split, once, into files.
+        """
+        table = table.narrowed(columns or table.columns)
+        if name := catalog_name(self.source, table):
+            return conform(self.spark.readStream.table(name), table)
+        watched = SharedPath(self.spark, self.source) / f"{table.name}.parquet"
+        if not watched.is_folder():
+            return self._watch(self._snapshot(table), table.schema)
+
+        # Files that are there already are checked, and show how the declared names are spelt.
+        has_files = bool(self._backlog(watched, table.schema))
+        names = stored_names(self.spark.read.parquet(watched.uri), table) if has_files else table.columns
+        schema = StructType([StructField(*column) for column in zip(names, table.types.values(), strict=True)])
+        return conform(self._watch(watched, schema), table)
+
+    def open_paths(self, folder: str, pattern: str) -> DataFrame:
+        """A stream of the ``path`` of each file in ``folder`` that matches a glob pattern. None is opened."""
+        present = self.spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+        options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": self._files_per_batch(len(present.inputFiles()))}
+        return self.spark.readStream.load(folder, "binaryFile", present.schema, **options).select("path")
+
+    def run(self, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
+        """Feed the stream's batches to ``apply_batch``.
+
+        After a stop Spark offers the last batch again, so ``apply_batch`` has to ask ``is_due`` for each table
+        and note ``batch=batch_id`` when it writes. If nothing has arrived yet it gets an empty batch, so that
+        its tables exist.
+        """
+        progress = self.folder / "progress"
+        writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress.uri)
+        writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        with session_settings(self.spark, _STATE_ON_DISK):
+            query = writer.foreachBatch(apply_batch).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not (progress / "commits").names():
+            apply_batch(literal_rows(self.spark, [], rows.schema), _BEFORE_ANY_BATCH)
+
+    def _files_per_batch(self, backlog: int) -> int:
+        most = int(self.spark.conf.get(FILES_PER_BATCH_SETTING, str(MOST_FILES_PER_BATCH)))
+        return most if self.every or not backlog else min(most, math.ceil(backlog / BACKLOG_BATCHES))
+
+    def _watch(self, folder: SharedPath, schema: StructType) -> DataFrame:
+        per_batch = self._files_per_batch(self._backlog(folder, schema))
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder.uri)
+
+    def _backlog(self, folder: SharedPath, schema: StructType) -> int:
+        return len(self.spark.read.schema(schema).parquet(folder.uri).inputFiles())
+
+    def _snapshot(self, table: DeclaredTable) -> SharedPath:
+        rows = read_table(self.spark, self.source, table)
+
+        def save_in_pieces(writer: DataFrameWriter, folder: str) -> None:
+            writer.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(folder)
+
+        copy = VersionedTable(self.folder / "snapshots" / table.name, save_in_pieces)
+        if not copy.exists():
+            copy.replace(rows)
+        return copy.location(copy.current().parts[0])
 
 
 def is_due(table: VersionedTable | UpsertTable, batch_id: int) -> bool:
     """Whether a batch has yet to be written to ``table``."""
-    return table.note("batch", -1) < batch_id
-
-
-def _split_into_files(rows: DataFrame, path: SharedPath) -> SharedPath:
-    copy = VersionedTable(path)
-    if not copy.exists():
-        per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-        with session_settings(path.spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
-            copy.replace(rows)
-    return copy.location(copy.current().parts[0])
+    return table.note("batch", -math.inf) < batch_id

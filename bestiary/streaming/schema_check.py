@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.paths import output_folder
+from bestiary.operators.materialize import measure
 from bestiary.plans.monitoring.schemas import CHANGE_KINDS, VERDICTS_TABLE, builds_of, compare_last_builds
-from bestiary.schemas import ASSET_RUNS
+from bestiary.schemas import ASSET_RUNS, RUN_ORDER
 from bestiary.sinks.upsert import UpsertTable
-from bestiary.streaming.runner import is_due, open_stream, run_stream
+from bestiary.streaming.runner import StreamJob, is_due
 
 
 def stream_schema_check(
@@ -17,15 +17,16 @@ def stream_schema_check(
 
     Those two builds are stored with the verdict, and they are all that a later event has to be set against.
     """
-    folder = output_folder(spark, target)
-    verdicts = UpsertTable(folder / VERDICTS_TABLE, "asset_id", ["batch_id"])
+    job = StreamJob(spark, source, target, every)
+    verdicts = UpsertTable(job.folder / VERDICTS_TABLE, "asset_id", ["batch_id"])
 
     def apply_batch(builds: DataFrame, batch_id: int) -> None:
         if not is_due(verdicts, batch_id):
             return
         if verdicts.exists():
-            builds = builds.unionByName(verdicts.rows_of(builds).select("asset_id", F.inline("last_builds")))
+            known = verdicts.read(measure(builds.select("asset_id").distinct()))
+            builds = builds.unionByName(known.select("asset_id", F.inline("last_builds")))
         verdicts.upsert(compare_last_builds(builds).selectExpr("*", f"{batch_id}L AS batch_id"), batch=batch_id)
 
-    run_stream(builds_of(open_stream(source, ASSET_RUNS, folder)), folder, apply_batch, every)
+    job.run(builds_of(job.open(ASSET_RUNS, ["asset_id", "status", *RUN_ORDER, "column_schema"])), apply_batch)
     return verdicts.read().select("asset_id", "event_id", "previous_event_id", *CHANGE_KINDS, "passed")

@@ -31,21 +31,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
-        differing = {name: pair for name, *pair in zip(actual.schema.names, found, wanted, strict=True) if not _same(*pair)}
+        cells = zip(actual.schema.names, found, wanted, strict=True)
+        differing = {name: pair for name, *pair in cells if not _same(*pair)}
         assert not differing, f"{differing} in the row that begins {found[:3]}"
     assert actual.num_rows == expected.num_rows
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
+    return sorted(rows, key=lambda row: [_sort_key(value, digits) for digits in (9, 17) for value in row])
 
 
-def _sort_key(value: object) -> tuple:
+def _sort_key(value: object, digits: int) -> tuple:
     if value is None:
         return (0,)
     if isinstance(value, float):
-        return (2,) if math.isnan(value) else (1, float(f"{value:.9g}"))
+        return (2,) if math.isnan(value) else (1, float(f"{value:.{digits}g}"))
     return (1, repr(value) if isinstance(value, list | dict) else value)
 
 

@@ -49,11 +49,12 @@ TEXTS = [
     "\n",
     "\ttab",
     "nul\x00byte",
-    "﻿marked",
+    "not a character: " + chr(0xFFFF) + ".",
+    "\N{ZERO WIDTH NO-BREAK SPACE}marked",
     "café",
-    "café",
-    "～",
-    "\U0001f409",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{FULLWIDTH TILDE}",
+    "\N{DRAGON}",
     'long, "long" ' * 2300,
 ]
 DOUBLES = [math.nan, math.inf, -math.inf, -0.0, -1.0, 3.0, 0.1 + 0.2, 1e-300]
@@ -66,7 +67,7 @@ ABILITY_LISTS = [
     "Inky Mane",
     "['Inky Mane', 'INKY MANE']",
     "[\"Fen Keeper's Oath\", ' Élan ']",
-    "['～', '\U0001f409', 'Moss']",
+    "['\N{FULLWIDTH TILDE}', '\N{DRAGON}', 'Moss']",
     str([f"Trick {number}" for number in range(60)]),
     str([f"Trick {number}" for number in range(30, 90)]),
 ]
@@ -74,7 +75,7 @@ ABILITY_LISTS = [
 HEIGHTS = ["0.00", "-0.50", "0.01", "170.00", "99999999.99", "99999999.98"]
 WEIGHTS = ["0.0", "-3.5", "0.1", "999999999.9", "999999999.7", "-999999999.9"]
 BAD_FIELDS = [
-    *("unknown", "N/A", '"1,5"', " 1", "1 ", "+1", "1.", ".5", "1e3", "--1", "٣", "NaN", "yes", '"1\n"'),
+    *("unknown", "N/A", '"1,5"', " 1", "1 ", "+1", "1.", ".5", "1e3", "--1", "\N{ARABIC-INDIC DIGIT THREE}", "NaN", "yes", '"1\n"'),
     *('a"b', '"open', '"closed"on', '""', '"7"', "-0", "007", "1.0", "TrUe", "0", "0.05", "-0.05", "1.005"),
     *("999999999.95", "99999999.994", str(LARGEST), str(LARGEST + 1), str(SMALLEST), "9" * 400, "0." + "4" * 60),
 ]
@@ -173,7 +174,7 @@ def _records(random: Random) -> list[dict]:
             "header_only.csv": [HEADER],
             "wider.csv": [HEADER + ',Region,,REGION,"A,b",ID', *lines(20, lambda texts: texts + texts[10:15])],
             "moved.csv": [",".join(HEADER.split(",")[:0:-1]), *lines(20, lambda texts: texts[:0:-1])],
-            "padded_header.csv": [HEADER.replace("NAME", " NAME").replace("K", "K"), *lines(5)],
+            "padded_header.csv": [HEADER.replace("NAME", " NAME").replace("K", "\N{KELVIN SIGN}"), *lines(5)],
             "broken_header.csv": ['"' + HEADER, *lines(5)],
             "blank_header.csv": ["", "", "lonely"],
             "no_header.csv": lines(5),
