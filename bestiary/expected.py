@@ -1,18 +1,24 @@
-"""Plain statements, in DuckDB's SQL, of what the jobs must return.
+"""Plain statements, in DuckDB's SQL, of what the jobs must return. No job runs them; the tests run both.
 
-They lie in an ``expected`` folder beside each job's code, named after the job, and the tests run both.
-``${name}`` stands for the text of another such file. Files that begin with an underscore are shared pieces.
+They lie in an ``expected`` folder beside each job's code, named after the job. ``${name}`` stands for the
+text of another such file. Files that begin with an underscore are shared pieces.
 """
 
+from functools import cache
 from pathlib import Path
 from string import Template
 
 
 def expected_sql() -> dict[str, str]:
     """The statement for each job that has one, over views named like the declared tables."""
-    files = {path.stem: Template(path.read_text().strip()) for path in Path(__file__).parent.glob("**/expected/*.sql")}
+    return {name: expand_sql(text) for name, text in sorted(_files().items()) if not name.startswith("_")}
 
-    def expand(name: str) -> str:
-        return files[name].substitute({part: expand(part) for part in files[name].get_identifiers()})
 
-    return {name: expand(name) for name in sorted(files) if not name.startswith("_")}
+def expand_sql(text: str) -> str:
+    template = Template(text.strip())
+    return template.substitute({name: expand_sql(_files()[name]) for name in template.get_identifiers()})
+
+
+@cache
+def _files() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in Path(__file__).parent.glob("**/expected/*.sql")}

@@ -22,6 +22,9 @@ INTEGER = "-?[0-9]++"
 NUMBER = INTEGER + _FRACTION
 BOOLEAN = "(?i:true|false|1|0)"
 
+# Quotes are doubled. The second option defaults to NUL, which the parser would then drop from quoted text.
+_PARSER_OPTIONS = """map('escape', '"', 'charToEscapeQuoteEscaping', '"')"""
+
 
 def matches_sql(text: str, pattern: str) -> str:
     """Whether the whole of ``text`` matches."""
@@ -70,7 +73,8 @@ def values_sql(record: str, types: Types) -> str:
     # The parser takes U+FFFF for the end of a line unless it stands in quotes.
     all_quoted = f"""array_join(
         transform({raw_fields_sql(record)}, raw -> if(startswith(raw, '"'), raw, '"' || raw || '"')), ',')"""
-    return rf"""from_csv(if(contains({record}, '\uFFFF'), {all_quoted}, {record}), '{schema}', map('escape', '"'))"""
+    text = rf"if(contains({record}, '\uFFFF'), {all_quoted}, {record})"
+    return f"from_csv({text}, '{schema}', {_PARSER_OPTIONS})"
 
 
 def _surely_fitting_field(kind: DataType) -> str:

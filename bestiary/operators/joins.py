@@ -81,7 +81,8 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
 def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKey]:
     """Estimate which keys give more joined rows than one task should get.
 
-    The estimate only steers where rows go; a missed or mistaken key doesn't change the result.
+    That is more than the session allows a key, and enough to weigh on a partition of average size. The
+    estimate only steers where rows go; a missed or mistaken key doesn't change the result.
     """
     spark = tables[0].sparkSession
     allowed, partitions = hot_key_rows(spark), shuffle_partitions(spark)
@@ -93,15 +94,17 @@ def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotK
     # A single sighting shows only that the key exists; each further one stands for 1 / fraction rows.
     sizes = [f"1 + greatest(count_if(side = {index}) - 1, 0) / {fraction}D" for index in range(len(tables))]
     heaviest = (
-        sightings.groupBy("key_hash")
+        sightings.rollup("key_hash")
         .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"({') * ('.join(sizes)}) AS joined"))
         .where(F.col("joined") > allowed)
         .orderBy(F.desc("joined"))
-        .take(MOST_HOT_KEYS)
+        .take(MOST_HOT_KEYS + 1)
     )
+    average_partition = sum(sum(row.sizes) for row in heaviest if row.key_hash is None) / partitions
     return [
         HotKey(row.key_hash, min(math.ceil(row.joined / allowed), 4 * partitions), row.sizes.index(max(row.sizes)))
         for row in heaviest
+        if row.key_hash is not None and row.joined > average_partition / 4
     ]
 
 

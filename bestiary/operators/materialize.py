@@ -30,7 +30,7 @@ class Measured:
     figures: dict[str, Any] = field(default_factory=dict)
 
     def select(self, *columns: Column | str) -> "Measured":
-        """Some of the columns, perhaps renamed."""
+        """Some of the columns, or numbers that are computed from them."""
         return replace(self, rows=self.rows.select(*columns))
 
     def where(self, condition: Column | str) -> "Measured":

@@ -148,9 +148,13 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows 1 to n in ``order``, with one shuffle. Rows that tie take neighbouring numbers.
 
     The result's partitions are in that order and sorted inside. The input partition is the last sort key,
-    so that even a flood of exact copies is cut into several blocks.
+    so that even a flood of exact copies is cut into several blocks. Those compress to almost nothing and
+    adaptive execution would merge them again, so a session that names a number of partitions is held to it.
     """
-    blocks, block_count = _cut_into_blocks(rows.withColumn(_ORIGIN, F.spark_partition_id()), [*order, _ORIGIN])
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark) if spark.conf.get("spark.sql.shuffle.partitions", None) else None
+    traced = rows.withColumn(_ORIGIN, F.spark_partition_id())
+    blocks, block_count = _cut_into_blocks(traced, [*order, _ORIGIN], partitions)
     extents = blocks.groupBy(_BLOCK).agg(F.count("*"), F.min(_SEQUENCE)).collect()
     shifts, next_position = [0] * block_count, 1
     for block, size, first_sequence in sorted(extents):
@@ -174,12 +178,10 @@ def _whole_group(value: Column, aggregate: Callable[[Column], Column]) -> Scan:
     return Scan(value, over, aggregate, lambda inside, across: F.coalesce(across, inside))
 
 
-def _cut_into_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
-    numbered = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({_BLOCK: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})
-    )
+def _cut_into_blocks(rows: DataFrame, order: Order, partitions: int | None = None) -> tuple[DataFrame, int]:
+    ranges = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    places = {_BLOCK: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
+    numbered = ranges.sortWithinPartitions(*order).withColumns(places)
     spark = rows.sparkSession
     affordable = max(1, _MOST_SAMPLED_VALUES // (len(order) * shuffle_partitions(spark)))
     thinner = {_SAMPLE_SETTING: str(affordable)} if affordable < int(spark.conf.get(_SAMPLE_SETTING)) else {}

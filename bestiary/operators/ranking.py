@@ -47,9 +47,8 @@ def with_shared_rank(
     """
     keys = [*group, *inputs]
     tally = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).withColumn(_VALUE, value)
-    ranks = scan_tally(tally, group, [_descending(nulls)], _ahead=sum_before("_rows"))
-    ranked = lookup_join(rows, ranks, keys).withColumn(name, _masked(F.col("_ahead") + 1, nulls))
-    return ranked.drop(_VALUE, "_rows", "_ahead")
+    summed = scan_tally(tally, group, [_descending(nulls)], _ahead=sum_before("_rows"))
+    return lookup_join(rows, summed.select(*keys, _masked(F.col("_ahead") + 1, nulls).alias(name)), keys)
 
 
 def _descending(nulls: Nulls) -> Column:

@@ -38,13 +38,12 @@ def change_delay_report(spark: SparkSession, source: str) -> DataFrame:
 
     ``running_share`` is the share of the day's edits in that band of delay or a quicker one.
     """
-    bands = " ".join(f"WHEN delay < INTERVAL {bound} SECONDS THEN {no}" for no, bound in enumerate(DELAY_BANDS.values()))
+    bounds_passed = " + ".join(f"int(delay >= INTERVAL {bound} SECONDS)" for bound in DELAY_BANDS.values())
     day = Window.partitionBy("change_day")
     return (
         read_table(spark, source, CHANGES)
         .selectExpr("change_id", "date(changed_at) AS change_day", "received_at - changed_at AS delay")
-        .selectExpr("change_id", "change_day", f"CASE {bands} ELSE {len(DELAY_BANDS)} END AS band")
-        .groupBy("change_day", "band")
+        .groupBy("change_day", F.expr(bounds_passed).alias("band"))
         .agg(F.count_distinct("change_id").alias("changes"))
         .select(
             "change_day",

@@ -2,8 +2,8 @@
 
 Every column, and some relations between columns, is reduced to a number and that to a bin on a logarithmic
 scale. The model is a histogram of each such trait, for some traits within a context: a weakness is judged
-among creatures of the same two types. An entry's score adds up, over its traits, ln(rows in the fullest bin /
-rows in its own bin), so 0 means ordinary in every respect.
+among creatures of the same two types. A trait's surprise is ln(rows in the fullest bin / rows in its own bin).
+An entry's score is the root of their summed squares, so one unheard-of value outweighs many uncommon ones.
 """
 
 from typing import NamedTuple
@@ -53,9 +53,10 @@ CONTEXTS = {
     "rarity": "nvl(int(is_legendary), 2)",
 }
 TRAITS = (
-    Trait("id", "signum(id)"),
+    Trait("id", "id >= 0"),
     *(Trait(name, _text_shape(name), EXACT) for name in ("name", "classification_info", "forms", "abilities")),
-    *(Trait(name, name) for name in (*_SIZES, *STATS, "capturing_rate", "egg_steps", "egg_cycles")),
+    *(Trait(name, name) for name in (*_SIZES, "capturing_rate", "egg_steps", "egg_cycles")),
+    *(Trait(name, name, COARSE, "rarity") for name in STATS),
     *(Trait(name, name, FINE) for name in ("gen", "gender_male_ratio", "is_legendary", "is_mythical")),
     *(Trait(name, _type_number(name), EXACT) for name in ("type_1", "type_2")),
     *(Trait(name, name, FINE, "type_pair") for name in WEAKNESSES),
@@ -82,7 +83,7 @@ def suspicious_entry_scores(spark: SparkSession, source: str, target: str | None
         lookup_join(traits, model.select("cell", "surprise"), ["cell"])
         .groupBy("entry", "id", "name")
         .agg(
-            F.expr("sum(surprise) / 1000 AS score"),
+            F.expr("sqrt(sum(surprise * surprise)) / 1000 AS score"),
             F.expr(f"{names}[int(max(surprise * {len(TRAITS)} + trait) % {len(TRAITS)})] AS oddest_trait"),
         )
         .drop("entry")
@@ -95,13 +96,14 @@ def _binned_traits(creatures: DataFrame) -> DataFrame:
     values = ", ".join(f"double({trait.value})" for trait in TRAITS)
     scales = sql_array((trait.scale for trait in TRAITS), "int")
     context_of = sql_array((list(CONTEXTS).index(trait.context) for trait in TRAITS), "int")
+    to_bin = f"(value, trait) -> try_cast(rint({scales}[trait] * asinh(value)) AS int)"
     return (
         creatures.selectExpr(
             "monotonically_increasing_id() AS entry",
             "id",
             "name",
             f"array({', '.join(CONTEXTS.values())}) AS contexts",
-            f"transform(array({values}), (value, trait) -> try_cast(rint({scales}[trait] * asinh(value)) AS int)) AS bins",
+            f"transform(array({values}), {to_bin}) AS bins",
         )
         .selectExpr("entry", "id", "name", "contexts", "posexplode(bins) AS (trait, bin)")
         .selectExpr("* EXCEPT (contexts)", f"contexts[{context_of}[trait]] AS context")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from bestiary.functions.sql import sql_array
 from bestiary.operators.joins import lookup_join
-from bestiary.operators.keys import count_per_key, one_row_per_key
+from bestiary.operators.keys import count_per_key, group_by_key, one_row_per_key
 from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.shape import project, stack
 from bestiary.schemas import CREATURES, REFRESH_SOURCES
@@ -15,12 +16,13 @@ from bestiary.sources.tables import read_refresh_sources, read_table
 _COMPARED = {
     table.name: [name for name in table.columns if name not in ("id", "steel_weakness")] for table in REFRESH_SOURCES
 }
+_SOURCE_OF = {column: cut for cut, columns in _COMPARED.items() for column in columns}
 
 
 def source_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the ids that the three-way join would drop or multiply, with their row counts and the problem.
 
-    Only the id columns are shuffled in full. Whole rows are compared just for the ids that repeat.
+    Rows are counted from the id columns alone. Whole rows are compared just for the ids that repeat.
     """
     names = ("base_rows", "battle_rows", "repro_rows")
     tables = dict(zip(names, read_refresh_sources(spark, source), strict=True))
@@ -34,7 +36,7 @@ def source_key_audit(spark: SparkSession, source: str) -> DataFrame:
     return suspects.rows.join(conflicts, "id", "left").selectExpr(
         "id",
         *names,
-        f"if(id IS NULL OR {fewest} = 0, 0, {' * '.join(names)}) AS joined_rows",
+        "if(id IS NULL, 0, try_multiply(try_multiply(base_rows, battle_rows), repro_rows)) AS joined_rows",
         f"""CASE WHEN id IS NULL THEN 'null_id' WHEN {fewest} = 0 THEN 'missing'
             WHEN conflicting THEN 'conflict' ELSE 'copies' END AS problem""",
     )
@@ -44,64 +46,63 @@ def release_diff(spark: SparkSession, source: str) -> DataFrame:
     """What cutting the three sources from the wide table again would add, remove or change, per source and id.
 
     A column has changed if the id's sets of values in it differ. All four tables meet in one shuffle, which
-    settles every id that has a single version on each side; only the others are compared value by value.
+    settles every id that has a single row on each side; only the others are compared value by value.
     """
-    compared = [name for names in _COMPARED.values() for name in names]
-    release = project(read_table(spark, source, CREATURES), ["id", *compared])
+    release = project(read_table(spark, source, CREATURES), ["id", *_SOURCE_OF])
     cuts = {
         name: project(rows, ["id", *columns])
         for (name, columns), rows in zip(_COMPARED.items(), read_refresh_sources(spark, source), strict=True)
     }
-
-    verdicts = ", ".join(_verdict_sql(name) for name in cuts)
+    tables = {"release": release, **cuts}
     found = materialize(
-        one_row_per_key({"release": release, **cuts}, "id")
+        group_by_key(tables, "id")
+        .agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in tables),
+            *(F.count(name).alias(f"{name}_rows") for name in tables),
+        )
         .where("id IS NOT NULL")
-        .selectExpr("id", f"inline(array({verdicts}))")
-        .where("change_kind != 'changed' OR changed_columns != ''")
-        .withColumn("changed_columns", F.expr("if(change_kind = 'changed', changed_columns, NULL)"))
+        .selectExpr("id", f"array({', '.join(map(_verdict_sql, cuts))}) AS verdicts")
+        .selectExpr("id", "inline(verdicts)")
+        .where("change_kind != 'changed' OR changed_columns IS NOT NULL")
         .select("source_table", "id", "change_kind", "changed_columns")
     )
-    undecided = found.where("change_kind = 'undecided'").select("source_table", "id")
-    return found.where("change_kind != 'undecided'").unionByName(_compare_value_sets(undecided, release, cuts))
+    repeated = found.where("change_kind = 'repeated'").select("source_table", "id")
+    return found.where("change_kind != 'repeated'").unionByName(_compare_value_sets(repeated, release, cuts))
 
 
 def _verdict_sql(cut: str) -> str:
     differing = ", ".join(f"if(release.{name} <=> {cut}.{name}, NULL, '{name}')" for name in _COMPARED[cut])
+    one_each = f"release_rows = 1 AND {cut}_rows = 1"
     return f"""struct(
         '{cut}' AS source_table,
-        CASE WHEN release IS NULL AND {cut} IS NULL THEN NULL
-            WHEN release IS NULL THEN 'removed'
-            WHEN {cut} IS NULL THEN 'added'
-            WHEN release_varies OR {cut}_varies THEN 'undecided'
-            ELSE 'changed' END AS change_kind,
-        concat_ws(',', {differing}) AS changed_columns)"""
+        CASE WHEN {one_each} THEN 'changed'
+            WHEN release_rows > 0 AND {cut}_rows > 0 THEN 'repeated'
+            WHEN release_rows > 0 THEN 'added'
+            WHEN {cut}_rows > 0 THEN 'removed' END AS change_kind,
+        if({one_each}, nullif(concat_ws(',', {differing}), ''), NULL) AS changed_columns)"""
 
 
-def _compare_value_sets(undecided: DataFrame, release: DataFrame, cuts: dict[str, DataFrame]) -> DataFrame:
-    """The "changed" rows among the undecided (source_table, id): some value occurs on one side only."""
-    ids = measure(undecided.select("id").distinct())
+def _compare_value_sets(repeated: DataFrame, release: DataFrame, cuts: dict[str, DataFrame]) -> DataFrame:
+    """The "changed" rows among the repeated (source_table, id): some value occurs on one side only."""
+    ids = measure(repeated.select("id").distinct())
     sides = [(release, True), *((rows, False) for rows in cuts.values())]
     cells = stack(_cells(lookup_join(rows, ids, ["id"], "semi"), is_new) for rows, is_new in sides)
+    names = f"transform(sort_array(collect_set(place)), place -> {sql_array(_SOURCE_OF)}[place])"
     return (
-        cells.groupBy("source_table", "id", "place", "column_name", "value")
+        cells.groupBy("id", "place", "value")
         .agg((F.min("is_new") == F.max("is_new")).alias("one_sided"))
         .where("one_sided")
-        .groupBy("source_table", "id")
-        .agg(F.expr("sort_array(collect_set(struct(place, column_name))).column_name AS names"))
-        .join(undecided, ["source_table", "id"], "semi")
-        .selectExpr("source_table", "id", "'changed' AS change_kind", "array_join(names, ',') AS changed_columns")
+        .groupBy(F.expr(f"{sql_array(_SOURCE_OF.values())}[place] AS source_table"), "id")
+        .agg(F.lit("changed").alias("change_kind"), F.expr(f"array_join({names}, ',') AS changed_columns"))
+        .join(repeated, ["source_table", "id"], "semi")
     )
 
 
 def _cells(rows: DataFrame, is_new: bool) -> DataFrame:
     """One row per value, as text. Adding zero to a double makes -0.0 read like the 0.0 that it equals."""
     cells = [
-        f"'{cut}', {place}, '{name}', string({name}{' + 0D' if CREATURES.types[name] == DoubleType() else ''})"
-        for cut, names in _COMPARED.items()
-        for place, name in enumerate(names)
+        f"{place}, string({name} + 0D)" if CREATURES.types[name] == DoubleType() else f"{place}, string({name})"
+        for place, name in enumerate(_SOURCE_OF)
         if name in rows.columns
     ]
-    return rows.selectExpr(
-        "id", f"{is_new} AS is_new", f"stack({len(cells)}, {', '.join(cells)}) AS (source_table, place, column_name, value)"
-    )
+    return rows.selectExpr("id", f"{is_new} AS is_new", f"stack({len(cells)}, {', '.join(cells)}) AS (place, value)")

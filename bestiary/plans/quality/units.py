@@ -1,8 +1,9 @@
 """Heights and weights, which the base table states twice: in metric and in imperial units."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bestiary.paths import output_folder
 from bestiary.schemas import BASE
@@ -16,7 +17,8 @@ REPAIRS_TABLE = "measure_repairs"
 TOLERANCE = "0.1"
 
 
-class Measure(NamedTuple):
+@dataclass(frozen=True)
+class Measure:
     """A metric column, its imperial twin with the exact factor, and the unit that is often entered by mistake."""
 
     name: str
@@ -26,12 +28,22 @@ class Measure(NamedTuple):
     mistaken_unit: str
     mistaken_factor: str
 
-    @property
     def converted_sql(self) -> str:
         return f"{self.imperial} * {self.factor}"
 
+    def restored_sql(self) -> str:
+        return f"cast({self.converted_sql()} AS {BASE.types[self.metric].simpleString()})"
+
     def agrees_sql(self, value: str) -> str:
-        return f"(abs({value} - {self.converted_sql}) <= {TOLERANCE})"
+        return f"(abs({value} - {self.converted_sql()}) <= {TOLERANCE})"
+
+    def fault_sql(self) -> str:
+        """What is wrong with the metric value, if the imperial one can tell."""
+        return f"""CASE WHEN {self.imperial} IS NULL OR {self.imperial} <= 0 THEN NULL
+            WHEN {self.metric} IS NULL THEN 'missing'
+            WHEN {self.agrees_sql(self.metric)} THEN NULL
+            WHEN {self.metric} <= 0 THEN 'not_positive'
+            WHEN {self.agrees_sql(f"{self.metric} * {self.mistaken_factor}")} THEN '{self.mistaken_unit}' END"""
 
 
 MEASURED_TWICE = (
@@ -43,7 +55,7 @@ MEASURED_TWICE = (
 def unit_consistency_check(spark: SparkSession, source: str) -> DataFrame:
     """Find heights and weights whose metric and imperial values differ by more than 0.1."""
     tests = ", ".join(
-        f"struct('{measure.name}' AS measure, {measure.metric} AS stated, {measure.converted_sql} AS converted)"
+        f"struct('{measure.name}' AS measure, {measure.metric} AS stated, {measure.converted_sql()} AS converted)"
         for measure in MEASURED_TWICE
     )
     return (
@@ -61,17 +73,13 @@ def repair_measures(spark: SparkSession, source: str, target: str | None = None)
     "centimetres" or "pounds". Where the two merely disagree, neither can be trusted and both stay.
     """
     rows = read_table(spark, source, BASE)
-    causes = {measure.metric: _cause_sql(measure) for measure in MEASURED_TWICE}
-    restored = {
-        measure.metric: f"cast({measure.converted_sql} AS {BASE.types[measure.metric].simpleString()})"
+    repaired_values = {
+        measure.metric: F.expr(f"if({measure.fault_sql()} IS NULL, {measure.metric}, {measure.restored_sql()})")
         for measure in MEASURED_TWICE
     }
-    repaired = rows.selectExpr(
-        *(f"nvl2({causes[name]}, {restored[name]}, {name}) AS {name}" if name in causes else name for name in BASE.columns)
-    )
     entries = ", ".join(
-        f"""struct('{measure.name}' AS measure, {causes[measure.metric]} AS cause,
-            double({measure.metric}) AS stated, double({restored[measure.metric]}) AS restored)"""
+        f"""struct('{measure.name}' AS measure, {measure.fault_sql()} AS cause,
+            double({measure.metric}) AS stated, double({measure.restored_sql()}) AS restored)"""
         for measure in MEASURED_TWICE
     )
     repairs = rows.selectExpr("id", "name", f"inline(array({entries}))").where("cause IS NOT NULL")
@@ -79,15 +87,7 @@ def repair_measures(spark: SparkSession, source: str, target: str | None = None)
     folder = output_folder(spark, target)
     _, log = concurrently(
         spark,
-        lambda: VersionedTable(folder / BASE.name).replace(repaired),
+        lambda: VersionedTable(folder / BASE.name).replace(rows.withColumns(repaired_values)),
         lambda: VersionedTable(folder / REPAIRS_TABLE).replace(repairs),
     )
     return log
-
-
-def _cause_sql(measure: Measure) -> str:
-    return f"""CASE WHEN {measure.imperial} IS NULL OR {measure.imperial} <= 0 THEN NULL
-        WHEN {measure.metric} IS NULL THEN 'missing'
-        WHEN {measure.agrees_sql(measure.metric)} THEN NULL
-        WHEN {measure.metric} <= 0 THEN 'not_positive'
-        WHEN {measure.agrees_sql(f"{measure.metric} * {measure.mistaken_factor}")} THEN '{measure.mistaken_unit}' END"""

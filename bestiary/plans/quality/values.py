@@ -46,7 +46,7 @@ def value_rule_checks(spark: SparkSession, source: str, target: str | None = Non
 
     Nulls are counted but don't offend.
     """
-    tables = {table.name: rows for table, rows in zip(REFRESH_SOURCES, read_refresh_sources(spark, source), strict=True)}
+    tables = dict(zip(VALUE_RULES, read_refresh_sources(spark, source), strict=True))
     offenders = stack(_offenders(tables[name], name, rules) for name, rules in VALUE_RULES.items())
     failures = (
         VersionedTable(output_folder(spark, target) / OFFENDERS_TABLE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.sql import sql_array, sql_names
 from bestiary.operators.joins import lookup_join, null_safe_join
+from bestiary.operators.materialize import materialize
 from bestiary.operators.shape import literal_rows
 from bestiary.paths import output_folder
 from bestiary.schemas import BATTLE, BATTLE_WEAKNESSES, CREATURES, FULL_BATTLE, WEAKNESSES, SchemaError
@@ -74,19 +75,24 @@ def weakness_consistency_check(spark: SparkSession, source: str) -> DataFrame:
 def repair_battle_weaknesses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rewrite an older cut of the battle table, whose steel_weakness holds the dark values, with both columns.
 
-    The lost steel value is the one most common among the wide table's creatures of the same two types. Going
-    by types rather than by id also covers the creatures that have since been retyped or dropped.
+    The lost steel value is the one most common among the wide table's creatures of the same two types or, if
+    there are none, of the same other 17 weaknesses. Going by id would be wrong for the creatures that have
+    since been retyped, and would miss those that were dropped.
     """
     battle = read_table(spark, source, BATTLE, keep_extra=True)
     if "dark_weakness" in battle.columns:
         raise SchemaError(f"{BATTLE.name} has a dark_weakness column, so it isn't one of the faulty cuts")
-    typed = read_table(spark, source, CREATURES).where("type_1 IS NOT NULL")
-    steel = usual_values(typed, _TYPE_PAIR, ["steel_weakness"])
-    repaired = lookup_join(
-        battle.withColumnRenamed("steel_weakness", "dark_weakness"),
-        steel.selectExpr(*_TYPE_PAIR, "usual[0].value AS steel_weakness"),
-        _TYPE_PAIR,
-        "left",
+    other_weaknesses = [name for name in WEAKNESSES if name != "steel_weakness"]
+    release = read_table(spark, source, CREATURES).dropna(subset=["type_1", "steel_weakness"])
+    kinds = materialize(release.groupBy(*_TYPE_PAIR, *WEAKNESSES).count())
+    commonest = F.expr("min_by(steel_weakness, struct(-count, steel_weakness))")
+
+    repaired = battle.withColumnRenamed("steel_weakness", "dark_weakness")
+    for guess, keys in {"_by_types": _TYPE_PAIR, "_by_weaknesses": other_weaknesses}.items():
+        tally = kinds.groupBy(*keys, "steel_weakness").agg(F.sum("count").alias("count"))
+        repaired = lookup_join(repaired, tally.groupBy(*keys).agg(commonest.alias(guess)), keys, "left")
+    repaired = repaired.selectExpr(
+        "* EXCEPT (_by_types, _by_weaknesses)", "coalesce(_by_types, _by_weaknesses) AS steel_weakness"
     )
     table = VersionedTable(output_folder(spark, target) / BATTLE.name)
     written = table.replace(conform(repaired, FULL_BATTLE, keep_extra=True))

@@ -1,14 +1,14 @@
 """A stored table in which the latest row of each key wins."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.latest import latest_per_key, overlay
-from bestiary.operators.materialize import Measured, materialize
+from bestiary.operators.materialize import Measured, measure
 from bestiary.operators.shape import project
 from bestiary.paths import SharedPath
 from bestiary.sinks.versioned import Part, VersionedTable
@@ -50,26 +50,28 @@ class UpsertTable:
                 self.stored.replace(self.read(), **version.notes)
         self.stored.append(latest_per_key(rows, [self.key], self.order), **notes)
 
-    def read(self, keys: Measured | None = None) -> DataFrame:
-        """The current rows: all of them, or those of some distinct ``keys``."""
-        return self._resolve(self.stored.current().parts, keys)
+    def read(self) -> DataFrame:
+        main, *batches = self.stored.current().parts
+        state = self.stored.read([main])
+        return overlay(state, self._measured(batches), self.key, self.order) if batches else state
+
+    def rows_of(self, keys: Measured) -> DataFrame:
+        """The current rows of some distinct keys. While those are few, it takes one scan and no large shuffle."""
+        return self._look_up(keys, self.stored.current().parts)
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the keys of the last batch had before it, and those that they have now."""
         *earlier, last = self.stored.current().parts
         batch = self._measured([last])
-        before = materialize(self._resolve(earlier, batch.select(self.key)))
+        before = self._look_up(batch.select(self.key), earlier)
         return before, latest_per_key(before.unionByName(batch.rows), [self.key], self.order)
 
-    def _resolve(self, parts: Sequence[Part], keys: Measured | None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else lookup_join(rows, keys, [self.key], "semi")
-
-        state = wanted(self.stored.read(parts[:1]))
+    def _look_up(self, keys: Measured, parts: Sequence[Part]) -> DataFrame:
+        held = measure(lookup_join(self.stored.read(parts), keys, [self.key], "semi"))
         if len(parts) <= 1:
-            return state
-        updates = self._measured(parts[1:])
-        return overlay(state, replace(updates, rows=wanted(updates.rows)), self.key, self.order)
+            return held.rows
+        was_updated = F.col(self.order[0]).isNotNull()
+        return overlay(held.rows.where(~was_updated), held.where(was_updated), self.key, self.order)
 
     def _measured(self, parts: Sequence[Part]) -> Measured:
         return Measured(self.stored.read(parts), sum(part.row_count for part in parts))

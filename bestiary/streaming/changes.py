@@ -115,7 +115,8 @@ def stream_bmi_leaders(
 ) -> DataFrame:
     """Keep the list of a generation's highest BMIs current.
 
-    Any creature may have to move up when a leader shrinks or goes, so the state holds every id's BMI.
+    Any creature may have to move up when a leader shrinks or goes, so the state holds every id's BMI. It is
+    searched only after a batch that edits a leader or brings a BMI high enough for the list.
     """
     job = StreamJob(spark, source, target, every)
     state = UpsertTable(job.folder / STATE_TABLE, "id", CHANGE_ORDER)
@@ -133,7 +134,8 @@ def stream_bmi_leaders(
         if is_due(state, batch_id):
             state.upsert(changes, batch=batch_id)
         if is_due(board, batch_id):
-            board.replace(_highest(state.read(), leaders), batch=batch_id)
+            still_holds = board.exists() and _is_unchallenged(board.read(), changes, leaders)
+            board.replace(board.read() if still_holds else _highest(state.read(), leaders), batch=batch_id)
 
     job.run(_edits(job, ["gen", *MEASURES]).select(*columns), apply_batch)
     return board.read()
@@ -154,6 +156,14 @@ def _add_up(*counts: DataFrame) -> DataFrame:
     return stack(counts).groupBy("gen", "type_1").agg(*totals).where("type_count > 0")
 
 
+def _is_unchallenged(board: DataFrame, changes: DataFrame, leaders: int) -> bool:
+    """Whether the list is full, and no change touches it or comes close to its lowest BMI."""
+    listed = dict(board.select("id", "bmi").collect())
+    if len(listed) < leaders:
+        return False
+    return changes.where(F.col("id").isin(*listed) | (F.col("standing.bmi") > 0.999 * min(listed.values()))).isEmpty()
+
+
 def _highest(state: DataFrame, leaders: int) -> DataFrame:
     """Every task keeps only its own leaders, so the window numbers no more than ``leaders`` rows."""
     order = [F.desc("exact_bmi"), "id"]

@@ -1,5 +1,6 @@
 """Streams that bring rows in: CSV records, and the three sources."""
 
+import re
 from functools import partial
 from urllib.parse import unquote
 
@@ -43,7 +44,9 @@ def stream_csv_ingest(
         concurrently(spark, *due)
 
     def load_files(files: DataFrame, batch_id: int) -> None:
-        records = read_csv_files(spark, [unquote(file.path) for file in files.collect()])
+        # A batch has a bounded number of files. Readers take paths for glob patterns, so these are escaped.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file.path)) for file in files.collect()]
+        records = read_csv_files(spark, paths)
         load_records(records.withColumn("record_id", F.col("record_id") + batch_id * _RECORD_IDS_PER_BATCH), batch_id)
 
     if job.source.startswith(CSV_PREFIX):

@@ -24,7 +24,7 @@ def stream_schema_check(
         if not is_due(verdicts, batch_id):
             return
         if verdicts.exists():
-            known = verdicts.read(measure(builds.select("asset_id").distinct()))
+            known = verdicts.rows_of(measure(builds.select("asset_id").distinct()))
             builds = builds.unionByName(known.select("asset_id", F.inline("last_builds")))
         verdicts.upsert(compare_last_builds(builds).selectExpr("*", f"{batch_id}L AS batch_id"), batch=batch_id)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bestiary.schemas import CREATURES, HEADER_NAMES, REFRESH_SOURCES, STATS, WEAKNESSES, DeclaredTable
@@ -81,19 +82,30 @@ def csv_line(values: Iterable[object]) -> str:
 def delivery(files: Mapping[str, Iterable[str | dict]], first_id: int = 1) -> list[dict]:
     """The records of some files, each given as texts or as creatures."""
     records = [
-        {"file_name": name, "record_no": number, "record_text": line if isinstance(line, str) else csv_line(line.values())}
+        {"file_name": name, "record_no": number, "record_text": _as_text(line)}
         for name, lines in files.items()
         for number, line in enumerate(lines, start=1)
     ]
     return [{"record_id": record_id, **record} for record_id, record in enumerate(records, start=first_id)]
 
 
+def write_csv(path: Path, lines: Iterable[str | dict], line_end: str = "\n") -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(_as_text(line) + line_end for line in lines).encode())
+
+
+def creatures_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(CREATURES.schema)))
+
+
 def add_file(folder: Path, table: DeclaredTable, rows: Iterable[dict]) -> str:
     """Add one Parquet file to a table in ``folder``, and return the folder as a source location."""
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), files / name)
+    # Spark ignores the file until it is complete and loses its underscore.
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), files / f"_{name}")
+    (files / f"_{name}").rename(files / name)
     return str(folder)
 
 
@@ -102,3 +114,7 @@ def add_creatures(folder: Path, rows: list[dict]) -> str:
     for table in (CREATURES, *REFRESH_SOURCES):
         add_file(folder, table, rows)
     return str(folder)
+
+
+def _as_text(line: str | dict) -> str:
+    return line if isinstance(line, str) else csv_line(line.values())

@@ -1,13 +1,19 @@
 """Comparing results with what is expected of them, whatever the order of their rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bestiary.operators.materialize import materialize
+from bestiary.paths import SharedPath
 from bestiary.schemas import DECLARED_TABLES
+from bestiary.sinks.versioned import VersionedTable
 
 
 def run_sql(statement: str, source: str) -> pa.Table:
@@ -37,6 +43,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
+def stored(folder: SharedPath, table: str) -> DataFrame:
+    """A table that a job has published in ``folder``."""
+    return VersionedTable(folder / table).read()
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that the busiest task of its last stage gives."""
+    sizes = [size for _, size in materialize(result).groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [_sort_key(value, digits) for digits in (9, 17) for value in row])

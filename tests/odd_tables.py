@@ -24,12 +24,14 @@ from bestiary.schemas import (
     WEAKNESS_FACTORS,
     WEAKNESSES,
 )
-from tests.builders import HEADER, add_file, attempt, creature, csv_line, delete, delivery, edit, hours_in
+from tests.builders import HEADER, add_file, attempt, creature, csv_line, delete, delivery, edit, hours_in, sized
 
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 HOT_ID = 7
 IDS = [*range(-2, 150), 2**53, 2**53 + 1, LARGEST, SMALLEST]
 
+# Characters that mean something to some CSV parser, and one that doesn't.
+CSV_CHARACTERS = '",\\\r\n \t#\x00\N{BYTE ORDER MARK}' + chr(0xFFFF) + "a"
 TEXTS = [
     "",
     " ",
@@ -74,8 +76,10 @@ ABILITY_LISTS = [
 # The largest pairs give BMIs that differ, yet are the same double.
 HEIGHTS = ["0.00", "-0.50", "0.01", "170.00", "99999999.99", "99999999.98"]
 WEIGHTS = ["0.0", "-3.5", "0.1", "999999999.9", "999999999.7", "-999999999.9"]
+WRONG_UNITS = [sized(500, "22.0"), sized(501, "10.0", "100.00"), sized(502, "10.1", "1.10"), sized(503, "9.8", "0.90")]
 BAD_FIELDS = [
-    *("unknown", "N/A", '"1,5"', " 1", "1 ", "+1", "1.", ".5", "1e3", "--1", "\N{ARABIC-INDIC DIGIT THREE}", "NaN", "yes", '"1\n"'),
+    *("unknown", "N/A", '"1,5"', " 1", "1 ", "+1", "1.", ".5", "1e3", "--1", "NaN", "yes", '"1\n"'),
+    "\N{ARABIC-INDIC DIGIT THREE}",
     *('a"b', '"open', '"closed"on', '""', '"7"', "-0", "007", "1.0", "TrUe", "0", "0.05", "-0.05", "1.005"),
     *("999999999.95", "99999999.994", str(LARGEST), str(LARGEST + 1), str(SMALLEST), "9" * 400, "0." + "4" * 60),
 ]
@@ -93,7 +97,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     release = [_creature(random, id) for id in IDS]
     tables = [
         (CREATURES, _spoiled(random, release) + [_creature(random, HOT_ID) for _ in range(80)]),
-        (BASE, _spoiled(random, release) + [_creature(random, HOT_ID) | {"gen": 2} for _ in range(80)]),
+        (BASE, _spoiled(random, release) + [_creature(random, HOT_ID) | {"gen": 2} for _ in range(80)] + WRONG_UNITS),
         (BATTLE, _spoiled(random, release) + [release[0] | {"id": None}] * 80),
         (REPRO, _spoiled(random, release)),
         (CSV_RECORDS, _records(random)),
@@ -172,6 +176,8 @@ def _records(random: Random) -> list[dict]:
             "again.csv": [HEADER.lower(), *sound[:20]],
             "damaged.csv": [HEADER, *damaged, "", HEADER, sound[0][:40], sound[1] + ",", '"'],
             "header_only.csv": [HEADER],
+            "resent.csv": [HEADER, *sound[:20]],
+            "reordered.csv": [HEADER, *reversed(sound[:20])],
             "wider.csv": [HEADER + ',Region,,REGION,"A,b",ID', *lines(20, lambda texts: texts + texts[10:15])],
             "moved.csv": [",".join(HEADER.split(",")[:0:-1]), *lines(20, lambda texts: texts[:0:-1])],
             "padded_header.csv": [HEADER.replace("NAME", " NAME").replace("K", "\N{KELVIN SIGN}"), *lines(5)],
@@ -245,7 +251,8 @@ def _attempts(random: Random) -> list[dict]:
                 finished_at=hours_in(hour + random.choice([0, 0.01, 0.5, 2, -1])),
                 status=random.choice(["success"] * 12 + ["failure", "Success"]),
                 row_count=random.choice([0, 75, 100, 100, 125, 126, 200, -1, None, LARGEST]),
-                column_schema=schema and random.sample(schema, len(schema)),
+                column_schema=schema and random.choice([schema, random.sample(schema, len(schema))]),
+                error_text=random.choice([None, "", "timed out\n  in task 0", "\nno headline"]),
             )
         )
     return attempts
