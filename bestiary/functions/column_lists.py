@@ -28,6 +28,12 @@ def named_entries(entries: Column | str) -> Column:
     return F.filter(entries, lambda entry: entry["column_name"].isNotNull())
 
 
+def column_set(entries: str) -> Column:
+    """The distinct named entries, sorted. Each is one unambiguous text, which set functions can hash."""
+    texts = "entry -> length(entry.column_name) || ':' || entry.column_name || coalesce(':' || entry.dtype, '')"
+    return F.expr(f"sort_array(array_distinct(array_compact(transform({entries}, {texts}))))")
+
+
 def column_changes(old: str, new: str) -> Column:
     """(column_name, change_kind, old_dtype, new_dtype) for each column that differs between two schemas.
 

@@ -73,8 +73,13 @@ def base_stats() -> Column:
 
 
 def stat_sum() -> Column:
-    """The sum of the six stats as a double, for means: it is null only if a stat is."""
-    return F.expr(f"double({_STAT_SUM_SQL})")
+    """The sum of the six stats as a decimal, which cannot overflow; null only if a stat is."""
+    return F.expr(_STAT_SUM_SQL)
+
+
+def mean(total: Column, count: Column) -> Column:
+    """The mean behind an exact total, as a double; Spark's average of decimals keeps just four more digits."""
+    return F.try_divide(total.cast("double"), count)
 
 
 def egg_hatch_time() -> Column:

@@ -1,37 +1,17 @@
-"""Equi-joins that spread hot keys over many tasks.
+"""Equi-joins that spread hot keys over many tasks, and are plain joins when there are none."""
 
-A quick look at the key columns finds the keys that would give too many rows. For each, the table that
-holds most of its rows deals them out over several salts, and the other tables repeat theirs under every
-salt, so each combination still meets exactly once. All other keys take the plain join.
-"""
-
-import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.sql import sql_name, sql_names
+from bestiary.functions.sql import sql_name
 from bestiary.operators.materialize import Measured, measure
-from bestiary.operators.shape import rename, require_columns, stack
+from bestiary.operators.shape import rename, require_columns
+from bestiary.operators.skew import SALT, HotKey, find_hot_keys, with_salt
 from bestiary.schemas import SchemaError
-from bestiary.session import hot_key_rows, shuffle_partitions
-
-# Each key beyond the heaviest 5,000 gives less than a 5,000th of the result.
-MOST_HOT_KEYS = 5000
-# How often a key that is just hot is expected to show up among the keys that are looked at.
-_SIGHTINGS = 100
-_SALT = "_salt"
-
-
-@dataclass(frozen=True)
-class HotKey:
-    key_hash: int
-    salts: int
-    largest_table: int
 
 
 def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
@@ -44,14 +24,12 @@ def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
     names = Counter(name.lower() for table in tables for name in table.columns if name != key)
     if shared := [name for name, times in names.items() if times > 1]:
         raise SchemaError(f"the tables share columns other than {key}: {shared}")
-    keyed = [table.where(F.col(key).isNotNull()) for table in tables]
+    keyed = [table.where(f"{sql_name(key)} IS NOT NULL") for table in tables]
     keyed, keys = _spread(keyed, [key], find_hot_keys(keyed, [key]))
-    return reduce(lambda left, right: left.join(right, keys), keyed).drop(_SALT)
+    return reduce(lambda left, right: left.join(right, keys), keyed).drop(SALT)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` with few rows per key. Null matches null.
 
     The lookup is measured, and broadcast if it fits the session's threshold; otherwise both sides are
@@ -62,8 +40,9 @@ def lookup_join(
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.is_small:
         return null_safe_join(rows, F.broadcast(lookup.rows), keys, how)
-    (left, right), keys = _spread([rows, lookup.rows], keys, find_hot_keys([rows], keys))
-    return null_safe_join(left, right.hint("merge"), keys, how).drop(_SALT)
+    hot_keys = find_hot_keys([rows], keys)
+    (left, right), keys = _spread([rows, lookup.rows], keys, hot_keys)
+    return null_safe_join(left, right if hot_keys else right.hint("merge"), keys, how).drop(SALT)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -78,69 +57,16 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return lookup_join(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
 
 
-def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKey]:
-    """Estimate which keys give more joined rows than one task should get.
-
-    That is more than the session allows a key, and enough to weigh on a partition of average size. The
-    estimate only steers where rows go; a missed or mistaken key doesn't change the result.
-    """
-    spark = tables[0].sparkSession
-    allowed, partitions = hot_key_rows(spark), shuffle_partitions(spark)
-    fraction = min(1.0, _SIGHTINGS / allowed)
-    sightings = stack(
-        table.selectExpr(f"{_hash_sql(keys)} AS key_hash", f"{index} AS side").sample(fraction, seed=index)
-        for index, table in enumerate(tables)
-    )
-    # A single sighting shows only that the key exists; each further one stands for 1 / fraction rows.
-    sizes = [f"1 + greatest(count_if(side = {index}) - 1, 0) / {fraction}D" for index in range(len(tables))]
-    heaviest = (
-        sightings.rollup("key_hash")
-        .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"({') * ('.join(sizes)}) AS joined"))
-        .where(F.col("joined") > allowed)
-        .orderBy(F.desc("joined"))
-        .take(MOST_HOT_KEYS + 1)
-    )
-    average_partition = sum(sum(row.sizes) for row in heaviest if row.key_hash is None) / partitions
-    return [
-        HotKey(row.key_hash, min(math.ceil(row.joined / allowed), 4 * partitions), row.sizes.index(max(row.sizes)))
-        for row in heaviest
-        if row.key_hash is not None and row.joined > average_partition / 4
-    ]
-
-
-def is_hot_sql(keys: Sequence[str], hot_keys: Sequence[HotKey]) -> str:
-    return f"{_hash_sql(keys)} IN ({', '.join(f'{hot.key_hash}L' for hot in hot_keys)})"
-
-
-def _hash_sql(columns: Sequence[str]) -> str:
-    return f"xxhash64({sql_names(columns)})"
-
-
 def _spread(
     tables: Sequence[DataFrame], keys: Sequence[str], hot_keys: Sequence[HotKey]
 ) -> tuple[list[DataFrame], list[str]]:
-    """The tables and the keys to join them on, both with a salt if any key is hot."""
+    """The tables and the keys to join them on, both with a salt if any key is hot.
+
+    Salted tables are always shuffled. Copies take up so little room in a file that Spark might broadcast
+    them, and the one task that holds their partner would then give all the joined rows.
+    """
     if len({tuple(table.schema[key].dataType.simpleString() for key in keys) for table in tables}) > 1:
         raise SchemaError(f"the tables differ in the types of {list(keys)}")
     if not hot_keys:
         return list(tables), list(keys)
-    return [_salted(table, index, keys, hot_keys) for index, table in enumerate(tables)], [*keys, _SALT]
-
-
-def _salted(table: DataFrame, index: int, keys: Sequence[str], hot_keys: Sequence[HotKey]) -> DataFrame:
-    """Add the salt column to one side of a join.
-
-    A row's salt comes from its values and its input partition. That separates exact copies too and,
-    unlike a random number, is the same when a lost task is run again and sees its rows in another order.
-    """
-    rules = ", ".join(
-        f"{hot.key_hash}L, struct({hot.salts} AS salts, {hot.largest_table == index} AS deals)" for hot in hot_keys
-    )
-    salts = f"""CASE WHEN _hot IS NULL THEN array(0)
-        WHEN _hot.deals THEN array(pmod(hash(spark_partition_id(), {sql_names(table.columns)}), _hot.salts))
-        ELSE sequence(0, _hot.salts - 1) END"""
-    return (
-        table.selectExpr("*", f"if({is_hot_sql(keys, hot_keys)}, map({rules})[{_hash_sql(keys)}], NULL) AS _hot")
-        .selectExpr("* EXCEPT (_hot)", f"{salts} AS _salts")
-        .selectExpr("* EXCEPT (_salts)", f"explode(_salts) AS {_SALT}")
-    )
+    return [with_salt(table, keys, hot_keys, side).hint("merge") for side, table in enumerate(tables)], [*keys, SALT]

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bestiary.functions.sql import sql_array
-from bestiary.operators.joins import find_hot_keys, is_hot_sql, lookup_join, null_safe_join
+from bestiary.operators.joins import lookup_join, null_safe_join
 from bestiary.operators.materialize import Measured, materialize_with, measure
+from bestiary.operators.skew import find_hot_keys, is_hot_sql
 from bestiary.session import session_settings, shuffle_partitions
 
 Order = Sequence[Column | str]

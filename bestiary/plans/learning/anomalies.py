@@ -41,8 +41,9 @@ def _type_number(column: str) -> str:
 
 
 def _text_shape(column: str) -> str:
-    odd_characters, is_list = rf"{column} RLIKE r'[^ -~]|\\|^ | $'", f"{column} LIKE '[%]'"
-    return f"4 * rint(log1p(length({column}))) + 2 * int({odd_characters}) + int({is_list})"
+    """A text's rough length, whether it is padded or has backslashes or non-ASCII, and whether it is a list."""
+    is_odd = rf"{column} != trim({column}) OR contains({column}, '\\') OR length({column}) < octet_length({column})"
+    return f"4 * rint(log1p(octet_length({column}))) + 2 * int({is_odd}) + int({column} LIKE '[%]')"
 
 
 _SIZES = ("height_inches", "height_meters", "weight_pounds", "weight_kilograms")
@@ -96,16 +97,19 @@ def _binned_traits(creatures: DataFrame) -> DataFrame:
     values = ", ".join(f"double({trait.value})" for trait in TRAITS)
     scales = sql_array((trait.scale for trait in TRAITS), "int")
     context_of = sql_array((list(CONTEXTS).index(trait.context) for trait in TRAITS), "int")
-    to_bin = f"(value, trait) -> try_cast(rint({scales}[trait] * asinh(value)) AS int)"
     return (
         creatures.selectExpr(
             "monotonically_increasing_id() AS entry",
             "id",
             "name",
             f"array({', '.join(CONTEXTS.values())}) AS contexts",
-            f"transform(array({values}), {to_bin}) AS bins",
+            f"array({values}) AS numbers",
+        )
+        .selectExpr("entry", "id", "name", "contexts", "posexplode_outer(numbers) AS (trait, number)")
+        .selectExpr(
+            "* EXCEPT (contexts, number)",
+            f"contexts[{context_of}[trait]] AS context",
+            f"try_cast(rint({scales}[trait] * asinh(number)) AS int) AS bin",
         )
-        .selectExpr("entry", "id", "name", "contexts", "posexplode(bins) AS (trait, bin)")
-        .selectExpr("* EXCEPT (contexts)", f"contexts[{context_of}[trait]] AS context")
         .selectExpr("*", f"shiftleft(bigint(context * {len(TRAITS)} + trait), 32) + nvl(bin, 1000000) AS cell")
     )

@@ -1,11 +1,12 @@
 """What the refresh log says about the columns of each asset."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.column_lists import (
     FALLBACK_TYPE,
     column_changes,
+    column_set,
     create_table_statement,
     named_entries,
     warehouse_type,
@@ -94,7 +95,7 @@ def _schema_versions(builds: DataFrame, scan: Scanner) -> DataFrame:
     # Most builds repeat the very list before them. Only the others are worth turning into sets.
     firsts = (
         placed.where("NOT column_schema <=> before.column_schema")
-        .withColumns({"pairs": _as_set("column_schema"), "pairs_before": _as_set("before.column_schema")})
+        .withColumns({"pairs": column_set("column_schema"), "pairs_before": column_set("before.column_schema")})
         .where("NOT pairs <=> pairs_before")
         .selectExpr(
             "* EXCEPT (column_schema, before, pairs, pairs_before)",
@@ -121,7 +122,3 @@ def _schema_versions(builds: DataFrame, scan: Scanner) -> DataFrame:
         "pairs_added",
         "pairs_removed",
     )
-
-
-def _as_set(entries: str) -> Column:
-    return F.sort_array(F.array_distinct(named_entries(entries)))

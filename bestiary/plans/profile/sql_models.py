@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from bestiary.functions.metrics import BASE_STATS_SQL, EXACT_BMI_SQL, HATCH_TIME_SQL, bmi_sql
 from bestiary.functions.sql import sql_name, sql_names
 from bestiary.operators.materialize import materialize
-from bestiary.operators.shape import literal_rows, plain_name, stack
+from bestiary.operators.shape import literal_rows, plain_name, stack, with_plain_names
+from bestiary.operators.skew import find_hot_keys
 from bestiary.paths import output_folder
-from bestiary.plans.profile.build import SQL_RULES, build_profile
+from bestiary.plans.profile.build import SQL_RULES, build_profile, in_generation, join_sources
 from bestiary.schemas import REFRESH_SOURCES, DeclaredTable
 from bestiary.session import SPLIT_SKEWED_JOINS, concurrently, session_settings
 from bestiary.sinks.catalog import Labels, Namespace
@@ -43,8 +44,7 @@ def publish_sql_profile(
     """Build all SQL models, record their columns and the table's row count, and return the table."""
     catalog = Namespace(output_folder(spark, target), namespace)
     build_views(catalog, source, generation)
-    with session_settings(spark, SPLIT_SKEWED_JOINS):
-        profile = _build_table(catalog)
+    profile = _build_table(catalog, generation)
     _record_build(catalog, view_counts={})
     return profile
 
@@ -58,7 +58,7 @@ def model_build_metadata(
     # Counting in one query lets the views share the shuffles that they have in common.
     counts = stack(catalog.read(view).select(F.lit(view).alias("view"), F.count("*")) for view in VIEWS)
     with session_settings(spark, SPLIT_SKEWED_JOINS):
-        _, view_counts = concurrently(spark, partial(_build_table, catalog), counts.collect)
+        _, view_counts = concurrently(spark, partial(_build_table, catalog, generation), counts.collect)
     return _record_build(catalog, dict(view_counts)).drop("build_id", "built_at")
 
 
@@ -88,14 +88,17 @@ def build_views(catalog: Namespace, source: str, generation: int = 1) -> None:
         concurrently(catalog.spark, *(partial(publish, view) for view in layer))
 
 
-def _build_table(catalog: Namespace) -> DataFrame:
+def _build_table(catalog: Namespace, generation: int) -> DataFrame:
     """Replace the table by the filtered rows with the values of the four metric views.
 
     Each row gets its own metrics, from one evaluation of the join. Joining those views back on id would
     repeat that join for each of them, and multiply the rows of repeated ids.
     """
-    filtered = materialize(catalog.read("filtered"))
-    return catalog.publish_table(TABLE, build_profile(filtered, SQL_RULES), _TABLE_LABELS)
+    filtered, staged = catalog.read("filtered"), [with_plain_names(catalog.read(view)) for view in LAYERS[0]]
+    if find_hot_keys([rows.where("id IS NOT NULL") for rows in staged], ["id"]):
+        # A view cannot know which ids to salt, so the same rows are then joined from the staging views.
+        filtered = join_sources(staged, in_generation(generation))
+    return catalog.publish_table(TABLE, build_profile(materialize(filtered), SQL_RULES), _TABLE_LABELS)
 
 
 def _resolve(catalog: Namespace, source: str, table: DeclaredTable) -> tuple[str, list[str]]:

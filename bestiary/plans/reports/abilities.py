@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import stat_sum
+from bestiary.functions.metrics import mean, stat_sum
 from bestiary.functions.text import list_items
 from bestiary.operators.joins import join_on_key, lookup_join
 from bestiary.operators.materialize import materialize
@@ -24,7 +24,7 @@ def ability_summary(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("holders"),
             F.count_distinct("id").alias("holder_ids"),
             F.count_if(F.col("listed") == 1).alias("sole_holders"),
-            F.avg("base_stats").alias("mean_base_stats"),
+            mean(F.sum("base_stats"), F.count("base_stats")).alias("mean_base_stats"),
         )
     )
     return summary.join(_top_partners(rows), "ability", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import bmi, egg_hatch_time, has_measures, stat_sum
+from bestiary.functions.metrics import bmi, egg_hatch_time, has_measures, mean, stat_sum
 from bestiary.functions.text import known_type
 from bestiary.operators.ordered import group_sum, scan_tally, sum_before
 from bestiary.plans.profile.build import join_sources
@@ -19,18 +19,26 @@ def type_generation_summary(spark: SparkSession, source: str) -> DataFrame:
         battle.select("id", "type_1", stat_sum().alias("stats")),
         repro.select("id", egg_hatch_time().alias("hatch")),
     ]
-    summary = (
+    # The cube repeats each of its input rows four times, so it is given the finest groups and not the rows.
+    finest = (
         join_sources(narrow_sources)
-        .cube("gen", "type_1")
+        .groupBy("gen", "type_1")
         .agg(
-            F.expr("elt(int(grouping_id()) + 1, 'gen_type', 'gen', 'type', 'all') AS grouping_level"),
             F.count("*").alias("creatures"),
             F.count_if("is_legendary").alias("legendaries"),
-            F.avg("stats").alias("mean_base_stats"),
-            F.avg("bmi").alias("mean_bmi"),
-            F.max("hatch").alias("max_hatch_time"),
+            *(F.sum(name).alias(f"{name}_total") for name in ("stats", "bmi")),
+            *(F.count(name).alias(f"{name}_rows") for name in ("stats", "bmi")),
+            F.max("hatch").alias("hatch"),
         )
     )
+    summary = finest.cube("gen", "type_1").agg(
+        F.expr("elt(int(grouping_id()) + 1, 'gen_type', 'gen', 'type', 'all') AS grouping_level"),
+        F.sum("creatures").alias("creatures"),
+        F.sum("legendaries").alias("legendaries"),
+        mean(F.sum("stats_total"), F.sum("stats_rows")).alias("mean_base_stats"),
+        mean(F.sum("bmi_total"), F.sum("bmi_rows")).alias("mean_bmi"),
+        F.max("hatch").alias("max_hatch_time"),
+    )
     return summary.selectExpr("grouping_level", "* EXCEPT (grouping_level)")
 
 

@@ -1,6 +1,7 @@
 """Names, descriptions, owners and tags for published tables and views in the Spark catalog."""
 
 import hashlib
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from bestiary.functions.sql import sql_name, sql_text
+from bestiary.operators.skew import find_hot_keys
 from bestiary.paths import SharedPath
 from bestiary.sinks.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 _LAYOUT_PROPERTY = "bestiary.layout"
 
 
@@ -88,10 +92,11 @@ class Namespace:
     ) -> DataFrame:
         """Write ``rows`` in full, then point the name at them. Readers never see an empty table."""
         table = VersionedTable(self.folder / name)
+        if buckets and find_hot_keys([rows], [buckets.column]):
+            logger.warning("%s is stored without buckets: a single task would have to read its hot key", name)
+            buckets = None
         if buckets:
-            # Rebalancing gives a bucket one file, or several written in parallel if a hot key lies in it.
-            bucket = F.pmod(F.hash(buckets.column), buckets.count)
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+            rows = rows.repartition(buckets.count, buckets.column)
             table = VersionedTable(table.path, lambda writer, folder: self._save_bucketed(writer, folder, buckets))
         table.replace(rows, **labels.properties(), **notes)
         return self.attach(name, table.location(table.current().parts[0]), rows.schema, labels, buckets)

@@ -3,7 +3,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from bestiary.operators.joins import find_hot_keys, join_on_key, lookup_join, null_safe_join
+from bestiary.operators.joins import join_on_key, lookup_join, null_safe_join
+from bestiary.operators.skew import find_hot_keys
 from bestiary.schemas import SchemaError
 from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
 from tests.comparison import assert_same_rows, largest_task_share, plan_of
@@ -57,6 +58,10 @@ def test_no_task_gets_a_whole_hot_key(spark_at_scale):
         assert largest_task_share(lookup_join(rows, other, ["id"], "left")) < 0.2
 
 
+def test_a_hot_table_is_not_broadcast_however_small_it_looks(spark):
+    assert "Broadcast" not in plan_of(join_on_key([spark.range(100_000), skewed(spark)]))
+
+
 def test_only_hot_keys_are_found_and_three_tables_are_shuffled_once_each(spark_at_scale):
     with session_settings(spark_at_scale, {HOT_KEY_ROWS_SETTING: "5000"}):
         assert len(find_hot_keys([skewed(spark_at_scale)], ["id"])) == 1

@@ -58,6 +58,15 @@ def test_bucketed_tables_join_correctly_without_a_shuffle(spark_at_scale, target
     assert {table.name for table in spark_at_scale.catalog.listTables(catalog.name)} == {"left", "right"}
 
 
+def test_a_table_with_a_hot_key_is_not_bucketed(spark_at_scale, target, caplog):
+    catalog = Namespace(SharedPath(spark_at_scale, target.uri))
+    rows = spark_at_scale.range(3000, numPartitions=8).selectExpr("if(id % 3 = 0, 9, id) AS id")
+    table = catalog.publish_table("copies", rows, LABELS, Buckets("id", 8))
+    assert max(size for _, size in table.groupBy("_metadata.file_name").count().collect()) < 400
+    assert table.where("id = 9").groupBy("id").count().first()["count"] == 1000
+    assert "without buckets" in caplog.text
+
+
 def test_only_the_partitions_that_are_due_are_replaced(spark, target):
     def counts(*rows):
         return spark.createDataFrame([(date(2025, 10, day), count) for day, count in rows], "day date, count int")
