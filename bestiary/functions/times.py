@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def hour_number(column: str) -> Column:
@@ -13,7 +13,7 @@ def hour_number(column: str) -> Column:
 
 def hour_start(number: Column) -> Column:
     """The first instant of a numbered hour."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 HOUR") * number
+    return F.expr(EPOCH_SQL) + F.expr("INTERVAL 1 HOUR") * number
 
 
 def local_day(column: str, time_zone: str) -> Column:

@@ -38,6 +38,7 @@ GROUPS: dict[str, list[Job]] = {
         hourly.hourly_refresh,
         hourly.hourly_refresh_with_restart,
         hourly.read_step_log,
+        hourly.publish_step_log,
         sql_models.publish_sql_profile,
         sql_models.model_build_metadata,
         warehouse.refresh_in_warehouse,

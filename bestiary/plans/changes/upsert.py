@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.functions.times import EPOCH_SQL
 from bestiary.paths import output_folder
 from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
 from bestiary.sinks.upsert import UpsertTable
@@ -13,8 +14,7 @@ CURRENT_TABLE = "current_creatures"
 # A place in the feed: the time of arrival in microseconds, and the change id among arrivals of that instant.
 Position = list[int]
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_ARRIVAL_MICROS = f"timestampdiff(MICROSECOND, {_EPOCH}, received_at)"
+_ARRIVAL_MICROS = f"timestampdiff(MICROSECOND, {EPOCH_SQL}, received_at)"
 _POSITION = f"array({_ARRIVAL_MICROS}, change_id)"
 
 
@@ -22,7 +22,8 @@ def upsert_creature_changes(spark: SparkSession, source: str, target: str | None
     """Apply the changes that haven't been applied yet, in ``batches`` of similar size in order of arrival.
 
     Each id's latest change decides, whichever batch brings it. A batch and the feed position that it
-    reaches are stored in one step, so a stopped run resumes there. Untouched rows have no ``change_id``.
+    reaches are stored in one step, and the next run resumes there, so the feed has to grow in the order of
+    ``received_at``. Untouched rows have no ``change_id``.
     """
     table = UpsertTable(output_folder(spark, target) / CURRENT_TABLE, "id", CHANGE_ORDER)
     if not table.exists():
@@ -53,7 +54,7 @@ def _between(feed: DataFrame, after: Position | None, through: Position | None)
 
 
 def _arrival_sql(position: Position) -> str:
-    return f"{_EPOCH} + INTERVAL 1 MICROSECOND * {position[0]}L"
+    return f"{EPOCH_SQL} + INTERVAL 1 MICROSECOND * {position[0]}L"
 
 
 def _position_sql(position: Position) -> str:

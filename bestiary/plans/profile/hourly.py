@@ -9,17 +9,77 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.functions.sql import sql_array
+from bestiary.functions.times import EPOCH_SQL
+from bestiary.operators.shape import literal_rows
 from bestiary.paths import SharedPath, output_folder, unique_name
 from bestiary.plans.profile.build import FRAME_RULES, build_profile, count_types, in_generation, join_sources
 from bestiary.plans.profile.publish import PROFILE_LABELS, PROFILE_TABLE, replace_profile
-from bestiary.sinks.catalog import Namespace
+from bestiary.schemas import ASSET_DEPS, ASSET_RUNS, ASSETS
+from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_refresh_sources
 
+# The steps in order. Each reads all that come before it.
+STEPS = {
+    "selected": Labels("The joined source rows of the generation."),
+    "type_counts": Labels("The number of selected rows of each primary type."),
+    "published": PROFILE_LABELS,
+}
+
 _LOG_COLUMNS = """hour string, step string, status string, started_at timestamp_ntz, finished_at timestamp_ntz,
     row_count bigint, column_schema array<struct<column_name: string, dtype: string>>, error_text string"""
 
 
+def hourly_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    hour: str | None = None,
+    namespace: str | None = None,
+    generation: int = 1,
+) -> DataFrame:
+    """Refresh the profile for an hour, by default the current one. This is what a scheduler calls.
+
+    A stopped run resumes after its last finished step, and a finished hour is not run again.
+    """
+    return HourlyRun(source, SharedPath(spark, target), hour, generation).published(namespace)
+
+
+def hourly_refresh_with_restart(
+    spark: SparkSession, source: str, target: str | None = None, hour: str | None = None
+) -> DataFrame:
+    """Rehearse a recovery: stop a refresh after its first step, restart it, and return what it publishes."""
+    stopped = HourlyRun(source, output_folder(spark, target), hour)
+    stopped.selected()
+    published = hourly_refresh(spark, source, stopped.folder.uri, stopped.hour)
+    return published.select("id", "name", *FRAME_RULES.metrics)
+
+
+def read_step_log(spark: SparkSession, source: str) -> DataFrame:
+    """Status, row count and columns of every step attempted by the hourly refreshes in a folder."""
+    return spark.read.schema(_LOG_COLUMNS).json(f"{source}/runs/*/log/*.json")
+
+
+def publish_step_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the steps of a folder's hourly refreshes as the three tables that the monitoring jobs read."""
+    assets = [
+        (number, str(source), step, "table", labels.owner_team, labels.domain, labels.pii_tag, labels.description)
+        for number, (step, labels) in enumerate(STEPS.items())
+    ]
+    reads = [(number, earlier) for number in range(len(STEPS)) for earlier in range(number)]
+    attempts = read_step_log(spark, source).selectExpr(
+        f"timestampdiff(MICROSECOND, {EPOCH_SQL}, finished_at) AS event_id",
+        f"timestampdiff(HOUR, {EPOCH_SQL}, cast(hour AS timestamp_ntz)) AS run_id",
+        f"array_position({sql_array(STEPS)}, step) - 1 AS asset_id",
+        "* EXCEPT (hour, step)",
+    )
+    folder = output_folder(spark, target)
+    VersionedTable(folder / ASSETS.name).replace(literal_rows(spark, assets, ASSETS.schema))
+    VersionedTable(folder / ASSET_DEPS.name).replace(literal_rows(spark, reads, ASSET_DEPS.schema))
+    return VersionedTable(folder / ASSET_RUNS.name).replace(attempts)
+
+
 class HourlyRun:
     """One hour's refresh. Each step returns its stored result, and builds it only if there is none."""
 
@@ -66,12 +126,11 @@ class HourlyRun:
         return table.read()
 
     def _attempt(self, step: str, table: VersionedTable, write: Callable[[], DataFrame]) -> None:
+        """Run ``write``, and log how it went and what ``table`` holds afterwards."""
         entry = {"hour": self.hour, "step": step, "status": "failure", "started_at": _now()}
         try:
-            write()
-            version = table.current()
-            columns = [{"column_name": field.name, "dtype": field.dataType.simpleString()} for field in version.schema]
-            entry.update(status="success", row_count=version.row_count, column_schema=columns)
+            columns = [{"column_name": name, "dtype": kind} for name, kind in write().dtypes]
+            entry.update(status="success", row_count=table.current().row_count, column_schema=columns)
         except Exception as error:
             entry.update(error_text=str(error))
             raise
@@ -80,36 +139,6 @@ class HourlyRun:
             (self.run_folder / "log" / f"{unique_name(step)}.json").create_text(json.dumps(entry))
 
 
-def hourly_refresh(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    hour: str | None = None,
-    namespace: str | None = None,
-    generation: int = 1,
-) -> DataFrame:
-    """Refresh the profile for an hour, by default the current one. This is what a scheduler calls.
-
-    A stopped run resumes after its last finished step, and a finished hour is not run again.
-    """
-    return HourlyRun(source, SharedPath(spark, target), hour, generation).published(namespace)
-
-
-def hourly_refresh_with_restart(
-    spark: SparkSession, source: str, target: str | None = None, hour: str | None = None
-) -> DataFrame:
-    """Rehearse a recovery: stop a refresh after its first step, restart it, and return what it publishes."""
-    stopped = HourlyRun(source, output_folder(spark, target), hour)
-    stopped.selected()
-    published = hourly_refresh(spark, source, stopped.folder.uri, stopped.hour)
-    return published.select("id", "name", *FRAME_RULES.metrics)
-
-
-def read_step_log(spark: SparkSession, source: str) -> DataFrame:
-    """Status, row count and columns of every step attempted by the hourly refreshes in a folder."""
-    return spark.read.schema(_LOG_COLUMNS).json(f"{source}/runs/*/log/*.json")
-
-
 def utc_hour(moment: str | None) -> str:
     """The UTC hour of an ISO 8601 time, so that the hour that repeats when clocks go back is two runs."""
     time = datetime.fromisoformat(moment or _now())

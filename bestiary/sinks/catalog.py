@@ -6,7 +6,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from bestiary.functions.sql import sql_name, sql_text
@@ -28,12 +27,16 @@ class Labels:
     domain: str = "catalogue"
     pii: bool = False
 
+    @property
+    def pii_tag(self) -> str:
+        return str(self.pii).lower()
+
     def properties(self) -> dict[str, str]:
         return {
             "description": self.description,
             "owner_team": self.owner_team,
             "domain": self.domain,
-            "pii": str(self.pii).lower(),
+            "pii": self.pii_tag,
         }
 
 

@@ -5,21 +5,25 @@ it. Here files are split and read as lines. Lines are joined only where one leav
 later one closes it soundly, so a record that was cut off costs no other record.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bestiary.functions.csv_fields import FIELD, QUOTED_TEXT
+from bestiary.functions.csv_fields import FIELD, QUOTED_TEXT, SOUND_RECORD, matches_sql
 from bestiary.operators.joins import lookup_join
-from bestiary.operators.materialize import materialize
-from bestiary.operators.ordered import restart_per_group, scan, scan_tally, sum_before, with_position
+from bestiary.operators.materialize import materialize, measure
+from bestiary.operators.ordered import restart_per_group, scan_tally, sum_before
 from bestiary.schemas import CSV_RECORDS
 from bestiary.sources.tables import read_table
 
 CSV_PREFIX = "csv:"
 CSV_FILES = "*.{csv,CSV}{,.gz,.bz2}"
 
-_ENDS_INSIDE_QUOTES = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
-_ENDS_SOUNDLY = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
+_ENDS_INSIDE_QUOTES = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
+_FROM_INSIDE_QUOTES = """'"' || line"""
+
+_OPENS = matches_sql("line", _ENDS_INSIDE_QUOTES)
+_CONTINUES = matches_sql(_FROM_INSIDE_QUOTES, _ENDS_INSIDE_QUOTES)
+_CLOSES = matches_sql(_FROM_INSIDE_QUOTES, rf"{SOUND_RECORD}\r?")
 
 
 def read_delivery(spark: SparkSession, source: str) -> DataFrame:
@@ -30,61 +34,71 @@ def read_delivery(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per record of a folder or list of CSV files. Record ids follow modification time, then name."""
-    lines = materialize(_numbered_lines(spark, paths))
-    lines = lookup_join(lines, _multi_line_records(lines), ["file_name", "stretch", "is_edge"], "left")
+    """One row per record of a folder or list of CSV files.
+
+    ``record_no`` is the line on which the record begins. Record ids follow the files' modification times,
+    then their names.
+    """
+    lines, place = _numbered_lines(spark, paths), ["stretch", "is_edge"]
+    members = measure(_lines_of_long_records(lines))
     rejoined = (
-        lines.where("opened_at IS NOT NULL")
-        .groupBy("modified", "file_name", "opened_at")
+        lookup_join(lines, members, place)
+        .groupBy("file_name", "opened_at")
         .agg(
-            F.min("line_no").alias("line_no"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line"),
+            F.min("record_id").alias("record_id"),
+            F.min("record_no").alias("record_no"),
+            F.expr(r"array_join(sort_array(collect_list(struct(record_no, line))).line, '\n') AS line"),
         )
         .drop("opened_at")
     )
-    records = rejoined.unionByName(lines.where("opened_at IS NULL").select(*rejoined.columns))
-    numbered = with_position(records, ["modified", "file_name", "line_no"], "record_id")
-    return (
-        restart_per_group(numbered, ["file_name"], "record_id", "record_no")
-        .withColumn("record_text", F.regexp_replace("line", r"\r\z", ""))
-        .select(*CSV_RECORDS.columns)
-    )
+    single = lookup_join(lines, members, place, "anti").select(*rejoined.columns)
+    records = single.unionByName(materialize(rejoined)).withColumn("record_text", F.regexp_replace("line", r"\r\z", ""))
+    return records.select(*CSV_RECORDS.columns)
 
 
 def _numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of each file in order.
+    """The lines, numbered inside each split of a file and then shifted by the totals of the splits before it.
 
-    An edge is a line that cannot lie in the middle of a quoted record; each starts a new ``stretch``.
+    An edge is a line that cannot lie in the middle of a quoted field; each starts a new ``stretch``.
     """
-    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES).selectExpr(
-        "value AS line",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS modified",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        f"""NOT '"' || value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS is_edge""",
+    split = ["modified", "file_name", "split_start"]
+    in_split = Window.partitionBy(*split).orderBy("read_order")
+    lines = materialize(
+        spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES)
+        .selectExpr(
+            "value AS line",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_modification_time AS modified",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS read_order",
+        )
+        .withColumn("is_edge", ~F.expr(_CONTINUES))
+        .withColumns({"lines": F.row_number().over(in_split), "edges": F.count_if("is_edge").over(in_split)})
     )
-    edge = F.col("is_edge").cast("int")
-    numbered = scan(
-        lines, ["file_name"], ["split_start", "read_order"], line_no=sum_before(F.lit(1)), edges=sum_before(edge)
+    splits = lines.groupBy(*split).agg(F.max("lines").alias("lines"), F.max("edges").alias("edges"))
+    splits = scan_tally(splits, [], split, lines_before=sum_before("lines"), edges_before=sum_before("edges"))
+    splits = scan_tally(splits.rows, ["file_name"], ["split_start"], lines_above=sum_before("lines"))
+    return lookup_join(lines, splits.select(*split, "lines_before", "edges_before", "lines_above"), split).selectExpr(
+        "lines_before + lines AS record_id",
+        "file_name",
+        "lines_above + lines AS record_no",
+        "line",
+        "is_edge",
+        "edges_before + edges AS stretch",
     )
-    stretch = (F.col("edges") + edge).alias("stretch")
-    return numbered.select("modified", "file_name", "line_no", "line", "is_edge", stretch)
 
 
-def _multi_line_records(lines: DataFrame) -> DataFrame:
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """Which lines form one record: an opening edge, the rest of its stretch, and the closing next edge."""
-    edges = lines.where("is_edge")
-    opening = edges.where(F.col("line").rlike(_ENDS_INSIDE_QUOTES)).select("file_name", "stretch")
-    closing = edges.where(F.concat(F.lit('"'), "line").rlike(_ENDS_SOUNDLY))
-    links = opening.join(closing.selectExpr("file_name", "stretch - 1 AS stretch"), ["file_name", "stretch"])
+    # Only an odd number of quotes can open or close a field.
+    uneven = lines.where(F.expr("""(length(line) - length(replace(line, '"', ''))) & 1 = 1"""))
+    ends = materialize(uneven.selectExpr("file_name", "stretch", f"{_OPENS} AS opens", f"{_CLOSES} AS closes"))
+    before_closing = ends.where("closes").selectExpr("file_name", "stretch - 1 AS stretch")
+    links = ends.where("opens").join(before_closing, ["file_name", "stretch"]).select("stretch")
 
     # A line that could both close and open does the former, so of adjacent links every other one holds.
-    counted = scan_tally(links, ["file_name"], ["stretch"], earlier=sum_before(F.lit(1))).rows
+    counted = scan_tally(links, [], ["stretch"], earlier=sum_before(F.lit(1))).rows
     chains = counted.withColumn("chain", F.col("stretch") - F.col("earlier"))
-    held = restart_per_group(chains, ["file_name", "chain"], "stretch", "place").where("place & 1 = 1")
-    return held.selectExpr(
-        "file_name",
-        "stretch AS opened_at",
-        "stack(3, stretch, true, stretch, false, stretch + 1, true) AS (stretch, is_edge)",
-    )
+    held = restart_per_group(chains, ["chain"], "stretch", "place").where("place & 1 = 1")
+    members = "stack(3, stretch, true, stretch, false, stretch + 1, true) AS (stretch, is_edge)"
+    return held.selectExpr("stretch AS opened_at", members)

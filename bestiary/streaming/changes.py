@@ -50,7 +50,8 @@ def stream_type_counts(
 ) -> DataFrame:
     """Keep the number of creatures and legendaries per generation and primary type current.
 
-    A batch takes its ids' former rows out of the counts and puts their new ones in; nothing is recounted.
+    Only the first batch counts all creatures. A later one takes its ids' former rows out of the counts and
+    puts their new ones in.
     """
     job = StreamJob(spark, source, target, every)
     state = UpsertTable(job.folder / STATE_TABLE, "id", CHANGE_ORDER)

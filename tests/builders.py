@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bestiary.schemas import CREATURES, HEADER_NAMES, REFRESH_SOURCES, STATS, WEAKNESSES, DeclaredTable
 
@@ -94,6 +95,12 @@ def write_csv(path: Path, lines: Iterable[str | dict], line_end: str = "\n") ->
     path.write_bytes("".join(_as_text(line) + line_end for line in lines).encode())
 
 
+def frame(spark: SparkSession, rows: Iterable[Iterable], columns: str) -> DataFrame:
+    """Rows as a DataFrame of several partitions that needs no Python workers to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def creatures_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(CREATURES.schema)))
 

@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 from bestiary.operators.graph import Graph
+from tests.builders import frame
 from tests.comparison import rows_of
 
 # Ids beyond 2^53 would be merged if they ever passed through a double.
@@ -19,11 +20,11 @@ def random_edges(seed, nodes=60):
 
 
 def graph_of(spark, edges, blocks):
-    return Graph.from_edges(spark.createDataFrame(edges, "source bigint, target bigint"), blocks)
+    return Graph.from_edges(frame(spark, edges, "source bigint, target bigint"), blocks)
 
 
 def nodes_of(spark, ids):
-    return spark.createDataFrame([(id,) for id in ids], "node bigint")
+    return frame(spark, [(id,) for id in ids], "node bigint")
 
 
 @pytest.mark.parametrize("blocks", [1, 7])

@@ -7,6 +7,7 @@ from bestiary.operators.joins import join_on_key, lookup_join, null_safe_join
 from bestiary.operators.skew import find_hot_keys
 from bestiary.schemas import SchemaError
 from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
+from tests.builders import frame
 from tests.comparison import assert_same_rows, largest_task_share, plan_of
 from tests.faults import losing_tasks
 
@@ -14,7 +15,7 @@ from tests.faults import losing_tasks
 def keyed(spark, seed, name, hot_rows):
     random = Random(seed)
     keys = [random.choice([None, *range(30)]) for _ in range(50)] + [7] * hot_rows
-    return spark.createDataFrame([(key, random.randrange(9)) for key in keys], f"id bigint, `{name}` int")
+    return frame(spark, [(key, random.randrange(9)) for key in keys], f"id bigint, `{name}` int")
 
 
 def skewed(spark, rows=60_000):
@@ -36,7 +37,7 @@ def test_a_salted_join_survives_the_loss_of_tasks(spark_at_scale):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_matches_null_with_null(any_spark, how):
     rows = keyed(any_spark, 0, "a", 90).unionByName(any_spark.range(40).selectExpr("bigint(NULL) AS id", "1 AS a"))
-    lookup = any_spark.createDataFrame([(None, "none"), (7, "hot"), (7, "twice"), (3, "cold")], "id bigint, b string")
+    lookup = frame(any_spark, [(None, "none"), (7, "hot"), (7, "twice"), (3, "cold")], "id bigint, b string")
     assert_same_rows(lookup_join(rows, lookup, ["id"], how), null_safe_join(rows, lookup, ["id"], how))
     assert lookup_join(rows, lookup, ["id"], how).where("id IS NULL").isEmpty() == (how == "anti")
 

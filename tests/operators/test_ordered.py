@@ -18,6 +18,7 @@ from bestiary.operators.ordered import (
 )
 from bestiary.operators.ranking import with_ordinal_rank, with_shared_rank
 from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
+from tests.builders import frame
 from tests.comparison import assert_same_rows, largest_task_share, plan_of
 from tests.faults import losing_tasks
 
@@ -32,7 +33,7 @@ def events(spark, count=400):
         for id in range(count)
     ]
     random.shuffle(rows)
-    return spark.createDataFrame(rows, "id bigint, kind bigint, amount bigint, value double")
+    return frame(spark, rows, "id bigint, kind bigint, amount bigint, value double")
 
 
 def all_scans(rows, group, scanner=scan):
@@ -80,7 +81,7 @@ def test_hot_and_ordinary_groups_are_scanned_alike(any_spark):
 
 
 def test_rows_that_tie_do_not_count_as_before_each_other(any_spark):
-    tally = any_spark.createDataFrame([(3, 1), (2, 10), (2, 100), (1, 1000)], "value int, amount int")
+    tally = frame(any_spark, [(3, 1), (2, 10), (2, 100), (1, 1000)], "value int, amount int")
     summed = scan_tally(tally, [], [F.desc("value")], ahead=sum_before("amount")).rows
     assert dict(summed.select("amount", "ahead").collect()) == {1: 0, 10: 1, 100: 1, 1000: 111}
 

@@ -8,6 +8,7 @@ from bestiary.functions.stat_points import stat_point
 from bestiary.operators.neighbours import nearest_neighbours
 from bestiary.operators.skyline import unbeaten_points
 from bestiary.schemas import STATS
+from tests.builders import frame
 from tests.comparison import rows_of
 
 
@@ -25,7 +26,7 @@ def cloud(shape, count):
 
 def as_rows(spark, stats):
     table = pd.DataFrame(stats, columns=STATS).assign(id=np.arange(len(stats)) - 3, gen=np.arange(len(stats)) % 2)
-    rows = spark.createDataFrame(table.to_numpy().tolist(), ", ".join(f"{name} bigint" for name in table.columns))
+    rows = frame(spark, table.to_numpy().tolist(), ", ".join(f"{name} bigint" for name in table.columns))
     return rows.select("id", "gen", stat_point().alias("point"))
 
 

@@ -5,6 +5,7 @@ from bestiary.operators.keys import RepeatedKeyError, one_row_per_key, require_u
 from bestiary.operators.materialize import Measured, measure
 from bestiary.operators.shape import project, rename, with_plain_names
 from bestiary.schemas import SchemaError
+from tests.builders import frame
 from tests.comparison import rows_of
 from tests.faults import losing_tasks
 
@@ -39,7 +40,7 @@ def test_a_repeated_key_is_named(spark):
 
 
 def test_copies_do_not_vary_but_a_null_and_a_value_do(spark):
-    rows = spark.createDataFrame([(1, None), (1, None), (2, None), (2, "a")], "id int, name string")
+    rows = frame(spark, [(1, None), (1, None), (2, None), (2, "a")], "id int, name string")
     merged = one_row_per_key({"left": rows, "right": rows.where("id = 1")}, "id")
     assert rows_of(merged.selectExpr("id", "left_varies", "right IS NULL")) == [(1, False, False), (2, True, True)]
 

@@ -1,6 +1,8 @@
 import pytest
 
-from bestiary.plans.profile.hourly import hourly_refresh, read_step_log, utc_hour
+from bestiary.plans.monitoring.freshness import row_count_jumps
+from bestiary.plans.monitoring.lineage import rebuild_after_failure
+from bestiary.plans.profile.hourly import hourly_refresh, publish_step_log, read_step_log, utc_hour
 from bestiary.plans.profile.publish import PROFILE_TABLE
 from bestiary.sinks.versioned import VersionedTable
 from tests.builders import add_creatures, creature
@@ -49,6 +51,18 @@ def test_a_finished_or_overtaken_hour_changes_nothing_but_restores_the_name(spar
     assert spark.table(f"hourly.{PROFILE_TABLE}").count() == 1
 
 
+def test_the_monitoring_jobs_can_watch_the_refresh_itself(spark, inbox, target):
+    source = add_creatures(inbox, [creature(1)])
+    hourly_refresh(spark, source, target.uri, NINE)
+    add_creatures(inbox, [creature(2)])
+    with crash_before_commit("type_counts"):
+        hourly_refresh(spark, source, target.uri, TEN)
+
+    assert publish_step_log(spark, target.uri, target.uri).select("run_id").distinct().count() == 2
+    assert rows_of(row_count_jumps(spark, target.uri), "asset_name", "count_ratio") == [("selected", 2.0)]
+    assert rows_of(rebuild_after_failure(spark, target.uri), "wave", "has_failed") == [(1, True), (2, False)]
+
+
 @pytest.mark.parametrize(
     ("moment", "hour"),
     [("2025-10-26T02:30+02:00", "2025-10-26T00"), ("2025-10-26T02:30+01:00", "2025-10-26T01"), (f"{NINE}:59", NINE)],

@@ -13,14 +13,14 @@ LINES = [HEADER, creature(1, name="two\nlines"), creature(2, hp="N/A"), "3,short
 
 
 @pytest.mark.parametrize("load", [load_dataset_csv, load_csv_evolving_schema])
-def test_a_folder_of_files_is_loaded_with_its_rejects_set_aside(spark, inbox, target, load):
+def test_a_folder_of_files_is_loaded_and_its_rejects_are_stored_with_their_lines(spark, inbox, target, load):
     write_csv(inbox / "first.csv", LINES)
     loaded = load(spark, f"csv:{inbox}", target.uri)
     assert rows_of(loaded, "id", "name") == [(None, "Creature None"), (1, "two\nlines")]
     assert rows_of(stored(target, REJECTS_TABLE), "file_name", "record_no", "reason", "bad_column") == [
-        ("first.csv", 3, "bad_value", "hp"),
-        ("first.csv", 4, "bad_field_count", None),
-        ("first.csv", 5, "bad_quoting", None),
+        ("first.csv", 4, "bad_value", "hp"),
+        ("first.csv", 5, "bad_field_count", None),
+        ("first.csv", 6, "bad_quoting", None),
     ]
 
 

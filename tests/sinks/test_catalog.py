@@ -9,6 +9,7 @@ from bestiary.plans.ingest.handover import load_through_csv
 from bestiary.sinks.catalog import Buckets, Labels, Namespace, columns_ddl
 from bestiary.sinks.csv_export import export_csv, read_exported_csv
 from bestiary.sinks.partitions import replace_partitions
+from tests.builders import frame
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.odd_tables import CSV_CHARACTERS, TEXTS
 
@@ -69,7 +70,7 @@ def test_a_table_with_a_hot_key_is_not_bucketed(spark_at_scale, target, caplog):
 
 def test_only_the_partitions_that_are_due_are_replaced(spark, target):
     def counts(*rows):
-        return spark.createDataFrame([(date(2025, 10, day), count) for day, count in rows], "day date, count int")
+        return frame(spark, [(date(2025, 10, day), count) for day, count in rows], "day date, count int")
 
     replace_partitions(counts((1, 10), (2, 20), (3, 30)), target, "day")
     untouched = (target / "day=2025-10-01").names()
@@ -81,7 +82,7 @@ def test_only_the_partitions_that_are_due_are_replaced(spark, target):
 
 def test_awkward_texts_survive_csv_in_any_column_and_the_stage_is_cleared(spark, target):
     texts = [None, *TEXTS, *("".join(text) for length in range(4) for text in product(CSV_CHARACTERS, repeat=length))]
-    rows = spark.createDataFrame([(text, text, text) for text in texts], "first string, middle string, last string")
+    rows = frame(spark, [(text, text, text) for text in texts], "first string, middle string, last string")
     shared = shared_folder(spark)
     before = set(shared.names())
     assert_same_rows(load_through_csv(rows, Namespace(target), "texts", LABELS), rows)

@@ -9,6 +9,7 @@ from bestiary.schemas import SchemaError
 from bestiary.sinks import versioned
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
+from tests.builders import frame
 from tests.comparison import rows_of
 from tests.faults import crash_before_commit, losing_tasks
 
@@ -77,12 +78,12 @@ def test_upserts_in_any_order_equal_a_dictionary(any_spark, target, monkeypatch)
     monkeypatch.setattr(versioned, "MOST_PARTS", 4)
     table = UpsertTable(SharedPath(any_spark, target.uri), "id", ["time"])
     expected = [(id, None, copy) for id in [None, *range(25)] for copy in range(2)]
-    table.start_from(any_spark.createDataFrame(expected, ROW))
+    table.start_from(frame(any_spark, expected, ROW))
 
     random = Random(0)
     for size in (3, 0, 3, 3, 3, 25, 4):
         batch = [(random.randrange(20, 30), time, time * 7) for time in random.choices(range(12), k=size)]
-        table.upsert(any_spark.createDataFrame(batch, ROW))
+        table.upsert(frame(any_spark, batch, ROW))
         keys = {id for id, _, _ in batch}
         held = [row for row in expected if row[0] in keys]
         winners = [max(row for row in held + batch if row[0] == id and row[1] is not None) for id in keys]
@@ -90,7 +91,7 @@ def test_upserts_in_any_order_equal_a_dictionary(any_spark, target, monkeypatch)
 
         before, after = table.last_change()
         assert (set(rows_of(before)), rows_of(after)) == (set(held), sorted(winners))
-        assert rows_of(table.read()) == rows_of(any_spark.createDataFrame(expected, ROW))
+        assert rows_of(table.read()) == rows_of(frame(any_spark, expected, ROW))
     looked_up = table.rows_of(measure(any_spark.range(19, 22)))
     assert set(rows_of(looked_up)) == {row for row in expected if row[0] in (19, 20, 21)}
 
@@ -100,7 +101,7 @@ def test_a_small_batch_does_not_rewrite_the_table(spark, target):
     table.start_from(spark.range(100).selectExpr("id", "bigint(NULL) AS time", "0L AS value"))
     (whole,) = table.stored.current().parts
     for time in range(2):
-        table.upsert(spark.createDataFrame([(1, time, 5)], ROW))
+        table.upsert(frame(spark, [(1, time, 5)], ROW))
     assert table.stored.current().parts[0] == whole
     with pytest.raises(FileExistsError):
         table.start_from(table.read())
