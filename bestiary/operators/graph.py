@@ -3,12 +3,14 @@
 Edges are cut into even blocks by the id of the node they lead to. A sweep joins the known labels to the
 edges, follows the edges inside each block as far as they go, and merges what the blocks found. Ids that
 were handed out together share a block, so the number of sweeps follows how often a path changes block,
-not how long it is. The edges of a hub are simply spread over several blocks.
+not how long it is. Every further sweep merges neighbouring blocks, as far as their size limit allows. The
+edges of a hub are simply spread over several blocks.
 """
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,27 +30,27 @@ FEWEST_BLOCK_EDGES = 2_000
 _UNKNOWN = -1
 
 
+@dataclass(frozen=True)
 class Graph:
-    """Distinct ``edges`` (source, target, block), in ``block_count`` blocks that are ranges of targets."""
+    """Distinct ``edges`` (source, target, block), in blocks that are ranges of targets."""
 
-    def __init__(self, edges: DataFrame, block_count: int) -> None:
-        self.edges = edges
-        self.block_count = block_count
+    edges: DataFrame
+    block_count: int
+    fewest_blocks: int
 
     @classmethod
-    def from_edges(cls, edges: DataFrame, block_count: int | None = None) -> "Graph":
+    def from_edges(cls, edges: DataFrame, most_block_edges: int = MOST_BLOCK_EDGES) -> "Graph":
         """The graph given by rows of (source, target), both bigint. Repeated edges count once."""
-        if block_count is None:
-            count = edges.count()
-            worthwhile = min(shuffle_partitions(edges.sparkSession), 1 + count // FEWEST_BLOCK_EDGES)
-            block_count = max(worthwhile, 1 + count // MOST_BLOCK_EDGES)
-        in_ranges = edges.select("source", "target").distinct().repartitionByRange(block_count, "target", "source")
-        return cls(materialize(in_ranges.withColumn("block", F.spark_partition_id())), block_count)
+        count = edges.count()
+        fewest = 1 + count // most_block_edges
+        blocks = max(fewest, min(shuffle_partitions(edges.sparkSession), 1 + count // FEWEST_BLOCK_EDGES))
+        in_ranges = edges.select("source", "target").distinct().repartitionByRange(blocks, "target", "source")
+        return cls(materialize(in_ranges.withColumn("block", F.spark_partition_id())), blocks, fewest)
 
     def leaving(self, nodes: Measured) -> "Graph":
         """The graph of just the edges that start at one of the ``nodes``, a column ``node``."""
         sources = nodes.select(F.col("node").alias("source"))
-        return Graph(materialize(lookup_join(self.edges, sources, ["source"], "semi")), self.block_count)
+        return replace(self, edges=materialize(lookup_join(self.edges, sources, ["source"], "semi")))
 
     def nearest_seed(self, seeds: DataFrame) -> Measured:
         """(node, hops, seed) for the distinct ``seeds``, a column ``node``, and for all that they reach.
@@ -56,8 +58,8 @@ class Graph:
         ``hops`` is the length of the shortest path from a seed, and ``seed`` the lowest one that near.
         """
         labels = measure(seeds.selectExpr("node", "0L AS hops", "node AS seed"))
-        while True:
-            offers = self._sweep(labels, _shortest_paths, "node bigint, hops bigint, seed bigint")
+        for graph in self._ever_coarser():
+            offers = graph._sweep(labels, _shortest_paths, "node bigint, hops bigint, seed bigint")
             best = (
                 labels.rows.withColumn("is_new", F.lit(False))
                 .unionByName(offers.withColumn("is_new", F.lit(True)))
@@ -67,7 +69,8 @@ class Graph:
             merged = measure(best.select("node", "best.*"), improved=F.count_if("is_new"))
             labels = merged.select("node", "hops", "seed")
             if not merged.figures["improved"]:
-                return labels
+                break
+        return labels
 
     def waves(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` with a ``wave``: 1 without incoming edges, else 1 more than the latest node before it.
@@ -77,12 +80,21 @@ class Graph:
         roots = nodes.select("node").subtract(self.edges.select("target").distinct())
         settled = measure(roots.selectExpr("node", "1L AS wave"))
         first_wave = settled.rows
-        while True:
-            reports = self._sweep(settled, _settle_waves, "node bigint, wave bigint, waiting bigint")
+        for graph in self._ever_coarser():
+            reports = graph._sweep(settled, _settle_waves, "node bigint, wave bigint, waiting bigint")
             ready = reports.groupBy("node").agg(F.max("wave").alias("wave"), F.sum("waiting").alias("waiting"))
             settled, before = measure(first_wave.unionByName(ready.where("waiting = 0").drop("waiting"))), settled
             if settled.count == before.count:
-                return lookup_join(nodes, settled, ["node"], "left")
+                break
+        return lookup_join(nodes, settled, ["node"], "left")
+
+    def _ever_coarser(self) -> Iterator["Graph"]:
+        """This graph without end, each time in half as many blocks until they are as large as they may be."""
+        blocks = self.block_count
+        while True:
+            merged = F.expr(f"int(block * {blocks}L div {self.block_count})")
+            yield replace(self, edges=self.edges.withColumn("block", merged), block_count=blocks)
+            blocks = max(self.fewest_blocks, blocks // 2)
 
     def _sweep(self, labels: Measured, in_block: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
         """Run ``in_block`` on each block's edges (node, target), which carry the labels of their ``node``."""

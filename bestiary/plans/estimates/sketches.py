@@ -35,7 +35,11 @@ def approx_bmi_rank(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_metric_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Quantiles of BMI, stat total and hatch time per primary type, each within 0.5% of the exact position."""
+    """Estimate the quantiles of BMI, stat total and hatch time for each primary type, in one scan.
+
+    Every estimate is one of the group's values, and lies within 0.5% of their number of the exact position.
+    ``value_count`` is exact.
+    """
     metrics = read_table(spark, source, CREATURES).select("type_1", *row_metrics())
     return (
         metrics.unpivot("type_1", None, "metric", "value")

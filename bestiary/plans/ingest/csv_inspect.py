@@ -20,7 +20,11 @@ _NARROWEST_FIRST = ("boolean", "integer", "number")
 
 
 def csv_load_report(spark: SparkSession, source: str) -> DataFrame:
-    """Per file: whether its header is the expected one, and how many records would load or fail, and why."""
+    """Per file: whether its header is the expected one, and how many records would load or fail, and why.
+
+    A record counts under its first fault only, so the four outcomes add up to ``records``. They are judged by
+    position, whatever the header says. Nothing is written.
+    """
     records = read_delivery(spark, source)
     as_expected = F.col("record_text").rlike(rf"(?i)\A{re.escape(EXPECTED_HEADER)}\z")
     headers = records.where(is_header()).select("file_name", as_expected.alias("as_expected"))

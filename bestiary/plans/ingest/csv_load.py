@@ -24,12 +24,21 @@ _EMPTY_FIRST_FIELD = r'\A(?:"")?,'
 
 
 def load_dataset_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the wide table by the well-formed records of a delivery, read by position."""
+    """Replace the wide table by the well-formed records of a delivery, read by position.
+
+    A record is loaded whole or not at all: it needs sound quoting and 42 fields that fit their types. An empty
+    field is null, and decimals are rounded to their scale. Rows keep their ``record_id``; ids may repeat or be
+    null.
+    """
     return _load(judge_by_position(read_delivery(spark, source)), output_folder(spark, target))
 
 
 def load_csv_evolving_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the wide table by a delivery read by its headers, so columns may come, go or move."""
+    """Replace the wide table by a delivery read by its headers, so columns may come, go or move.
+
+    Header names match in any case. A column that a file lacks is null, and what it has beyond the declared columns
+    is kept in ``extra_fields``. The records of a file without a usable header are rejected.
+    """
     return _load(judge_by_header(read_delivery(spark, source)), output_folder(spark, target), "extra_fields")
 
 

@@ -12,7 +12,11 @@ from bestiary.sources.tables import read_table
 def csv_export_reload(
     spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Export the wide table as CSV files and bulk-load them into a new table, losing no value."""
+    """Export the wide table as CSV files and bulk-load them into a new table, losing no value.
+
+    Null and the empty text stay apart, and quotes, line breaks and decimal scales survive. A malformed record stops
+    the load, and the staged files are then kept for inspection.
+    """
     catalog = Namespace(output_folder(spark, target), namespace)
     creatures = read_table(spark, source, CREATURES)
     return load_through_csv(creatures, catalog, CREATURES.name, Labels(CREATURES.description))

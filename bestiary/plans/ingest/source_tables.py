@@ -17,7 +17,11 @@ SLICES = {"base": BASE, "battle": FULL_BATTLE, "repro": REPRO}
 
 
 def slice_wide_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Cut the wide table into base, battle and reproduction tables; return them stacked by ``slice_name``."""
+    """Cut the wide table by columns into the base, battle and reproduction tables that the refresh reads.
+
+    Each gets the id and every row. The result has the three written tables one under the other, told apart by
+    ``slice_name``.
+    """
     written = write_slices(read_table(spark, source, CREATURES), output_folder(spark, target))
     return stack(rows.select(F.lit(name).alias("slice_name"), "*") for name, rows in zip(SLICES, written, strict=True))
 
@@ -48,9 +52,9 @@ def write_slices(wide: DataFrame, folder: SharedPath) -> list[DataFrame]:
 
 
 def copy_sources(catalog: Namespace, source: str, buckets: int | None = None) -> None:
-    """Publish the three sources in ``catalog``. None is written unless all have exactly their declared columns."""
+    """Publish the three sources in ``catalog``. None is written if one lacks a column or has an unknown one."""
     layout, writes = Buckets("id", buckets) if buckets else None, []
-    for table, rows in zip(REFRESH_SOURCES, read_refresh_sources(catalog.spark, source, keep_extra=True), strict=True):
+    for table, rows in zip(SLICES.values(), read_refresh_sources(catalog.spark, source, keep_extra=True), strict=True):
         if undeclared := [name for name in rows.columns if name not in table.types]:
             raise SchemaError(f"{table.name} has the undeclared columns {undeclared}")
         writes.append(partial(catalog.publish_table, table.name, rows, Labels(table.description), layout))

@@ -31,7 +31,11 @@ _FIXED_POINT = 10**14
 def stat_archetype_clusters(
     spark: SparkSession, source: str, target: str | None = None, clusters: int = 6
 ) -> DataFrame:
-    """Group creatures into builds, store each build's centre and size, and return every row's build."""
+    """Group creatures into builds by the share that each stat has in their total, whatever their strength.
+
+    Every row with stats in range gets its ``cluster_no`` and its ``distance`` from that build's centre. The centres
+    and their sizes are stored.
+    """
     usable = read_table(spark, source, BATTLE).where(has_plausible_stats())
     rows = usable.select("id", *STATS, base_stats().alias("base_stats"))
     spread = rows.selectExpr("*", *(f"{stat} / base_stats AS {stat}_share" for stat in STATS))

@@ -12,7 +12,11 @@ from bestiary.sources.tables import read_table
 
 
 def similar_creatures(spark: SparkSession, source: str, neighbours: int = 5) -> DataFrame:
-    """For each id, the others whose six stats are nearest, exactly. Ids whose rows disagree take no part."""
+    """For each id, find the ``neighbours`` other ids whose six stats are nearest in Euclidean distance.
+
+    The search is exact, and equal distances go by lower id. Rows with a stat out of range are ignored, and an id
+    whose remaining rows disagree takes no part.
+    """
     points = (
         read_table(spark, source, BATTLE)
         .where(F.col("id").isNotNull() & has_plausible_stats())

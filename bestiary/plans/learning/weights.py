@@ -15,7 +15,12 @@ FEWEST_ROWS_PER_TYPE = 30
 
 
 def impute_missing_weight(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Estimate each missing weight from the height, by the fit of the creature's type or else the overall one."""
+    """Estimate each missing weight from the height, so that the creature gets a BMI too.
+
+    Weight is modelled as a power of height. A primary type with enough rows has a curve of its own, and the others
+    use the overall one; ``fit_used`` says which. The curves are stored. A weight that isn't above zero counts as
+    missing.
+    """
     creatures = read_table(spark, source, CREATURES)
     fits = VersionedTable(output_folder(spark, target) / FITS_TABLE).replace(fit_weight_curves(creatures))
     overall = fits.where("fit_used = 'overall'").select("fit_used", "intercept", "slope").first()

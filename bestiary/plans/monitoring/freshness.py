@@ -13,7 +13,11 @@ ASSET_LABELS = ("namespace_name", "asset_name", "owner_team")
 
 
 def row_count_jumps(spark: SparkSession, source: str, tolerated_percent: int = 25) -> DataFrame:
-    """Spot double loads and lost rows: builds whose row count differs too much from the asset's previous one."""
+    """Spot double loads and lost rows: builds whose row count differs too much from the asset's previous one.
+
+    A build is reported if its count "rose", "fell" or was "emptied" by more than ``tolerated_percent``. It comes
+    with the asset's name and owner, where those are declared.
+    """
 
     def jumps(builds: DataFrame, scan: Scanner) -> DataFrame:
         compared = scan(builds, ["asset_id"], RUN_ORDER, before=previous("row_count"))
@@ -39,9 +43,11 @@ def row_count_jumps(spark: SparkSession, source: str, tolerated_percent: int = 2
 
 
 def missed_refresh_gaps(spark: SparkSession, source: str, domain: str = "catalogue") -> DataFrame:
-    """List the stretches of hours, between an asset's first and last attempt, in which it wasn't rebuilt.
+    """List the stretches of hours in which an asset of the hourly refresh wasn't rebuilt.
 
-    Attempts are first reduced to one row per asset and hour, so the calendar bounds every window.
+    An asset of the ``domain`` is due in every UTC hour from its first attempt to its last. A stretch without
+    ``failed_attempts`` was never tried. Attempts are first reduced to one row per asset and hour, so the calendar
+    bounds every window.
     """
     due = read_table(spark, source, ASSETS).where(F.col("domain_tag") == domain)
     hours = (

@@ -13,7 +13,11 @@ from bestiary.sources.tables import read_table
 
 
 def pii_tag_lineage(spark: SparkSession, source: str) -> DataFrame:
-    """Find the assets that personal data flows into but that aren't tagged so, with the nearest tagged asset."""
+    """Find the assets that personal data flows into, over any number of steps, but that aren't tagged so.
+
+    Each comes with its owner, the nearest tagged asset, and the number of ``hops`` from there. The flow is followed
+    across namespaces and through assets that aren't declared.
+    """
     assets = read_table(spark, source, ASSETS)
     tagged = assets.where(F.col("pii_tag").rlike(r"(?i)\Atrue\z")).selectExpr("asset_id AS node")
     exposed = _data_flow(spark, source).nearest_seed(tagged).rows.where("hops > 0")
@@ -25,7 +29,8 @@ def pii_tag_lineage(spark: SparkSession, source: str) -> DataFrame:
 def rebuild_after_failure(spark: SparkSession, source: str) -> DataFrame:
     """List the assets whose last attempt failed and all that they feed, in waves that can be built together.
 
-    An asset on or behind a dependency cycle has no wave.
+    Wave 1 reads nothing that is affected, and every later wave reads only earlier ones. An asset on or behind a
+    dependency cycle has no wave.
     """
     attempts = read_table(spark, source, ASSET_RUNS).select("asset_id", *RUN_ORDER, "status")
     failed = latest_per_key(attempts, ["asset_id"], RUN_ORDER).where("status != 'success'")

@@ -23,7 +23,11 @@ CHANGE_KINDS = ("added", "removed", "retyped")
 
 
 def schema_change_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store a "pass" or "warn" verdict per asset, and return the columns in which its last two builds differ."""
+    """Warn of the columns in which each asset's last two builds differ: "added", "removed" or "retyped".
+
+    Names match exactly, and moving a column is no change. Every asset that was ever built gets a stored verdict,
+    "pass" or "warn"; a warning never stops the job.
+    """
     verdicts = compare_last_builds(builds_of(read_table(spark, source, ASSET_RUNS)))
     verdicts = verdicts.selectExpr("* EXCEPT (last_builds, passed)", "if(passed, 'pass', 'warn') AS verdict")
     stored = VersionedTable(output_folder(spark, target) / VERDICTS_TABLE).replace(verdicts)
@@ -31,12 +35,20 @@ def schema_change_check(spark: SparkSession, source: str, target: str | None = N
 
 
 def schema_drift_history(spark: SparkSession, source: str) -> DataFrame:
-    """Condense the log into each asset's schema versions: unbroken stretches of builds with the same columns."""
+    """Condense the log into each asset's schema versions: unbroken stretches of builds with the same columns.
+
+    A schema is a set of names with their types, and one that comes back is a new version. Each version has its
+    period, its number of builds, and how many pairs it gained and lost against the one before.
+    """
     return scan_groups(builds_of(read_table(spark, source, ASSET_RUNS)), ["asset_id"], _schema_versions)
 
 
 def ddl_from_schema(spark: SparkSession, source: str) -> DataFrame:
-    """Turn each declared asset's latest recorded schema into the statement that creates its warehouse table."""
+    """Turn each declared asset's latest recorded schema into the statement that creates its warehouse table.
+
+    Decimals keep their precision and scale. A type that the warehouse has no match for becomes VARIANT, and
+    ``variant_columns`` counts those so that they don't go unnoticed.
+    """
     builds = builds_of(read_table(spark, source, ASSET_RUNS))
     usable = builds.where("exists(column_schema, entry -> entry.column_name IS NOT NULL)")
     names, types = F.col("entries.column_name"), F.col("types")

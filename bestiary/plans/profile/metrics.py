@@ -12,12 +12,20 @@ from bestiary.sources.tables import read_refresh_sources, read_table
 
 
 def join_three_sources(spark: SparkSession, source: str) -> DataFrame:
-    """Join the base, battle and reproduction tables into one wide table with plain column names."""
+    """Join the base, battle and reproduction tables into one wide table with plain column names.
+
+    An id that is null or that a source lacks gives no row, and one that repeats gives every combination of its
+    rows.
+    """
     return join_sources(read_refresh_sources(spark, source, keep_extra=True))
 
 
 def row_metrics_all_creatures(spark: SparkSession, source: str) -> DataFrame:
-    """Stat total, hatch time and BMI, in double and in single precision, for every row of the wide table."""
+    """Stat total, hatch time and BMI for every row of the wide table. No value makes it fail.
+
+    ``bmi`` is that of the SQL refresh, and ``bmi_single`` that of the main one, which squares the height as a
+    32-bit float and gives infinity for a zero height.
+    """
     return read_table(spark, source, CREATURES).select("id", *row_metrics(), FRAME_RULES.bmi().alias("bmi_single"))
 
 
@@ -27,18 +35,28 @@ def type_group_size(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bmi_ordinal_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Number all creatures from the highest single-precision BMI down, equal values by id."""
+    """Number all creatures from the highest BMI down, as the main refresh does for one generation.
+
+    Equal values go by id. NaN comes before infinity, and a row without a BMI gets no rank and takes no place.
+    """
     rows = read_table(spark, source, BASE).select("id", FRAME_RULES.bmi().alias("bmi"))
     return with_ordinal_rank(rows, F.col("bmi"), ["id"], "bmi_rank")
 
 
 def bmi_competition_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Rank all creatures by exact BMI, with shared ranks for ties and those without a BMI first."""
+    """Rank all creatures by BMI, as the SQL refresh does for one generation.
+
+    Equal fractions share a rank, with a gap after them. Rows without a BMI all rank first.
+    """
     return rank_by_bmi(read_table(spark, source, BASE))
 
 
 def hatch_time_ranks(spark: SparkSession, source: str) -> DataFrame:
-    """Rank all creatures by hatch time, with and without ties. Half of them may share one value."""
+    """Rank all creatures from the longest hatch time down, although half of them may share one value.
+
+    ``ordinal_rank`` breaks ties by id and leaves out rows without a hatch time. ``shared_rank`` keeps ties and puts
+    those rows first.
+    """
     rows = read_table(spark, source, REPRO).select("id", egg_hatch_time().alias("egg_hatch_time"))
     hatch_time = F.col("egg_hatch_time")
     numbered = with_ordinal_rank(rows, hatch_time, ["id"], "ordinal_rank")

@@ -14,7 +14,11 @@ from bestiary.sources.tables import read_refresh_sources
 
 
 def profile_parity_report(spark: SparkSession, source: str, generation: int = 1) -> DataFrame:
-    """Each creature's BMI and rank under the frame rules and the SQL rules, and the case that it falls in."""
+    """Show for each creature how the two refreshes differ in BMI and rank, for those who compare their tables.
+
+    ``rank_gap`` is the main refresh's rank less the SQL refresh's. ``row_case`` names the rule in which they treat
+    the row differently: "null_input", "zero_height" or "tie". A "plain" row is only shifted by the others.
+    """
     rows = materialize(join_sources(read_refresh_sources(spark, source), in_generation(generation), MEASURES))
     ranked = with_shared_rank(rows, SQL_RULES.ranked_value(), MEASURES, "sql_rank")
     ranked = with_ordinal_rank(ranked, FRAME_RULES.ranked_value(), ["id", "sql_rank"], "frame_rank")

@@ -41,7 +41,11 @@ _METADATA_COLUMNS = (
 def publish_sql_profile(
     spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None, generation: int = 1
 ) -> DataFrame:
-    """Build all SQL models, record their columns and the table's row count, and return the table."""
+    """The SQL refresh: create the ten views, replace the profile table built on them, and return that table.
+
+    Unlike the main refresh it lets equal BMIs share a rank, ranks creatures without a BMI first, and has no type
+    count. Every model's columns and the table's row count are recorded with the build.
+    """
     catalog = Namespace(output_folder(spark, target), namespace)
     build_views(catalog, source, generation)
     profile = _build_table(catalog, generation)
@@ -52,7 +56,10 @@ def publish_sql_profile(
 def model_build_metadata(
     spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None, generation: int = 1
 ) -> DataFrame:
-    """Build all SQL models, then record and return the columns and row count of each, views included."""
+    """Run the SQL refresh, then record and return what was built: one row for each column of each model.
+
+    Unlike a plain refresh this also counts the rows of every view, which takes a second pass over the sources.
+    """
     catalog = Namespace(output_folder(spark, target), namespace)
     build_views(catalog, source, generation)
     # Counting in one query lets the views share the shuffles that they have in common.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import has_measures
+from bestiary.functions.sql import sql_names
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.keys import one_row_per_key
 from bestiary.operators.materialize import materialize
@@ -29,7 +30,7 @@ def publish_validated_profile(
     "bad_measure" go to the quarantine with that reason.
     """
     folder = output_folder(spark, target)
-    sources = {table.name: read_table(spark, source, table) for table in REFRESH_SOURCES}
+    sources = {table.name: read_table(spark, source, table, keep_extra=True) for table in REFRESH_SOURCES}
     judged = materialize(_judge_ids(sources, generation))
 
     def publish() -> DataFrame:
@@ -62,7 +63,7 @@ def _judge_ids(sources: dict[str, DataFrame], generation: int) -> DataFrame:
         .when(has_measures(), "published")
         .otherwise("bad_measure")
     )
-    columns = ", ".join(merged.drop("id", "conflicting", "incomplete").columns)
+    columns = sql_names(merged.drop("id", "conflicting", "incomplete").columns)
     return merged.withColumn("verdict", verdict).selectExpr(
         "id", "verdict", f"if(verdict = 'published', struct({columns}), NULL) AS creature"
     )

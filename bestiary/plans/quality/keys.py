@@ -22,7 +22,8 @@ _SOURCE_OF = {column: cut for cut, columns in _COMPARED.items() for column in co
 def source_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the ids that the three-way join would drop or multiply, with their row counts and the problem.
 
-    Rows are counted from the id columns alone. Whole rows are compared just for the ids that repeat.
+    The ``problem`` is "null_id", "missing" from a source, a "conflict" between rows of one source, or exact
+    "copies". Rows are counted from the id columns alone, and compared in full just for the ids that repeat.
     """
     names = ("base_rows", "battle_rows", "repro_rows")
     tables = dict(zip(names, read_refresh_sources(spark, source), strict=True))

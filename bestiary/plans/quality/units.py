@@ -53,7 +53,11 @@ MEASURED_TWICE = (
 
 
 def unit_consistency_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find heights and weights whose metric and imperial values differ by more than 0.1."""
+    """Find heights and weights whose metric and imperial values differ by more than 0.1, as they spoil the BMI.
+
+    Each failed ``measure`` gives a row with the ``stated`` metric value and the ``converted`` imperial one. A
+    measure with a null on either side isn't tested.
+    """
     tests = ", ".join(
         f"struct('{measure.name}' AS measure, {measure.metric} AS stated, {measure.converted_sql()} AS converted)"
         for measure in MEASURED_TWICE

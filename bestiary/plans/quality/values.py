@@ -42,9 +42,9 @@ _SOURCE_COLUMNS = [(table.name, name) for table in REFRESH_SOURCES for name in t
 
 
 def value_rule_checks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Test the columns that the metrics rest on, store each offending value, and count per column.
+    """Test the columns that the metrics rest on against ``VALUE_RULES``, and count the failures per column.
 
-    Nulls are counted but don't offend.
+    Nulls are counted but don't offend. Every offending value is stored with its table, column and id.
     """
     tables = dict(zip(VALUE_RULES, read_refresh_sources(spark, source), strict=True))
     offenders = stack(_offenders(tables[name], name, rules) for name, rules in VALUE_RULES.items())

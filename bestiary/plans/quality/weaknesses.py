@@ -53,7 +53,11 @@ def mislabelled_column_scan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def weakness_consistency_check(spark: SparkSession, source: str) -> DataFrame:
-    """Flag each weakness value that isn't the most common one among creatures of the same two types."""
+    """Flag each weakness value that isn't the most common one among creatures of the same two types.
+
+    Weaknesses follow from the types, so such a value is probably a typing error. It comes with the usual value and
+    the number of rows that have it. Nulls, NaN and rows without a primary type are passed over.
+    """
     creatures = read_table(spark, source, BATTLE).where("type_1 IS NOT NULL")
     found = creatures.selectExpr("id", *_TYPE_PAIR, f"array({sql_names(BATTLE_WEAKNESSES)}) AS found")
     return (

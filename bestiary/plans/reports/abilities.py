@@ -12,7 +12,10 @@ from bestiary.sources.tables import read_table
 
 
 def ability_summary(spark: SparkSession, source: str) -> DataFrame:
-    """For each ability: how common it is, how strong its holders are, and its most frequent companion."""
+    """For each ability: how common it is, how strong its holders are, and its most frequent companion.
+
+    Abilities are read from the list-like text in any case, and count once per row. ``sole_holders`` have no other.
+    """
     rows = read_table(spark, source, BATTLE).select(
         "id", list_items("abilities").alias("items"), stat_sum().alias("base_stats")
     )

@@ -14,9 +14,10 @@ from bestiary.sources.tables import read_table
 
 
 def counter_counts(spark: SparkSession, source: str) -> DataFrame:
-    """For each creature, the faster ones of its generation, and those of them whose type it is weak to.
+    """For each creature, count the faster ones of its generation, and those of them whose type it is weak to.
 
-    One running count per type over each generation's distinct speeds answers this for every row.
+    One running count per type over each generation's distinct speeds answers this exactly for every row. Rows
+    without a generation or a speed take no part.
     """
     rows = read_table(spark, source, CREATURES).where("gen IS NOT NULL AND speed IS NOT NULL")
     tally = (
@@ -35,7 +36,11 @@ def counter_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stat_skyline(spark: SparkSession, source: str) -> DataFrame:
-    """The creatures that no other of their generation matches in all six stats and exceeds in one."""
+    """Find the creatures that no other of their generation matches in all six stats and exceeds in one.
+
+    They are the only ones worth choosing, whichever stats matter most. Rows with equal stats all stay, and rows
+    with a stat out of range take no part.
+    """
     rows = (
         read_table(spark, source, CREATURES)
         .where(F.col("gen").isNotNull() & has_plausible_stats())

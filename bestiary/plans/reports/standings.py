@@ -18,7 +18,11 @@ from bestiary.sources.tables import read_table
 
 
 def top_bmi_per_type(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
-    """The ids with the highest BMIs of each generation and primary type, ties included."""
+    """List the ids in the first ``places`` by BMI of each generation and primary type, ties included.
+
+    An id counts once in a group, with its highest BMI, and only if its height and weight are above zero.
+    ``group_size`` is the number of ids that competed.
+    """
     group = ["gen", "type_1"]
     best = highest_bmi(read_table(spark, source, BASE).where("gen IS NOT NULL"), ["gen"])
     types = read_table(spark, source, BATTLE).select("id", "type_1").dropna().distinct()
@@ -39,7 +43,10 @@ def top_bmi_per_type(spark: SparkSession, source: str, places: int = 10) -> Data
 
 
 def stat_percentile_in_type(spark: SparkSession, source: str) -> DataFrame:
-    """Each creature's rank by stat total within its primary type, and the share that it matches or beats."""
+    """Place each creature's stat total among those of its primary type.
+
+    It gets its shared rank and the share of the type that it matches or beats. Rows that lack a stat take no part.
+    """
     rows = read_table(spark, source, BATTLE).select("id", "type_1", base_stats().alias("base_stats"))
     rows = rows.where("base_stats IS NOT NULL")
     tally = rows.groupBy("type_1", "base_stats").agg(F.count("*").alias("creatures"))
@@ -55,7 +62,11 @@ def stat_percentile_in_type(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bmi_rank_movers(spark: SparkSession, source: str, generation: int = 1) -> DataFrame:
-    """How a generation's BMI ranking would move from the current sources to the newest release."""
+    """Show how a generation's BMI ranking would move if the sources were cut again from the newest release.
+
+    Each id is ranked by its highest usable BMI on both sides. It has "entered" or "left", was "remeasured", was
+    "displaced" by others, or stays the "same".
+    """
     tables = {"old": BASE, "new": CREATURES}
     both = stack(
         read_table(spark, source, table).select("id", "gen", *MEASURES, F.lit(side).alias("side"))
@@ -80,7 +91,11 @@ def bmi_rank_movers(spark: SparkSession, source: str, generation: int = 1) -> Da
 
 
 def bmi_outliers_by_type(spark: SparkSession, source: str) -> DataFrame:
-    """Flag BMIs more than 1.5 interquartile ranges outside the exact quartiles of their primary type."""
+    """Flag BMIs more than 1.5 interquartile ranges outside the quartiles of their primary type.
+
+    BMIs are taken to two decimals, from heights and weights above zero. The quartiles are exact: they come from
+    running counts over each type's distinct values.
+    """
     rows = (
         read_table(spark, source, CREATURES)
         .where(has_measures())

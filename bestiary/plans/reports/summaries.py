@@ -12,7 +12,11 @@ from bestiary.sources.tables import read_refresh_sources, read_table
 
 
 def type_generation_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise the joined sources by generation and primary type, with both subtotals and a grand total."""
+    """Summarise the joined sources by generation and primary type, with both subtotals and a grand total.
+
+    ``grouping_level`` tells a subtotal from a group whose value really is null. The mean BMI leaves out heights and
+    weights that aren't above zero.
+    """
     base, battle, repro = read_refresh_sources(spark, source)
     narrow_sources = [
         base.select("id", "gen", "is_legendary", F.when(has_measures(), bmi()).alias("bmi")),
@@ -43,7 +47,11 @@ def type_generation_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def hatch_time_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """How many creatures of each generation have each hatch time, and what share has that one or a lower."""
+    """Show how many creatures of each generation have each hatch time, and how easily they are caught.
+
+    ``running_share`` is the share of the generation with that hatch time or a shorter one; an unknown one counts as
+    the longest.
+    """
     sources = [read_table(spark, source, table) for table in (BASE, REPRO)]
     tally = (
         join_sources(sources, columns=["gen", "egg_steps", "capturing_rate"])
@@ -56,7 +64,11 @@ def hatch_time_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 
 def weakness_by_type(spark: SparkSession, source: str) -> DataFrame:
-    """Chart each attacking type against the defenders' primary type: who is immune, resistant or weak."""
+    """Chart each attacking type against the defenders' primary type: how many are immune, resistant or weak.
+
+    The primary type is read in any case and padding. Unknown types are left out, as are factors that are missing,
+    negative or not finite.
+    """
     factors = [F.col(column).alias(name) for column, name in zip(WEAKNESSES, TYPES, strict=True)]
     # Weaknesses follow from the types, so few distinct rows are left to unpivot after the first count.
     return (

@@ -31,7 +31,10 @@ STATE_TABLE = "creature_state"
 def stream_upsert_metrics(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the current metrics of every edited creature; return those that aren't deleted."""
+    """Keep a table of the current metrics of every edited creature; return those that aren't deleted.
+
+    An id's latest change decides, however late or often it arrives, so an older one never brings a deleted id back.
+    """
     job = StreamJob(spark, source, target, every)
     table = UpsertTable(job.folder / METRICS_TABLE, "id", CHANGE_ORDER)
 
@@ -76,7 +79,11 @@ def stream_type_counts(
 def stream_hourly_changes(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count the edits made in each hour, and those that arrived too late for the refresh at its end."""
+    """Count the edits made in each UTC hour, to show which hourly refreshes have work to do.
+
+    A change that is delivered again counts once. ``late_changes`` arrived after the hour's end, so the refresh at
+    that time missed them.
+    """
     job = StreamJob(spark, source, target, every)
     hours = VersionedTable(job.folder / HOURS_TABLE)
     counters = {

@@ -20,7 +20,9 @@ def random_edges(seed, nodes=60):
 
 
 def graph_of(spark, edges, blocks):
-    return Graph.from_edges(frame(spark, edges, "source bigint, target bigint"), blocks)
+    graph = Graph.from_edges(frame(spark, edges, "source bigint, target bigint"), 1 + len(edges) // blocks)
+    assert graph.fewest_blocks == blocks
+    return graph
 
 
 def nodes_of(spark, ids):
@@ -55,8 +57,10 @@ def test_waves_equal_peeling_off_the_nodes_that_wait_for_nothing(any_spark, bloc
     assert 0 < len(expected) < len(ids)
 
 
-def test_a_chain_of_twenty_thousand_steps_is_followed_to_its_end(spark):
-    chain = Graph.from_edges(spark.range(20_000).selectExpr("id AS source", "id + 1 AS target"), 3)
-    reached = chain.nearest_seed(nodes_of(spark, [0]))
+@pytest.mark.parametrize(("id_of", "most_block_edges"), [("bigint", 7_000), ("xxhash64", 50_000)])
+def test_a_chain_of_twenty_thousand_steps_is_followed_to_its_end(spark, id_of, most_block_edges):
+    edges = spark.range(20_000).selectExpr(f"{id_of}(id) AS source", f"{id_of}(id + 1) AS target")
+    chain = Graph.from_edges(edges, most_block_edges)
+    reached = chain.nearest_seed(spark.sql(f"SELECT {id_of}(0L) AS node"))
     assert reached.count == 20_001
-    assert chain.waves(reached.rows).where("NOT (hops <=> node AND wave <=> node + 1)").isEmpty()
+    assert chain.waves(reached.rows).where(f"NOT (node = {id_of}(hops) AND wave <=> hops + 1)").isEmpty()

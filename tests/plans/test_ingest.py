@@ -1,6 +1,9 @@
 """What the loading jobs store. The corrupted records are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql.types import StringType
 
 from bestiary.plans.ingest.csv_load import REJECTS_TABLE, load_csv_evolving_schema, load_dataset_csv, merge_csv_delivery
 from bestiary.plans.ingest.source_tables import register_source_tables, slice_wide_table, write_slices
@@ -58,6 +61,7 @@ def test_slices_keep_dark_and_steel_apart_and_a_rerun_replaces_them(spark, inbox
         slice_wide_table(spark, source, target.uri)
     assert all(stored(target, table.name).columns == table.columns for table in (BASE, FULL_BATTLE, REPRO))
     assert rows_of(stored(target, FULL_BATTLE.name), "dark_weakness", "steel_weakness") == [(2.0, 0.5)]
+    assert rows_of(register_source_tables(spark, target.uri), "row_count") == [(1,)] * 3
 
 
 def test_no_slice_is_written_if_one_lacks_a_column(spark, target):
@@ -74,8 +78,8 @@ def test_registering_twice_lists_the_same_tables(spark, inbox, target):
 
 
 def test_a_source_with_undeclared_columns_stops_the_registration(spark, inbox, target):
-    for table in (BASE, FULL_BATTLE, REPRO):
+    for table in (BASE, FULL_BATTLE, replace(REPRO, types={**REPRO.types, "nest": StringType()})):
         source = add_file(inbox, table, [creature(1)])
-    with pytest.raises(SchemaError, match="dark_weakness"):
+    with pytest.raises(SchemaError, match=r"raw_repro has the undeclared columns \['nest'\]"):
         register_source_tables(spark, source, target.uri)
     assert not (target / BASE.name).exists()
