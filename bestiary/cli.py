@@ -13,6 +13,15 @@ from bestiary.session import build_session
 
 _PARSERS = {str: str, int: int, date: date.fromisoformat}
 
+# What the options that many jobs share mean. The others are explained by their job's description.
+_HELP = {
+    "source": "where the input tables are: a folder, catalog:<namespace>, or csv:<folder> for a delivery",
+    "target": "the folder for the job's tables; a later run with the same one replaces or continues them",
+    "namespace": "the catalog database to register in; without it, one named after the target",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+    "hour": "an ISO 8601 time in the hour; UTC unless it has an offset",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
@@ -53,7 +62,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif get_origin(kind) is Sequence:
             command.add_argument(flag, type=_PARSERS[get_args(kind)[0]], nargs="+")
         elif kind in _PARSERS and parameter.default is parameter.empty:
-            command.add_argument(flag, type=_PARSERS[kind], required=True)
+            command.add_argument(flag, type=_PARSERS[kind], required=True, help=_HELP.get(name))
         elif kind in _PARSERS:
-            hint = None if parameter.default is None else "default: %(default)s"
+            hint = _HELP.get(name) if parameter.default is None else "default: %(default)s"
             command.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=hint)

@@ -9,13 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.stat_points import unpack
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.kdtree import KdTree
-from bestiary.operators.latest import last_rows
 from bestiary.operators.materialize import Measured, measure
 from bestiary.session import shuffle_partitions
 from bestiary.shipping import ship_with_tasks
@@ -38,10 +37,10 @@ def nearest_neighbours(rows: DataFrame, count: int, cell_points: int = CELL_POIN
     Equal distances go by lower id. ``rows`` are read twice.
     """
     # Ids with one point share one search, for a neighbour more, as each will strike itself from the answer.
-    # Only the lowest ids of a point can be in any answer, however many it has.
+    # Only the lowest ids of a point can be in any answer, and Spark picks those in each task before it shuffles.
     wanted = count + 1
-    lowest_first = rows.withColumn("lowness", F.bitwise_not("id"))
-    candidates = measure(last_rows(lowest_first, ["point"], ["lowness"], wanted).select("id", "point"))
+    numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy("point").orderBy("id")))
+    candidates = measure(numbered.where(F.col("nth") <= wanted).select("id", "point"))
     cells = _plan_cells(candidates, wanted, cell_points)
 
     @F.pandas_udf("int")

@@ -24,6 +24,7 @@ from bestiary.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 BUCKET_POINTS = 50_000
+_LEADERS_AT_ONCE = 256
 _COMPARISONS_AT_ONCE = 250_000
 
 
@@ -87,8 +88,9 @@ def _skyline(points: np.ndarray) -> np.ndarray:
     """Only a higher total can beat a point, so the strongest remaining points have just each other to fear."""
     remaining, unbeaten = _strongest_first(np.unique(points)), []
     while len(remaining):
-        leaders = _outlast(remaining[:256], remaining[:256])
-        remaining = _outlast(remaining[256:], leaders)
+        strongest, others = np.split(remaining, [_LEADERS_AT_ONCE])
+        leaders = _outlast(strongest, strongest)
+        remaining = _outlast(others, leaders)
         unbeaten.append(leaders)
     return np.concatenate(unbeaten)
 

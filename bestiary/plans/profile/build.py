@@ -86,7 +86,8 @@ def build_profile(
     columns = [name for name in rows.columns if name not in rules.left_out]
     rows, value = project(rows, columns), rules.ranked_value()
     if rules.ties == "ordinal":
-        rows = profile = with_ordinal_rank(rows, value, columns, "bmi_rank", rules.null_bmi, group)
+        ties = ["id"] if rules.repeated_ids == "error" else columns
+        rows = profile = with_ordinal_rank(rows, value, ties, "bmi_rank", rules.null_bmi, group)
     else:
         profile = with_shared_rank(rows, value, MEASURES, "bmi_rank", rules.null_bmi, group)
     if rules.repeated_ids == "error":

@@ -13,8 +13,9 @@ from bestiary.operators.shape import project
 from bestiary.paths import SharedPath
 from bestiary.sinks.versioned import Part, VersionedTable
 
-# The table is rewritten once the updates beside it exceed this share of its rows.
-REWRITE_SHARE = 0.25
+# The table is rewritten once the updates beside it exceed this share of its rows. A lower share makes reads
+# cheaper and writes dearer; at a half, each updated row costs about three written ones.
+REWRITE_SHARE = 0.5
 
 
 class UpsertTable:
