@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bestiary.functions.sql import sql_name
 from bestiary.operators.materialize import Measured, measure
 from bestiary.operators.shape import rename, require_columns
-from bestiary.operators.skew import SALT, HotKey, find_hot_keys, with_salt
+from bestiary.operators.skew import SALT, find_hot_keys, with_salt
 from bestiary.schemas import SchemaError
+from bestiary.session import shuffle_partitions
 
 
 def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
@@ -24,9 +25,16 @@ def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
     names = Counter(name.lower() for table in tables for name in table.columns if name != key)
     if shared := [name for name, times in names.items() if times > 1]:
         raise SchemaError(f"the tables share columns other than {key}: {shared}")
-    keyed = [table.where(f"{sql_name(key)} IS NOT NULL") for table in tables]
-    keyed, keys = _spread(keyed, [key], find_hot_keys(keyed, [key]))
-    return reduce(lambda left, right: left.join(right, keys), keyed).drop(SALT)
+    _require_equal_types(tables, [key])
+
+    sides, keys = [table.where(f"{sql_name(key)} IS NOT NULL") for table in tables], [key]
+    if hot_keys := find_hot_keys(sides, keys):
+        # Spark goes by bytes, and a hot key's rows can be few bytes that give many rows. Left to itself it
+        # might broadcast them or merge their partitions, and so hand them to a single task again.
+        partitions, keys = shuffle_partitions(sides[0].sparkSession), [key, SALT]
+        salted = (with_salt(rows, [key], hot_keys, side) for side, rows in enumerate(sides))
+        sides = [rows.repartition(partitions, *keys).hint("merge") for rows in salted]
+    return reduce(lambda left, right: left.join(right, keys), sides).drop(SALT)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,11 +46,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
+    _require_equal_types([rows, lookup.rows], keys)
     if lookup.is_small:
         return null_safe_join(rows, F.broadcast(lookup.rows), keys, how)
-    hot_keys = find_hot_keys([rows], keys)
-    (left, right), keys = _spread([rows, lookup.rows], keys, hot_keys)
-    return null_safe_join(left, right if hot_keys else right.hint("merge"), keys, how).drop(SALT)
+    left, right = rows, lookup.rows
+    if hot_keys := find_hot_keys([rows], keys):
+        left, right, keys = with_salt(left, keys, hot_keys, 0), with_salt(right, keys, hot_keys, 1), [*keys, SALT]
+    return null_safe_join(left, right.hint("merge"), keys, how).drop(SALT)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,16 +67,7 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return lookup_join(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
 
 
-def _spread(
-    tables: Sequence[DataFrame], keys: Sequence[str], hot_keys: Sequence[HotKey]
-) -> tuple[list[DataFrame], list[str]]:
-    """The tables and the keys to join them on, both with a salt if any key is hot.
-
-    Salted tables are always shuffled. Copies take up so little room in a file that Spark might broadcast
-    them, and the one task that holds their partner would then give all the joined rows.
-    """
+def _require_equal_types(tables: Sequence[DataFrame], keys: Sequence[str]) -> None:
+    """Hot keys are recognised by their hash, which depends on the type."""
     if len({tuple(table.schema[key].dataType.simpleString() for key in keys) for table in tables}) > 1:
         raise SchemaError(f"the tables differ in the types of {list(keys)}")
-    if not hot_keys:
-        return list(tables), list(keys)
-    return [with_salt(table, keys, hot_keys, side).hint("merge") for side, table in enumerate(tables)], [*keys, SALT]

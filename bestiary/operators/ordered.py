@@ -2,12 +2,13 @@
 
 A Spark window sorts each whole group in one task. Here the rows are cut by range into blocks of even
 size instead, so a large group spans many blocks. A function runs inside each block, then over one summary
-per block, and the two results are combined. The blocks are checkpointed, because range boundaries are
-sampled and both passes must see the same ones.
+per block, and the two results are combined, as in a parallel prefix scan. The blocks are checkpointed,
+because range boundaries are sampled and both passes must see the same ones.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,7 +33,13 @@ _SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in a form that can be evaluated block by block."""
+    """A window function in a form that can be evaluated block by block.
+
+    value: what it works on.
+    over: the function itself, applied to the rows of a block and again to the blocks' summaries.
+    summarise: the aggregate that reduces a block's values to its summary.
+    combine: a row's result, from the one inside its block and the one across blocks.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -83,37 +90,13 @@ def following(*columns: str) -> Scan:
 def scan(rows: DataFrame, group: Sequence[str], order: Order, /, **scans: Scan) -> DataFrame:
     """Add one column per scan, evaluated over each ``group`` in ``order``.
 
-    Rows that tie in group and order share a block, so aggregate heavy ties away first.
+    Rows that tie in group and order share a block, so aggregate heavy ties away first::
+
+        scan(builds, ["asset_id"], ["finished_at", "event_id"], before=previous("row_count"))
     """
     if not group:
         return scan(rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE], order, **scans).drop(_WHOLE)
-    blocks, block_count = _cut_into_blocks(rows, [*group, *order])
-    by_block = blocks.repartitionById(block_count, _BLOCK)
-    if block_count == 1:
-        return _scan_whole_groups(by_block, [_BLOCK, *group], order, **scans).drop(_BLOCK, _SEQUENCE)
-
-    # Only a block's first and last group can continue elsewhere: at most two rows per block are broadcast.
-    across = Window.partitionBy(*group).orderBy(_BLOCK)
-    carried = (
-        blocks.groupBy(_BLOCK, *group)
-        .agg(*(each.summarise(each.value).alias(name) for name, each in scans.items()))
-        .select(
-            _BLOCK,
-            *group,
-            F.count("*").over(Window.partitionBy(*group)).alias("_spanned"),
-            *(each.over(F.col(name), across).alias(f"_across_{name}") for name, each in scans.items()),
-        )
-        .where("_spanned > 1")
-    )
-    inside = Window.partitionBy(_BLOCK, *group).orderBy(*order)
-    results = {
-        name: each.combine(each.over(each.value, inside), F.col(f"_across_{name}")) for name, each in scans.items()
-    }
-    return (
-        null_safe_join(by_block, F.broadcast(carried), [_BLOCK, *group], "left")
-        .withColumns(results)
-        .drop(_SEQUENCE, *(name for name in carried.columns if name not in group))
-    )
+    return _scan_blocks(None, rows, group, order, **scans)
 
 
 def scan_tally(tally: DataFrame, group: Sequence[str], order: Order, /, **sums: Scan) -> Measured:
@@ -129,9 +112,7 @@ def scan_tally(tally: DataFrame, group: Sequence[str], order: Order, /, **sums:
     return replace(stored, rows=method(stored.rows, group, order, **sums))
 
 
-def scan_groups(
-    rows: DataFrame, group: Sequence[str], logic: Callable[[DataFrame, Scanner], DataFrame]
-) -> DataFrame:
+def scan_groups(rows: DataFrame, group: Sequence[str], logic: Callable[[DataFrame, Scanner], DataFrame]) -> DataFrame:
     """Run ``logic(rows, scan)`` over many groups of which only a few may be huge.
 
     Ordinary groups are shuffled once and get plain windows for ``scan``, however often ``logic`` calls it.
@@ -142,7 +123,8 @@ def scan_groups(
         return logic(rows.repartition(*group), _scan_whole_groups)
     is_hot = F.expr(is_hot_sql(group, hot_keys))
     ordinary = logic(rows.where(~is_hot).repartition(*group), _scan_whole_groups)
-    return ordinary.unionByName(logic(rows.where(is_hot), scan))
+    blocks = min(sum(hot.salts for hot in hot_keys), shuffle_partitions(rows.sparkSession))
+    return ordinary.unionByName(logic(rows.where(is_hot), partial(_scan_blocks, blocks)))
 
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -156,9 +138,10 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     partitions = shuffle_partitions(spark) if spark.conf.get("spark.sql.shuffle.partitions", None) else None
     traced = rows.withColumn(_ORIGIN, F.spark_partition_id())
     blocks, block_count = _cut_into_blocks(traced, [*order, _ORIGIN], partitions)
-    extents = blocks.groupBy(_BLOCK).agg(F.count("*"), F.min(_SEQUENCE)).collect()
+
+    one_row_per_block = blocks.groupBy(_BLOCK).agg(F.count("*"), F.min(_SEQUENCE)).collect()
     shifts, next_position = [0] * block_count, 1
-    for block, size, first_sequence in sorted(extents):
+    for block, size, first_sequence in sorted(one_row_per_block):
         shifts[block] = next_position - first_sequence
         next_position += size
     position = F.expr(f"{_SEQUENCE} + {sql_array(shifts, 'bigint')}[{_BLOCK}]")
@@ -179,18 +162,50 @@ def _whole_group(value: Column, aggregate: Callable[[Column], Column]) -> Scan:
     return Scan(value, over, aggregate, lambda inside, across: F.coalesce(across, inside))
 
 
-def _cut_into_blocks(rows: DataFrame, order: Order, partitions: int | None = None) -> tuple[DataFrame, int]:
-    ranges = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+def _scan_whole_groups(rows: DataFrame, group: Sequence[str], order: Order, /, **scans: Scan) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns({name: each.over(each.value, window) for name, each in scans.items()})
+
+
+def _scan_blocks(count: int | None, rows: DataFrame, group: Sequence[str], order: Order, /, **scans: Scan) -> DataFrame:
+    blocks, count = _cut_into_blocks(rows, [*group, *order], count)
+    by_block = blocks.repartitionById(count, _BLOCK)
+    if count == 1:
+        return _scan_whole_groups(by_block, [_BLOCK, *group], order, **scans).drop(_BLOCK, _SEQUENCE)
+
+    # Only a block's first and last group can continue elsewhere: at most two rows per block are broadcast.
+    across = Window.partitionBy(*group).orderBy(_BLOCK)
+    carried = (
+        blocks.groupBy(_BLOCK, *group)
+        .agg(*(each.summarise(each.value).alias(name) for name, each in scans.items()))
+        .select(
+            _BLOCK,
+            *group,
+            F.count("*").over(Window.partitionBy(*group)).alias("_spanned"),
+            *(each.over(F.col(name), across).alias(f"_across_{name}") for name, each in scans.items()),
+        )
+        .where("_spanned > 1")
+    )
+    inside = Window.partitionBy(_BLOCK, *group).orderBy(*order)
+    results = {
+        name: each.combine(each.over(each.value, inside), F.col(f"_across_{name}")) for name, each in scans.items()
+    }
+    return (
+        null_safe_join(by_block, F.broadcast(carried), [_BLOCK, *group], "left")
+        .withColumns(results)
+        .drop(_SEQUENCE, *(name for name in carried.columns if name not in group))
+    )
+
+
+def _cut_into_blocks(rows: DataFrame, order: Order, count: int | None) -> tuple[DataFrame, int]:
+    """Sorted and numbered blocks, and how many there are. Without a ``count``, adaptive execution chooses it."""
+    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
     places = {_BLOCK: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
     numbered = ranges.sortWithinPartitions(*order).withColumns(places)
+
     spark = rows.sparkSession
-    affordable = max(1, _MOST_SAMPLED_VALUES // (len(order) * shuffle_partitions(spark)))
+    affordable = max(1, _MOST_SAMPLED_VALUES // (len(order) * (count or shuffle_partitions(spark))))
     thinner = {_SAMPLE_SETTING: str(affordable)} if affordable < int(spark.conf.get(_SAMPLE_SETTING)) else {}
     with session_settings(spark, thinner):
         blocks, figures = materialize_with(numbered, last_block=F.max(_BLOCK))
     return blocks, (figures["last_block"] or 0) + 1
-
-
-def _scan_whole_groups(rows: DataFrame, group: Sequence[str], order: Order, /, **scans: Scan) -> DataFrame:
-    window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumns({name: each.over(each.value, window) for name, each in scans.items()})

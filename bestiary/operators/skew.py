@@ -25,6 +25,8 @@ _SIGHTINGS = 100
 
 @dataclass(frozen=True)
 class HotKey:
+    """A key, the number of salts that it needs, and which of the joined tables has most of its rows."""
+
     key_hash: int
     salts: int
     largest_table: int
@@ -64,8 +66,8 @@ def is_hot_sql(keys: Sequence[str], hot_keys: Sequence[HotKey]) -> str:
     return f"{_hash_sql(keys)} IN ({', '.join(f'{hot.key_hash}L' for hot in hot_keys)})"
 
 
-def with_salt(table: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey], side: int = 0) -> DataFrame:
-    """Add the column ``SALT`` to one of the tables that the hot keys were found in. Other keys get salt 0.
+def with_salt(table: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey], side: int) -> DataFrame:
+    """Add the column ``SALT`` to the table that is number ``side`` in a join. Other keys get salt 0.
 
     A row's salt comes from its values and its input partition. That separates exact copies too and,
     unlike a random number, is the same when a lost task is run again and sees its rows in another order.

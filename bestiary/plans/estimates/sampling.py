@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.keys import count_per_key
-from bestiary.operators.materialize import measure
+from bestiary.operators.materialize import Measured, measure
 from bestiary.operators.ordered import with_position
 from bestiary.paths import output_folder
 from bestiary.schemas import REFRESH_SOURCES
@@ -21,12 +21,13 @@ def sample_sources_by_id(
 ) -> DataFrame:
     """Copy all rows of exactly ``percent`` of each generation's ids, rounded up, so that the copies still join.
 
-    Ids are drawn in the order of their hashes, so a ``seed`` always gives the same choice. The result has
-    each chosen id with its number of rows in the three written tables.
+    Every id draws a lot from its hash and the lowest lots win, so a ``seed`` always gives the same choice. The
+    result has each chosen id with its lowest generation and its number of rows in the three written tables.
     """
     sources = read_refresh_sources(spark, source)
+    lot = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
     ids = sources[0].where("id IS NOT NULL").groupBy("id").agg(F.min("gen").alias("gen"))
-    drawn = with_position(ids.withColumn("lot", F.xxhash64(F.lit(seed), "id")), ["gen", "lot", "id"], "position")
+    drawn = with_position(ids.withColumn("lot", lot), ["gen", "lot", "id"], "position")
     generations = drawn.groupBy("gen").agg(F.min("position").alias("first"), F.count("*").alias("candidates"))
     chosen = measure(
         lookup_join(drawn, generations, ["gen"])
@@ -35,10 +36,25 @@ def sample_sources_by_id(
     )
 
     folder = output_folder(spark, target)
+    sampled = _rows_of(chosen.select("id"), sources, is_likely=lot < 1.1 * percent / 100)
     writes = [
-        partial(VersionedTable(folder / table.name).replace, lookup_join(rows, chosen.select("id"), ["id"], "semi"))
-        for table, rows in zip(REFRESH_SOURCES, sources, strict=True)
+        partial(VersionedTable(folder / table.name).replace, rows)
+        for table, rows in zip(REFRESH_SOURCES, sampled, strict=True)
+    ]
+    copies = dict(zip(("base_rows", "battle_rows", "repro_rows"), concurrently(spark, *writes), strict=True))
+    return chosen.rows.join(count_per_key(copies, "id"), "id")
+
+
+def _rows_of(chosen: Measured, tables: list[DataFrame], is_likely: Column) -> list[DataFrame]:
+    """Each table's rows of the chosen ids.
+
+    If those are too many to broadcast, only the rows with a likely lot are shuffled. The few winners with an
+    unlikely one come from small generations, and are looked up apart.
+    """
+    if chosen.is_small:
+        return [lookup_join(rows, chosen, ["id"], "semi") for rows in tables]
+    lucky = chosen.where(~is_likely)
+    return [
+        lookup_join(rows.where(is_likely), chosen, ["id"], "semi").unionByName(lookup_join(rows, lucky, ["id"], "semi"))
+        for rows in tables
     ]
-    copies = concurrently(spark, *writes)
-    counts = count_per_key(dict(zip(("base_rows", "battle_rows", "repro_rows"), copies, strict=True)), "id")
-    return lookup_join(counts, chosen, ["id"]).select("id", "gen", *counts.columns[1:])

@@ -1,7 +1,7 @@
 -- Each creature's rank by BMI, highest first. Ties share a rank, and creatures without a BMI rank first.
 -- A plain ranking window would sort every row in one task. Instead, distinct measures are ranked inside
 -- narrow logarithmic bands of BMI and shifted by the rows in higher bands. The column types keep a BMI below
--- 10^13, so there are at most 62,000 bands to sum up and broadcast.
+-- 10^13, so the one window without a partition sums up at most 62,000 bands.
 WITH tally AS (
     SELECT
         weight_kilograms,
@@ -21,7 +21,7 @@ bands AS (
     GROUP BY band
 ),
 ranks AS (
-    SELECT /*+ BROADCAST(bands) */
+    SELECT
         weight_kilograms,
         height_meters,
         ${bmi_value} AS bmi,

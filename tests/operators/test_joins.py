@@ -59,8 +59,11 @@ def test_no_task_gets_a_whole_hot_key(spark_at_scale):
         assert largest_task_share(lookup_join(rows, other, ["id"], "left")) < 0.2
 
 
-def test_a_hot_table_is_not_broadcast_however_small_it_looks(spark):
-    assert "Broadcast" not in plan_of(join_on_key([spark.range(100_000), skewed(spark)]))
+def test_a_key_that_multiplies_is_spread_however_small_its_tables_are(spark):
+    rows = spark.range(3000, numPartitions=1)
+    joined = join_on_key([rows.selectExpr("greatest(id, 1000) AS id", f"id AS {name}") for name in ("left", "right")])
+    assert "Broadcast" not in plan_of(joined)
+    assert largest_task_share(joined) < 0.3
 
 
 def test_only_hot_keys_are_found_and_three_tables_are_shuffled_once_each(spark_at_scale):

@@ -75,17 +75,17 @@ def test_estimated_numbers_of_edited_ids_lie_within_three_percent(spark, source)
         assert (day_ids, week_ids) == pytest.approx((len(ids[day]), len(week)), rel=0.03)
 
 
-def test_a_sample_has_a_tenth_of_each_generation_with_all_their_rows(spark, source, target):
+def test_a_sample_has_a_tenth_of_each_generation_with_all_their_rows(any_spark, source, target):
     generations = dict(exact("SELECT id, min(gen) FROM raw_base WHERE id IS NOT NULL GROUP BY id", source))
-    result = sample_sources_by_id(spark, source, target.uri)
+    result = sample_sources_by_id(any_spark, source, target.uri)
     chosen = rows_of(result)
 
     assert all(generations[id] == gen for id, gen, *_ in chosen)
     tenths = {gen: math.ceil(size / 10) for gen, size in Counter(generations.values()).items()}
     assert Counter(gen for _, gen, *_ in chosen) == tenths
     for place, table in enumerate(REFRESH_SOURCES, start=2):
-        sampled = read_table(spark, target.uri, table)
-        assert_same_rows(sampled, read_table(spark, source, table).join(result, "id", "semi"))
+        sampled = read_table(any_spark, target.uri, table)
+        assert_same_rows(sampled, read_table(any_spark, source, table).join(result, "id", "semi"))
         assert dict(sampled.groupBy("id").count().collect()) == {row[0]: row[place] for row in chosen if row[place]}
 
 
