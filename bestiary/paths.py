@@ -40,6 +40,14 @@ class SharedPath:
         """What lies directly in this folder."""
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
+    def partition_columns(self) -> list[str]:
+        """The names in the ``name=value`` folders below this one, outermost first."""
+        below = self._file_system.globStatus((self / "*=*")._path)
+        if not below or not below[0].isDirectory():
+            return []
+        name = below[0].getPath().getName()
+        return [name.split("=")[0], *(self / name).partition_columns()]
+
     def absolute(self) -> str:
         return self._file_system.makeQualified(self._path).toString()
 

@@ -109,13 +109,16 @@ def _build_table(catalog: Namespace, generation: int) -> DataFrame:
 
 
 def _resolve(catalog: Namespace, source: str, table: DeclaredTable) -> tuple[str, list[str]]:
-    """A source's catalog name, and its staged columns as it spells them. Files get an external table."""
+    """A source's catalog name, and its staged columns as it spells them.
+
+    A file or a flat folder gets an external table. A source that is spread over several folders is copied.
+    """
     rows = read_unchecked(catalog.spark, source, table)
     columns = [name for name in stored_names(rows, table) if plain_name(name) not in SQL_RULES.left_out]
     if name := catalog_name(source, table):
         return name, columns
     location, *more = table_files(catalog.spark, source, table)
-    if more:
+    if more or location.partition_columns():
         catalog.publish_table(table.name, rows, Labels(table.description))
     else:
         catalog.attach(table.name, location, rows.schema, Labels(table.description))

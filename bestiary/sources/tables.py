@@ -7,6 +7,7 @@ folder called ``<name>.parquet``, or the table ``<name>`` that another job has p
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from bestiary.functions.sql import sql_name
 from bestiary.operators.shape import plain_name, project, require_columns, with_plain_names
@@ -38,7 +39,14 @@ def read_unchecked(spark: SparkSession, source: str, table: DeclaredTable) -> Da
     """The table as it is stored, under whatever column names it has."""
     if name := catalog_name(source, table):
         return spark.table(name)
-    return spark.read.parquet(*(path.uri for path in table_files(spark, source, table)))
+    paths = table_files(spark, source, table)
+    rows = spark.read.parquet(*map(str, paths))
+    if in_folder_names := paths[0].partition_columns():
+        # Spark guesses the types of those columns from the folders' names, so they get the declared ones.
+        declared = {name: table.types.get(plain_name(name)) for name in in_folder_names}
+        fields = [StructField(field.name, declared.get(field.name) or field.dataType) for field in rows.schema]
+        return spark.read.schema(StructType(fields)).parquet(*map(str, paths))
+    return rows
 
 
 def conform(rows: DataFrame, table: DeclaredTable, keep_extra: bool = False) -> DataFrame:

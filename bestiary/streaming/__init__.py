@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Every job works through the files that are there and returns its table. With ``every``, such as "1 minute",
-it keeps running instead. Each job needs a ``target`` of its own. Progress is kept there, so a job that is
-started again with the same target resumes, losing and doubling nothing.
+it keeps running instead. Progress is kept under ``target``, so a job that is started again with the same
+target resumes, losing and doubling nothing.
 """

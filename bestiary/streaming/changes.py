@@ -35,7 +35,7 @@ def stream_upsert_metrics(
 
     An id's latest change decides, however late or often it arrives, so an older one never brings a deleted id back.
     """
-    job = StreamJob(spark, source, target, every)
+    job = StreamJob(METRICS_TABLE, spark, source, target, every)
     table = UpsertTable(job.folder / METRICS_TABLE, "id", CHANGE_ORDER)
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
@@ -56,8 +56,8 @@ def stream_type_counts(
     Only the first batch counts all creatures. A later one takes its ids' former rows out of the counts and
     puts their new ones in.
     """
-    job = StreamJob(spark, source, target, every)
-    state = UpsertTable(job.folder / STATE_TABLE, "id", CHANGE_ORDER)
+    job = StreamJob(TYPE_COUNTS_TABLE, spark, source, target, every)
+    state = UpsertTable(job.own_folder / STATE_TABLE, "id", CHANGE_ORDER)
     counts = VersionedTable(job.folder / TYPE_COUNTS_TABLE)
     columns = ["gen", "type_1", "is_legendary"]
     if not state.exists():
@@ -84,7 +84,7 @@ def stream_hourly_changes(
     A change that is delivered again counts once. ``late_changes`` arrived after the hour's end, so the refresh at
     that time missed them.
     """
-    job = StreamJob(spark, source, target, every)
+    job = StreamJob(HOURS_TABLE, spark, source, target, every)
     hours = VersionedTable(job.folder / HOURS_TABLE)
     counters = {
         "changes": F.lit(True),
@@ -126,8 +126,8 @@ def stream_bmi_leaders(
     Any creature may have to move up when a leader shrinks or goes, so the state holds every id's BMI. It is
     searched only after a batch that edits a leader or brings a BMI high enough for the list.
     """
-    job = StreamJob(spark, source, target, every)
-    state = UpsertTable(job.folder / STATE_TABLE, "id", CHANGE_ORDER)
+    job = StreamJob(LEADERS_TABLE, spark, source, target, every)
+    state = UpsertTable(job.own_folder / STATE_TABLE, "id", CHANGE_ORDER)
     board = VersionedTable(job.folder / LEADERS_TABLE)
     standing = F.when(
         ~F.col("is_delete") & in_generation(generation) & has_measures(),

@@ -34,7 +34,7 @@ def stream_csv_ingest(
 
     With the source ``csv:<folder>`` it watches a folder of CSV files instead of the table of records.
     """
-    job = StreamJob(spark, source, target, every)
+    job = StreamJob(CREATURES.name, spark, source, target, every)
     loaded, rejects = VersionedTable(job.folder / CREATURES.name), VersionedTable(job.folder / REJECTS_TABLE)
 
     def load_records(records: DataFrame, batch_id: int) -> None:
@@ -71,8 +71,8 @@ def stream_source_join(
     rather than in the state of a stream-stream join, which would keep a hot id in a single task. A batch
     appends the combinations whose last row it brought.
     """
-    job = StreamJob(spark, source, target, every)
-    arrivals, joined = VersionedTable(job.folder / ARRIVALS_TABLE), VersionedTable(job.folder / JOINED_TABLE)
+    job = StreamJob(JOINED_TABLE, spark, source, target, every)
+    arrivals, joined = VersionedTable(job.own_folder / ARRIVALS_TABLE), VersionedTable(job.folder / JOINED_TABLE)
     base, battle, repro = concurrently(
         spark,
         lambda: job.open(BASE, ["id", "name", "gen", *MEASURES]),

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from bestiary.operators.shape import literal_rows
@@ -12,7 +13,7 @@ from bestiary.schemas import DeclaredTable
 from bestiary.session import session_settings
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.tables import catalog_name, conform, read_table, stored_names
+from bestiary.sources.tables import catalog_name, conform, read_table, read_unchecked, stored_names
 
 # A backlog of files is worked off in at least this many batches, each of a bounded size.
 BACKLOG_BATCHES = 2
@@ -30,12 +31,16 @@ _STATE_ON_DISK = {
 
 
 class StreamJob:
-    """One run of a streaming job: over the files that are there now, or over new ones ``every`` interval."""
+    """One run of a streaming job: over the files that are there now, or over new ones ``every`` interval.
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None, every: str | None) -> None:
+    Its tables go in ``folder``. Its progress and whatever else only it reads go in ``own_folder``.
+    """
+
+    def __init__(self, name: str, spark: SparkSession, source: str, target: str | None, every: str | None) -> None:
         self.spark = spark
         self.source = str(source)
         self.folder = output_folder(spark, target)
+        self.own_folder = self.folder / "streams" / name
         self.every = every
 
     def open(self, table: DeclaredTable, columns: Sequence[str] | None = None) -> DataFrame:
@@ -53,15 +58,15 @@ class StreamJob:
 
         # Files that are there already are checked, and show how the declared names are spelt.
         has_files = bool(self._backlog(watched, table.schema))
-        names = stored_names(self.spark.read.parquet(watched.uri), table) if has_files else table.columns
+        names = stored_names(read_unchecked(self.spark, self.source, table), table) if has_files else table.columns
         schema = StructType([StructField(*column) for column in zip(names, table.types.values(), strict=True)])
         return conform(self._watch(watched, schema), table)
 
     def open_paths(self, folder: str, pattern: str) -> DataFrame:
         """A stream of the ``path`` of each file in ``folder`` that matches a glob pattern. None is opened."""
         present = self.spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
-        options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": self._files_per_batch(len(present.inputFiles()))}
-        return self.spark.readStream.load(folder, "binaryFile", present.schema, **options).select("path")
+        reader = self._file_reader(len(present.inputFiles()))
+        return reader.load(folder, "binaryFile", present.schema, pathGlobFilter=pattern).select("path")
 
     def run(self, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Feed the stream's batches to ``apply_batch``.
@@ -70,7 +75,7 @@ class StreamJob:
         and note ``batch=batch_id`` when it writes. If nothing has arrived yet it gets an empty batch, so that
         its tables exist.
         """
-        progress = self.folder / "progress"
+        progress = self.own_folder / "progress"
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress.uri)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         with session_settings(self.spark, _STATE_ON_DISK):
@@ -82,13 +87,15 @@ class StreamJob:
         if not (progress / "commits").names():
             apply_batch(literal_rows(self.spark, [], rows.schema), _BEFORE_ANY_BATCH)
 
-    def _files_per_batch(self, backlog: int) -> int:
-        most = int(self.spark.conf.get(FILES_PER_BATCH_SETTING, str(MOST_FILES_PER_BATCH)))
-        return most if self.every or not backlog else min(most, math.ceil(backlog / BACKLOG_BATCHES))
+    def _file_reader(self, backlog: int) -> DataStreamReader:
+        per_batch = int(self.spark.conf.get(FILES_PER_BATCH_SETTING, str(MOST_FILES_PER_BATCH)))
+        if backlog and not self.every:
+            per_batch = min(per_batch, math.ceil(backlog / BACKLOG_BATCHES))
+        # By default Spark passes over a file that is moved in more than a week after it was written.
+        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="3650d")
 
     def _watch(self, folder: SharedPath, schema: StructType) -> DataFrame:
-        per_batch = self._files_per_batch(self._backlog(folder, schema))
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder.uri)
+        return self._file_reader(self._backlog(folder, schema)).schema(schema).parquet(folder.uri)
 
     def _backlog(self, folder: SharedPath, schema: StructType) -> int:
         return len(self.spark.read.schema(schema).parquet(folder.uri).inputFiles())
@@ -107,4 +114,7 @@ class StreamJob:
 
 def is_due(table: VersionedTable | UpsertTable, batch_id: int) -> bool:
     """Whether a batch has yet to be written to ``table``."""
-    return table.note("batch", -math.inf) < batch_id
+    written = table.note("batch", -math.inf)
+    if written > batch_id:
+        raise RuntimeError(f"the stream is at batch {batch_id} but its table at {written}: its progress was lost")
+    return written < batch_id

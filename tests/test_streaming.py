@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and fed as they go. The corrupted records are made up for the tests."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,13 +11,12 @@ import pytest
 from bestiary.expected import expected_sql
 from bestiary.jobs import GROUPS, JOBS
 from bestiary.plans.ingest.csv_load import REJECTS_TABLE
-from bestiary.plans.monitoring.schemas import VERDICTS_TABLE
 from bestiary.schemas import CHANGES, CREATURES, DECLARED_TABLES, SchemaError
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
-from bestiary.streaming import changes, ingest
+from bestiary.streaming import changes, ingest, schema_check
 from tests.builders import HEADER, add_file, creature, delete, edit, sized, write_csv
 from tests.comparison import assert_same_rows, rows_of, run_sql, stored
 from tests.faults import crash_before_commit
@@ -38,7 +38,7 @@ def deliver(odd_source, inbox, file_name, tables):
         ("stream_type_counts", changes.TYPE_COUNTS_TABLE),
         ("stream_hourly_changes", changes.HOURS_TABLE),
         ("stream_bmi_leaders", changes.LEADERS_TABLE),
-        ("stream_schema_check", VERDICTS_TABLE),
+        ("stream_schema_check", schema_check.LIVE_VERDICTS_TABLE),
     ],
 )
 def test_a_stream_that_dies_inside_a_batch_resumes_losing_and_doubling_nothing(
@@ -81,6 +81,23 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, odd_source, inbox
     assert_same_rows(job(spark, inbox, target.uri), run_sql(expected_sql()[job.__name__], inbox))
 
 
+def test_a_stream_that_has_lost_its_progress_stops_instead_of_skipping_batches(spark, inbox, target):
+    VersionedTable(target / changes.METRICS_TABLE).replace(spark.range(1), batch=5)
+    with pytest.raises(Exception, match="progress was lost"):
+        changes.stream_upsert_metrics(spark, add_file(inbox, CHANGES, [edit(1, creature(1), 1)]), target.uri)
+
+
+def test_streams_can_share_a_target_and_take_a_file_that_was_written_long_ago(spark, inbox, target):
+    add_file(inbox, CREATURES, [])
+    source = add_file(inbox, CHANGES, [edit(1, creature(1), 1)])
+    changes.stream_type_counts(spark, source, target.uri)
+    add_file(inbox, CHANGES, [edit(2, creature(2), 2)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(inbox / f"{CHANGES.name}.parquet" / "part-001.parquet", (a_year_ago, a_year_ago))
+    assert rows_of(changes.stream_bmi_leaders(spark, source, target.uri), "id") == [(1,), (2,)]
+    assert rows_of(changes.stream_type_counts(spark, source, target.uri), "type_count") == [(2,)]
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, data_dir, target):
     for _ in range(2):
         ingest.stream_csv_ingest(spark, str(data_dir / "sf0.001"), target.uri)
