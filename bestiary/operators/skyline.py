@@ -39,8 +39,10 @@ def unbeaten_points(rows: DataFrame, group: str, bucket_points: int = BUCKET_POI
     survivors = measure(points.mapInPandas(lambda batches: map(thin, batches), points.schema))
     for attempt in itertools.count():
         buckets = max(1, math.ceil(survivors.count / bucket_points))
-        bucketed = survivors.rows.withColumn("bucket", F.pmod(F.xxhash64("point", F.lit(attempt)), buckets))
-        thinned = measure(bucketed.groupBy(group, "bucket").applyInPandas(thin, points.schema))
+        bucketed = survivors.rows.withColumn("bucket", F.pmod(F.hash("point", F.lit(attempt)), buckets))
+        # Buckets are few bytes but much work, so each is given its own task.
+        by_bucket = bucketed.repartitionById(buckets, "bucket") if buckets > 1 else bucketed
+        thinned = measure(by_bucket.groupBy(group, "bucket").applyInPandas(thin, points.schema))
         if buckets == 1:
             return thinned
         if thinned.count > max(bucket_points, 0.75 * survivors.count):
@@ -75,11 +77,19 @@ def _beaten_across_blocks(points: DataFrame, group: str, block_points: int) -> D
     def beaten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, own, others in zip(batch[group], batch["points"], batch["rivals"], strict=True):
-                yield pd.DataFrame({group: key, "point": np.setdiff1d(own, _outlast(own, _strongest_first(others)))})
+                yield pd.DataFrame({group: key, "point": _beaten_by(own, others)})
 
     return meetings.mapInPandas(beaten, points.schema)
 
 
+def _beaten_by(points: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    """The points that some rival beats. Only those where the two bounding boxes allow it are compared."""
+    stats, rival_stats = unpack(points), unpack(rivals)
+    exposed = points[(stats <= rival_stats.max(axis=0)).all(axis=1)]
+    threats = rivals[(rival_stats >= stats.min(axis=0)).all(axis=1)]
+    return np.setdiff1d(exposed, _outlast(exposed, _strongest_first(threats)))
+
+
 def _strongest_first(points: np.ndarray) -> np.ndarray:
     return points[np.argsort(-unpack(points).sum(axis=1))]
 
