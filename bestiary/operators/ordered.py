@@ -132,12 +132,10 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
     The result's partitions are in that order and sorted inside. The input partition is the last sort key,
     so that even a flood of exact copies is cut into several blocks. Those compress to almost nothing and
-    adaptive execution would merge them again, so a session that names a number of partitions is held to it.
+    adaptive execution would merge them again, so their number is fixed.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark) if spark.conf.get("spark.sql.shuffle.partitions", None) else None
     traced = rows.withColumn(_ORIGIN, F.spark_partition_id())
-    blocks, block_count = _cut_into_blocks(traced, [*order, _ORIGIN], partitions)
+    blocks, block_count = _cut_into_blocks(traced, [*order, _ORIGIN], shuffle_partitions(rows.sparkSession))
 
     one_row_per_block = blocks.groupBy(_BLOCK).agg(F.count("*"), F.min(_SEQUENCE)).collect()
     shifts, next_position = [0] * block_count, 1

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from bestiary.session import is_local
+
 
 class SharedPath:
     """A file or folder, reached through the same Hadoop file system that Spark reads it with."""
@@ -73,7 +75,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="bestiary-")
     if context.getCheckpointDir() is None:

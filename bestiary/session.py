@@ -30,6 +30,7 @@ DEFAULT_SETTINGS = {
 }
 
 HOT_KEY_ROWS_SETTING = "spark.bestiary.hotKeyRows"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,8 +65,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to ask for where adaptive execution doesn't choose.
+
+    That is the session's setting, except that a single machine without one gets a partition per core.
+    """
+    if is_local(spark) and not spark.conf.get(PARTITIONS_SETTING, None):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

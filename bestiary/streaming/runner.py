@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from bestiary.operators.shape import literal_rows
 from bestiary.paths import SharedPath, output_folder
 from bestiary.schemas import DeclaredTable
-from bestiary.session import session_settings
+from bestiary.session import PARTITIONS_SETTING, session_settings, shuffle_partitions
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import catalog_name, conform, read_table, read_unchecked, stored_names
@@ -78,7 +78,7 @@ class StreamJob:
         progress = self.own_folder / "progress"
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress.uri)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with session_settings(self.spark, _STATE_ON_DISK):
+        with session_settings(self.spark, {**_STATE_ON_DISK, PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}):
             query = writer.foreachBatch(apply_batch).start()
         try:
             query.awaitTermination()

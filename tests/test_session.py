@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from bestiary.paths import output_folder, shared_folder, staging_folder
-from bestiary.session import broadcast_limit, concurrently, session_settings
+from bestiary.session import PARTITIONS_SETTING, broadcast_limit, concurrently, session_settings, shuffle_partitions
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -22,6 +22,14 @@ def test_settings_are_restored_after_a_failure(spark):
     assert (broadcast_limit(spark), spark.conf.get("spark.sql.shuffle.partitions")) == (before, "8")
 
 
+def test_a_single_machine_without_a_setting_gets_a_partition_per_core(spark):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS_SETTING, "200")
+    assert shuffle_partitions(session) == 200
+    session.conf.unset(PARTITIONS_SETTING)
+    assert shuffle_partitions(session) == spark.sparkContext.defaultParallelism
+
+
 def test_concurrent_actions_overlap_and_keep_their_order(spark):
     both_started = threading.Barrier(2, timeout=30)
 
