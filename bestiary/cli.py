@@ -26,12 +26,15 @@ _HELP = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_folder, shown = JOBS[options.pop("job")], options.pop("save_result"), options.pop("show")
+    expect_empty = options.pop("expect_empty")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = job(build_session(), **options)
     if result_folder:
         result.write.parquet(result_folder)
     elif shown:
         result.show(shown)
+    if expect_empty and not result.isEmpty():
+        raise SystemExit(f"{job.__name__} has findings")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -48,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument("--save-result", metavar="FOLDER", help="write the result to a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print some of it (default 20)")
+        command.add_argument("--expect-empty", action="store_true", help="fail if it has rows, to gate on a check")
     return parser
 
 

@@ -22,7 +22,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the tab
 def project(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select columns by their literal names, which may hold spaces and dots."""
     require_columns(rows, names)
-    return rows.selectExpr(*map(sql_name, names))
+    return rows if rows.columns == list(names) else rows.selectExpr(*map(sql_name, names))
 
 
 def rename(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:

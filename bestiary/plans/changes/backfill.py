@@ -16,6 +16,7 @@ from bestiary.plans.profile.build import in_generation
 from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
 from bestiary.session import concurrently
 from bestiary.sinks.partitions import replace_partitions
+from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 
 DAILY_COUNTS_TABLE = "daily_type_counts"
@@ -49,7 +50,8 @@ def type_count_backfill(
     counted = stack([lookup_join(release, first_changed, ["id"], "left"), reigns.rows.where("counts")])
 
     counts = _daily_counts(counted, due).hint("rebalance", "refresh_day")
-    return replace_partitions(counts, output_folder(spark, target) / DAILY_COUNTS_TABLE, "refresh_day", days)
+    table = VersionedTable(output_folder(spark, target) / DAILY_COUNTS_TABLE)
+    return replace_partitions(table, counts, "refresh_day", days)
 
 
 def _reigns(changes: DataFrame, generation: int) -> DataFrame:

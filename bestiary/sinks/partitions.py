@@ -1,4 +1,9 @@
-"""Parquet tables with one folder per value of a column, each of which can be refreshed alone."""
+"""Versioned tables with one folder per value of a column, each of which can be refreshed alone::
+
+    <table>/data/gen=1/write=rows-<random>/part-*.parquet
+
+A refresh adds a write to the folders that are due, and one new version then switches all of them at once.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,29 +11,26 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bestiary.operators.shape import project
-from bestiary.paths import SharedPath
+from bestiary.paths import unique_name
+from bestiary.sinks.versioned import Part, VersionedTable
 
 
 def replace_partitions(
-    rows: DataFrame, table: SharedPath, column: str, values: Collection[int | date] | None = None
+    table: VersionedTable, rows: DataFrame, column: str, values: Collection[int | date] | None = None
 ) -> DataFrame:
     """Make ``rows`` the content of the partitions ``values``, or of all, and return the whole table.
 
-    Spark's dynamic overwrite swaps in only the partitions that get rows. One that is due but has lost all
-    its rows would go stale, so it is written empty.
+    A partition that is due but gets no rows is left out of the new version. ``column`` may not be null.
     """
-    reader = rows.sparkSession.read.schema(rows.schema)
-    filled_before = set()
-    if table.exists():
-        due = reader.parquet(table.uri).select(column)
-        if values is not None:
-            due = due.where(F.col(column).isin(*values))
-        filled_before = {row[0] for row in due.distinct().collect()}
-
-    written = Observation()
-    writer = rows.observe(written, F.collect_set(column).alias("values")).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.uri)
-    for emptied in filled_before.difference(written.get["values"]):
-        rows.drop(column).limit(0).write.mode("overwrite").parquet((table / f"{column}={emptied}").uri)
-    return project(reader.parquet(table.uri), rows.columns)
+    before, write, filled = table.latest(), unique_name("rows"), Observation()
+    stamped = rows.observe(filled, F.collect_set(column).alias("values")).withColumn("write", F.lit(write))
+    stamped.write.parquet(table.data.uri, "append", partitionBy=[column, "write"])
+
+    folders = {value: f"{column}={value}/write={write}" for value in filled.get["values"]}
+    sizes = table.read_folders(folders.values(), rows.schema).groupBy(column).count().collect()
+    parts = [Part(folders[value], size) for value, size in sorted(sizes)]
+    if before and values is not None:
+        due = tuple(f"{column}={value}/" for value in {*values, *folders})
+        parts += [part for part in before.parts if not part.folder.startswith(due)]
+    table.publish(before, parts, rows.schema, notes={})
+    return table.read()

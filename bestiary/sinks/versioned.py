@@ -12,7 +12,7 @@ and the version files have to stay.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bestiary.operators.shape import project
 from bestiary.paths import SharedPath, unique_name
 from bestiary.schemas import SchemaError
 
@@ -32,7 +33,7 @@ Save = Callable[[DataFrameWriter, str], None]
 
 @dataclass(frozen=True)
 class Part:
-    """The output of one write."""
+    """A folder of rows from one write."""
 
     folder: str
     row_count: int
@@ -53,8 +54,11 @@ class Version:
 
 
 class VersionedTable:
+    """The table in a folder, which need not exist yet."""
+
     def __init__(self, path: SharedPath, save: Save = DataFrameWriter.parquet) -> None:
         self.path = path
+        self.data = path / "data"
         self._save = save
         self._seen: Version | None = None
 
@@ -70,6 +74,7 @@ class VersionedTable:
         return self._seen
 
     def current(self) -> Version:
+        """The latest version of a table that has to exist."""
         if version := self.latest():
             return version
         raise FileNotFoundError(f"no table is published at {self.path}")
@@ -80,17 +85,21 @@ class VersionedTable:
         return version.notes.get(name, default) if version else default
 
     def location(self, part: Part) -> SharedPath:
-        return self.path / "data" / part.folder
+        return self.data / part.folder
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table, or some of its parts."""
         version = self.current()
-        folders = [self.location(part).uri for part in (version.parts if parts is None else parts)]
-        return self.path.spark.read.schema(version.schema).parquet(*folders)
+        return self.read_folders([part.folder for part in (version.parts if parts is None else parts)], version.schema)
+
+    def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """Some folders under ``data``, whether or not a version names them."""
+        reader = self.path.spark.read.schema(schema).option("basePath", self.data.uri)
+        return project(reader.parquet(*((self.data / folder).uri for folder in folders)), schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, record ``notes`` with them, and return the table as read back."""
-        self._commit([], rows, notes)
+        self.publish(self.latest(), [self._write(rows)], rows.schema, notes)
         return self.read()
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -98,25 +107,30 @@ class VersionedTable:
         version = self.latest()
         if version and rows.schema.simpleString() != version.schema.simpleString():
             raise SchemaError(f"the rows to append don't have the columns of {self.path}")
-        if version and len(version.parts) >= MOST_PARTS:
-            smaller = sorted(version.parts[1:], key=lambda part: part.row_count)[: MOST_PARTS // 2]
-            larger = [part for part in version.parts if part not in smaller]
-            version = self._commit(larger, self.read(smaller), version.notes)
-        self._commit(version.parts if version else [], rows, notes)
+        parts = version.parts if version else []
+        if len(parts) >= MOST_PARTS:
+            smaller = sorted(parts[1:], key=lambda part: part.row_count)[: MOST_PARTS // 2]
+            parts = [*(part for part in parts if part not in smaller), self._write(self.read(smaller))]
+        self.publish(version, [*parts, self._write(rows)], rows.schema, notes)
+
+    def publish(self, after: Version | None, parts: list[Part], schema: StructType, notes: dict[str, Any]) -> None:
+        """Make completely written parts the version that follows ``after``. Fails if another writer was quicker."""
+        number = after.number + 1 if after else 1
+        content = {"schema": schema.jsonValue(), "parts": list(map(asdict, parts)), "notes": notes}
+        self._version_file(number).create_text(json.dumps(content))
+        self._seen = Version(number, schema, parts, notes)
 
     def superseded(self) -> list[SharedPath]:
         """The folders of earlier versions and of failed writes. Ask only while no job is writing the table."""
-        needed = {part.folder for part in self.current().parts}
-        return [self.path / "data" / name for name in (self.path / "data").names() if name not in needed]
-
-    def _commit(self, kept: list[Part], rows: DataFrame, notes: dict[str, Any]) -> Version:
-        number, folder, written = self._latest_number() + 1, unique_name("rows"), Observation()
-        self._save(rows.observe(written, F.count("*").alias("rows")).write, (self.path / "data" / folder).uri)
-        parts = [*kept, Part(folder, written.get["rows"])]
-        content = {"schema": rows.schema.jsonValue(), "parts": list(map(asdict, parts)), "notes": notes}
-        self._version_file(number).create_text(json.dumps(content))
-        self._seen = Version(number, rows.schema, parts, notes)
-        return self._seen
+        needed, folders = {part.folder for part in self.current().parts}, []
+        for name in self.data.names():
+            folders += [f"{name}/{write}" for write in (self.data / name).names()] if "=" in name else [name]
+        return [self.data / folder for folder in folders if folder not in needed and "rows-" in folder]
+
+    def _write(self, rows: DataFrame) -> Part:
+        folder, written = unique_name("rows"), Observation()
+        self._save(rows.observe(written, F.count("*").alias("rows")).write, (self.data / folder).uri)
+        return Part(folder, written.get["rows"])
 
     def _version_file(self, number: int) -> SharedPath:
         return self.path / "versions" / f"{number:08d}.json"

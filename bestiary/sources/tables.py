@@ -61,8 +61,7 @@ def conform(rows: DataFrame, table: DeclaredTable, keep_extra: bool = False) ->
     ]
     if wrong:
         raise SchemaError(f"{table.name} departs from its declared schema: {'; '.join(wrong)}")
-    columns = table.columns + [name for name in found if keep_extra and name not in table.types]
-    return rows if columns == rows.columns else project(rows, columns)
+    return project(rows, table.columns + [name for name in found if keep_extra and name not in table.types])
 
 
 def stored_names(rows: DataFrame, table: DeclaredTable) -> list[str]:

@@ -76,9 +76,9 @@ def test_one_day_is_backfilled_without_touching_the_others(spark, inbox, target)
     # 22:00 UTC on Friday is midnight in Amsterdam.
     source = add_file(inbox, CHANGES, [edit(1, creature(2), 21.9), edit(2, creature(3), 1, received=22)])
     assert rows_of(type_count_backfill(spark, source, target.uri)) == [(friday, "Water", 2), (saturday, "Water", 3)]
-    friday_files = (target / DAILY_COUNTS_TABLE / f"refresh_day={friday}").names()
+    friday_files = [file for file in stored(target, DAILY_COUNTS_TABLE).inputFiles() if f"day={friday}/" in file]
 
     add_file(inbox, CREATURES, [creature(4)])
     counts = type_count_backfill(spark, source, target.uri, days=[saturday])
     assert rows_of(counts) == [(friday, "Water", 2), (saturday, "Water", 4)]
-    assert (target / DAILY_COUNTS_TABLE / f"refresh_day={friday}").names() == friday_files
+    assert [file for file in counts.inputFiles() if f"day={saturday}/" not in file] == friday_files

@@ -88,13 +88,13 @@ def test_the_chain_from_csv_leaves_sources_that_give_the_same_profile(spark, odd
 def test_refreshing_one_generation_touches_only_its_folder(spark, inbox, target):
     source = add_creatures(inbox, [creature(1), creature(2, gen=2)])
     publish_all_generations(spark, source, target.uri)
-    first_generation = (target / GENERATIONS_TABLE / "gen=1").names()
+    first_generation = [file for file in stored(target, GENERATIONS_TABLE).inputFiles() if "/gen=1/" in file]
     add_creatures(inbox, [creature(3), sized(4, "99.0", gen=2)])
 
     table = publish_all_generations(spark, source, target.uri, generations=[2])
     assert rows_of(table, "gen", "id", "type_count", "bmi_rank") == [(1, 1, 1, 1), (2, 2, 2, 2), (2, 4, 2, 1)]
-    assert (target / GENERATIONS_TABLE / "gen=1").names() == first_generation
-    assert len(spark.read.parquet((target / GENERATIONS_TABLE).uri).columns) == 46
+    assert [file for file in table.inputFiles() if "/gen=2/" not in file] == first_generation
+    assert len(stored(target, GENERATIONS_TABLE).columns) == 46
 
 
 def test_the_ranking_files_are_sorted_and_do_not_interleave(spark_at_scale, odd_source, target):

@@ -9,8 +9,10 @@ from bestiary.plans.ingest.handover import load_through_csv
 from bestiary.sinks.catalog import Buckets, Labels, Namespace, columns_ddl
 from bestiary.sinks.csv_export import export_csv, read_exported_csv
 from bestiary.sinks.partitions import replace_partitions
+from bestiary.sinks.versioned import VersionedTable
 from tests.builders import frame
 from tests.comparison import assert_same_rows, plan_of, rows_of
+from tests.faults import crash_before_commit
 from tests.odd_tables import CSV_CHARACTERS, TEXTS
 
 LABELS = Labels("Keeper's \"notes\"", owner_team="team:field", pii=True)
@@ -72,12 +74,19 @@ def test_only_the_partitions_that_are_due_are_replaced(spark, target):
     def counts(*rows):
         return frame(spark, [(date(2025, 10, day), count) for day, count in rows], "day date, count int")
 
-    replace_partitions(counts((1, 10), (2, 20), (3, 30)), target, "day")
-    untouched = (target / "day=2025-10-01").names()
-    table = replace_partitions(counts((2, 21)), target, "day", [date(2025, 10, 2), date(2025, 10, 3)])
-    assert_same_rows(table, counts((1, 10), (2, 21)))
-    assert (target / "day=2025-10-01").names() == untouched
-    assert_same_rows(replace_partitions(counts((4, 40)), target, "day"), counts((4, 40)))
+    table, due = VersionedTable(target / "counts"), [date(2025, 10, 2), date(2025, 10, 3)]
+    first = replace_partitions(table, counts((1, 10), (2, 20), (3, 30)), "day")
+    untouched = (table.data / "day=2025-10-01").names()
+    assert_same_rows(replace_partitions(table, counts((2, 21)), "day", due), counts((1, 10), (2, 21)))
+    assert (table.data / "day=2025-10-01").names() == untouched
+    assert [folder.uri.split("/")[-2] for folder in table.superseded()] == [f"day={day}" for day in due]
+    assert "PartitionFilters: [isnotnull(day" in plan_of(table.read().where("day = '2025-10-01'"))
+
+    with crash_before_commit("counts"):
+        replace_partitions(table, counts((1, 11), (2, 22)), "day")
+    assert_same_rows(table.read(), counts((1, 10), (2, 21)))
+    assert_same_rows(replace_partitions(table, counts((4, 40)), "day"), counts((4, 40)))
+    assert (first.count(), table.current().row_count) == (3, 1)
 
 
 def test_awkward_texts_survive_csv_in_any_column_and_the_stage_is_cleared(spark, target):

@@ -52,6 +52,16 @@ def test_a_handle_sees_what_another_has_written(spark, target):
         assert rows not in (1, 5) or reader.read().count() == rows
 
 
+def test_the_slower_of_two_writers_fails_instead_of_losing_the_rows_of_the_other(spark, target):
+    def save_slowly(writer, folder):
+        writer.parquet(folder)
+        VersionedTable(target).append(spark.range(7, 8))
+
+    with pytest.raises(FileExistsError, match="another writer"):
+        VersionedTable(target, save_slowly).append(spark.range(1))
+    assert rows_of(VersionedTable(target).read()) == [(7,)]
+
+
 def test_appended_parts_are_merged_before_they_pile_up(spark, target, monkeypatch):
     monkeypatch.setattr(versioned, "MOST_PARTS", 4)
     table = VersionedTable(target)

@@ -27,6 +27,15 @@ def test_a_result_is_printed_if_it_is_not_saved(spark, inbox, monkeypatch, capsy
     assert "Ghost" in capsys.readouterr().out
 
 
+def test_a_check_with_findings_can_fail_the_command(spark, inbox, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    command = ["unit_consistency_check", "--source", add_creatures(inbox, [creature(1)]), "--expect-empty"]
+    cli.main(command)
+    add_creatures(inbox, [sized(2, "22.0")])
+    with pytest.raises(SystemExit, match="has findings"):
+        cli.main(command)
+
+
 def test_options_take_the_types_and_defaults_of_the_parameters():
     backfill = parse("type_count_backfill --source in --days 2025-10-26 2025-10-27")
     assert backfill.days == [date(2025, 10, 26), date(2025, 10, 27)]
