@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from bestiary.operators.skew import SALT, find_hot_keys, with_salt
 from bestiary.schemas import SchemaError
 from bestiary.session import shuffle_partitions
 
+_KEY_RANGES = 16
+
 
 def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
     """Inner-join tables that share only ``key``, shuffling each once.
@@ -55,6 +58,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     return null_safe_join(left, right.hint("merge"), keys, how).drop(SALT)
 
 
+def rows_with_keys(stored: DataFrame, keys: Measured, key: str) -> DataFrame:
+    """The stored rows whose integer ``key`` is among the distinct, non-null ``keys``.
+
+    The keys also reach the scan as a few ranges, so files and pages that are sorted by key are skipped if they
+    hold none of them.
+    """
+    if not keys.count:
+        return stored.where("false")
+    if keys.is_small:
+        values = np.sort(keys.rows.toArrow()[key].to_numpy())
+        gaps = np.sort(np.argsort(np.diff(values.view(np.uint64)))[1 - _KEY_RANGES :])
+        ranges = zip(values[[0, *gaps + 1]], values[[*gaps, -1]], strict=True)
+    else:
+        ranges = keys.rows.agg(F.min(key), F.max(key)).collect()
+    in_ranges = " OR ".join(f"{sql_name(key)} >= {low}L AND {sql_name(key)} <= {high}L" for low, high in ranges)
+    return lookup_join(stored.where(in_ranges), keys, [key], "semi")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns with null matching null, keeping the left copy of each key."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -17,7 +17,7 @@ from bestiary.functions.sql import sql_array
 from bestiary.operators.joins import lookup_join, null_safe_join
 from bestiary.operators.materialize import Measured, materialize_with, measure
 from bestiary.operators.skew import find_hot_keys, is_hot_sql
-from bestiary.session import session_settings, shuffle_partitions
+from bestiary.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 # A function with the signature of ``scan``.
@@ -57,6 +57,16 @@ def sum_before(value: Column | str) -> Scan:
     return Scan(F.zeroifnull(value), over, F.sum, lambda inside, across: inside + F.zeroifnull(across))
 
 
+def max_before(column: str) -> Scan:
+    """The greatest value in the group's earlier rows."""
+    return Scan(
+        F.col(column),
+        lambda value, window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        F.max,
+        F.greatest,
+    )
+
+
 def group_sum(value: Column | str) -> Scan:
     """The sum over the whole group."""
     return _whole_group(F.zeroifnull(value), F.sum)
@@ -203,7 +213,7 @@ def _cut_into_blocks(rows: DataFrame, order: Order, count: int | None) -> tuple[
 
     spark = rows.sparkSession
     affordable = max(1, _MOST_SAMPLED_VALUES // (len(order) * (count or shuffle_partitions(spark))))
-    thinner = {_SAMPLE_SETTING: str(affordable)} if affordable < int(spark.conf.get(_SAMPLE_SETTING)) else {}
-    with session_settings(spark, thinner):
-        blocks, figures = materialize_with(numbered, last_block=F.max(_BLOCK))
+    if affordable < int(spark.conf.get(_SAMPLE_SETTING)):
+        spark.conf.set(_SAMPLE_SETTING, str(affordable))
+    blocks, figures = materialize_with(numbered, last_block=F.max(_BLOCK))
     return blocks, (figures["last_block"] or 0) + 1

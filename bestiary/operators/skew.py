@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.sql import sql_names
@@ -17,8 +17,6 @@ from bestiary.session import hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
 
-# Only so many keys are salted. Any other gives less than a 5,000th of the rows, and is joined plainly.
-MOST_HOT_KEYS = 5000
 # How often a key that is just hot is expected to show up among the keys that are looked at.
 _SIGHTINGS = 100
 
@@ -32,56 +30,75 @@ class HotKey:
     largest_table: int
 
 
+def most_hot_keys(spark: SparkSession) -> int:
+    """No more keys than this can each give a quarter of an average partition's rows, whatever the data."""
+    return 4 * shuffle_partitions(spark)
+
+
 def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKey]:
-    """Estimate which keys give more joined rows than one task should get.
+    """Find the keys that give more joined rows than one task should get.
 
-    That is more than the session allows a key, and enough to weigh on a partition of average size. The
-    estimate only steers where rows go; a missed or mistaken key doesn't change the result.
+    That is more than the session allows a key, and enough to weigh on a partition of average size. A sample
+    names the suspects. Its errors would multiply in a join, so there the suspects are counted exactly. All
+    this only steers where rows go; a missed or mistaken key doesn't change the result.
     """
-    spark = tables[0].sparkSession
-    allowed, partitions = hot_key_rows(spark), shuffle_partitions(spark)
+    spark, sides = tables[0].sparkSession, range(len(tables))
+    allowed, most = hot_key_rows(spark), most_hot_keys(spark)
     fraction = min(1.0, _SIGHTINGS / allowed)
-    sightings = stack(
-        table.selectExpr(f"{_hash_sql(keys)} AS key_hash", f"{side} AS side").sample(fraction, seed=side)
-        for side, table in enumerate(tables)
-    )
+    hashes = [tables[side].selectExpr(f"{_hash_sql(keys)} AS key_hash", f"{side} AS side") for side in sides]
     # A single sighting shows only that the key exists; each further one stands for 1 / fraction rows.
-    sizes = [f"(1 + greatest(count_if(side = {side}) - 1, 0) / {fraction}D)" for side in range(len(tables))]
-    heaviest = (
-        sightings.rollup("key_hash")
+    sizes = [f"(1 + greatest(count_if(side = {side}) - 1, 0) / {fraction}D)" for side in sides]
+    suspects = dict(
+        stack(hashes[side].sample(fraction, seed=side) for side in sides)
+        .rollup("key_hash")
         .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"{' * '.join(sizes)} AS joined"))
-        .where(F.col("joined") > allowed)
+        .where(F.pow(F.array_max("sizes"), len(tables)) > allowed)
         .orderBy(F.desc("joined"))
-        .take(MOST_HOT_KEYS + 1)
+        .drop("joined")
+        .take(most + 1)
     )
-    average_partition = sum(sum(row.sizes) for row in heaviest if row.key_hash is None) / partitions
+    all_rows = sum(suspects.pop(None, []))
+    if suspects and len(tables) > 1 and fraction < 1:
+        counted = stack(hashes).where(f"key_hash IN ({', '.join(map(str, suspects))})").groupBy("key_hash")
+        exact = [F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in sides]
+        suspects = dict(counted.agg(F.array(*exact)).collect())
     return [
-        HotKey(row.key_hash, min(math.ceil(row.joined / allowed), 4 * partitions), row.sizes.index(max(row.sizes)))
-        for row in heaviest
-        if row.key_hash is not None and row.joined > average_partition / 4
+        HotKey(key_hash, min(math.ceil(math.prod(sizes) / allowed), most), sizes.index(max(sizes)))
+        for key_hash, sizes in sorted(suspects.items())
+        if math.prod(sizes) > max(allowed, all_rows / most)
     ]
 
 
 def is_hot_sql(keys: Sequence[str], hot_keys: Sequence[HotKey]) -> str:
-    return f"{_hash_sql(keys)} IN ({', '.join(f'{hot.key_hash}L' for hot in hot_keys)})"
+    return f"{_hash_sql(keys)} IN ({', '.join(f'{hot.key_hash}L' for hot in hot_keys)})" if hot_keys else "false"
+
+
+def hot_keys_sql(hot_keys: Sequence[HotKey]) -> str:
+    """A query for the hot keys as rows of ``_key_hash``, ``_salts`` and ``_largest_table``."""
+    rows = ", ".join(f"({hot.key_hash}L, {hot.salts}, {hot.largest_table})" for hot in [HotKey(0, 0, 0), *hot_keys])
+    return f"SELECT * FROM VALUES {rows} AS hot (_key_hash, _salts, _largest_table) WHERE _salts > 0"
 
 
 def with_salt(table: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey], side: int) -> DataFrame:
     """Add the column ``SALT`` to the table that is number ``side`` in a join. Other keys get salt 0.
 
-    A row's salt comes from its values and its input partition. That separates exact copies too and,
-    unlike a random number, is the same when a lost task is run again and sees its rows in another order.
+    Each task deals its rows of a hot key out in turn, which separates exact copies too. It sorts them by their
+    values first, so a lost task that is run again and sees them in another order gives each the same salt.
     """
-    rules = ", ".join(
-        f"{hot.key_hash}L, struct({hot.salts} AS salts, {hot.largest_table == side} AS deals)" for hot in hot_keys
-    )
-    marked = table.selectExpr("*", f"if({is_hot_sql(keys, hot_keys)}, map({rules})[{_hash_sql(keys)}], NULL) AS _hot")
-    own_salt = f"int(pmod(bigint(hash({sql_names(table.columns)})) + spark_partition_id(), _hot.salts))"
-    salted = marked.selectExpr("*", f"if(_hot.deals, {own_salt}, 0) AS {SALT}")
-    if any(hot.largest_table != side for hot in hot_keys):
-        salts = F.expr(f"if(NOT _hot.deals, sequence(0, _hot.salts - 1), array({SALT}))")
+    rules = table.sparkSession.sql(hot_keys_sql(hot_keys))
+    marked = table.join(F.broadcast(rules), F.expr(f"{_hash_sql(keys)} = _key_hash"), "left")
+    own_salt, dealers = "0", {hot.largest_table for hot in hot_keys}
+    if side in dealers:
+        # A hash of the bare columns would pass over nulls, and so take different rows for the same.
+        turn = F.expr(f"if(_largest_table = {side}, xxhash64(to_json(struct({sql_names(table.columns)}))), NULL)")
+        marked = marked.withColumn("_turn", turn).sortWithinPartitions("_turn").drop("_turn")
+        place = "monotonically_increasing_id() + spark_partition_id()"
+        own_salt = f"if(_largest_table = {side}, int(({place}) % _salts), 0)"
+    salted = marked.selectExpr("*", f"{own_salt} AS {SALT}")
+    if dealers != {side}:
+        salts = F.expr(f"if(_largest_table != {side}, sequence(0, _salts - 1), array({SALT}))")
         salted = salted.withColumn(SALT, F.explode(salts))
-    return salted.drop("_hot")
+    return salted.drop(*rules.columns)
 
 
 def _hash_sql(columns: Sequence[str]) -> str:

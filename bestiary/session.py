@@ -9,17 +9,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Lets adaptive execution split a skewed join even when the next join shares its key.
-SPLIT_SKEWED_JOINS = {
+DEFAULT_SETTINGS = {
+    # These let adaptive execution split a skewed join even when the next join shares its key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-DEFAULT_SETTINGS = {
-    **SPLIT_SKEWED_JOINS,
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,9 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those settings that it has no value of its own for. They stay, so all threads see the same."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block."""
+    """Apply SQL settings for the length of a ``with`` block.
+
+    Other threads see them too, so jobs use this only for settings that have no say in any plan or result.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

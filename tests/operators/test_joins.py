@@ -3,12 +3,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from bestiary.operators.joins import join_on_key, lookup_join, null_safe_join
-from bestiary.operators.skew import find_hot_keys
+from bestiary.operators.joins import join_on_key, lookup_join, null_safe_join, rows_with_keys
+from bestiary.operators.materialize import measure
+from bestiary.operators.skew import find_hot_keys, with_salt
 from bestiary.schemas import SchemaError
 from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
 from tests.builders import frame
-from tests.comparison import assert_same_rows, largest_task_share, plan_of
+from tests.comparison import assert_same_rows, largest_task_share, plan_of, rows_of
 from tests.faults import losing_tasks
 
 
@@ -66,6 +67,34 @@ def test_a_key_that_multiplies_is_spread_however_small_its_tables_are(spark):
     assert largest_task_share(joined) < 0.3
 
 
+def test_exact_copies_in_a_single_partition_are_spread(spark):
+    rows = spark.range(900, numPartitions=1).selectExpr("greatest(id, 399) AS id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = join_on_key([rows.withColumn(name, F.lit(1)) for name in ("base", "battle", "repro")])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400**3 + 500 and max(sizes) < 0.2 * sum(sizes)
+
+
+def test_keys_of_equal_size_get_equally_many_salts(spark):
+    rows = spark.range(1400).selectExpr("id % 2 AS id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert [hot.salts for hot in find_hot_keys([rows, rows], ["id"])] == [49, 49]
+
+
+def test_a_row_keeps_its_salt_in_whatever_order_its_partition_comes(spark_at_scale):
+    rows = [(7, first, second) for first in (None, 1, 2) for second in (None, 1, 2)] * 4
+    tables = [frame(spark_at_scale, order, "id bigint, a int, b int").coalesce(1) for order in (rows, rows[::-1])]
+    assert_same_rows(*(with_salt(table, ["id"], find_hot_keys([table], ["id"]), 0) for table in tables))
+
+
+def test_a_few_keys_are_pushed_to_the_scan_and_nothing_is_shuffled(spark, target):
+    spark.range(-5000, 5000).write.parquet(target.uri)
+    wanted = [-(2**63), *range(-4000, 4000, 100), 2**63 - 1]
+    found = rows_with_keys(spark.read.parquet(target.uri), measure(frame(spark, zip(wanted), "id bigint")), "id")
+    assert "PushedFilters: [Or(" in plan_of(found) and "Exchange hashpartitioning" not in plan_of(found)
+    assert [id for (id,) in rows_of(found)] == wanted[1:-1]
+
+
 def test_only_hot_keys_are_found_and_three_tables_are_shuffled_once_each(spark_at_scale):
     with session_settings(spark_at_scale, {HOT_KEY_ROWS_SETTING: "5000"}):
         assert len(find_hot_keys([skewed(spark_at_scale)], ["id"])) == 1
