@@ -1,143 +1,119 @@
-"""Reachability and build order in a directed graph of any depth.
+"""Reachability and build order in a directed graph of any depth, by joins alone.
 
-Edges are cut into even blocks by the id of the node they lead to. A sweep joins the known labels to the
-edges, follows the edges inside each block as far as they go, and merges what the blocks found. Ids that
-were handed out together share a block, so the number of sweeps follows how often a path changes block,
-not how long it is. Every further sweep merges neighbouring blocks, as far as their size limit allows. The
-edges of a hub are simply spread over several blocks.
+A node with a single incoming edge only follows the node before it. Pointer doubling ties each such node to the
+head of its chain, in a number of steps that is logarithmic in the chain's length. The other nodes form a smaller
+graph whose edges have lengths. That one is walked in rounds, each of which joins only the nodes that the last
+round changed to their edges.
 """
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.materialize import Measured, materialize, measure
-from bestiary.session import shuffle_partitions
-from bestiary.shipping import ship_with_tasks
+from bestiary.operators.shape import stack
 
-ship_with_tasks(__name__)
-
-# A block is held in memory by one task, and is not worth a task of its own if it is tiny.
-MOST_BLOCK_EDGES = 500_000
-FEWEST_BLOCK_EDGES = 2_000
-
-_UNKNOWN = -1
+# The results of so many rounds are merged into one checkpoint, which keeps plans small.
+_MOST_PARTS = 32
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Distinct ``edges`` (source, target, block), in blocks that are ranges of targets."""
+    """Distinct ``edges`` (source, target)."""
 
     edges: DataFrame
-    block_count: int
-    fewest_blocks: int
 
     @classmethod
-    def from_edges(cls, edges: DataFrame, most_block_edges: int = MOST_BLOCK_EDGES) -> "Graph":
+    def from_edges(cls, edges: DataFrame) -> "Graph":
         """The graph given by rows of (source, target), both bigint. Repeated edges count once."""
-        count = edges.count()
-        fewest = 1 + count // most_block_edges
-        blocks = max(fewest, min(shuffle_partitions(edges.sparkSession), 1 + count // FEWEST_BLOCK_EDGES))
-        in_ranges = edges.select("source", "target").distinct().repartitionByRange(blocks, "target", "source")
-        return cls(materialize(in_ranges.withColumn("block", F.spark_partition_id())), blocks, fewest)
+        return cls(materialize(edges.select("source", "target").distinct()))
 
     def leaving(self, nodes: Measured) -> "Graph":
         """The graph of just the edges that start at one of the ``nodes``, a column ``node``."""
         sources = nodes.select(F.col("node").alias("source"))
-        return replace(self, edges=materialize(lookup_join(self.edges, sources, ["source"], "semi")))
+        return Graph(materialize(lookup_join(self.edges, sources, ["source"], "semi")))
 
     def nearest_seed(self, seeds: DataFrame) -> Measured:
         """(node, hops, seed) for the distinct ``seeds``, a column ``node``, and for all that they reach.
 
         ``hops`` is the length of the shortest path from a seed, and ``seed`` the lowest one that near.
         """
-        labels = measure(seeds.selectExpr("node", "0L AS hops", "node AS seed"))
-        for graph in self._ever_coarser():
-            offers = graph._sweep(labels, _shortest_paths, "node bigint, hops bigint, seed bigint")
-            best = (
-                labels.rows.withColumn("is_new", F.lit(False))
-                .unionByName(offers.withColumn("is_new", F.lit(True)))
-                .groupBy("node")
-                .agg(F.min(F.struct("hops", "seed", "is_new")).alias("best"))
-            )
-            merged = measure(best.select("node", "best.*"), improved=F.count_if("is_new"))
-            labels = merged.select("node", "hops", "seed")
-            if not merged.figures["improved"]:
-                break
-        return labels
+        frontier = measure(seeds.selectExpr("node", "0L AS hops", "node AS seed"))
+        # No path improves on a seed, so without its incoming edges it heads a chain of its own.
+        edges = lookup_join(self.edges, frontier.select(F.col("node").alias("target")), ["target"], "anti")
+        (followers, shortcuts), found = _shorten_chains(edges), [frontier.rows]
+        while frontier.count:
+            offers = measure(_best(_extended(shortcuts, frontier)))
+            held = lookup_join(stack(found), offers.select("node"), ["node"], "semi")
+            rivals = stack([held.withColumn("is_new", F.lit(False)), offers.rows.withColumn("is_new", F.lit(True))])
+            frontier = measure(_best(rivals).where("is_new").drop("is_new")) if offers.count else offers
+            found = _with_part(found, frontier.rows)
+        heads = measure(_best(stack(found)))
+        return measure(heads.rows.unionByName(_extended(followers, heads)))
 
     def waves(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` with a ``wave``: 1 without incoming edges, else 1 more than the latest node before it.
 
         The wave is null on and behind a cycle. The column ``node`` must cover every edge's source.
         """
+        followers, shortcuts = _shorten_chains(self.edges)
         roots = nodes.select("node").subtract(self.edges.select("target").distinct())
-        settled = measure(roots.selectExpr("node", "1L AS wave"))
-        first_wave = settled.rows
-        for graph in self._ever_coarser():
-            reports = graph._sweep(settled, _settle_waves, "node bigint, wave bigint, waiting bigint")
-            ready = reports.groupBy("node").agg(F.max("wave").alias("wave"), F.sum("waiting").alias("waiting"))
-            settled, before = measure(first_wave.unionByName(ready.where("waiting = 0").drop("waiting"))), settled
-            if settled.count == before.count:
-                break
-        return lookup_join(nodes, settled, ["node"], "left")
-
-    def _ever_coarser(self) -> Iterator["Graph"]:
-        """This graph without end, each time in half as many blocks until they are as large as they may be."""
-        blocks = self.block_count
-        while True:
-            merged = F.expr(f"int(block * {blocks}L div {self.block_count})")
-            yield replace(self, edges=self.edges.withColumn("block", merged), block_count=blocks)
-            blocks = max(self.fewest_blocks, blocks // 2)
-
-    def _sweep(self, labels: Measured, in_block: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-        """Run ``in_block`` on each block's edges (node, target), which carry the labels of their ``node``."""
-        edges = self.edges.withColumnRenamed("source", "node")
-        labelled = lookup_join(edges, labels, ["node"], "left").fillna(_UNKNOWN)
-        return labelled.repartitionById(self.block_count, "block").groupBy("block").applyInPandas(in_block, schema)
-
-
-def _targets_by_source(edges: pd.DataFrame) -> dict[int, list[int]]:
-    targets = defaultdict(list)
-    for source, target in zip(edges["node"], edges["target"], strict=True):
-        targets[source].append(target)
-    return targets
-
-
-def _shortest_paths(edges: pd.DataFrame) -> pd.DataFrame:
-    """The best (hops, seed) that this block's edges offer each node, by Dijkstra's algorithm."""
-    reached = edges.loc[edges["hops"] != _UNKNOWN, ["hops", "seed", "node"]]
-    given = set(reached.itertuples(index=False, name=None))
-    targets, queue, best = _targets_by_source(edges), sorted(given), {}
-    while queue:
-        hops, seed, node = label = heapq.heappop(queue)
-        if node not in best:
-            best[node] = label
-            for target in targets[node]:
-                heapq.heappush(queue, (hops + 1, seed, target))
-    return pd.DataFrame(list(set(best.values()) - given), columns=reached.columns)
-
-
-def _settle_waves(edges: pd.DataFrame) -> pd.DataFrame:
-    """For each target: the wave that this block's edges call for, and how many of them are still open."""
-    settled = edges[edges["wave"] != _UNKNOWN]
-    given = dict(zip(settled["node"], settled["wave"], strict=True))
-    targets, waiting, waves = _targets_by_source(edges), Counter(edges["target"]), defaultdict(int)
-    # The block's first and last target may have more edges next door, so only the merge can settle them.
-    shared = {min(waiting), max(waiting)}
-    ready = list(given.items())
-    while ready:
-        node, wave = ready.pop()
-        for target in targets[node]:
-            waves[target] = max(waves[target], wave + 1)
-            waiting[target] -= 1
-            if not waiting[target] and target not in given and target not in shared:
-                ready.append((target, waves[target]))
-    reports = [(node, waves[node], open_edges) for node, open_edges in waiting.items()]
-    return pd.DataFrame(reports, columns=["node", "wave", "waiting"])
+        frontier = measure(roots.selectExpr("node", "1L AS wave"))
+        settled, waiting, newly_settled = [frontier.rows], [], frontier.count
+        while newly_settled:
+            arrivals = lookup_join(shortcuts, frontier, ["node"])
+            arrivals = arrivals.selectExpr("target AS node", "inputs", "wave + length AS wave", "1L AS arrived")
+            totals = stack([arrivals, *waiting]).groupBy("node", "inputs")
+            totals = totals.agg(F.max("wave").alias("wave"), F.sum("arrived").alias("arrived"))
+            touched = measure(totals, ready=F.expr("count_if(arrived = inputs)"))
+            frontier, newly_settled = touched.where("arrived = inputs").select("node", "wave"), touched.figures["ready"]
+            settled, waiting = _with_part(settled, frontier.rows), [touched.rows.where("arrived < inputs")]
+        heads = measure(stack(settled))
+        behind = lookup_join(followers, heads, ["node"]).selectExpr("target AS node", "wave + length AS wave")
+        return lookup_join(nodes, heads.rows.unionByName(behind), ["node"], "left")
+
+
+def _shorten_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paths (node, target, length) from the heads of chains: to their followers, and to targets of several ``inputs``.
+
+    A cycle of followers has no head. It and all that it leads to are never reached.
+    """
+    incoming = measure(edges.groupBy("target").agg(F.count("*").alias("inputs"), F.min("source").alias("node")))
+    climbing = incoming.where("inputs = 1").select("node", "target", F.expr("1L AS length"), F.expr("false AS at_head"))
+    arrived = 0
+    while True:
+        steps = [F.col(name).alias(f"next_{name}") for name in ("node", "length", "at_head")]
+        doubled = lookup_join(
+            climbing.rows.where("NOT at_head"), climbing.select(F.col("target").alias("node"), *steps), ["node"], "left"
+        ).selectExpr(
+            "if(next_length IS NULL, node, next_node) AS node",
+            "target",
+            "length + coalesce(next_length, 0) AS length",
+            "coalesce(next_at_head, true) AS at_head",
+        )
+        paths = climbing.rows.where("at_head").unionByName(doubled).hint("rebalance")
+        climbing, before = measure(paths, arrived=F.count_if("at_head")), arrived
+        if (arrived := climbing.figures["arrived"]) in (before, climbing.count):
+            break
+    followers = climbing.where("at_head").select("node", "target", "length")
+    merging = lookup_join(edges, incoming.where("inputs > 1").select("target", "inputs"), ["target"])
+    by_source = followers.select(F.col("target").alias("source"), "node", "length")
+    shortcuts = lookup_join(merging, by_source, ["source"], "left").selectExpr(
+        "if(length IS NULL, source, node) AS node", "target", "coalesce(length, 0) + 1 AS length", "inputs"
+    )
+    return followers.rows, materialize(shortcuts)
+
+
+def _extended(paths: DataFrame, labels: Measured) -> DataFrame:
+    return lookup_join(paths, labels, ["node"]).selectExpr("target AS node", "hops + length AS hops", "seed")
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    least = F.min(F.struct(*labels.drop("node").columns))
+    return labels.groupBy("node").agg(least.alias("best")).select("node", "best.*")
+
+
+def _with_part(parts: list[DataFrame], more: DataFrame) -> list[DataFrame]:
+    return [*parts, more] if len(parts) < _MOST_PARTS else [materialize(stack([*parts, more]).hint("rebalance"))]

@@ -19,19 +19,17 @@ def random_edges(seed, nodes=60):
     return ids, [(ids[source], ids[target]) for source, target in places]
 
 
-def graph_of(spark, edges, blocks):
-    graph = Graph.from_edges(frame(spark, edges, "source bigint, target bigint"), 1 + len(edges) // blocks)
-    assert graph.fewest_blocks == blocks
-    return graph
+def graph_of(spark, edges):
+    return Graph.from_edges(frame(spark, edges, "source bigint, target bigint"))
 
 
 def nodes_of(spark, ids):
     return frame(spark, [(id,) for id in ids], "node bigint")
 
 
-@pytest.mark.parametrize("blocks", [1, 7])
-def test_nearest_seeds_equal_a_breadth_first_search(any_spark, blocks):
-    ids, edges = random_edges(blocks)
+@pytest.mark.parametrize("seed", [1, 7])
+def test_nearest_seeds_equal_a_breadth_first_search(any_spark, seed):
+    ids, edges = random_edges(seed)
     seeds = [ids[2], ids[9], ids[40], -5]
     expected = {seed: (0, seed) for seed in seeds}
     for hops in range(len(ids)):
@@ -40,27 +38,36 @@ def test_nearest_seeds_equal_a_breadth_first_search(any_spark, blocks):
                 offer = (hops + 1, expected[source][1])
                 expected[target] = min(expected.get(target, offer), offer)
 
-    found = graph_of(any_spark, edges, blocks).nearest_seed(nodes_of(any_spark, seeds)).rows
+    found = graph_of(any_spark, edges).nearest_seed(nodes_of(any_spark, seeds)).rows
     assert rows_of(found) == sorted((node, *label) for node, label in expected.items())
 
 
-@pytest.mark.parametrize("blocks", [1, 7])
-def test_waves_equal_peeling_off_the_nodes_that_wait_for_nothing(any_spark, blocks):
-    ids, edges = random_edges(blocks)
+@pytest.mark.parametrize("seed", [1, 7])
+def test_waves_equal_peeling_off_the_nodes_that_wait_for_nothing(any_spark, seed):
+    ids, edges = random_edges(seed)
     expected = {}
     for wave in range(1, len(ids)):
         waiting = {target for source, target in edges if source not in expected}
         expected |= {id: wave for id in ids if id not in waiting and id not in expected}
 
-    found = graph_of(any_spark, edges, blocks).waves(nodes_of(any_spark, ids))
+    found = graph_of(any_spark, edges).waves(nodes_of(any_spark, ids))
     assert rows_of(found) == [(id, expected.get(id)) for id in sorted(ids)]
     assert 0 < len(expected) < len(ids)
 
 
-@pytest.mark.parametrize(("id_of", "most_block_edges"), [("bigint", 7_000), ("xxhash64", 50_000)])
-def test_a_chain_of_twenty_thousand_steps_is_followed_to_its_end(spark, id_of, most_block_edges):
+@pytest.mark.parametrize("id_of", ["bigint", "xxhash64"])
+def test_a_chain_of_twenty_thousand_steps_is_followed_to_its_end(spark, id_of):
     edges = spark.range(20_000).selectExpr(f"{id_of}(id) AS source", f"{id_of}(id + 1) AS target")
-    chain = Graph.from_edges(edges, most_block_edges)
+    chain = Graph.from_edges(edges)
     reached = chain.nearest_seed(spark.sql(f"SELECT {id_of}(0L) AS node"))
     assert reached.count == 20_001
     assert chain.waves(reached.rows).where(f"NOT (node = {id_of}(hops) AND wave <=> hops + 1)").isEmpty()
+
+
+def test_a_deep_hashed_chain_with_a_hub_and_a_cycle(spark):
+    ids = Random(0).sample(range(FIRST_ID, 2 * FIRST_ID), 6000)
+    places = [(n, n + 1) for n in range(2999)] + [(500, n) for n in range(3000, 6000)] + [(2500, 2000), (100, 1100)]
+    graph = graph_of(spark, [(ids[source], ids[target]) for source, target in places])
+    found = graph.waves(graph.nearest_seed(nodes_of(spark, ids[:1])).rows)
+    chain = [(ids[n], n if n < 1100 else n - 999, n + 1 if n < 2000 else None) for n in range(3000)]
+    assert rows_of(found, "node", "hops", "wave") == sorted(chain + [(id, 501, 502) for id in ids[3000:]])
