@@ -42,6 +42,18 @@ class SharedPath:
         """What lies directly in this folder."""
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
+    def files(self) -> list[str]:
+        """The paths, from this folder on, of all files at any depth. Unlike Spark's readers it hides none."""
+        found, below, prefix = [], self._file_system.listFiles(self._path, True), f"{self.absolute()}/"
+        while below.hasNext():
+            found.append(below.next().getPath().toString().removeprefix(prefix))
+        return sorted(found)
+
+    def stamp(self) -> str:
+        """A file's size and time of modification, which change when it is replaced."""
+        status = self._file_system.getFileStatus(self._path)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def partition_columns(self) -> list[str]:
         """The names in the ``name=value`` folders below this one, outermost first."""
         below = self._file_system.globStatus((self / "*=*")._path)
@@ -62,8 +74,11 @@ class SharedPath:
         draft = SharedPath(self.spark, f"{self.uri}.{unique_name('draft')}")
         with closing(self._file_system.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._file_system.rename(draft._path, self._path):
-            raise FileExistsError(f"{self.uri} was created by another writer")
+        draft.rename_to(self)
+
+    def rename_to(self, other: "SharedPath") -> None:
+        if other.exists() or not self._file_system.rename(self._path, other._path):
+            raise FileExistsError(f"{other.uri} was created by another writer")
 
 
 def unique_name(label: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.operators.shape import project, stack
+from bestiary.operators.skew import find_hot_keys
 from bestiary.paths import SharedPath, output_folder
 from bestiary.schemas import BASE, CREATURES, FULL_BATTLE, REFRESH_SOURCES, REPRO, SchemaError
 from bestiary.session import concurrently
@@ -36,7 +37,7 @@ def register_source_tables(
     """Copy the three sources into a catalog namespace with their labels, and list what is registered.
 
     With ``buckets`` they are bucketed by id, so that every refresh from ``catalog:<namespace>`` joins them
-    without a shuffle.
+    without a shuffle. Null and hot ids are stored beside the buckets, and joined apart.
     """
     catalog = Namespace(output_folder(spark, target), namespace)
     copy_sources(catalog, source, buckets)
@@ -53,8 +54,10 @@ def write_slices(wide: DataFrame, folder: SharedPath) -> list[DataFrame]:
 
 def copy_sources(catalog: Namespace, source: str, buckets: int | None = None) -> None:
     """Publish the three sources in ``catalog``. None is written if one lacks a column or has an unknown one."""
-    layout, writes = Buckets("id", buckets) if buckets else None, []
-    for table, rows in zip(SLICES.values(), read_refresh_sources(catalog.spark, source, keep_extra=True), strict=True):
+    sources, writes = read_refresh_sources(catalog.spark, source, keep_extra=True), []
+    with_ids = [rows.where("id IS NOT NULL") for rows in sources]
+    layout = Buckets("id", buckets, find_hot_keys(with_ids, ["id"])) if buckets else None
+    for table, rows in zip(SLICES.values(), sources, strict=True):
         if undeclared := [name for name in rows.columns if name not in table.types]:
             raise SchemaError(f"{table.name} has the undeclared columns {undeclared}")
         writes.append(partial(catalog.publish_table, table.name, rows, Labels(table.description), layout))
@@ -62,13 +65,10 @@ def copy_sources(catalog: Namespace, source: str, buckets: int | None = None) ->
 
 
 def _describe(catalog: Namespace, name: str) -> DataFrame:
-    rows, properties = catalog.read(name), catalog.properties(name)
+    rows = catalog.read(name)
     return rows.select(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.lit(",".join(rows.columns)).alias("column_list"),
-        F.lit(properties["owner_team"]).alias("owner_team"),
-        F.lit(properties["domain"]).alias("domain_tag"),
-        F.lit(properties["pii"]).alias("pii_tag"),
-        F.lit(properties["description"]).alias("description"),
+        *catalog.label_columns(name),
     )

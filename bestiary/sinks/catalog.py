@@ -1,21 +1,28 @@
 """Names, descriptions, owners and tags for published tables and views in the Spark catalog."""
 
 import hashlib
-import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from bestiary.functions.sql import sql_name, sql_text
-from bestiary.operators.skew import find_hot_keys
+from bestiary.functions.sql import sql_name, sql_names, sql_text
+from bestiary.operators.skew import HotKey, is_hot_sql
 from bestiary.paths import SharedPath
+from bestiary.session import concurrently
 from bestiary.sinks.versioned import VersionedTable
 
-logger = logging.getLogger(__name__)
+# The versioned table behind a name.
+FOLDER_PROPERTY = "bestiary.folder"
+# A bucketed table has two parts. Tables that agree in this property keep the same keys in the same part.
+SPLIT_PROPERTY = "bestiary.split"
+BUCKETED_PARTS = ("_bucketed", "_spread")
 
-_LAYOUT_PROPERTY = "bestiary.layout"
+_PART = "stored_part"
 
 
 @dataclass(frozen=True)
@@ -42,10 +49,17 @@ class Labels:
 
 @dataclass(frozen=True)
 class Buckets:
-    """A table's rows hashed into files by a column. Tables with equal buckets join without a shuffle."""
+    """A table's rows hashed into files by a column. Tables with equal buckets join without a shuffle.
+
+    Nulls and ``hot_keys`` would swamp their bucket, so their rows are kept out and stay spread over many files.
+    """
 
     column: str
     count: int
+    hot_keys: Sequence[HotKey] = ()
+
+    def spread_sql(self) -> str:
+        return f"({sql_name(self.column)} IS NULL OR {is_hot_sql([self.column], self.hot_keys)})"
 
     def ddl(self) -> str:
         column = sql_name(self.column)
@@ -68,13 +82,17 @@ def columns_ddl(schema: StructType) -> str:
 
 
 class Namespace:
-    """A catalog database whose tables lie in ``folder``. Without a name, it is named after the folder."""
+    """A catalog database whose tables lie in ``folder``. Without a name, it is named after the folder.
+
+    A table's name is an alias: a view of the external table that has its present columns. Spark cannot change a
+    table's columns in one step, but it can repoint a view, so the name never goes missing.
+    """
 
     def __init__(self, folder: SharedPath, name: str | None = None) -> None:
         location = folder.absolute()
         self.spark = folder.spark
         self.folder = SharedPath(self.spark, location)
-        self.name = name or f"bestiary_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        self.name = name or f"bestiary_{_digest(location)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(self.name)} LOCATION {sql_text(location)}")
 
     def qualified(self, name: str) -> str:
@@ -84,53 +102,108 @@ class Namespace:
         return self.spark.table(self.qualified(name))
 
     def properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+        return table_properties(self.spark, self.qualified(name))
+
+    def label_columns(self, name: str) -> list[Column]:
+        """The labels that the catalog has for a name, as constant columns of a report."""
+        columns = {"owner_team": "owner_team", "domain": "domain_tag", "pii": "pii_tag", "description": "description"}
+        properties = self.properties(name)
+        return [F.lit(properties[label]).alias(column) for label, column in columns.items()]
 
     def publish_view(self, name: str, query: str, labels: Labels) -> None:
-        described = f"COMMENT {sql_text(labels.description)} {_properties_ddl(labels.properties())}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {described} AS {query}")
+        self._point(name, query, labels, {})
 
     def publish_table(
         self, name: str, rows: DataFrame, labels: Labels, buckets: Buckets | None = None, **notes: object
     ) -> DataFrame:
-        """Write ``rows`` in full, then point the name at them. Readers never see an empty table."""
-        table = VersionedTable(self.folder / name)
-        if buckets and find_hot_keys([rows], [buckets.column]):
-            logger.warning("%s is stored without buckets: a single task would have to read its hot key", name)
-            buckets = None
-        if buckets:
-            rows = rows.repartition(buckets.count, buckets.column)
-            table = VersionedTable(table.path, lambda writer, folder: self._save_bucketed(writer, folder, buckets))
-        table.replace(rows, **labels.properties(), **notes)
-        return self.attach(name, table.location(table.current().parts[0]), rows.schema, labels, buckets)
-
-    def attach(
-        self, name: str, files: SharedPath, schema: StructType, labels: Labels, buckets: Buckets | None = None
+        """Write ``rows`` in full, then point the name at them. Readers never see an empty table.
+
+        With ``buckets`` the name stands for two tables together: ``<name>_bucketed``, and ``<name>_spread`` for the
+        rows that are kept out of the buckets.
+        """
+        if not buckets:
+            table = VersionedTable(self.folder / name)
+            table.replace(rows, **labels.properties(), **notes)
+            return self.register(name, table, labels)
+        in_buckets, spread = (name + suffix for suffix in BUCKETED_PARTS)
+        table = VersionedTable(self.folder / in_buckets, partial(self._save_bucketed, buckets))
+        concurrently(
+            self.spark,
+            lambda: table.replace(rows.where(f"NOT {buckets.spread_sql()}").repartition(buckets.count, buckets.column)),
+            lambda: self.publish_table(spread, rows.where(buckets.spread_sql()), labels),
+        )
+        self.register(in_buckets, table, labels, buckets)
+        both = f"TABLE {self.qualified(in_buckets)} UNION ALL TABLE {self.qualified(spread)}"
+        return self._point(name, both, labels, {SPLIT_PROPERTY: _digest(buckets.spread_sql())})
+
+    def register(
+        self, name: str, table: VersionedTable, labels: Labels, buckets: Buckets | None = None, shown: str = "{}"
     ) -> DataFrame:
-        """Create or replace an external table over Parquet files. No file is copied or removed."""
-        table, location, comment = self.qualified(name), sql_text(files.absolute()), sql_text(labels.description)
-        layout = f"({columns_ddl(schema)}) USING parquet {buckets.ddl() if buckets else ''}"
-        layout_digest = hashlib.sha256(layout.encode()).hexdigest()
-        properties = _properties_ddl({**labels.properties(), _LAYOUT_PROPERTY: layout_digest})
-
+        """Point the name at the present version of a table. ``shown`` is a query around its stored rows, ``{}``."""
+        version, origin = table.current(), {FOLDER_PROPERTY: table.path.absolute()}
+        places = [part.partition_values() | {_PART: part.folder.rpartition("=")[2]} for part in version.parts]
+        if list(map(len, places)) == [1]:
+            stored = self._external(name, table.location(version.parts[0]), version.schema, buckets and buckets.ddl())
+            return self._point(name, shown.format(f"TABLE {stored}"), labels, origin)
+
+        # Each part is a partition of the external table, and the view picks those of this version.
+        schema = StructType([*version.schema, StructField(_PART, StringType())])
+        stored = self._external(name, table.data, schema, f"PARTITIONED BY ({sql_names([*places, [_PART]][0])})")
+        partitions = [
+            f"PARTITION ({', '.join(f'{sql_name(key)} = {sql_text(value)}' for key, value in place.items())}) "
+            f"LOCATION {sql_text(table.location(part).absolute())}"
+            for part, place in zip(version.parts, places, strict=True)
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {' '.join(partitions)}")
+        present = ", ".join(["NULL", *(sql_text(place[_PART]) for place in places)])
+        query = f"SELECT {sql_names(version.schema.names)} FROM {stored} WHERE {_PART} IN ({present})"
+        return self._point(name, shown.format(query), labels, origin)
+
+    def attach(self, name: str, files: SharedPath, schema: StructType, labels: Labels) -> DataFrame:
+        """Point the name at Parquet files. No file is copied or removed."""
+        return self._point(name, f"TABLE {self._external(name, files, schema)}", labels, {})
+
+    def _external(self, name: str, files: SharedPath, schema: StructType, arrangement: str | None = None) -> str:
+        """The full name of the external table with this layout, now at ``files``."""
+        layout = f"({columns_ddl(schema)}) USING parquet {arrangement or ''}"
+        table, location = self.qualified(f"{name}_{_digest(layout)}"), sql_text(files.absolute())
         if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and isn't an external table, so replacing it could lose data")
-            if self.properties(name).get(_LAYOUT_PROPERTY) == layout_digest:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-                self.spark.sql(f"ALTER TABLE {table} SET {properties}")
-                self.spark.sql(f"COMMENT ON TABLE {table} IS {comment}")
-                return self.read(name)
-            self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location} COMMENT {comment} {properties}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        else:
+            self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location}")
+        return table
+
+    def _point(self, name: str, query: str, labels: Labels, origin: dict[str, str]) -> DataFrame:
+        view, catalog = self.qualified(name), self.spark.catalog
+        properties = {**labels.properties(), FOLDER_PROPERTY: "", SPLIT_PROPERTY: "", **origin}
+        present = catalog.getTable(view) if catalog.tableExists(view) else None
+        if present and present.tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {view}")
+        elif present and present.tableType != "VIEW":
+            raise ValueError(f"{view} exists and isn't an external table, so replacing it could lose data")
+        if present and (present.tableType, present.description) == ("VIEW", labels.description):
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+            self.spark.sql(f"ALTER VIEW {view} SET {_properties_ddl(properties)}")
+        else:
+            described = f"COMMENT {sql_text(labels.description)} {_properties_ddl(properties)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} {described} WITH SCHEMA EVOLUTION AS {query}")
         return self.read(name)
 
-    def _save_bucketed(self, writer: DataFrameWriter, folder: str, buckets: Buckets) -> None:
+    def _save_bucketed(self, buckets: Buckets, writer: DataFrameWriter, folder: str) -> None:
         """Spark writes buckets only for a named table, so they get an external one for the length of the write."""
         draft = self.qualified(f"draft_{uuid.uuid4().hex}")
         writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column).saveAsTable(draft, "parquet", path=folder)
         self.spark.sql(f"DROP TABLE {draft}")
 
 
+def table_properties(spark: SparkSession, full_name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect())
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def _properties_ddl(properties: dict[str, str]) -> str:
     return f"TBLPROPERTIES ({', '.join(f'{sql_text(name)} = {sql_text(value)}' for name, value in properties.items())})"

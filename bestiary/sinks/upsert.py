@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.operators.joins import lookup_join
+from bestiary.operators.joins import rows_with_keys
 from bestiary.operators.latest import latest_per_key, overlay
 from bestiary.operators.materialize import Measured, measure
 from bestiary.operators.shape import project
@@ -27,7 +27,7 @@ class UpsertTable:
     """
 
     def __init__(self, path: SharedPath, key: str, order: Sequence[str]) -> None:
-        self.stored = VersionedTable(path)
+        self.stored = VersionedTable(path, key=key)
         self.key = key
         self.order = order
 
@@ -57,7 +57,7 @@ class UpsertTable:
         return overlay(state, self._measured(batches), self.key, self.order) if batches else state
 
     def rows_of(self, keys: Measured) -> DataFrame:
-        """The current rows of some distinct keys. While those are few, it takes one scan and no large shuffle."""
+        """The current rows of some distinct keys. While those are few, little is read and none of it shuffled."""
         return self._look_up(keys, self.stored.current().parts)
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +68,7 @@ class UpsertTable:
         return before, latest_per_key(before.unionByName(batch.rows), [self.key], self.order)
 
     def _look_up(self, keys: Measured, parts: Sequence[Part]) -> DataFrame:
-        held = measure(lookup_join(self.stored.read(parts), keys, [self.key], "semi"))
+        held = measure(rows_with_keys(self.stored.read(parts), keys, self.key))
         if len(parts) <= 1:
             return held.rows
         was_updated = F.col(self.order[0]).isNotNull()

@@ -14,6 +14,7 @@ and the version files have to stay.
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
@@ -38,6 +39,10 @@ class Part:
     folder: str
     row_count: int
 
+    def partition_values(self) -> dict[str, str]:
+        """The ``column=value`` folders that this one lies in."""
+        return dict(step.split("=", 1) for step in self.folder.split("/")[:-1])
+
 
 @dataclass(frozen=True)
 class Version:
@@ -54,12 +59,13 @@ class Version:
 
 
 class VersionedTable:
-    """The table in a folder, which need not exist yet."""
+    """The table in a folder, which need not exist yet. Its files are sorted by ``key``, if one is named."""
 
-    def __init__(self, path: SharedPath, save: Save = DataFrameWriter.parquet) -> None:
+    def __init__(self, path: SharedPath, save: Save = DataFrameWriter.parquet, key: str | None = None) -> None:
         self.path = path
         self.data = path / "data"
         self._save = save
+        self._key = key
         self._seen: Version | None = None
 
     def exists(self) -> bool:
@@ -68,9 +74,7 @@ class VersionedTable:
     def latest(self) -> Version | None:
         number = self._latest_number()
         if number and (self._seen is None or self._seen.number != number):
-            stored = json.loads(self._version_file(number).read_text())
-            parts = [Part(**part) for part in stored["parts"]]
-            self._seen = Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"])
+            self._seen = self._version(number)
         return self._seen
 
     def current(self) -> Version:
@@ -84,6 +88,17 @@ class VersionedTable:
         version = self.latest()
         return version.notes.get(name, default) if version else default
 
+    def appended(self, after: int, through: int) -> list[Part] | None:
+        """The parts that were appended between two versions; None if the table changed in any other way."""
+        steps = list(pairwise(map(self._version, range(after, through + 1))))
+        only_grew = all(
+            new.parts[0] == old.parts[0]
+            and new.parts[-1] not in old.parts
+            and new.row_count == old.row_count + new.parts[-1].row_count
+            for old, new in steps
+        )
+        return [new.parts[-1] for _, new in steps] if only_grew else None
+
     def location(self, part: Part) -> SharedPath:
         return self.data / part.folder
 
@@ -129,9 +144,15 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> Part:
         folder, written = unique_name("rows"), Observation()
+        rows = rows.sortWithinPartitions(self._key) if self._key else rows
         self._save(rows.observe(written, F.count("*").alias("rows")).write, (self.data / folder).uri)
         return Part(folder, written.get["rows"])
 
+    def _version(self, number: int) -> Version:
+        stored = json.loads(self._version_file(number).read_text())
+        parts = [Part(**part) for part in stored["parts"]]
+        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"])
+
     def _version_file(self, number: int) -> SharedPath:
         return self.path / "versions" / f"{number:08d}.json"
 

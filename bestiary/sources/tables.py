@@ -4,6 +4,7 @@ A source location is either ``catalog:<namespace>`` or a folder. In a folder, a
 folder called ``<name>.parquet``, or the table ``<name>`` that another job has published there.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from bestiary.operators.shape import plain_name, project, require_columns, with_
 from bestiary.paths import SharedPath
 from bestiary.schemas import REFRESH_SOURCES, DeclaredTable, SchemaError
 from bestiary.session import concurrently
+from bestiary.sinks.catalog import BUCKETED_PARTS, SPLIT_PROPERTY, table_properties
 from bestiary.sinks.versioned import VersionedTable
 
 CATALOG_PREFIX = "catalog:"
@@ -78,3 +80,12 @@ def read_table(spark: SparkSession, source: str, table: DeclaredTable, keep_extr
 def read_refresh_sources(spark: SparkSession, source: str, keep_extra: bool = False) -> list[DataFrame]:
     """The base, battle and reproduction tables, in that order."""
     return concurrently(spark, *(partial(read_table, spark, source, table, keep_extra) for table in REFRESH_SOURCES))
+
+
+def read_joinable_parts(spark: SparkSession, source: str) -> list[list[DataFrame]]:
+    """The three sources as stored, in parts that share no id: their buckets and the rest, or else all in one."""
+    names = [catalog_name(source, table) for table in REFRESH_SOURCES]
+    splits = {name and table_properties(spark, name).get(SPLIT_PROPERTY) for name in names}
+    suffixes = BUCKETED_PARTS if len(splits) == 1 and splits.pop() else [""]
+    parts = [[replace(table, name=table.name + suffix) for table in REFRESH_SOURCES] for suffix in suffixes]
+    return [concurrently(spark, *(partial(read_unchecked, spark, source, table) for table in part)) for part in parts]

@@ -1,9 +1,11 @@
+from collections import Counter
 from datetime import date
 from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
 
+from bestiary.operators.skew import find_hot_keys
 from bestiary.paths import SharedPath, shared_folder
 from bestiary.plans.ingest.handover import load_through_csv
 from bestiary.sinks.catalog import Buckets, Labels, Namespace, columns_ddl
@@ -50,24 +52,41 @@ def test_a_table_whose_files_the_catalog_owns_is_not_replaced(spark, target):
     assert catalog.read("precious").count() == 2
 
 
+def test_a_name_never_goes_missing_while_its_columns_change(spark, target, monkeypatch):
+    catalog, run_sql, counts = Namespace(target), spark.sql, set()
+    catalog.publish_table("things", spark.range(3), LABELS)
+
+    def run_and_read(statement):
+        result = run_sql(statement)
+        counts.add(catalog.read("things").count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    assert catalog.publish_table("things", run_sql("SELECT 'a' AS name"), LABELS).columns == ["name"]
+    assert counts == {3, 1}
+
+
 def test_bucketed_tables_join_correctly_without_a_shuffle(spark_at_scale, target):
     catalog = Namespace(SharedPath(spark_at_scale, target.uri))
     tables = [spark_at_scale.range(500).selectExpr("id % 200 AS id", f"id AS {name}") for name in ("left", "right")]
     catalog.publish_table("left", tables[0], LABELS)
-    left, right = (catalog.publish_table(rows.columns[1], rows, LABELS, Buckets("id", 5)) for rows in tables)
+    whole = [catalog.publish_table(rows.columns[1], rows, LABELS, Buckets("id", 5)) for rows in tables]
+    left, right = catalog.read("left_bucketed"), catalog.read("right_bucketed")
     assert "Exchange" not in plan_of(left.join(right, "id"))
     assert_same_rows(left.join(right, "id"), tables[0].join(tables[1], "id"))
+    assert_same_rows(whole[0], tables[0])
     assert len(left.inputFiles()) == 5
-    assert {table.name for table in spark_at_scale.catalog.listTables(catalog.name)} == {"left", "right"}
+    assert not [table for table in spark_at_scale.catalog.listTables(catalog.name) if table.name.startswith("draft")]
 
 
-def test_a_table_with_a_hot_key_is_not_bucketed(spark_at_scale, target, caplog):
+def test_hot_and_null_keys_stay_spread_beside_the_buckets(spark_at_scale, target):
     catalog = Namespace(SharedPath(spark_at_scale, target.uri))
-    rows = spark_at_scale.range(3000, numPartitions=8).selectExpr("if(id % 3 = 0, 9, id) AS id")
-    table = catalog.publish_table("copies", rows, LABELS, Buckets("id", 8))
-    assert max(size for _, size in table.groupBy("_metadata.file_name").count().collect()) < 400
-    assert table.where("id = 9").groupBy("id").count().first()["count"] == 1000
-    assert "without buckets" in caplog.text
+    rows = spark_at_scale.range(3000, numPartitions=8).selectExpr("array(9, NULL, id)[int(id % 3)] AS id")
+    buckets = Buckets("id", 8, find_hot_keys([rows], ["id"]))
+    assert_same_rows(catalog.publish_table("copies", rows, LABELS, buckets), rows)
+    for part, total in {"copies_bucketed": 1000, "copies_spread": 2000}.items():
+        sizes = Counter(catalog.read(part).selectExpr("input_file_name()").collect()).values()
+        assert sum(sizes) == total and max(sizes) < 400
 
 
 def test_only_the_partitions_that_are_due_are_replaced(spark, target):
