@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 # Warehouse column type for each recorded dtype that takes no parameters.
 PLAIN_TYPES = {
@@ -21,6 +22,30 @@ PLAIN_TYPES = {
 # Warehouse column type for each dtype whose parameters, if it has any, make no difference.
 PARAMETERISED_TYPES = {"Datetime": "TIMESTAMP", "Duration": "INTERVAL", "List": "ARRAY"}
 FALLBACK_TYPE = "VARIANT"
+# The dtype that the log records for each plain Spark type.
+RECORDED_DTYPES = {
+    "long": "Int64",
+    "integer": "Int32",
+    "short": "Int32",
+    "byte": "Int32",
+    "double": "Float64",
+    "float": "Float32",
+    "boolean": "Boolean",
+    "string": "String",
+    "date": "Date",
+    "timestamp_ntz": "Datetime(us)",
+    "timestamp": "Datetime(us, UTC)",
+    "daytimeinterval": "Duration(us)",
+}
+
+
+def recorded_dtype(kind: DataType) -> str:
+    """A Spark type as the refresh log spells it."""
+    if isinstance(kind, DecimalType):
+        return f"Decimal({kind.precision},{kind.scale})"
+    if isinstance(kind, ArrayType):
+        return f"List({recorded_dtype(kind.elementType)})"
+    return RECORDED_DTYPES.get(kind.typeName(), kind.simpleString())
 
 
 def named_entries(entries: Column | str) -> Column:

@@ -12,6 +12,8 @@ ZeroHeight = Literal["null", "infinity", "error"]
 
 # The columns that a BMI is computed from.
 MEASURES = ("weight_kilograms", "height_meters")
+# The columns that a metric, a type count or a rank of the profile depends on.
+METRIC_INPUTS = ("gen", "type_1", "egg_steps", *MEASURES, *STATS)
 
 # Summed as decimals, so that only a total beyond 64 bits gives null, not a partial sum.
 _STAT_SUM_SQL = " + ".join(f"cast({stat} AS decimal(19, 0))" for stat in STATS)
@@ -33,14 +35,18 @@ _AT_ZERO_HEIGHT = {
     "error": "raise_error('a height of zero has no BMI')",
 }
 
-# The reciprocal height^2 / weight has a denominator below 10^10, so its whole part and 27 decimals of
-# its fraction tell any two different quotients apart, which no single 38-digit number can.
-_SQUARE = "(height_meters * height_meters)"
-_LEFTOVER = f"try_mod({_SQUARE}, weight_kilograms)"
-EXACT_BMI_SQL = f"""CASE WHEN height_meters != 0 AND weight_kilograms IS NOT NULL THEN struct(
-    signum(weight_kilograms) AS sign,
-    -try_divide({_SQUARE} - {_LEFTOVER}, weight_kilograms) AS whole,
-    -try_divide(cast({_LEFTOVER} AS decimal(38, 28)), weight_kilograms) AS fraction) END"""
+
+def exact_bmi_sql(weight: str = "weight_kilograms", height: str = "height_meters") -> str:
+    """A struct that sorts and ties as weight / height^2 does, which no single 38-digit number can.
+
+    The reciprocal has a denominator below 10^10, so its whole part and 27 decimals tell any two quotients apart.
+    """
+    square = f"({height} * {height})"
+    leftover = f"try_mod({square}, {weight})"
+    return f"""CASE WHEN {height} != 0 AND {weight} IS NOT NULL THEN struct(
+        signum({weight}) AS sign,
+        -try_divide({square} - {leftover}, {weight}) AS whole,
+        -try_divide(cast({leftover} AS decimal(38, 28)), {weight}) AS fraction) END"""
 
 
 def bmi_sql(precision: Precision = "double", zero_height: ZeroHeight = "null") -> str:
@@ -64,7 +70,7 @@ def bmi(precision: Precision = "double", zero_height: ZeroHeight = "null") -> Co
 
 def exact_bmi() -> Column:
     """A value that sorts and ties as the unrounded BMI does; null where there is no BMI."""
-    return F.expr(EXACT_BMI_SQL)
+    return F.expr(exact_bmi_sql())
 
 
 def base_stats() -> Column:

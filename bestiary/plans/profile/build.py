@@ -2,9 +2,10 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import MEASURES, Precision, ZeroHeight, base_stats, bmi, egg_hatch_time, exact_bmi
@@ -12,7 +13,9 @@ from bestiary.operators.joins import join_on_key, lookup_join
 from bestiary.operators.keys import require_unique
 from bestiary.operators.materialize import materialize
 from bestiary.operators.ranking import Nulls, with_ordinal_rank, with_shared_rank
-from bestiary.operators.shape import project
+from bestiary.operators.shape import project, stack
+from bestiary.schemas import REFRESH_SOURCES
+from bestiary.sources.tables import conform, read_joinable_parts
 
 # The metrics that travel together when each is built as a table of its own.
 _METRIC_TABLES = (("type_count",), ("base_stats",), ("egg_hatch_time",), ("bmi", "bmi_rank"))
@@ -65,6 +68,12 @@ def join_sources(
     return join_on_key(tables, "id")
 
 
+def read_joined_sources(spark: SparkSession, source: str, keep: Column | None = None) -> DataFrame:
+    """All columns of the three sources at a location, joined on id. ``keep`` is a condition on the base table."""
+    parts, checked = read_joinable_parts(spark, source), partial(conform, keep_extra=True)
+    return stack(join_sources(list(map(checked, part, REFRESH_SOURCES)), keep) for part in parts)
+
+
 def in_generation(generation: int) -> Column:
     return F.col("gen") == generation
 

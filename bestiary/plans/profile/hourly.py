@@ -1,34 +1,39 @@
-"""The hourly full refresh, in stored steps that a restart picks up.
+"""The hourly full refresh, which checks each of its steps and stores those that a restart picks up.
 
-Under the target folder, ``runs/<hour>/`` holds one table per step and a ``log`` of the attempts.
+Under the target folder, ``runs/<hour>/generation_<n>/`` holds the stored steps, a ``log`` of the attempts with a
+verdict on each step's columns, and in the end the marker ``finished``.
 """
 
 import json
-from collections.abc import Callable
+import math
+import time
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from bestiary.functions.sql import sql_array
-from bestiary.functions.times import EPOCH_SQL
-from bestiary.operators.shape import literal_rows
+from bestiary.functions.column_lists import recorded_dtype
+from bestiary.functions.metrics import METRIC_INPUTS
+from bestiary.operators.keys import count_joined
+from bestiary.operators.shape import project, stack, with_plain_names
 from bestiary.paths import SharedPath, output_folder, unique_name
 from bestiary.plans.profile.build import FRAME_RULES, build_profile, count_types, in_generation, join_sources
-from bestiary.plans.profile.publish import PROFILE_LABELS, PROFILE_TABLE, replace_profile
-from bestiary.schemas import ASSET_DEPS, ASSET_RUNS, ASSETS
-from bestiary.sinks.catalog import Labels, Namespace
+from bestiary.plans.profile.publish import (
+    PROFILE_LABELS,
+    PROFILE_TABLE,
+    describe_column_changes,
+    of_generation,
+    replace_profile,
+)
+from bestiary.schemas import CREATURES, REFRESH_SOURCES, DeclaredTable
+from bestiary.session import concurrently
+from bestiary.sinks.catalog import Namespace
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.tables import read_refresh_sources
+from bestiary.sources.tables import conform, read_joinable_parts
 
-# The steps in order. Each reads all that come before it.
-STEPS = {
-    "selected": Labels("The joined source rows of the generation."),
-    "type_counts": Labels("The number of selected rows of each primary type."),
-    "published": PROFILE_LABELS,
-}
-
-_LOG_COLUMNS = """hour string, step string, status string, started_at timestamp_ntz, finished_at timestamp_ntz,
-    row_count bigint, column_schema array<struct<column_name: string, dtype: string>>, error_text string"""
+# The columns and the number of rows of each step that an attempt has built.
+Built = dict[str, tuple[StructType, int]]
 
 
 def hourly_refresh(
@@ -41,7 +46,9 @@ def hourly_refresh(
 ) -> DataFrame:
     """Refresh the profile for an hour, by default the current one. This is what a scheduler calls.
 
-    A stopped run resumes after its last finished step, and a finished hour is not run again.
+    A stopped run resumes after its last stored step, and a finished hour is not run again. Each step's columns are
+    compared with those of its last build, and the verdict, "pass" or "warn", is logged. Only a change to a column
+    that the metrics need stops the refresh.
     """
     return HourlyRun(source, SharedPath(spark, target), hour, generation).published(namespace)
 
@@ -49,100 +56,142 @@ def hourly_refresh(
 def hourly_refresh_with_restart(
     spark: SparkSession, source: str, target: str | None = None, hour: str | None = None
 ) -> DataFrame:
-    """Rehearse a recovery: stop a refresh after its first step, restart it, and return what it publishes."""
+    """Rehearse a recovery: stop a refresh once its rows are stored, restart it, and return what it publishes."""
     stopped = HourlyRun(source, output_folder(spark, target), hour)
-    stopped.selected()
+    stopped.filtered()
     published = hourly_refresh(spark, source, stopped.folder.uri, stopped.hour)
     return published.select("id", "name", *FRAME_RULES.metrics)
 
 
-def read_step_log(spark: SparkSession, source: str) -> DataFrame:
-    """Status, row count and columns of every step attempted by the hourly refreshes in a folder."""
-    return spark.read.schema(_LOG_COLUMNS).json(f"{source}/runs/*/log/*.json")
-
-
-def publish_step_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the steps of a folder's hourly refreshes as the three tables that the monitoring jobs read."""
-    assets = [
-        (number, str(source), step, "table", labels.owner_team, labels.domain, labels.pii_tag, labels.description)
-        for number, (step, labels) in enumerate(STEPS.items())
-    ]
-    reads = [(number, earlier) for number in range(len(STEPS)) for earlier in range(number)]
-    attempts = read_step_log(spark, source).selectExpr(
-        f"timestampdiff(MICROSECOND, {EPOCH_SQL}, finished_at) AS event_id",
-        f"timestampdiff(HOUR, {EPOCH_SQL}, cast(hour AS timestamp_ntz)) AS run_id",
-        f"array_position({sql_array(STEPS)}, step) - 1 AS asset_id",
-        "* EXCEPT (hour, step)",
-    )
-    folder = output_folder(spark, target)
-    VersionedTable(folder / ASSETS.name).replace(literal_rows(spark, assets, ASSETS.schema))
-    VersionedTable(folder / ASSET_DEPS.name).replace(literal_rows(spark, reads, ASSET_DEPS.schema))
-    return VersionedTable(folder / ASSET_RUNS.name).replace(attempts)
-
-
 class HourlyRun:
-    """One hour's refresh. Each step returns its stored result, and builds it only if there is none."""
+    """One hour's refresh, from a source location or from the three tables themselves.
+
+    Each stored step returns its result, and builds it only if there is none.
+    """
 
-    def __init__(self, source: str, folder: SharedPath, hour: str | None = None, generation: int = 1) -> None:
+    def __init__(
+        self, source: str | list[DataFrame], folder: SharedPath, hour: str | None = None, generation: int = 1
+    ) -> None:
         self.source = source
         self.folder = folder
         self.hour = utc_hour(hour)
         self.generation = generation
-        self.run_folder = folder / "runs" / self.hour
+        self.run_folder = self._folder_of(self.hour)
+        self._filtered = VersionedTable(self.run_folder / "filtered")
 
-    def selected(self) -> DataFrame:
+    def filtered(self) -> DataFrame:
         """The joined rows of the generation. This is the only step that reads the sources."""
 
-        def build() -> DataFrame:
-            sources = read_refresh_sources(self.folder.spark, self.source, keep_extra=True)
-            return join_sources(sources, in_generation(self.generation))
-
-        return self._stored("selected", build)
+        def build() -> Built:
+            spark, read_at = self.folder.spark, time.time()
+            parts = [self.source] if isinstance(self.source, list) else read_joinable_parts(spark, self.source)
+            parts = [list(map(_with_metric_inputs, part, REFRESH_SOURCES)) for part in parts]
+            rows = stack(join_sources(part, in_generation(self.generation)) for part in parts)
+            sources = dict(zip(("base", "battle", "repro"), map(stack, zip(*parts, strict=True)), strict=True))
+            _, counts = concurrently(
+                spark, lambda: self._filtered.replace(rows, read_at=read_at), lambda: count_joined(sources, "id")
+            )
+            return {
+                **{name: (source.schema, counts[name]) for name, source in sources.items()},
+                **dict.fromkeys(("joined", "renamed"), (rows.schema, counts["joined"])),
+                "filtered": (rows.schema, self._filtered.current().row_count),
+            }
+
+        if not self._filtered.exists():
+            self._attempt("filtered", build)
+        return self._filtered.read()
 
     def type_counts(self) -> DataFrame:
-        selected = self.selected()
-        return self._stored("type_counts", lambda: count_types(selected))
+        """The number of filtered rows of each primary type, from which each row gets its ``type_count``."""
+        rows, table = self.filtered(), VersionedTable(self.run_folder / "type_counts")
 
-    def published(self, namespace: str | None = None) -> DataFrame:
-        """The profile table. An hour that finishes after a later one leaves the later one's rows in place."""
-        table, catalog = VersionedTable(self.folder / PROFILE_TABLE), Namespace(self.folder, namespace)
-        if table.note("hour", "") >= self.hour:
-            # The run may have stopped between writing the table and telling the catalog.
-            version = table.current()
-            return catalog.attach(PROFILE_TABLE, table.location(version.parts[0]), version.schema, PROFILE_LABELS)
-        selected, type_counts = self.selected(), self.type_counts()
+        def build() -> Built:
+            columns = [rows.schema["id"], table.replace(count_types(rows)).schema["type_count"]]
+            return {"type_count": (StructType(columns), self._filtered.current().row_count)}
 
-        def publish() -> DataFrame:
-            profile = build_profile(selected, FRAME_RULES, type_counts=type_counts)
-            return replace_profile(catalog, profile, hour=self.hour)
-
-        self._attempt("published", table, publish)
+        if not table.exists():
+            self._attempt("type_count", build)
         return table.read()
 
-    def _stored(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = VersionedTable(self.run_folder / step)
-        if not table.exists():
-            self._attempt(step, table, lambda: table.replace(build()))
+    def published(self, namespace: str | None = None) -> DataFrame:
+        """The generation's profile. Rows of a later hour, or from sources that were read later, stay in place."""
+        name, marker = of_generation(PROFILE_TABLE, self.generation), self.run_folder / "finished"
+        table, catalog = VersionedTable(self.folder / name), Namespace(self.folder, namespace)
+
+        def build() -> Built:
+            profile = build_profile(self.filtered(), FRAME_RULES, type_counts=self.type_counts())
+            replace_profile(catalog, profile, self.generation, self._filtered.note("read_at"), self.hour)
+            steps = {metric: ["id", metric] for metric in ("base_stats", "egg_hatch_time", "bmi")}
+            steps |= {"bmi_rank": ["id", "bmi", "bmi_rank"], "profile": profile.columns}
+            return {step: (project(profile, names).schema, table.current().row_count) for step, names in steps.items()}
+
+        is_stale = table.note("read_at", 0) > self._filtered.note("read_at", math.inf)
+        if marker.exists() or table.note("hour", "") >= self.hour or is_stale:
+            # The run may have stopped between writing the table and telling the catalog.
+            catalog.register(name, table, PROFILE_LABELS)
+        else:
+            self.type_counts()
+            self._attempt("profile", build)
+        if not marker.exists():
+            marker.create_text(_now())
         return table.read()
 
-    def _attempt(self, step: str, table: VersionedTable, write: Callable[[], DataFrame]) -> None:
-        """Run ``write``, and log how it went and what ``table`` holds afterwards."""
-        entry = {"hour": self.hour, "step": step, "status": "failure", "started_at": _now()}
+    def _folder_of(self, hour: str) -> SharedPath:
+        return self.folder / "runs" / hour / f"generation_{self.generation:d}"
+
+    def _attempt(self, step: str, build: Callable[[], Built]) -> None:
+        """Run ``build``, and log its failure or else each step that it has built."""
+        run = {"hour": self.hour, "generation": self.generation, "started_at": _now()}
+        outcomes = [{"step": step, "status": "failure"}]
         try:
-            columns = [{"column_name": name, "dtype": kind} for name, kind in write().dtypes]
-            entry.update(status="success", row_count=table.current().row_count, column_schema=columns)
+            built = build()
+            before = self._last_schemas(list(built))
+            outcomes = [_judged(name, *figures, before.get(name)) for name, figures in built.items()]
         except Exception as error:
-            entry.update(error_text=str(error))
+            outcomes[0]["error_text"] = str(error)
             raise
         finally:
-            entry.update(finished_at=_now())
-            (self.run_folder / "log" / f"{unique_name(step)}.json").create_text(json.dumps(entry))
+            run["finished_at"] = _now()
+            lines = "\n".join(json.dumps(run | outcome) for outcome in outcomes)
+            (self.run_folder / "log" / f"{unique_name(step)}.json").create_text(lines)
+
+    def _last_schemas(self, steps: Sequence[str]) -> dict[str, StructType]:
+        """The columns that the steps of one attempt had in the latest earlier hour that built them."""
+        runs = self.folder / "runs"
+        earlier = [hour for hour in (runs.names() if runs.exists() else []) if hour < self.hour]
+        for log in filter(SharedPath.exists, (self._folder_of(hour) / "log" for hour in reversed(earlier))):
+            texts = [(log / name).read_text() for name in log.names() if name.endswith(".json")]
+            entries = [json.loads(line) for text in texts for line in text.splitlines()]
+            if built := [entry for entry in entries if entry["step"] in steps and entry["status"] == "success"]:
+                return {entry["step"]: StructType.fromJson(entry["schema"]) for entry in built}
+        return {}
 
 
 def utc_hour(moment: str | None) -> str:
     """The UTC hour of an ISO 8601 time, so that the hour that repeats when clocks go back is two runs."""
-    time = datetime.fromisoformat(moment or _now())
-    return (time.astimezone(UTC) if time.tzinfo else time).strftime("%Y-%m-%dT%H")
+    instant = datetime.fromisoformat(moment or _now())
+    return (instant.astimezone(UTC) if instant.tzinfo else instant).strftime("%Y-%m-%dT%H")
+
+
+def _with_metric_inputs(rows: DataFrame, table: DeclaredTable) -> DataFrame:
+    """A source with whatever columns it has, in the wide table's order. Only the metrics' inputs are checked."""
+    needed = table.narrowed(name for name in table.columns if name in ("id", *METRIC_INPUTS))
+    names = with_plain_names(rows).columns
+    ordered = [name for name in dict.fromkeys([*CREATURES.columns, *names]) if name in names]
+    return project(conform(rows, needed, keep_extra=True), ordered)
+
+
+def _judged(step: str, schema: StructType, row_count: int, before: StructType | None) -> dict:
+    changes = describe_column_changes(before, schema) if before else []
+    return {
+        "step": step,
+        "status": "success",
+        "row_count": row_count,
+        "schema": schema.jsonValue(),
+        "column_schema": [{"column_name": field.name, "dtype": recorded_dtype(field.dataType)} for field in schema],
+        "verdict": "warn" if changes else "pass",
+        "column_changes": changes,
+    }
 
 
 def _now() -> str:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from bestiary.functions.metrics import MEASURES, bmi, egg_hatch_time, exact_bmi, row_metrics
 from bestiary.operators.joins import with_group_size
 from bestiary.operators.ranking import with_ordinal_rank, with_shared_rank
-from bestiary.plans.profile.build import FRAME_RULES, join_sources
+from bestiary.plans.profile.build import FRAME_RULES, read_joined_sources
 from bestiary.schemas import BASE, BATTLE, CREATURES, REPRO
-from bestiary.sources.tables import read_refresh_sources, read_table
+from bestiary.sources.tables import read_table
 
 
 def join_three_sources(spark: SparkSession, source: str) -> DataFrame:
@@ -17,7 +17,7 @@ def join_three_sources(spark: SparkSession, source: str) -> DataFrame:
     An id that is null or that a source lacks gives no row, and one that repeats gives every combination of its
     rows.
     """
-    return join_sources(read_refresh_sources(spark, source, keep_extra=True))
+    return read_joined_sources(spark, source)
 
 
 def row_metrics_all_creatures(spark: SparkSession, source: str) -> DataFrame:

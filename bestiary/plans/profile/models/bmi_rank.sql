@@ -1,37 +1,39 @@
 -- Each creature's rank by BMI, highest first. Ties share a rank, and creatures without a BMI rank first.
--- A plain ranking window would sort every row in one task. Instead, distinct measures are ranked inside
--- narrow logarithmic bands of BMI and shifted by the rows in higher bands. The column types keep a BMI below
--- 10^13, so the one window without a partition sums up at most 62,000 bands.
+-- A plain ranking window would sort every row in one task. Instead, distinct BMIs are ranked inside narrow
+-- logarithmic bands and shifted by the rows in higher bands. The column types keep a BMI below 10^13, so the one
+-- window without a partition sums up at most 62,000 bands. The rows of a very common BMI are salted.
 WITH tally AS (
-    SELECT
-        weight_kilograms,
-        height_meters,
-        count(*) AS creatures,
-        try_divide(weight_kilograms, height_meters * height_meters) AS quotient
-    FROM ${filtered}
-    GROUP BY weight_kilograms, height_meters
-),
-banded AS (
-    SELECT *, ${exact_bmi} AS exact_bmi, floor(1024 * signum(quotient) * log1p(abs(quotient))) AS band
-    FROM tally
+    SELECT bmi, exact_bmi, count(*) AS creatures, floor(1024 * signum(bmi) * log1p(abs(bmi))) AS band
+    FROM ${creatures}
+    GROUP BY bmi, exact_bmi
 ),
 bands AS (
     SELECT band, sum(sum(creatures)) OVER (ORDER BY band DESC NULLS FIRST) - sum(creatures) AS in_higher_bands
-    FROM banded
+    FROM tally
     GROUP BY band
 ),
+salting AS (
+    SELECT bmi AS common_bmi, least(ceil(sum(creatures) / ${hot_key_rows}), ${most_hot_keys}) AS salts
+    FROM tally
+    WHERE creatures > ${hot_key_rows}
+    GROUP BY bmi
+    ORDER BY sum(creatures) DESC, bmi
+    LIMIT ${most_hot_keys}
+),
 ranks AS (
-    SELECT
-        weight_kilograms,
-        height_meters,
-        ${bmi_value} AS bmi,
+    SELECT /*+ BROADCAST(bands, salting) */
+        bmi,
+        exact_bmi,
         1 + in_higher_bands
-            + sum(creatures) OVER (PARTITION BY banded.band ORDER BY exact_bmi DESC)
-            - sum(creatures) OVER (PARTITION BY banded.band ORDER BY exact_bmi DESC RANGE CURRENT ROW)
-            AS bmi_rank
-    FROM banded
-    JOIN bands ON banded.band <=> bands.band
+            + sum(creatures) OVER (PARTITION BY tally.band ORDER BY bmi DESC, exact_bmi DESC ROWS UNBOUNDED PRECEDING)
+            - creatures AS bmi_rank,
+        sequence(0, coalesce(salts, 1) - 1) AS all_salts
+    FROM tally
+    JOIN bands ON tally.band <=> bands.band
+    LEFT JOIN salting ON common_bmi <=> bmi
 )
-SELECT creature.id, ranks.bmi, ranks.bmi_rank
-FROM ${filtered} AS creature
-JOIN ranks ON creature.weight_kilograms <=> ranks.weight_kilograms AND creature.height_meters <=> ranks.height_meters
+SELECT /*+ BROADCAST(salting) */ ${carried}, ranks.bmi_rank
+FROM (SELECT struct(*) AS creature, hash(id) + bigint(spark_partition_id()) AS draw FROM ${creatures})
+LEFT JOIN salting ON common_bmi <=> creature.bmi
+JOIN (SELECT *, explode(all_salts) AS salt FROM ranks) AS ranks
+    ON creature.bmi <=> ranks.bmi AND creature.exact_bmi <=> ranks.exact_bmi AND salt = pmod(draw, coalesce(salts, 1))

@@ -1,2 +1,2 @@
 -- Egg steps in hundreds, rounded up, for each creature.
-SELECT id, ${egg_hatch_time} AS egg_hatch_time FROM ${filtered}
+SELECT ${carried}, ${egg_hatch_time} AS egg_hatch_time FROM ${creatures} AS creature

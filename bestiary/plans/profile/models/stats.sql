@@ -1,2 +1,2 @@
 -- The sum of the six stats for each creature.
-SELECT id, ${base_stats} AS base_stats FROM ${filtered}
+SELECT ${carried}, ${base_stats} AS base_stats FROM ${creatures} AS creature

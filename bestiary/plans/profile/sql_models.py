@@ -1,10 +1,13 @@
 """The SQL refresh: ten catalog views that analysts can query, and the profile table built on them.
 
-Each view is a file in ``models/``. Its first line describes it, and ``${name}`` stands for another view, a
-source, or a shared expression.
+Each model is a file in ``models/``. Its first line describes it, and ``${name}`` stands for another view, a
+source, or a shared expression. A metric model adds its column to the ``${carried}`` columns of its
+``${creatures}``. As a view it carries the id. For the table, the same four texts are stacked and carry everything,
+so each row gets its own metrics: joining the views back on id would multiply the rows of repeated ids.
 """
 
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from importlib.resources import files
@@ -13,15 +16,16 @@ from string import Template
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import BASE_STATS_SQL, EXACT_BMI_SQL, HATCH_TIME_SQL, bmi_sql
+from bestiary.functions.metrics import BASE_STATS_SQL, HATCH_TIME_SQL, bmi_sql, exact_bmi_sql
 from bestiary.functions.sql import sql_name, sql_names
+from bestiary.operators.keys import count_joined
 from bestiary.operators.materialize import materialize
-from bestiary.operators.shape import literal_rows, plain_name, stack, with_plain_names
-from bestiary.operators.skew import find_hot_keys
+from bestiary.operators.shape import literal_rows, plain_name, with_plain_names
+from bestiary.operators.skew import find_hot_keys, hot_keys_sql, is_hot_sql, most_hot_keys
 from bestiary.paths import output_folder
-from bestiary.plans.profile.build import SQL_RULES, build_profile, in_generation, join_sources
+from bestiary.plans.profile.build import SQL_RULES
 from bestiary.schemas import REFRESH_SOURCES, DeclaredTable
-from bestiary.session import SPLIT_SKEWED_JOINS, concurrently, session_settings
+from bestiary.session import concurrently, hot_key_rows, shuffle_partitions
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import catalog_name, read_unchecked, stored_names, table_files
@@ -32,7 +36,8 @@ VIEWS = tuple(view for layer in LAYERS for view in layer)
 TABLE = "profile"
 METADATA_TABLE = "model_metadata"
 
-_TABLE_LABELS = Labels("Creatures of one generation with BMI, shared BMI rank, hatch time and stat total.", pii=True)
+_METRICS = LAYERS[-1]
+_WITH_PERSONAL_DATA = ("bmi", "bmi_rank", TABLE)
 _METADATA_COLUMNS = (
     "model_name string, ordinal int, column_name string, data_type string, materialized string, row_count bigint"
 )
@@ -47,8 +52,7 @@ def publish_sql_profile(
     count. Every model's columns and the table's row count are recorded with the build.
     """
     catalog = Namespace(output_folder(spark, target), namespace)
-    build_views(catalog, source, generation)
-    profile = _build_table(catalog, generation)
+    profile = SqlModels(catalog).build(source, generation)
     _record_build(catalog, view_counts={})
     return profile
 
@@ -58,54 +62,89 @@ def model_build_metadata(
 ) -> DataFrame:
     """Run the SQL refresh, then record and return what was built: one row for each column of each model.
 
-    Unlike a plain refresh this also counts the rows of every view, which takes a second pass over the sources.
+    Unlike a plain refresh this also counts the rows of every view, from a second pass over just the sources' ids.
     """
     catalog = Namespace(output_folder(spark, target), namespace)
-    build_views(catalog, source, generation)
-    # Counting in one query lets the views share the shuffles that they have in common.
-    counts = stack(catalog.read(view).select(F.lit(view).alias("view"), F.count("*")) for view in VIEWS)
-    with session_settings(spark, SPLIT_SKEWED_JOINS):
-        _, view_counts = concurrently(spark, partial(_build_table, catalog, generation), counts.collect)
-    return _record_build(catalog, dict(view_counts)).drop("build_id", "built_at")
-
-
-def build_views(catalog: Namespace, source: str, generation: int = 1) -> None:
-    """Create or replace the ten views over the three sources."""
-    names = {
-        **{view: catalog.qualified(view) for view in VIEWS},
-        "generation": f"{generation:d}",
-        "bmi_value": bmi_sql(),
-        "exact_bmi": EXACT_BMI_SQL,
-        "egg_hatch_time": HATCH_TIME_SQL,
-        "base_stats": BASE_STATS_SQL,
-    }
-    sources = concurrently(catalog.spark, *(partial(_resolve, catalog, source, table) for table in REFRESH_SOURCES))
-    spellings = {}
-    for table, (name, columns) in zip(REFRESH_SOURCES, sources, strict=True):
-        names |= {table.name: name, f"{table.name}_columns": sql_names(columns)}
-        spellings |= {plain_name(column): sql_name(column) for column in columns}
-    names["plain_columns"] = ", ".join(f"{spelling} AS {plain}" for plain, spelling in spellings.items())
-
-    def publish(view: str) -> None:
-        heading, query = (files(__package__) / "models" / f"{view}.sql").read_text().split("\n", 1)
-        labels = Labels(heading.removeprefix("-- "), pii=view in ("bmi", "bmi_rank"))
-        catalog.publish_view(view, Template(query).substitute(names), labels)
-
-    for layer in LAYERS:
-        concurrently(catalog.spark, *(partial(publish, view) for view in layer))
-
-
-def _build_table(catalog: Namespace, generation: int) -> DataFrame:
-    """Replace the table by the filtered rows with the values of the four metric views.
-
-    Each row gets its own metrics, from one evaluation of the join. Joining those views back on id would
-    repeat that join for each of them, and multiply the rows of repeated ids.
-    """
-    filtered, staged = catalog.read("filtered"), [with_plain_names(catalog.read(view)) for view in LAYERS[0]]
-    if find_hot_keys([rows.where("id IS NOT NULL") for rows in staged], ["id"]):
-        # A view cannot know which ids to salt, so the same rows are then joined from the staging views.
-        filtered = join_sources(staged, in_generation(generation))
-    return catalog.publish_table(TABLE, build_profile(materialize(filtered), SQL_RULES), _TABLE_LABELS)
+    kept = SqlModels(catalog).build(source, generation).count()
+    counts = count_joined({view: with_plain_names(catalog.read(view)) for view in LAYERS[0]}, "id")
+    counts |= {"renamed": counts["joined"], **dict.fromkeys(["filtered", *_METRICS], kept)}
+    return _record_build(catalog, counts).drop("build_id", "built_at")
+
+
+class SqlModels:
+    """The eleven models in a namespace. ``edits`` are texts that take the place of some models' files."""
+
+    def __init__(self, catalog: Namespace, edits: Mapping[str, str] | None = None) -> None:
+        self.catalog, self.spark = catalog, catalog.spark
+        self._texts = {name: (files(__package__) / "models" / f"{name}.sql").read_text() for name in (*VIEWS, TABLE)}
+        self._headings = {name: text.split("\n")[0].removeprefix("-- ") for name, text in self._texts.items()}
+        if unknown := set(edits or {}) - set(self._texts):
+            raise ValueError(f"there are no models {sorted(unknown)}")
+        self._texts |= edits or {}
+        self._names = {
+            **{view: catalog.qualified(view) for view in VIEWS},
+            "bmi_value": bmi_sql(),
+            "exact_bmi": exact_bmi_sql(),
+            "egg_hatch_time": HATCH_TIME_SQL,
+            "base_stats": BASE_STATS_SQL,
+            "partitions": shuffle_partitions(self.spark),
+            "hot_key_rows": hot_key_rows(self.spark),
+            "most_hot_keys": most_hot_keys(self.spark),
+        }
+
+    def build(self, source: str, generation: int) -> DataFrame:
+        """Create or replace the views and the table, and return the table."""
+        self._names |= {"generation": f"{generation:d}", **self._source_names(source)}
+        for layer in LAYERS[:-1]:
+            concurrently(self.spark, *(partial(self._publish_view, view) for view in layer))
+        metric_views = (partial(self._publish_view, view) for view in _METRICS)
+        return concurrently(self.spark, self._publish_table, *metric_views)[0]
+
+    def _source_names(self, source: str) -> dict[str, str]:
+        names, spellings = {}, {}
+        sources = concurrently(self.spark, *(partial(_resolve, self.catalog, source, each) for each in REFRESH_SOURCES))
+        for table, (name, columns) in zip(REFRESH_SOURCES, sources, strict=True):
+            names |= {table.name: name, f"{table.name}_columns": sql_names(columns)}
+            spellings |= {plain_name(column): sql_name(column) for column in columns}
+        names["plain_columns"] = ", ".join(f"{spelling} AS {plain}" for plain, spelling in spellings.items())
+        with_ids = [with_plain_names(self.spark.table(name)).where("id IS NOT NULL") for name, _ in sources]
+        hot_keys = find_hot_keys(with_ids, ["id"])
+        return names | {"hot_ids": f"({hot_keys_sql(hot_keys)})", "is_hot": is_hot_sql(["id"], hot_keys)}
+
+    def _publish_view(self, view: str) -> None:
+        creatures, carried = self.catalog.qualified("filtered"), "creature.id"
+        if view == "bmi_rank":
+            creatures, carried = self._with_metrics(creatures, ["bmi"]), "creature.id, creature.bmi"
+        query = self._query(view, creatures=creatures, carried=carried)
+        if view == "bmi":
+            query = f"SELECT * EXCEPT (exact_bmi) FROM {self._with_exact_bmi(query)}"
+        self.catalog.publish_view(view, query, self._labels(view))
+
+    def _publish_table(self) -> DataFrame:
+        """The ranking reads the filtered rows twice, so they are computed once beforehand."""
+        filtered = f"filtered_{uuid.uuid4().hex}"
+        materialize(self.catalog.read("filtered")).createTempView(filtered)
+        try:
+            rows = self.spark.sql(self._query(TABLE, creatures=self._with_metrics(filtered, _METRICS)))
+            return self.catalog.publish_table(TABLE, rows, self._labels(TABLE))
+        finally:
+            self.spark.catalog.dropTempView(filtered)
+
+    def _with_metrics(self, creatures: str, models: Sequence[str]) -> str:
+        for model in models:
+            query = self._query(model, creatures=creatures, carried="creature.*")
+            creatures = self._with_exact_bmi(query) if model == "bmi" else f"({query})"
+        return creatures
+
+    def _with_exact_bmi(self, query: str) -> str:
+        is_missing = "exact_bmi" not in self.spark.sql(query).columns
+        return f"(SELECT *, 0 AS exact_bmi FROM ({query}))" if is_missing else f"({query})"
+
+    def _query(self, model: str, **names: str) -> str:
+        return Template(self._texts[model] + "\n").substitute(self._names, **names)
+
+    def _labels(self, model: str) -> Labels:
+        return Labels(self._headings[model], pii=model in _WITH_PERSONAL_DATA)
 
 
 def _resolve(catalog: Namespace, source: str, table: DeclaredTable) -> tuple[str, list[str]]:

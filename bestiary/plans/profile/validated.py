@@ -13,6 +13,7 @@ from bestiary.paths import output_folder
 from bestiary.plans.profile.build import ProfileRules, build_profile
 from bestiary.schemas import REFRESH_SOURCES
 from bestiary.session import concurrently
+from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 
@@ -22,7 +23,7 @@ VALIDATED_RULES = ProfileRules(ties="ordinal", repeated_ids="error")
 
 
 def publish_validated_profile(
-    spark: SparkSession, source: str, target: str | None = None, generation: int = 1
+    spark: SparkSession, source: str, target: str | None = None, generation: int = 1, namespace: str | None = None
 ) -> DataFrame:
     """Publish the creatures whose sources are complete, agree and give a BMI; return a verdict for every id.
 
@@ -35,7 +36,8 @@ def publish_validated_profile(
 
     def publish() -> DataFrame:
         profile = build_profile(judged.where("verdict = 'published'").select("id", "creature.*"), VALIDATED_RULES)
-        return VersionedTable(folder / VALIDATED_TABLE).replace(profile)
+        labels = Labels("The profile of the creatures whose sources are complete and agree.", pii=True)
+        return Namespace(folder, namespace).publish_table(VALIDATED_TABLE, profile, labels)
 
     def quarantine() -> None:
         faults = judged.where("verdict NOT IN ('published', 'other_generation')").selectExpr("id", "verdict AS reason")

@@ -2,14 +2,17 @@ import pytest
 
 from bestiary.plans.monitoring.freshness import row_count_jumps
 from bestiary.plans.monitoring.lineage import rebuild_after_failure
-from bestiary.plans.profile.hourly import hourly_refresh, publish_step_log, read_step_log, utc_hour
-from bestiary.plans.profile.publish import PROFILE_TABLE
+from bestiary.plans.monitoring.schemas import ddl_from_schema
+from bestiary.plans.profile.hourly import HourlyRun, hourly_refresh, utc_hour
+from bestiary.plans.profile.publish import PROFILE_TABLE, publish_frame_profile
+from bestiary.plans.profile.step_log import STEPS, expired_steps, publish_step_log, read_step_log, step_check_report
+from bestiary.schemas import BASE, FULL_BATTLE, REPRO, SchemaError
 from bestiary.sinks.versioned import VersionedTable
-from tests.builders import add_creatures, creature
+from tests.builders import add_creatures, add_file, creature
 from tests.comparison import rows_of, stored
 from tests.faults import crash_before_commit
 
-NINE, TEN = "2025-10-26T09", "2025-10-26T10"
+NINE, TEN, ELEVEN = "2025-10-26T09", "2025-10-26T10", "2025-10-26T11"
 
 
 def test_a_restart_resumes_from_the_stored_steps_while_the_old_table_stays_readable(spark, inbox, target):
@@ -19,21 +22,22 @@ def test_a_restart_resumes_from_the_stored_steps_while_the_old_table_stays_reada
     with crash_before_commit(PROFILE_TABLE):
         hourly_refresh(spark, source, target.uri, TEN)
     assert rows_of(stored(target, PROFILE_TABLE), "id") == [(1,)]
+    assert rows_of(expired_steps(spark, target.uri), "hour") == [(NINE,)] * 2
 
     restarted = hourly_refresh(spark, str(inbox / "no sources here"), target.uri, TEN)
     assert rows_of(restarted, "id", "type_count", "bmi_rank") == [(1, 2, 1), (2, 2, 2)]
-    log = read_step_log(spark, target.uri).where(f"hour = '{TEN}'")
+    log = read_step_log(spark, target.uri).where(f"hour = '{TEN}' AND step IN ('filtered', 'type_count', 'profile')")
     assert rows_of(log.selectExpr("step", "status", "row_count", "array_size(column_schema)", "error_text")) == [
-        ("published", "failure", None, None, "simulated crash"),
-        ("published", "success", 2, 46, None),
-        ("selected", "success", 2, 41, None),
-        ("type_counts", "success", 1, 2, None),
+        ("filtered", "success", 2, 41, None),
+        ("profile", "failure", None, None, "simulated crash"),
+        ("profile", "success", 2, 46, None),
+        ("type_count", "success", 2, 2, None),
     ]
 
 
 def test_a_step_that_was_written_but_not_committed_is_done_again(spark, inbox, target):
     source = add_creatures(inbox, [creature(1)])
-    with crash_before_commit("selected"):
+    with crash_before_commit("filtered"):
         hourly_refresh(spark, source, target.uri, NINE)
     add_creatures(inbox, [creature(2)])
     assert rows_of(hourly_refresh(spark, source, target.uri, NINE), "id") == [(1,), (2,)]
@@ -43,24 +47,59 @@ def test_a_finished_or_overtaken_hour_changes_nothing_but_restores_the_name(spar
     source = add_creatures(inbox, [creature(1)])
     hourly_refresh(spark, source, target.uri, TEN, "hourly")
     add_creatures(inbox, [creature(2)])
-    spark.sql(f"DROP TABLE hourly.{PROFILE_TABLE}")
+    spark.sql(f"DROP VIEW hourly.{PROFILE_TABLE}")
     for hour in (TEN, NINE):
         assert rows_of(hourly_refresh(spark, source, target.uri, hour, "hourly"), "id") == [(1,)]
     assert VersionedTable(target / PROFILE_TABLE).current().number == 1
-    assert read_step_log(spark, target.uri).count() == 3
+    assert read_step_log(spark, target.uri).count() == len(STEPS)
     assert spark.table(f"hourly.{PROFILE_TABLE}").count() == 1
 
 
+def test_stored_steps_are_never_published_over_newer_rows(spark, inbox, target):
+    source = add_creatures(inbox, [creature(1)])
+    hourly_refresh(spark, source, target.uri, NINE)
+    HourlyRun(source, target, TEN).filtered()
+    publish_frame_profile(spark, add_creatures(inbox, [creature(2)]), target.uri)
+    for hour in (NINE, TEN):
+        assert rows_of(hourly_refresh(spark, source, target.uri, hour), "id") == [(1,), (2,)]
+
+
+def test_generations_of_one_hour_stay_apart(spark, inbox, target):
+    source = add_creatures(inbox, [creature(1), creature(2, gen=2)])
+    for generation in (1, 2, 1):
+        assert rows_of(hourly_refresh(spark, source, target.uri, NINE, generation=generation), "id") == [(generation,)]
+
+
+def test_each_step_gets_a_verdict_and_only_a_missing_input_stops_the_refresh(spark, inbox, target):
+    hourly_refresh(spark, add_creatures(inbox, [creature(1)]), target.uri, NINE, "drifting")
+    for table in (BASE, FULL_BATTLE, REPRO.narrowed(REPRO.columns[:-1])):
+        drifted = add_file(inbox / "drifted", table, [creature(2), creature(2), creature(None)])
+    hourly_refresh(spark.newSession(), drifted, target.uri, TEN, "drifting")
+
+    warned = step_check_report(spark, target.uri).where("NOT passed")
+    assert rows_of(warned, "hour_no", "step_name", "row_count", "added", "removed") == [
+        (2, "battle", 3, 1, 0),
+        *((2, step, 8, 1, 1) for step in ("filtered", "joined", "profile", "renamed")),
+        (2, "repro", 3, 0, 1),
+    ]
+    assert spark.table(f"drifting.{PROFILE_TABLE}").select("dark_weakness").count() == 8
+    for table in (BASE, FULL_BATTLE, REPRO.narrowed(["id"])):
+        broken = add_file(inbox / "broken", table, [creature(2)])
+    with pytest.raises(SchemaError, match="egg_steps"):
+        hourly_refresh(spark, broken, target.uri, ELEVEN)
+
+
 def test_the_monitoring_jobs_can_watch_the_refresh_itself(spark, inbox, target):
     source = add_creatures(inbox, [creature(1)])
     hourly_refresh(spark, source, target.uri, NINE)
-    add_creatures(inbox, [creature(2)])
+    add_file(inbox, BASE, [creature(2)])
     with crash_before_commit("type_counts"):
         hourly_refresh(spark, source, target.uri, TEN)
 
     assert publish_step_log(spark, target.uri, target.uri).select("run_id").distinct().count() == 2
-    assert rows_of(row_count_jumps(spark, target.uri), "asset_name", "count_ratio") == [("selected", 2.0)]
+    assert rows_of(row_count_jumps(spark, target.uri), "asset_name", "count_ratio") == [("base", 2.0)]
     assert rows_of(rebuild_after_failure(spark, target.uri), "wave", "has_failed") == [(1, True), (2, False)]
+    assert rows_of(ddl_from_schema(spark, target.uri), "variant_columns") == [(0,)] * len(STEPS)
 
 
 @pytest.mark.parametrize(

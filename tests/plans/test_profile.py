@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from bestiary.operators.keys import RepeatedKeyError
 from bestiary.plans.ingest.csv_load import REJECTS_TABLE
 from bestiary.plans.profile.build import FRAME_RULES, SQL_RULES, build_profile, in_generation, join_sources
+from bestiary.plans.profile.labelled import publish_labelled_tables
 from bestiary.plans.profile.parity import rejoin_metrics_by_id
 from bestiary.plans.profile.publish import (
     GENERATIONS_TABLE,
@@ -18,11 +19,11 @@ from bestiary.plans.profile.publish import (
     publish_sorted_by_id,
 )
 from bestiary.plans.profile.validated import QUARANTINE_TABLE, VALIDATED_TABLE, publish_validated_profile
-from bestiary.schemas import BASE, BATTLE, FULL_BATTLE, REPRO
+from bestiary.schemas import BASE, BATTLE, CHANGES, FULL_BATTLE, REPRO
 from bestiary.session import session_settings
 from bestiary.sinks.catalog import Namespace
-from bestiary.sources.tables import read_refresh_sources
-from tests.builders import add_creatures, add_file, creature, creatures_frame, sized
+from bestiary.sources.tables import read_joinable_parts
+from tests.builders import add_creatures, add_file, creature, creatures_frame, delete, sized
 from tests.comparison import assert_same_rows, plan_of, rows_of, stored
 
 
@@ -69,9 +70,13 @@ def test_moving_a_column_is_no_change():
 
 
 def test_later_refreshes_join_the_bucketed_sources_without_a_shuffle(spark, inbox, target):
-    bucketed_profile_refresh(spark, add_creatures(inbox, [creature(id) for id in range(50)]), target.uri, "bucketed")
+    source = add_creatures(inbox, [creature(id) for id in range(50)])
+    add_file(inbox, BASE, [creature(None), creature(7)] * 12_000)
+    assert bucketed_profile_refresh(spark, source, target.uri, "bucketed").count() == 12_050
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(join_sources(read_refresh_sources(spark, "catalog:bucketed"), in_generation(1)))
+        ordinary, spread = read_joinable_parts(spark, "catalog:bucketed")
+        plan = plan_of(join_sources(ordinary, in_generation(1)))
+    assert [rows.count() for rows in spread] == [24_001, 1, 1]
     assert plan.count("SortMergeJoin") == 2
     assert "Exchange" not in plan
     assert "EqualTo(gen,1)" in plan
@@ -114,3 +119,24 @@ def test_the_validated_profile_quarantines_source_rows_with_their_reason(spark,
     assert rows_of(stored(target, VALIDATED_TABLE), "name", "egg_cycles", "bmi_rank") == [("Creature 1", 20, 1)]
     quarantined = rows_of(stored(target, QUARANTINE_TABLE).groupBy("id", "reason").count())
     assert quarantined == [(None, "null_id", 3), (2, "conflict", 4), (3, "bad_measure", 3), (5, "incomplete", 1)]
+
+
+def test_all_profile_tables_are_read_by_name_with_their_labels(spark, inbox, target):
+    source = add_creatures(inbox, [creature(1), sized(2, "1.0", "0.00"), creature(3, gen=2)])
+    add_file(inbox, CHANGES, [delete(1, 2, 1)])
+    listed = publish_labelled_tables(spark, source, target.uri, "labelled")
+    assert rows_of(listed, "table_name", "row_count", "bmi_rows", "pii_tag") == [
+        ("bmi_ranking", 2, 2, "true"),
+        ("joined", 3, 0, "false"),
+        ("live_profile", 1, 1, "true"),
+        ("profile", 2, 2, "true"),
+        ("profile_by_generation", 3, 2, "true"),
+        ("validated_profile", 1, 1, "true"),
+    ]
+    assert set(rows_of(listed, "owner_team", "domain_tag")) == {("team:data", "catalogue")}
+
+    add_creatures(inbox, [creature(4), creature(5, gen=2)])
+    publish_all_generations(spark, source, target.uri, [2], "labelled")
+    publish_frame_profile(spark, source, target.uri, "labelled")
+    assert rows_of(spark.table(f"labelled.{GENERATIONS_TABLE}"), "gen", "id") == [(1, 1), (1, 2), (2, 3), (2, 5)]
+    assert rows_of(spark.table("labelled.profile"), "id") == [(1,), (2,), (4,)]

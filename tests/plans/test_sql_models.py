@@ -1,16 +1,22 @@
+import pytest
+
 from bestiary.operators.shape import rename
+from bestiary.plans.profile.preview import preview_model_edit
 from bestiary.plans.profile.sql_models import METADATA_TABLE, TABLE, VIEWS, model_build_metadata, publish_sql_profile
 from bestiary.schemas import HEADER_NAMES, REFRESH_SOURCES
+from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
-from tests.builders import add_creatures, creature, creatures_frame
-from tests.comparison import assert_same_rows, rows_of, stored
+from tests.builders import add_creatures, creature, creatures_frame, sized
+from tests.comparison import assert_same_rows, largest_task_share, rows_of, stored
 
 
 def test_the_metric_views_agree_with_the_table(spark, odd_source, target):
     profile = publish_sql_profile(spark, odd_source, target.uri, "marts")
     kinds = {table.name: table.tableType for table in spark.catalog.listTables("marts")}
-    assert [kinds[name] for name in (*VIEWS, TABLE)] == ["VIEW"] * 10 + ["EXTERNAL"]
+    assert [kinds[name] for name in VIEWS] == ["VIEW"] * 10
+    assert [kind for name, kind in kinds.items() if name.startswith(f"{TABLE}_")] == ["EXTERNAL"]
+    assert sorted(spark.table(f"marts.{TABLE}").inputFiles()) == sorted(stored(target, TABLE).inputFiles())
     for name in ("filtered", "bmi", "bmi_rank", "hatch", "stats"):
         view = spark.table(f"marts.{name}")
         assert_same_rows(view, profile.select(view.columns))
@@ -43,3 +49,29 @@ def test_each_build_replaces_the_table_and_keeps_its_own_metadata(spark, inbox,
     assert (counts["joined"], counts["filtered"], stored(target, TABLE).count()) == (3, 2, 2)
     builds = stored(target, METADATA_TABLE).where(f"model_name = '{TABLE}'").groupBy("build_id", "row_count").count()
     assert rows_of(builds, "row_count", "count") == [(1, 44), (2, 44)]
+
+
+def test_the_joined_view_spreads_exact_copies_of_an_id(spark, inbox, target):
+    source = add_creatures(inbox, [creature(1), *[creature(7, gen=2)] * 60])
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        counts = dict(rows_of(model_build_metadata(spark, source, target.uri, "skewed"), "model_name", "row_count"))
+    assert (counts["joined"], counts["bmi_rank"]) == (1 + 60**3, 1)
+    assert largest_task_share(spark.table("skewed.joined").select("id")) < 0.3
+
+
+@pytest.mark.parametrize(
+    ("edits", "changes"),
+    [
+        ({}, []),
+        (
+            {"bmi": "SELECT ${carried}, -double(weight_kilograms) AS bmi FROM ${creatures} AS creature"},
+            [(1, "bmi", 10, -10), (1, "bmi_rank", 28, 1), (2, "bmi", 20, -20), (2, "bmi_rank", 1, 2)],
+        ),
+        ({"filtered": "SELECT *, id AS extra FROM ${renamed}"}, [(1, "extra", None, 1), (2, "extra", None, 2)]),
+    ],
+)
+def test_an_edit_reaches_the_trial_table_also_with_a_hot_id(spark_at_scale, inbox, target, edits, changes):
+    source = add_creatures(inbox, [creature(1), *[sized(2, "20.0")] * 3])
+    assert rows_of(preview_model_edit(spark_at_scale, source, target.uri, edits=edits)) == changes
+    live = Namespace(target)
+    assert set(rows_of(live.read("bmi"))) == set(rows_of(live.read(TABLE), "id", "bmi")) == {(1, 10), (2, 20)}
