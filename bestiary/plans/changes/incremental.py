@@ -9,9 +9,12 @@ from bestiary.operators.latest import latest_per_key, newer_than
 from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.shape import project
 from bestiary.paths import output_folder
+from bestiary.plans.changes.feed import APPLIED_FILES, unapplied_changes
 from bestiary.plans.profile.build import ProfileRules, build_profile, in_generation
-from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
+from bestiary.plans.profile.publish import of_generation
+from bestiary.schemas import CHANGE_ORDER, CREATURES
 from bestiary.session import concurrently
+from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
@@ -19,18 +22,20 @@ from bestiary.sources.tables import read_table
 LIVE_PROFILE_TABLE = "live_profile"
 LEDGER_TABLE = "applied_changes"
 _RULES = ProfileRules()
+_LABELS = Labels("The profile of one generation, kept current from the change feed.", pii=True)
 
 
 def incremental_profile_refresh(
-    spark: SparkSession, source: str, target: str | None = None, generation: int = 1, received_since: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, generation: int = 1, namespace: str | None = None
 ) -> DataFrame:
     """Bring a generation's profile up to date from the feed. Only the first run reads the wide table.
 
     The stored rows are patched, then counted and ranked again, since one edit can move every rank. A ledger
     remembers each id's deciding change, also for ids outside the profile, so a late or repeated change does
-    nothing. ``received_since``, an ISO time, spares reading the part of the feed that earlier runs have seen.
+    nothing. It also notes the files of the feed that are applied, and a run reads only the others.
     """
-    folder = output_folder(spark, target) / f"generation_{generation:d}"
+    catalog = Namespace(output_folder(spark, target), namespace)
+    folder = catalog.folder / f"generation_{generation:d}"
     profile = VersionedTable(folder / LIVE_PROFILE_TABLE)
     ledger = UpsertTable(folder / LEDGER_TABLE, "id", CHANGE_ORDER)
 
@@ -40,17 +45,23 @@ def incremental_profile_refresh(
         release = read_table(spark, source, CREATURES).where(in_generation(generation))
         return profile.replace(build_profile(release, _RULES))
 
-    changes = read_table(spark, source, CHANGES)
-    if received_since:
-        changes = changes.where(F.col("received_at") >= F.lit(received_since).cast("timestamp_ntz"))
-    current, deciding = concurrently(spark, stored_profile, lambda: measure(_deciding(changes, ledger, generation)))
+    applied = ledger.note(APPLIED_FILES, [])
+    changes = unapplied_changes(spark, source, applied)
+    current, deciding, (new_files,) = concurrently(
+        spark,
+        stored_profile,
+        lambda: measure(_deciding(changes, ledger, generation)),
+        changes.agg(F.collect_set("file_id")).first,
+    )
 
     if deciding.count:
         untouched = lookup_join(project(current, CREATURES.columns), deciding.select("id"), ["id"], "anti")
         entering = deciding.rows.where("member IS NOT NULL").select("member.*")
         current = profile.replace(build_profile(materialize(untouched.unionByName(entering)), _RULES))
+    if new_files:
         # The ledger goes last, so that after a crash the same changes are applied again.
-        ledger.upsert(deciding.rows.drop("member"))
+        ledger.upsert(deciding.rows.drop("member"), **{APPLIED_FILES: applied + new_files})
+    catalog.register(of_generation(LIVE_PROFILE_TABLE, generation), profile, _LABELS)
     return current.select("id", "name", "type_1", *_RULES.metrics)
 
 
@@ -63,4 +74,7 @@ def _deciding(changes: DataFrame, ledger: UpsertTable, generation: int) -> DataF
     member = F.when(~F.col("is_delete") & in_generation(generation), values)
     keyed = changes.where("id IS NOT NULL").select("id", *CHANGE_ORDER, member.alias("member"))
     latest = latest_per_key(keyed, ["id"], CHANGE_ORDER)
-    return newer_than(latest, ledger.read(), "id", CHANGE_ORDER) if ledger.exists() else latest
+    if not ledger.exists():
+        return latest
+    arrived = measure(latest)
+    return newer_than(arrived.rows, ledger.rows_of(arrived.select("id")), "id", CHANGE_ORDER)

@@ -1,11 +1,14 @@
 """Applying the change feed to a stored copy of the wide table."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.times import EPOCH_SQL
 from bestiary.paths import output_folder
-from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES
+from bestiary.plans.changes.feed import APPLIED_FILES, in_files_sql, unapplied_changes
+from bestiary.schemas import CHANGE_ORDER, CREATURES
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sources.tables import read_table
 
@@ -21,19 +24,21 @@ _POSITION = f"array({_ARRIVAL_MICROS}, change_id)"
 def upsert_creature_changes(spark: SparkSession, source: str, target: str | None = None, batches: int = 2) -> DataFrame:
     """Apply the changes that haven't been applied yet, in ``batches`` of similar size in order of arrival.
 
-    Each id's latest change decides, whichever batch brings it. A batch and the feed position that it
-    reaches are stored in one step, and the next run resumes there, so the feed has to grow in the order of
-    ``received_at``. Untouched rows have no ``change_id``.
+    Each id's latest change decides, whichever batch brings it. A batch is stored in one step with how far it has
+    come in the files that it is from, and the last batch notes those files as applied. The next run resumes there,
+    and takes every new file in full. Untouched rows have no ``change_id``.
     """
     table = UpsertTable(output_folder(spark, target) / CURRENT_TABLE, "id", CHANGE_ORDER)
     if not table.exists():
         table.start_from(as_unchanged(read_table(spark, source, CREATURES)))
 
-    feed = read_table(spark, source, CHANGES).where("id IS NOT NULL")
-    start = table.note("applied_through")
-    for end in _batch_ends(_between(feed, start, None), batches):
-        table.upsert(_between(feed, start, end), applied_through=end)
-        start = end
+    applied, feed = table.note(APPLIED_FILES, []), _pending(table, spark, source)
+    files, ends = _plan_batches(feed, batches)
+    for start, end in pairwise([None, *ends]):
+        progress = {"begun_files": files, "applied_through": end, APPLIED_FILES: applied}
+        if end == ends[-1]:
+            progress = {APPLIED_FILES: sorted({*applied, *files})}
+        table.upsert(_between(feed, start, end).where("id IS NOT NULL AND NOT is_done"), **progress)
     return table.read().where("NOT is_delete").selectExpr(*CREATURES.columns, "change_id")
 
 
@@ -44,6 +49,14 @@ def as_unchanged(creatures: DataFrame) -> DataFrame:
     )
 
 
+def _pending(table: UpsertTable, spark: SparkSession, source: str) -> DataFrame:
+    feed = unapplied_changes(spark, source, table.note(APPLIED_FILES, []))
+    is_done = "false"
+    if reached := table.note("applied_through"):
+        is_done = f"{in_files_sql(table.note('begun_files', []))} AND {_POSITION} <= {_position_sql(reached)}"
+    return feed.withColumn("is_done", F.expr(is_done))
+
+
 def _between(feed: DataFrame, after: Position | None, through: Position | None) -> DataFrame:
     """A stretch of the feed. The tests of ``received_at`` add nothing, but they reach the Parquet scan."""
     if after:
@@ -61,11 +74,12 @@ def _position_sql(position: Position) -> str:
     return f"array({position[0]}L, {position[1]}L)"
 
 
-def _batch_ends(pending: DataFrame, batches: int) -> list[Position]:
-    """The position at which each batch ends; none if nothing is pending."""
+def _plan_batches(pending: DataFrame, batches: int) -> tuple[list[int], list[Position]]:
+    """The files to be applied, and the position at which each batch ends; none if nothing is pending."""
     levels = [number / batches for number in range(1, batches + 1)]
-    cuts, last = pending.agg(F.percentile_approx(F.expr(_ARRIVAL_MICROS), levels), F.max(F.expr(_POSITION))).first()
+    arrivals = F.percentile_approx(F.expr(f"if(is_done, NULL, {_ARRIVAL_MICROS})"), levels)
+    files, cuts, last = pending.agg(F.collect_set("file_id"), arrivals, F.max(F.expr(_POSITION))).first()
     if last is None:
-        return []
+        return [], []
     last_arrival, last_change_id = last
-    return [[arrival, last_change_id] for arrival in sorted({*cuts[:-1], last_arrival})]
+    return files, [[arrival, last_change_id] for arrival in sorted({*(cuts or [])[:-1], last_arrival})]

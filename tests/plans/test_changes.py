@@ -1,3 +1,5 @@
+import os
+import shutil
 from datetime import date
 
 import pytest
@@ -8,7 +10,9 @@ from bestiary.plans.changes.history import HISTORY_TABLE, creature_version_histo
 from bestiary.plans.changes.incremental import LEDGER_TABLE, LIVE_PROFILE_TABLE, incremental_profile_refresh
 from bestiary.plans.changes.upsert import CURRENT_TABLE, upsert_creature_changes
 from bestiary.schemas import CHANGES, CREATURES
+from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
+from bestiary.sources.tables import read_table
 from tests.builders import add_file, creature, delete, edit, hours_in, sized
 from tests.comparison import assert_same_rows, rows_of, run_sql, stored
 from tests.faults import crash_before_commit
@@ -51,10 +55,30 @@ def test_an_incremental_refresh_recovers_from_a_crash_and_repeats_nothing(spark,
     assert incremental_profile_refresh(spark, source, target.uri).inputFiles() == profile.inputFiles()
 
 
-def test_an_incremental_refresh_can_skip_the_start_of_the_feed(spark, inbox):
+@pytest.mark.parametrize("job", [upsert_creature_changes, incremental_profile_refresh])
+def test_a_file_that_lands_late_counts_and_applied_files_are_not_opened_again(spark, inbox, target, job):
     add_file(inbox, CREATURES, [])
-    source = add_file(inbox, CHANGES, [edit(1, creature(1), 1), edit(2, creature(2), 1, received=2)])
-    assert rows_of(incremental_profile_refresh(spark, source, received_since=hours_in(2).isoformat()), "id") == [(2,)]
+    source = add_file(inbox, CHANGES, [edit(2, creature(2), 5)])
+    job(spark, source, target.uri)
+    # The applied file is corrupted on purpose, keeping its size and time.
+    applied = inbox / f"{CHANGES.name}.parquet" / "part-000.parquet"
+    before = applied.stat()
+    applied.write_bytes(bytes(before.st_size))
+    os.utime(applied, ns=(before.st_atime_ns, before.st_mtime_ns))
+    late = add_file(inbox / "late", CHANGES, [edit(1, creature(1), 1)])
+    shutil.copy(f"{late}/{CHANGES.name}.parquet/part-000.parquet", applied.with_name("late.parquet"))
+    assert rows_of(job(spark, source, target.uri), "id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("job", [upsert_creature_changes, incremental_profile_refresh])
+def test_a_feed_in_the_catalog_is_followed_when_it_is_replaced(spark, inbox, target, job):
+    catalog = Namespace(target / "raw")
+    catalog.publish_table(CREATURES.name, read_table(spark, add_file(inbox, CREATURES, []), CREATURES), Labels("Wide."))
+    for id in (2, 1):
+        feed = read_table(spark, add_file(inbox / str(id), CHANGES, [edit(id, creature(id), id)]), CHANGES)
+        catalog.publish_table(CHANGES.name, feed, Labels("Edits."))
+        current = job(spark, f"catalog:{catalog.name}", target.uri)
+    assert rows_of(current, "id") == [(1,), (2,)]
 
 
 def test_the_history_keeps_all_columns_and_ends_a_version_at_a_delete(spark, inbox, target):
