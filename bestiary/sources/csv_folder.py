@@ -1,10 +1,14 @@
 """Reading a folder of CSV files as records, in parallel even when one file holds most of them.
 
 Spark's ``multiLine`` reader gives each file to one task, and lets one stray quote swallow the records after
-it. Here files are split and read as lines. Lines are joined only where one leaves a quoted field open and a
-later one closes it soundly, so a record that was cut off costs no other record.
+it. Here files are split and read as lines. Lines are joined only where one leaves a quoted field open, a later
+one closes it soundly, and together they have a whole record's number of fields. So neither a record that was cut
+off nor two stray quotes cost any other record.
 """
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +16,18 @@ from bestiary.functions.csv_fields import FIELD, QUOTED_TEXT, SOUND_RECORD, matc
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.ordered import restart_per_group, scan_tally, sum_before
-from bestiary.schemas import CSV_RECORDS
+from bestiary.paths import SharedPath
+from bestiary.schemas import CREATURES, CSV_RECORDS
 from bestiary.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 CSV_PREFIX = "csv:"
-CSV_FILES = "*.{csv,CSV}{,.gz,.bz2}"
+CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
+
+_CSV_NAME = re.compile(r".*\.(?i:csv)(\.gz|\.bz2)?", re.DOTALL)
+# Spark's readers pass over these files and folders, even when they are named outright.
+_HIDDEN = re.compile(r"(\A|/)(\.|_[^=/]*(/|\Z))")
 
 _ENDS_INSIDE_QUOTES = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
 _FROM_INSIDE_QUOTES = """'"' || line"""
@@ -27,19 +38,33 @@ _CLOSES = matches_sql(_FROM_INSIDE_QUOTES, rf"{SOUND_RECORD}\r?")
 
 
 def read_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """The records of ``csv:<folder>``, or those of the table of records at any other source location."""
-    if str(source).startswith(CSV_PREFIX):
-        return read_csv_files(spark, source.removeprefix(CSV_PREFIX))
-    return read_table(spark, source, CSV_RECORDS)
+    """The records of ``csv:<folder>``, or those of the table of records at any other source location.
+
+    A folder is refused if it has a CSV file that cannot be read, and its other files are reported.
+    """
+    if not str(source).startswith(CSV_PREFIX):
+        return read_table(spark, source, CSV_RECORDS)
+    folder = SharedPath(spark, source.removeprefix(CSV_PREFIX))
+    if hidden := list(filter(_CSV_NAME.fullmatch, report_unread_files(folder))):
+        raise ValueError(f"Spark cannot read names that begin with _ or a dot: rename {hidden} in {folder}")
+    return read_csv_files(folder)
+
 
+def report_unread_files(folder: SharedPath) -> list[str]:
+    """Warn of the files below a folder that aren't read, other than checksums and markers, and return them."""
+    names = [name for name in folder.files() if not name.endswith((".crc", "_SUCCESS"))] if folder.is_folder() else []
+    if unread := [name for name in names if _HIDDEN.search(name) or not _CSV_NAME.fullmatch(name)]:
+        logger.warning("these files in %s are not read: %s", folder, ", ".join(unread))
+    return unread
 
-def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per record of a folder or list of CSV files.
 
-    ``record_no`` is the line on which the record begins. Record ids follow the files' modification times,
-    then their names.
+def read_csv_files(folder: SharedPath, paths: list[str] | None = None) -> DataFrame:
+    """One row per record of the CSV files at any depth below a folder, or of those with the given ``paths``.
+
+    ``file_name`` is the path from the folder on, and ``record_no`` the line on which the record begins. Record ids
+    follow the files' modification times, then their names.
     """
-    lines, place = _numbered_lines(spark, paths), ["stretch", "is_edge"]
+    lines, place = _numbered_lines(folder, paths), ["stretch", "is_edge"]
     members = measure(_lines_of_long_records(lines))
     rejoined = (
         lookup_join(lines, members, place)
@@ -56,18 +81,21 @@ def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return records.select(*CSV_RECORDS.columns)
 
 
-def _numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _numbered_lines(folder: SharedPath, paths: list[str] | None) -> DataFrame:
     """The lines, numbered inside each split of a file and then shifted by the totals of the splits before it.
 
     An edge is a line that cannot lie in the middle of a quoted field; each starts a new ``stretch``.
     """
     split = ["modified", "file_name", "split_start"]
     in_split = Window.partitionBy(*split).orderBy("read_order")
+    reader = folder.spark.read.options(lineSep="\n", pathGlobFilter=CSV_FILES, recursiveFileLookup=True)
+    depth = len(re.findall("[^/]+", folder.absolute()))
+    below_folder = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{0,{depth}}}', '')"
     lines = materialize(
-        spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES)
+        reader.text(folder.uri if paths is None else paths)
         .selectExpr(
             "value AS line",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            f"url_decode(replace({below_folder}, '+', '%2B')) AS file_name",
             "_metadata.file_modification_time AS modified",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS read_order",
@@ -95,10 +123,32 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     ends = materialize(uneven.selectExpr("file_name", "stretch", f"{_OPENS} AS opens", f"{_CLOSES} AS closes"))
     before_closing = ends.where("closes").selectExpr("file_name", "stretch - 1 AS stretch")
     links = ends.where("opens").join(before_closing, ["file_name", "stretch"]).select("stretch")
+    links = _of_record_width(links, lines)
 
     # A line that could both close and open does the former, so of adjacent links every other one holds.
     counted = scan_tally(links, [], ["stretch"], earlier=sum_before(F.lit(1))).rows
     chains = counted.withColumn("chain", F.col("stretch") - F.col("earlier"))
     held = restart_per_group(chains, ["chain"], "stretch", "place").where("place & 1 = 1")
+    return _members(held)
+
+
+def _members(links: DataFrame) -> DataFrame:
     members = "stack(3, stretch, true, stretch, false, stretch + 1, true) AS (stretch, is_edge)"
-    return held.selectExpr("stretch AS opened_at", members)
+    return links.selectExpr("stretch AS opened_at", members)
+
+
+def _of_record_width(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """The links whose lines have as many fields as their file's header or the wide table. No line is gathered."""
+
+    def separators(text: str) -> str:
+        return f"""length(regexp_replace({text}, '"[^"]*+"?|[^",]++', ''))"""
+
+    in_record = f"if(is_edge AND stretch = opened_at, line, {_FROM_INSIDE_QUOTES})"
+    records = (
+        lookup_join(lines, _members(links), ["stretch", "is_edge"])
+        .groupBy("file_name", "opened_at")
+        .agg(F.expr(f"1 + sum({separators(in_record)}) AS fields"), F.min("record_no").alias("record_no"))
+    )
+    headers = lines.where("record_no = 1").selectExpr("file_name", f"1 + {separators('line')} AS width")
+    fits = f"record_no = 1 OR fields IN (width, {len(CREATURES.columns)})"
+    return lookup_join(records, headers, ["file_name"]).where(fits).selectExpr("opened_at AS stretch")

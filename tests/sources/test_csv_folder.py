@@ -52,3 +52,26 @@ def test_record_ids_follow_the_files_in_order_of_arrival(spark, inbox):
 def test_an_empty_folder_has_no_records(spark, inbox):
     inbox.mkdir()
     assert texts_in(spark, inbox) == []
+
+
+def test_the_records_between_two_stray_quotes_are_kept(spark, inbox):
+    records = [HEADER, '5000,"cut', *(csv_line(creature(id).values()) for id in range(1000)), '5001,6 ft 2"']
+    write_csv(inbox / "stray.csv", records)
+    assert texts_in(spark, inbox) == records
+
+
+def test_files_are_read_in_any_case_and_at_any_depth_and_others_are_reported(spark, inbox, caplog):
+    names = ["a.csv", "b.Csv", "day=1/x.csv", "day=2/x.csv", "sub folder/deeper/d.CSV"]
+    for name in [*names, "notes.txt", "_SUCCESS"]:
+        write_csv(inbox / name, ["id", name])
+        os.utime(inbox / name, (0, 0))
+    records = rows_of(read_delivery(spark, f"csv:{inbox}"), "file_name", "record_no", "record_text")
+    assert records == [record for name in names for record in [(name, 1, "id"), (name, 2, name)]]
+    assert caplog.messages[0].endswith("are not read: notes.txt")
+    assert rows_of(read_delivery(spark, f"csv:{inbox}/a.csv"), "file_name") == [("a.csv",)] * 2
+
+
+def test_a_csv_file_that_spark_would_pass_over_is_refused(spark, inbox):
+    write_csv(inbox / "_c.csv", ["id", "1"])
+    with pytest.raises(ValueError, match="_c.csv"):
+        read_delivery(spark, f"csv:{inbox}")
