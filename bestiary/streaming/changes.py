@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import MEASURES, bmi, exact_bmi, has_measures, row_metrics
 from bestiary.functions.times import hour_number, hour_start
+from bestiary.operators.materialize import measure
 from bestiary.operators.shape import stack
 from bestiary.plans.changes.upsert import as_unchanged
 from bestiary.plans.profile.build import in_generation
 from bestiary.plans.reports.standings import highest_bmi
 from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES, STATS
+from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
@@ -27,20 +29,26 @@ HOURS_TABLE = "hourly_changes"
 LEADERS_TABLE = "bmi_leaders"
 STATE_TABLE = "creature_state"
 
+_METRICS_LABELS = Labels("The current metrics of every edited creature.", pii=True)
+_CURRENT_METRICS_SQL = """SELECT latest.* EXCEPT (is_delete)
+    FROM (SELECT max_by(struct(*), struct(changed_at, change_id)) AS latest FROM ({}) GROUP BY id)
+    WHERE NOT latest.is_delete"""
+
 
 def stream_upsert_metrics(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Keep a table of the current metrics of every edited creature; return those that aren't deleted.
 
     An id's latest change decides, however late or often it arrives, so an older one never brings a deleted id back.
     """
     job = StreamJob(METRICS_TABLE, spark, source, target, every)
-    table = UpsertTable(job.folder / METRICS_TABLE, "id", CHANGE_ORDER)
+    table, catalog = UpsertTable(job.folder / METRICS_TABLE, "id", CHANGE_ORDER), Namespace(job.folder, namespace)
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
         if is_due(table, batch_id):
             table.upsert(changes, batch=batch_id)
+        catalog.register(METRICS_TABLE, table.stored, _METRICS_LABELS, shown=_CURRENT_METRICS_SQL)
 
     labels = ["name", "gen", "type_1"]
     edits = _edits(job, [*labels, "egg_steps", *MEASURES, *STATS])
@@ -120,15 +128,16 @@ def stream_bmi_leaders(
     every: str | None = None,
     generation: int = 1,
     leaders: int = 100,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Keep the list of a generation's highest BMIs current.
 
-    Any creature may have to move up when a leader shrinks or goes, so the state holds every id's BMI. It is
-    searched only after a batch that edits a leader or brings a BMI high enough for the list.
+    Any creature may have to move up when a leader shrinks or goes, so the state holds every id's BMI. All of it is
+    searched only then. Otherwise the list is merged with the batch's challengers, and only their ids are looked up.
     """
     job = StreamJob(LEADERS_TABLE, spark, source, target, every)
     state = UpsertTable(job.own_folder / STATE_TABLE, "id", CHANGE_ORDER)
-    board = VersionedTable(job.folder / LEADERS_TABLE)
+    board, catalog = VersionedTable(job.folder / LEADERS_TABLE), Namespace(job.folder, namespace)
     standing = F.when(
         ~F.col("is_delete") & in_generation(generation) & has_measures(),
         F.struct(exact_bmi().alias("exact_bmi"), bmi().alias("bmi")),
@@ -142,8 +151,9 @@ def stream_bmi_leaders(
         if is_due(state, batch_id):
             state.upsert(changes, batch=batch_id)
         if is_due(board, batch_id):
-            still_holds = board.exists() and _is_unchallenged(board.read(), changes, leaders)
-            board.replace(board.read() if still_holds else _highest(state.read(), leaders), batch=batch_id)
+            merged = _merged_board(board.read(), changes, state, leaders) if board.exists() else None
+            board.replace(_highest(state.read(), leaders) if merged is None else merged, batch=batch_id)
+        catalog.register(LEADERS_TABLE, board, Labels("The highest BMIs of one generation.", pii=True))
 
     job.run(_edits(job, ["gen", *MEASURES]).select(*columns), apply_batch)
     return board.read()
@@ -164,12 +174,25 @@ def _add_up(*counts: DataFrame) -> DataFrame:
     return stack(counts).groupBy("gen", "type_1").agg(*totals).where("type_count > 0")
 
 
-def _is_unchallenged(board: DataFrame, changes: DataFrame, leaders: int) -> bool:
-    """Whether the list is full, and no change touches it or comes close to its lowest BMI."""
-    listed = dict(board.select("id", "bmi").collect())
+def _merged_board(board: DataFrame, changes: DataFrame, state: UpsertTable, leaders: int) -> DataFrame | None:
+    """The list after a batch, if that needs no creature besides the leaders and the batch's challengers.
+
+    All others stood behind the last leader. So they stay out if the new last place has a higher BMI, or is that
+    same leader, unedited.
+    """
+    listed = sorted(board.collect())
     if len(listed) < leaders:
-        return False
-    return changes.where(F.col("id").isin(*listed) | (F.col("standing.bmi") > 0.999 * min(listed.values()))).isEmpty()
+        return None
+    last = listed[-1]
+    touching = changes.where(F.col("id").isin([row.id for row in listed]) | (F.col("standing.bmi") > 0.999 * last.bmi))
+    challengers = measure(touching.select("id"), edits_of_last=F.count_if(F.col("id") == last.id))
+    if not challengers.count:
+        return board
+    contenders = state.rows_of(measure(challengers.rows.union(board.select("id")).distinct()))
+    same_last = (F.col("id") == last.id) & F.lit(not challengers.figures["edits_of_last"])
+    closes_list = (F.col("bmi_rank") == leaders) & ((F.col("bmi") > 1.001 * last.bmi) | same_last)
+    merged = measure(_highest(contenders, leaders), is_whole=F.count_if(closes_list))
+    return merged.rows if merged.figures["is_whole"] else None
 
 
 def _highest(state: DataFrame, leaders: int) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import MEASURES, base_stats, bmi, egg_hatch_time
-from bestiary.operators.joins import join_on_key, lookup_join
-from bestiary.operators.materialize import materialize
+from bestiary.operators.joins import join_on_key, rows_with_keys
+from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.shape import stack
+from bestiary.paths import SharedPath
 from bestiary.plans.ingest.csv_load import REJECTS_TABLE
 from bestiary.plans.profile.build import in_generation
 from bestiary.schemas import BASE, BATTLE, CREATURES, CSV_RECORDS, REPRO, STATS
 from bestiary.session import concurrently
+from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.csv_folder import CSV_FILES, CSV_PREFIX, read_csv_files
+from bestiary.sources.csv_folder import CSV_FILES, CSV_PREFIX, read_csv_files, report_unread_files
 from bestiary.sources.csv_records import accepted, judge_by_position, rejected
 from bestiary.streaming.runner import StreamJob, is_due
 
@@ -36,6 +38,7 @@ def stream_csv_ingest(
     """
     job = StreamJob(CREATURES.name, spark, source, target, every)
     loaded, rejects = VersionedTable(job.folder / CREATURES.name), VersionedTable(job.folder / REJECTS_TABLE)
+    folder = SharedPath(spark, job.source.removeprefix(CSV_PREFIX))
 
     def load_records(records: DataFrame, batch_id: int) -> None:
         judged = judge_by_position(records)
@@ -46,11 +49,12 @@ def stream_csv_ingest(
     def load_files(files: DataFrame, batch_id: int) -> None:
         # A batch has a bounded number of files. Readers take paths for glob patterns, so these are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file.path)) for file in files.collect()]
-        records = read_csv_files(spark, paths)
+        records = read_csv_files(folder, paths)
         load_records(records.withColumn("record_id", F.col("record_id") + batch_id * _RECORD_IDS_PER_BATCH), batch_id)
 
     if job.source.startswith(CSV_PREFIX):
-        job.run(job.open_paths(job.source.removeprefix(CSV_PREFIX), CSV_FILES), load_files)
+        report_unread_files(folder)
+        job.run(job.open_paths(folder.uri, CSV_FILES), load_files)
     else:
         job.run(job.open(CSV_RECORDS), load_records)
     values = ["id", "name", "gen", "type_1", "height_meters", "weight_kilograms"]
@@ -63,7 +67,12 @@ def stream_csv_ingest(
 
 
 def stream_source_join(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, generation: int = 1
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    generation: int = 1,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Join the three sources as they arrive, and append each creature of a generation with its own metrics.
 
@@ -72,7 +81,8 @@ def stream_source_join(
     appends the combinations whose last row it brought.
     """
     job = StreamJob(JOINED_TABLE, spark, source, target, every)
-    arrivals, joined = VersionedTable(job.own_folder / ARRIVALS_TABLE), VersionedTable(job.folder / JOINED_TABLE)
+    arrivals = VersionedTable(job.own_folder / ARRIVALS_TABLE, key="id")
+    joined, catalog = VersionedTable(job.folder / JOINED_TABLE), Namespace(job.folder, namespace)
     base, battle, repro = concurrently(
         spark,
         lambda: job.open(BASE, ["id", "name", "gen", *MEASURES]),
@@ -88,15 +98,18 @@ def stream_source_join(
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         if is_due(arrivals, batch_id):
             arrivals.append(rows, batch=batch_id)
-        if not is_due(joined, batch_id):
-            return
+        if is_due(joined, batch_id):
+            joined.append(newly_completed(), batch=batch_id)
+        catalog.register(JOINED_TABLE, joined, Labels("Creatures whose three source rows have arrived.", pii=True))
+
+    def newly_completed() -> DataFrame:
         related = _last_arrivals_and_partners(arrivals)
         tables = [
             related.where(F.col("side") == name).select(*side.columns, F.col("is_new").alias(f"new_{name}"))
             for name, side in sides.items()
         ]
         completed = join_on_key(tables).where(" OR ".join(f"new_{name}" for name in sides))
-        joined.append(completed.select("id", "name", "type_1", "base_stats", "egg_hatch_time", "bmi"), batch=batch_id)
+        return completed.select("id", "name", "type_1", "base_stats", "egg_hatch_time", "bmi")
 
     arriving = stack(side.withColumn("side", F.lit(name)) for name, side in sides.items())
     job.run(arriving.where("id IS NOT NULL"), apply_batch)
@@ -109,5 +122,5 @@ def _last_arrivals_and_partners(arrivals: VersionedTable) -> DataFrame:
     newcomers = arrivals.read([last]).withColumn("is_new", F.lit(True))
     if not earlier:
         return newcomers
-    partners = materialize(lookup_join(arrivals.read(earlier), newcomers.select("id").distinct(), ["id"], "semi"))
+    partners = materialize(rows_with_keys(arrivals.read(earlier), measure(newcomers.select("id").distinct()), "id"))
     return newcomers.unionByName(partners.withColumn("is_new", F.lit(False)))

@@ -3,17 +3,19 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from bestiary.operators.shape import literal_rows
 from bestiary.paths import SharedPath, output_folder
 from bestiary.schemas import DeclaredTable
-from bestiary.session import PARTITIONS_SETTING, session_settings, shuffle_partitions
+from bestiary.session import PARTITIONS_SETTING, set_defaults, shuffle_partitions
+from bestiary.sinks.catalog import FOLDER_PROPERTY, table_properties
 from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
-from bestiary.sources.tables import catalog_name, conform, read_table, read_unchecked, stored_names
+from bestiary.sources.tables import catalog_name, conform, read_unchecked, stored_names
+from bestiary.streaming.relay import Relay
 
 # A backlog of files is worked off in at least this many batches, each of a bounded size.
 BACKLOG_BATCHES = 2
@@ -21,6 +23,8 @@ MOST_FILES_PER_BATCH = 10_000
 FILES_PER_BATCH_SETTING = "spark.bestiary.filesPerBatch"
 
 _BEFORE_ANY_BATCH = -1
+_RELAY_SECONDS = 1
+_ANY_AGE = "100000000d"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,19 +46,23 @@ class StreamJob:
         self.folder = output_folder(spark, target)
         self.own_folder = self.folder / "streams" / name
         self.every = every
+        self._relays: list[Relay] = []
 
     def open(self, table: DeclaredTable, columns: Sequence[str] | None = None) -> DataFrame:
         """A table, or the ``columns`` of it that are needed, as a stream with the declared schema.
 
-        A folder of Parquet files is watched where it is. Anything else, such as a single file, can neither
-        grow nor be read in parts by a stream. It is taken as a snapshot and split, once, into files.
+        A folder of Parquet files is watched where it is. A published table or a single file is relayed:
+        what is appended to it arrives, and replacing it stops the stream with ``SourceReplacedError``.
         """
         table = table.narrowed(columns or table.columns)
         if name := catalog_name(self.source, table):
+            if published := table_properties(self.spark, name).get(FOLDER_PROPERTY):
+                return self._relayed(SharedPath(self.spark, published), table)
             return conform(self.spark.readStream.table(name), table)
         watched = SharedPath(self.spark, self.source) / f"{table.name}.parquet"
         if not watched.is_folder():
-            return self._watch(self._snapshot(table), table.schema)
+            published = SharedPath(self.spark, self.source) / table.name
+            return self._relayed(watched if watched.exists() else published, table)
 
         # Files that are there already are checked, and show how the declared names are spelt.
         has_files = bool(self._backlog(watched, table.schema))
@@ -63,10 +71,11 @@ class StreamJob:
         return conform(self._watch(watched, schema), table)
 
     def open_paths(self, folder: str, pattern: str) -> DataFrame:
-        """A stream of the ``path`` of each file in ``folder`` that matches a glob pattern. None is opened."""
-        present = self.spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+        """A stream of the ``path`` of each file below ``folder`` that matches a glob pattern. None is opened."""
+        options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+        present = self.spark.read.load(folder, "binaryFile", **options)
         reader = self._file_reader(len(present.inputFiles()))
-        return reader.load(folder, "binaryFile", present.schema, pathGlobFilter=pattern).select("path")
+        return reader.load(folder, "binaryFile", present.schema, **options).select("path")
 
     def run(self, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Feed the stream's batches to ``apply_batch``.
@@ -78,10 +87,12 @@ class StreamJob:
         progress = self.own_folder / "progress"
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress.uri)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with session_settings(self.spark, {**_STATE_ON_DISK, PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}):
-            query = writer.foreachBatch(apply_batch).start()
+        set_defaults(self.spark, {**_STATE_ON_DISK, PARTITIONS_SETTING: str(shuffle_partitions(self.spark))})
+        query = writer.foreachBatch(apply_batch).start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_RELAY_SECONDS):
+                for relay in self._relays if self.every else []:
+                    relay.catch_up()
         finally:
             query.stop()
         if not (progress / "commits").names():
@@ -92,7 +103,7 @@ class StreamJob:
         if backlog and not self.every:
             per_batch = min(per_batch, math.ceil(backlog / BACKLOG_BATCHES))
         # By default Spark passes over a file that is moved in more than a week after it was written.
-        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="3650d")
+        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
 
     def _watch(self, folder: SharedPath, schema: StructType) -> DataFrame:
         return self._file_reader(self._backlog(folder, schema)).schema(schema).parquet(folder.uri)
@@ -100,16 +111,11 @@ class StreamJob:
     def _backlog(self, folder: SharedPath, schema: StructType) -> int:
         return len(self.spark.read.schema(schema).parquet(folder.uri).inputFiles())
 
-    def _snapshot(self, table: DeclaredTable) -> SharedPath:
-        rows = read_table(self.spark, self.source, table)
-
-        def save_in_pieces(writer: DataFrameWriter, folder: str) -> None:
-            writer.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(folder)
-
-        copy = VersionedTable(self.folder / "snapshots" / table.name, save_in_pieces)
-        if not copy.exists():
-            copy.replace(rows)
-        return copy.location(copy.current().parts[0])
+    def _relayed(self, origin: SharedPath, table: DeclaredTable) -> DataFrame:
+        relay = Relay(origin, table, self.own_folder / "relayed" / table.name, BACKLOG_BATCHES)
+        relay.catch_up()
+        self._relays.append(relay)
+        return self._watch(relay.watched, table.schema)
 
 
 def is_due(table: VersionedTable | UpsertTable, batch_id: int) -> bool:

@@ -17,6 +17,7 @@ from bestiary.sinks.upsert import UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 from bestiary.streaming import changes, ingest, schema_check
+from bestiary.streaming.relay import SourceReplacedError
 from tests.builders import HEADER, add_file, creature, delete, edit, sized, write_csv
 from tests.comparison import assert_same_rows, rows_of, run_sql, stored
 from tests.faults import crash_before_commit
@@ -92,8 +93,7 @@ def test_streams_can_share_a_target_and_take_a_file_that_was_written_long_ago(sp
     source = add_file(inbox, CHANGES, [edit(1, creature(1), 1)])
     changes.stream_type_counts(spark, source, target.uri)
     add_file(inbox, CHANGES, [edit(2, creature(2), 2)])
-    a_year_ago = time.time() - 365 * 86_400
-    os.utime(inbox / f"{CHANGES.name}.parquet" / "part-001.parquet", (a_year_ago, a_year_ago))
+    os.utime(inbox / f"{CHANGES.name}.parquet" / "part-001.parquet", (0, 0))
     assert rows_of(changes.stream_bmi_leaders(spark, source, target.uri), "id") == [(1,), (2,)]
     assert rows_of(changes.stream_type_counts(spark, source, target.uri), "type_count") == [(2,)]
 
@@ -134,7 +134,11 @@ def test_the_state_is_searched_only_when_the_leaders_may_have_changed(spark, inb
     with monkeypatch.context() as patch:
         patch.delattr(UpsertTable, "read")
         assert leaders_after(edit(2, sized(1, "29.0"), 2)) == first
-    assert leaders_after(edit(3, sized(1, "30.0"), 3)) == [(1, 4, 40.0), (2, 1, 30.0)]
+        assert leaders_after(edit(3, sized(4, "41.0"), 2)) == [(1, 4, 41.0), (2, 3, 30.0)]
+    assert leaders_after(edit(4, sized(1, "30.0"), 3)) == [(1, 4, 41.0), (2, 1, 30.0)]
+    with monkeypatch.context() as patch:
+        patch.delattr(UpsertTable, "read")
+        assert leaders_after(edit(5, sized(9, "50.0"), 4)) == [(1, 9, 50.0), (2, 4, 41.0)]
 
 
 def test_a_running_stream_picks_up_new_files(spark, inbox, target):
@@ -170,3 +174,47 @@ def test_files_that_lack_a_needed_column_stop_the_stream(spark, inbox):
     source = add_file(inbox, CHANGES.narrowed(CHANGES.columns[:6]), [edit(1, creature(1), 1)])
     with pytest.raises(SchemaError, match="gen"):
         changes.stream_upsert_metrics(spark, source)
+
+
+def feed_of(spark, folder, id):
+    return read_table(spark, add_file(folder / str(id), CHANGES, [edit(id, creature(id), id)]), CHANGES)
+
+
+def test_a_published_table_is_followed_as_it_grows_until_it_is_replaced(spark, inbox, target, monkeypatch):
+    monkeypatch.setattr("bestiary.sinks.versioned.MOST_PARTS", 4)
+    feed = VersionedTable(target / CHANGES.name)
+    for ids in ([1], [2], [3, 4, 5, 6]):
+        for id in ids:
+            feed.append(feed_of(spark, inbox, id))
+        current = changes.stream_upsert_metrics(spark, target.uri, target.uri, namespace="followed")
+        assert rows_of(current, "id") == [(id,) for id in range(1, ids[-1] + 1)]
+    assert stored(target, changes.METRICS_TABLE).count() == 6
+    assert_same_rows(spark.table(f"followed.{changes.METRICS_TABLE}"), current)
+    feed.replace(feed_of(spark, inbox, 7))
+    with pytest.raises(SourceReplacedError):
+        changes.stream_upsert_metrics(spark, target.uri, target.uri)
+
+
+def test_a_running_stream_follows_a_published_table(spark, inbox, target):
+    feed, table = VersionedTable(target / CHANGES.name), VersionedTable(target / changes.METRICS_TABLE)
+    feed.append(feed_of(spark, inbox, 1))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(changes.stream_upsert_metrics, spark, target.uri, target.uri, "100 milliseconds")
+        deadline = time.monotonic() + 60
+        for batch_id, write in enumerate([feed.append, feed.replace]):
+            while table.note("batch") != batch_id and time.monotonic() < deadline:
+                time.sleep(0.1)
+            write(feed_of(spark, inbox, batch_id + 2))
+    assert isinstance(running.exception(), SourceReplacedError)
+    assert rows_of(table.read(), "id") == [(1,), (2,)]
+
+
+def test_a_single_file_that_is_replaced_stops_the_stream(spark, inbox, target):
+    def deliver_file(edits):
+        folder = add_file(inbox / str(len(edits)), CHANGES, edits)
+        shutil.copy(f"{folder}/{CHANGES.name}.parquet/part-000.parquet", inbox / f"{CHANGES.name}.parquet")
+        return changes.stream_upsert_metrics(spark, str(inbox), target.uri)
+
+    assert deliver_file([edit(1, creature(1), 1)]).count() == 1
+    with pytest.raises(SourceReplacedError):
+        deliver_file([edit(1, creature(1), 1), edit(2, creature(2), 2)])
