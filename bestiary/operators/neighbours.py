@@ -6,22 +6,23 @@ merged. The work per point doesn't grow with the number of points, and no candid
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.stat_points import unpack
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.kdtree import KdTree
-from bestiary.operators.materialize import Measured, measure
+from bestiary.operators.materialize import Measured, materialize, measure
 from bestiary.session import shuffle_partitions
 from bestiary.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Cells hold this many points or fewer until there are MOST_CELLS, which bounds the tree and its sample.
+# A task holds about this many points. MOST_CELLS bounds the tree and its sample; fuller cells are cut into shards.
 CELL_POINTS = 250_000
 MOST_CELLS = 50_000
 _FEWEST_CELL_POINTS = 2_000
@@ -42,6 +43,7 @@ def nearest_neighbours(rows: DataFrame, count: int, cell_points: int = CELL_POIN
     numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy("point").orderBy("id")))
     candidates = measure(numbered.where(F.col("nth") <= wanted).select("id", "point"))
     cells = _plan_cells(candidates, wanted, cell_points)
+    shards = 1 + candidates.count // (MOST_CELLS * cell_points)
 
     @F.pandas_udf("int")
     def cell_of(points: pd.Series) -> pd.Series:
@@ -54,16 +56,26 @@ def nearest_neighbours(rows: DataFrame, count: int, cell_points: int = CELL_POIN
         return pd.DataFrame({"cell": visited, "point": points[visitors], "radius": radii[visitors]})
 
     def answer(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty or residents.empty:
+            return pd.DataFrame()
         index = _CellIndex(residents, wanted)
         starts = range(0, len(visitors), _VISITORS_AT_ONCE)
         return pd.concat(index.nearest(visitors.iloc[start : start + _VISITORS_AT_ONCE]) for start in starts)
 
-    housed = candidates.rows.withColumn("cell", cell_of("point")).repartitionById(cells.leaf_count, "cell")
-    visits = housed.groupBy("cell").applyInPandas(plan_visits, "cell int, point bigint, radius int")
+    def in_shards(points: DataFrame, own: str, *others: str) -> GroupedData:
+        """Each point in its ``own`` shard of its cell, and there with every shard of the ``others``."""
+        dealt = points.withColumn(own, F.expr(f"int(pmod(xxhash64(point), {shards}))"))
+        dealt = dealt.selectExpr("*", *(f"explode(sequence(0, {shards - 1})) AS {name}" for name in others))
+        names = sorted([own, *others])
+        task = reduce(lambda number, name: number * shards + F.col(name), names, F.col("cell"))
+        count = cells.leaf_count * shards ** len(names)
+        return dealt.withColumn("task", task).repartitionById(count, "task").groupBy("task")
+
+    housed = materialize(candidates.rows.withColumn("cell", cell_of("point")))
+    visits = in_shards(housed, "home").applyInPandas(plan_visits, "cell int, point bigint, radius int")
     nearest = (
-        visits.repartitionById(cells.leaf_count, "cell")
-        .groupBy("cell")
-        .cogroup(housed.groupBy("cell"))
+        in_shards(visits, "party", "home")
+        .cogroup(in_shards(housed, "home", "party"))
         .applyInPandas(answer, "point bigint, squared int, neighbour_id bigint")
         .groupBy("point")
         .agg(F.slice(F.sort_array(F.collect_list(F.struct("squared", "neighbour_id"))), 1, wanted).alias("nearest"))

@@ -1,8 +1,8 @@
 """K-means on how creatures spread their stat total.
 
-MLlib's k-means makes a single start, which depends on how the input is partitioned. Here the best of several
-starts on a small sample, drawn by hash, is refined on all rows with integer sums, so the same rows give the
-same groups in any order.
+MLlib's k-means makes a single start, which depends on how the input is partitioned. Here k-means|| (Bahmani and
+others, 2012) draws candidates from all points by hash, the best of several starts among those is refined on all
+rows, and sums are integers. So the same rows give the same groups in any order.
 """
 
 import numpy as np
@@ -22,8 +22,9 @@ SHARES = tuple(f"{stat}_share" for stat in STATS)
 
 # Refining stops when at most this share of the rows would still change their group.
 SETTLED_SHARE = 0.005
-_MOST_PASSES = 100
-_SAMPLED_POINTS = 2000
+_MOST_PASSES = 1000
+_SEEDING_PASSES = 2
+_DRAWS_PER_CLUSTER = 2
 _STARTS = 10
 _FIXED_POINT = 10**14
 
@@ -51,21 +52,31 @@ def stat_archetype_clusters(
 
 
 def _refine(points: DataFrame, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[int, int]]:
-    """The anchors whose nearest points form the groups, the groups' means, and their sizes."""
-    centres, sizes, _ = _regroup(points, anchors, anchors)
+    """The anchors whose nearest points form the groups, the groups' means, and their sizes.
+
+    A group that has lost all its points starts again from the point that lies farthest from any centre.
+    """
+    centres, sizes, _ = _regroup(points, anchors)
     for _ in range(_MOST_PASSES):
+        empty = [number for number in range(len(centres)) if sizes and number not in sizes]
+        if empty:
+            farthest = points.orderBy(_least_squared_distance(centres[sorted(sizes)]).desc(), *SHARES)
+            centres[empty] = farthest.select(*SHARES).take(len(empty))
         next_centres, next_sizes, moved = _regroup(points, centres, anchors)
-        if moved <= SETTLED_SHARE * sum(sizes.values()):
-            break
+        if not empty and moved <= SETTLED_SHARE * sum(sizes.values()):
+            return anchors, centres, sizes
         anchors, centres, sizes = centres, next_centres, next_sizes
-    return anchors, centres, sizes
+    raise RuntimeError(f"the groups have not settled after {_MOST_PASSES} passes")
 
 
-def _regroup(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, dict[int, int], int]:
+def _regroup(
+    points: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None = None
+) -> tuple[np.ndarray, dict[int, int], int]:
     """One pass: means and sizes of the groups at ``anchors``, and how many rows ``earlier`` put elsewhere."""
     sums = ", ".join(f"sum(cast(bigint({share} * {_FIXED_POINT}) AS decimal(15, 0)) * copies)" for share in SHARES)
     groups = (
-        points.withColumns({"cluster_no": _nearest(anchors), "earlier_no": _nearest(earlier)})
+        points.withColumn("cluster_no", _nearest(anchors))
+        .withColumn("earlier_no", F.col("cluster_no") if earlier is None else _nearest(earlier))
         .groupBy("cluster_no")
         .agg(F.sum("copies"), F.expr("sum(if(cluster_no = earlier_no, 0, copies))"), F.expr(f"array({sums})"))
         .collect()
@@ -91,19 +102,30 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
+def _least_squared_distance(centres: np.ndarray) -> Column:
+    return F.expr(f"array_min({_squared_distances_sql(centres)})") if len(centres) else F.lit(1.0)
+
+
 def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on a priority sample, in which a point weighs as much as its copies."""
-    priority = F.expr(f"copies / (shiftrightunsigned(xxhash64({', '.join(SHARES)}), 11) + 1) * pow(2, 53)")
-    drawn = points.select(priority.alias("priority"), "copies", *SHARES).orderBy(F.desc("priority"), *SHARES)
-    sample = np.array(drawn.take(_SAMPLED_POINTS))
-    if not len(sample):
+    """The best of several k-means++ runs on candidates that stand for all points.
+
+    Each pass draws points in proportion to their copies and their squared distance from the candidates so far.
+    """
+    candidates = np.empty((0, len(SHARES)))
+    for seed in range(_SEEDING_PASSES):
+        luck = F.expr(f"shiftrightunsigned(xxhash64({seed}, {', '.join(SHARES)}), 11) + 1")
+        ranked = points.withColumn("priority", F.col("copies") * _least_squared_distance(candidates) / luck)
+        drawn = ranked.orderBy(F.desc("priority"), *SHARES).take(_DRAWS_PER_CLUSTER * clusters)
+        candidates = np.vstack([candidates, *(row[: len(SHARES)] for row in drawn if row.priority > 0)])
+    if not len(candidates):
         return np.zeros((1, len(SHARES)))
-    weights = np.maximum(sample[:, 1], sample[-1, 0] if len(sample) == _SAMPLED_POINTS else 0)
-    runs = [_run_on_sample(sample[:, 2:], weights, min(clusters, len(sample)), seed) for seed in range(_STARTS)]
+    means, sizes, _ = _regroup(points, candidates)
+    weights = np.array([sizes[number] for number in range(len(means))])
+    runs = [_run_on_candidates(means, weights, min(clusters, len(means)), seed) for seed in range(_STARTS)]
     return min(runs, key=lambda run: run[0])[1]
 
 
-def _run_on_sample(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
+def _run_on_candidates(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 

@@ -33,7 +33,9 @@ def as_rows(spark, stats):
 @pytest.mark.parametrize(
     ("shape", "count"), [("even", 0), ("even", 1), ("even", 4), ("even", 1500), ("copies", 900), ("ties", 1200)]
 )
-def test_nearest_neighbours_are_exact_across_cells(spark, shape, count):
+@pytest.mark.parametrize("most_cells", [50_000, 2])
+def test_nearest_neighbours_are_exact_across_cells_and_shards(spark, monkeypatch, shape, count, most_cells):
+    monkeypatch.setattr("bestiary.operators.neighbours.MOST_CELLS", most_cells)
     stats = cloud(shape, count)
     squared = ((stats[:, None] - stats) ** 2).sum(axis=2)
     expected = []

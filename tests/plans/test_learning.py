@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from bestiary.plans.learning import legendary, primary_type
+from bestiary.plans.learning import archetypes
 from bestiary.plans.learning.anomalies import suspicious_entry_scores
 from bestiary.plans.learning.archetypes import CENTRES_TABLE, SHARES, stat_archetype_clusters
 from bestiary.plans.learning.legendary import legendary_classifier
@@ -96,6 +97,15 @@ def test_archetypes_do_not_depend_on_the_order_of_the_rows(spark, spark_at_scale
     assert_same_rows(stat_archetype_clusters(spark, forwards), stat_archetype_clusters(spark_at_scale, backwards))
 
 
+def test_an_emptied_archetype_starts_again_and_unsettled_ones_are_an_error(spark, inbox, monkeypatch):
+    source = add_file(inbox, BATTLE, population(150))
+    monkeypatch.setattr(archetypes, "_starting_centres", lambda *_: np.arange(36.0).reshape(6, 6))
+    assert set(rows_of(stat_archetype_clusters(spark, source), "cluster_no")) == set(zip(range(6)))
+    monkeypatch.setattr(archetypes, "_MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        stat_archetype_clusters(spark, source)
+
+
 def test_fewer_points_than_archetypes_each_get_their_own(spark, inbox):
     rows = [creature(1), creature(2, **dict.fromkeys(STATS, 7)), creature(3, hp=200)]
     groups = dict(rows_of(stat_archetype_clusters(spark, add_file(inbox, BATTLE, rows)), "id", "cluster_no"))
