@@ -8,8 +8,19 @@ from bestiary.plans.changes import activity, backfill, history, incremental, ups
 from bestiary.plans.estimates import sampling, sketches
 from bestiary.plans.ingest import csv_inspect, csv_load, handover, source_tables
 from bestiary.plans.learning import anomalies, archetypes, legendary, primary_type, similarity, weights
-from bestiary.plans.monitoring import freshness, lineage, runs, schemas
-from bestiary.plans.profile import hourly, metrics, parity, publish, sql_models, validated, warehouse
+from bestiary.plans.monitoring import freshness, lineage, retention, runs, schemas
+from bestiary.plans.profile import (
+    hourly,
+    labelled,
+    metrics,
+    parity,
+    preview,
+    publish,
+    sql_models,
+    step_log,
+    validated,
+    warehouse,
+)
 from bestiary.plans.quality import keys, units, values, weaknesses
 from bestiary.plans.reports import abilities, matchups, standings, summaries
 from bestiary.streaming import changes, ingest, schema_check
@@ -37,10 +48,14 @@ GROUPS: dict[str, list[Job]] = {
         validated.publish_validated_profile,
         hourly.hourly_refresh,
         hourly.hourly_refresh_with_restart,
-        hourly.read_step_log,
-        hourly.publish_step_log,
+        step_log.read_step_log,
+        step_log.step_check_report,
+        step_log.publish_step_log,
+        step_log.expired_steps,
         sql_models.publish_sql_profile,
         sql_models.model_build_metadata,
+        preview.preview_model_edit,
+        labelled.publish_labelled_tables,
         warehouse.refresh_in_warehouse,
     ],
     "metrics": [
@@ -82,6 +97,7 @@ GROUPS: dict[str, list[Job]] = {
         lineage.pii_tag_lineage,
         lineage.rebuild_after_failure,
         lineage.stale_assets,
+        retention.expired_builds,
     ],
     "reports": [
         summaries.type_generation_summary,

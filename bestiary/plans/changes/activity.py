@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import MEASURES
+from bestiary.functions.metrics import METRIC_INPUTS
 from bestiary.functions.sql import sql_array
+from bestiary.operators.keys import one_row_per_key
 from bestiary.operators.latest import latest_per_key
 from bestiary.operators.ordered import Scanner, previous, scan_groups
+from bestiary.operators.shape import stack
 from bestiary.plans.changes.history import STATE_COLUMNS, states_of
-from bestiary.schemas import CHANGES, STATS
+from bestiary.schemas import CHANGES, CREATURES
 from bestiary.sources.tables import read_table
 
-# An edit to one of these moves a metric, a type count or a rank of the profile.
-METRIC_INPUTS = ("gen", "type_1", "egg_steps", *MEASURES, *STATS)
-
 # Each band holds the delays below its bound in seconds that no earlier band holds.
 DELAY_BANDS = {"early": 0, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
 
@@ -21,10 +20,13 @@ DELAY_BANDS = {"early": 0, "minute": 60, "hour": 3_600, "day": 86_400, "week": 6
 def column_edit_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count for each column the edits that gave it a new value, to show which ones keep the refreshes busy.
 
-    An edit is set against the id's edit before it. Deletes and the edits right after them change no single
-    column. Columns that were never edited have no row.
+    An edit is set against the id's edit before it, and its first edit against its row in the release. Exact copies
+    there are one row; an id with differing rows has no single state to start from. Its first edit, that of a new id,
+    deletes and the edits right after them change no single column. Columns that were never edited have no row.
     """
-    edited = scan_groups(states_of(read_table(spark, source, CHANGES)), ["id"], _edited_columns)
+    release = one_row_per_key({"state": read_table(spark, source, CREATURES).where("id IS NOT NULL")}, "id")
+    states = stack([states_of(read_table(spark, source, CHANGES)), release.where("NOT state_varies")])
+    edited = scan_groups(states.drop("state_varies"), ["id"], _edited_columns)
     name = F.expr(f"{sql_array(STATE_COLUMNS)}[place]")
     return (
         edited.groupBy("place")

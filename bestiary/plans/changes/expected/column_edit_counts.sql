@@ -3,6 +3,10 @@ WITH instants AS (
     FROM creature_changes
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY change_id DESC) = 1
+    UNION ALL BY NAME
+    SELECT id, false AS is_delete, COLUMNS(* EXCLUDE (id))::VARCHAR
+    FROM (SELECT DISTINCT * FROM raw_creatures WHERE id IS NOT NULL)
+    QUALIFY count(*) OVER (PARTITION BY id) = 1
 ),
 cells AS (
     SELECT * REPLACE (if(cell = '-0.0' AND column_name SIMILAR TO '.*_(weakness|ratio)', '0.0', cell) AS cell)
@@ -10,7 +14,7 @@ cells AS (
 ),
 edited AS (
     FROM cells
-    WINDOW in_time AS (PARTITION BY id, column_name ORDER BY changed_at)
+    WINDOW in_time AS (PARTITION BY id, column_name ORDER BY changed_at NULLS FIRST)
     QUALIFY NOT is_delete AND NOT lag(is_delete) OVER in_time AND cell IS DISTINCT FROM lag(cell) OVER in_time
 )
 SELECT

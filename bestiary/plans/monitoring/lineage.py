@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from bestiary.operators.graph import Graph
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.latest import latest_per_key
-from bestiary.operators.materialize import measure
 from bestiary.plans.monitoring.freshness import ASSET_LABELS
 from bestiary.schemas import ASSET_DEPS, ASSET_RUNS, ASSETS, RUN_ORDER
 from bestiary.sources.tables import read_table
@@ -42,12 +41,14 @@ def rebuild_after_failure(spark: SparkSession, source: str) -> DataFrame:
 def stale_assets(spark: SparkSession, source: str) -> DataFrame:
     """List the assets that are out of date: something that they read was rebuilt after their last build began.
 
-    Such an asset looks healthy, since its own last build succeeded. Each comes with the number of its inputs
-    that are newer, the newest of them, and how many seconds it lags behind that one.
+    Such an asset looks healthy, since its own last attempt succeeded; one whose last attempt failed isn't listed.
+    Each comes with the number of its inputs that are newer, the newest of them, and how many seconds it lags behind
+    that one. An input is as new as its last success.
     """
-    successes = read_table(spark, source, ASSET_RUNS).where("status = 'success'")
-    built = measure(latest_per_key(successes.select("asset_id", "started_at", *RUN_ORDER), ["asset_id"], RUN_ORDER))
-    inputs = built.select(F.col("asset_id").alias("upstream_id"), F.col("finished_at").alias("input_built_at"))
+    attempts = read_table(spark, source, ASSET_RUNS).select("asset_id", "status", "started_at", *RUN_ORDER)
+    built = latest_per_key(attempts, ["asset_id"], RUN_ORDER).where("status = 'success'")
+    successes = attempts.where("status = 'success'").groupBy(F.col("asset_id").alias("upstream_id"))
+    inputs = successes.agg(F.max("finished_at").alias("input_built_at"))
     reads = lookup_join(read_table(spark, source, ASSET_DEPS).distinct(), inputs, ["upstream_id"])
     return (
         lookup_join(reads, built.select("asset_id", "started_at"), ["asset_id"])

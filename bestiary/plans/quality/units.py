@@ -74,9 +74,10 @@ def repair_measures(spark: SparkSession, source: str, target: str | None = None)
     """Write the base table with the metric values that spoil the BMI ranking restored; return what was changed.
 
     A value is restored from a positive imperial one if it is "missing", "not_positive", or was entered in
-    "centimetres" or "pounds". Where the two merely disagree, neither can be trusted and both stay.
+    "centimetres" or "pounds". Where the two merely disagree, neither can be trusted and both stay. Columns that
+    the base table has gained are kept.
     """
-    rows = read_table(spark, source, BASE)
+    rows = read_table(spark, source, BASE, keep_extra=True)
     repaired_values = {
         measure.metric: F.expr(f"if({measure.fault_sql()} IS NULL, {measure.metric}, {measure.restored_sql()})")
         for measure in MEASURED_TWICE

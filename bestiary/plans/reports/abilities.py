@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from bestiary.functions.metrics import mean, stat_sum
 from bestiary.functions.text import list_items
 from bestiary.operators.joins import join_on_key, lookup_join
-from bestiary.operators.materialize import materialize
+from bestiary.operators.materialize import materialize, measure
+from bestiary.operators.shape import stack
 from bestiary.schemas import BATTLE
 from bestiary.sources.tables import read_table
 
@@ -38,7 +39,8 @@ def _top_partners(rows: DataFrame) -> DataFrame:
 
     Equal lists are counted once, and pairs are formed only of abilities that occur in several different
     lists. Any other two meet in a single list, whose first other item does at least as well, so that one
-    candidate stands for all of them. A long list of one-off items thus costs its length, not the square.
+    candidate stands for all of them. Abilities that occur in just the same lists are alike to all others, and
+    only the first of them is paired. Long lists thus cost their length, whether or not they share their items.
     """
     lists = rows.groupBy("items").agg(F.count("*").alias("together"))
     entries = materialize(
@@ -47,16 +49,26 @@ def _top_partners(rows: DataFrame) -> DataFrame:
         .selectExpr("list_id", "together", "items[0] AS first", "items[1] AS second", "explode(items) AS ability")
         .selectExpr("list_id", "together", "ability", "if(ability = first, second, first) AS partner")
     )
-    recurring = entries.groupBy("ability").count().where("count > 1").select("ability")
-    shared = lookup_join(entries, recurring, ["ability"], "semi").drop("partner")
-    pairs = (
-        join_on_key([shared, shared.selectExpr("list_id", "ability AS partner")], "list_id")
-        .where("ability != partner")
-        .groupBy("ability", "partner")
-        .agg(F.sum("together").alias("together"))
-    )
-    return (
-        pairs.unionByName(entries.drop("list_id"))
-        .groupBy("ability")
-        .agg(F.expr("min_by(partner, struct(-together, partner)) AS top_partner"))
-    )
+    # Two hashes of the set of lists that an ability is in.
+    sets = [F.expr(f"bit_xor(xxhash64({seed}, list_id)) AS set_{seed}") for seed in (1, 2)]
+    recurring = entries.groupBy("ability").agg(F.count("*").alias("lists"), F.sum("together").alias("together"), *sets)
+    recurring = materialize(recurring.where("lists > 1"))
+    firsts = measure(recurring.groupBy("set_1", "set_2").agg(F.min("ability").alias("first")))
+    others = lookup_join(recurring, firsts, ["set_1", "set_2"]).where("ability != first")
+
+    paired = lookup_join(entries, firsts.select(F.col("first").alias("ability")), ["ability"], "semi").drop("partner")
+    pairs = join_on_key([paired, paired.selectExpr("list_id", "ability AS partner")], "list_id")
+    pairs = pairs.where("ability != partner").groupBy("ability", "partner").agg(F.sum("together").alias("together"))
+    best = measure(_best_partners(pairs).withColumnRenamed("ability", "first"))
+    candidates = [
+        entries.drop("list_id"),
+        best.rows.withColumnRenamed("first", "ability"),
+        lookup_join(others.select("ability", "first"), best, ["first"]).drop("first"),
+        others.selectExpr("stack(2, ability, first, first, ability) AS (ability, partner)", "together"),
+    ]
+    return _best_partners(stack(candidates)).selectExpr("ability", "partner AS top_partner")
+
+
+def _best_partners(candidates: DataFrame) -> DataFrame:
+    best = [F.expr("min_by(partner, struct(-together, partner)) AS partner"), F.max("together").alias("together")]
+    return candidates.groupBy("ability").agg(*best)

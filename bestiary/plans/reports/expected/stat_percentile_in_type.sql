@@ -3,7 +3,7 @@ SELECT
     type_1,
     ${_base_stats} AS base_stats,
     count(*) OVER (PARTITION BY type_1) AS type_count,
-    rank() OVER (PARTITION BY type_1 ORDER BY base_stats DESC) AS stats_rank,
-    cume_dist() OVER (PARTITION BY type_1 ORDER BY base_stats) AS share_at_or_below
-FROM raw_battle
-WHERE base_stats IS NOT NULL
+    rank() OVER (PARTITION BY type_1 ORDER BY total DESC) AS stats_rank,
+    cume_dist() OVER (PARTITION BY type_1 ORDER BY total) AS share_at_or_below
+FROM (SELECT *, hp::HUGEINT + attack + defense + sp_attack + sp_defense + speed AS total FROM raw_battle)
+WHERE total IS NOT NULL

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bestiary.functions.metrics import MEASURES, base_stats, bmi, exact_bmi, has_measures
+from bestiary.functions.metrics import MEASURES, bmi, exact_bmi, has_measures, stat_sum
 from bestiary.operators.joins import lookup_join
 from bestiary.operators.latest import last_rows
 from bestiary.operators.materialize import materialize
@@ -46,15 +46,18 @@ def stat_percentile_in_type(spark: SparkSession, source: str) -> DataFrame:
     """Place each creature's stat total among those of its primary type.
 
     It gets its shared rank and the share of the type that it matches or beats. Rows that lack a stat take no part.
+    A total beyond 64 bits is ranked like any other, and shown as null.
     """
-    rows = read_table(spark, source, BATTLE).select("id", "type_1", base_stats().alias("base_stats"))
-    rows = rows.where("base_stats IS NOT NULL")
-    tally = rows.groupBy("type_1", "base_stats").agg(F.count("*").alias("creatures"))
+    rows = read_table(spark, source, BATTLE).select("id", "type_1", stat_sum().alias("total"))
+    rows = rows.where("total IS NOT NULL")
+    tally = rows.groupBy("type_1", "total").agg(F.count("*").alias("creatures"))
     summed = scan_tally(
-        tally, ["type_1"], [F.desc("base_stats")], stronger=sum_before("creatures"), type_count=group_sum("creatures")
+        tally, ["type_1"], [F.desc("total")], stronger=sum_before("creatures"), type_count=group_sum("creatures")
     )
-    return lookup_join(rows, summed, ["type_1", "base_stats"]).selectExpr(
-        *rows.columns,
+    return lookup_join(rows, summed, ["type_1", "total"]).selectExpr(
+        "id",
+        "type_1",
+        "try_cast(total AS bigint) AS base_stats",
         "type_count",
         "stronger + 1 AS stats_rank",
         "(type_count - stronger) / type_count AS share_at_or_below",
