@@ -19,6 +19,8 @@ from bestiary.operators.joins import lookup_join
 from bestiary.operators.materialize import materialize_with
 
 _ROWS_AT_ONCE = 2048
+# A partition's sums are megabytes however few rows it has, so small partitions are merged.
+_ROWS_PER_SUM = 16_384
 _CHUNK_BYTES = 1 << 20
 # Ridge scores are pooled to this precision for the calibration.
 _SCORE_STEP = 1 / 256
@@ -70,6 +72,7 @@ def fit_quality_model(
     described = docs.select(F.col("doc_id").cast("long"), describe("text").alias("statistics"))
     examples, figures = materialize_with(
         lookup_join(described, targets, ["doc_id"]).drop("doc_id"),
+        count=F.count("*"),
         base_rate=F.avg("target"),
         **{name: F.stddev_pop(F.col("statistics")[place]) for place, name in enumerate(STATISTICS)},
     )
@@ -77,6 +80,7 @@ def fit_quality_model(
     mapping = FourierFeatures.draw(deviations * bandwidth * np.sqrt(len(STATISTICS)), features, seed)
     if (base_rate := figures["base_rate"]) is None:
         return QualityModel(mapping, np.zeros(features), np.array([[0.0], [0.5]]))
+    examples = examples.coalesce(1 + figures["count"] // _ROWS_PER_SUM)
     equations = _normal_equations(examples, mapping, base_rate)
     # Not ``inv``: its threaded LU factorization can deadlock in a process that has forked to start the JVM.
     eigenvalues, eigenvectors = np.linalg.eigh(equations[:, :-1])
