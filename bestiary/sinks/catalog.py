@@ -141,7 +141,7 @@ class Namespace:
     ) -> DataFrame:
         """Point the name at the present version of a table. ``shown`` is a query around its stored rows, ``{}``."""
         version, origin = table.current(), {FOLDER_PROPERTY: table.path.absolute()}
-        places = [part.partition_values() | {_PART: part.folder.rpartition("=")[2]} for part in version.parts]
+        places = [part.partition_values() | {_PART: _digest(part.folder)} for part in version.parts]
         if list(map(len, places)) == [1]:
             stored = self._external(name, table.location(version.parts[0]), version.schema, buckets and buckets.ddl())
             return self._point(name, shown.format(f"TABLE {stored}"), labels, origin)

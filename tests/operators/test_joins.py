@@ -63,7 +63,7 @@ def test_no_task_gets_a_whole_hot_key(spark_at_scale):
 def test_a_key_that_multiplies_is_spread_however_small_its_tables_are(spark):
     rows = spark.range(3000, numPartitions=1)
     joined = join_on_key([rows.selectExpr("greatest(id, 1000) AS id", f"id AS {name}") for name in ("left", "right")])
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined) and "Inner, Build" not in plan_of(joined)
     assert largest_task_share(joined) < 0.3
 
 

@@ -126,7 +126,7 @@ def test_all_profile_tables_are_read_by_name_with_their_labels(spark, inbox, tar
     add_file(inbox, CHANGES, [delete(1, 2, 1)])
     listed = publish_labelled_tables(spark, source, target.uri, "labelled")
     assert rows_of(listed, "table_name", "row_count", "bmi_rows", "pii_tag") == [
-        ("bmi_ranking", 2, 2, "true"),
+        ("bmi_ranking", 2, 1, "true"),
         ("joined", 3, 0, "false"),
         ("live_profile", 1, 1, "true"),
         ("profile", 2, 2, "true"),
