@@ -1,16 +1,18 @@
 """K-means on how creatures spread their stat total.
 
-MLlib's k-means makes a single start, which depends on how the input is partitioned. Here k-means|| (Bahmani and
-others, 2012) draws candidates from all points by hash, the best of several starts among those is refined on all
-rows, and sums are integers. So the same rows give the same groups in any order.
+MLlib's k-means makes a single start, which depends on how the input is partitioned. Here all points are summed up
+in a grid of bounded size, and the best of several starts on that summary is refined on the rows themselves. Sums
+are integers, so the same rows give the same groups in any order.
 """
 
+from decimal import Decimal
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import base_stats, has_plausible_stats
-from bestiary.operators.materialize import materialize
+from bestiary.operators.materialize import measure
 from bestiary.operators.shape import literal_rows
 from bestiary.paths import output_folder
 from bestiary.schemas import BATTLE, STATS
@@ -23,10 +25,11 @@ SHARES = tuple(f"{stat}_share" for stat in STATS)
 # Refining stops when at most this share of the rows would still change their group.
 SETTLED_SHARE = 0.005
 _MOST_PASSES = 1000
-_SEEDING_PASSES = 2
-_DRAWS_PER_CLUSTER = 2
+# Six shares that add up to one lie in fewer than 60,000 cells of a grid with so many steps.
+_GRID_STEPS = 16
 _STARTS = 10
 _FIXED_POINT = 10**14
+_SUMS = ", ".join(f"sum(cast(bigint({share} * {_FIXED_POINT}) AS decimal(15, 0)) * copies)" for share in SHARES)
 
 
 def stat_archetype_clusters(
@@ -40,8 +43,8 @@ def stat_archetype_clusters(
     usable = read_table(spark, source, BATTLE).where(has_plausible_stats())
     rows = usable.select("id", *STATS, base_stats().alias("base_stats"))
     spread = rows.selectExpr("*", *(f"{stat} / base_stats AS {stat}_share" for stat in STATS))
-    points = materialize(spread.groupBy(*SHARES).agg(F.count("*").alias("copies")))
-    anchors, centres, sizes = _refine(points, _starting_centres(points, clusters))
+    points = measure(spread.groupBy(*SHARES).agg(F.count("*").alias("copies")))
+    anchors, centres, sizes = _refine(points.rows, _starting_centres(points.rows, min(clusters, points.count)))
 
     columns = f"cluster_no int, creatures bigint, {', '.join(f'{share} double' for share in SHARES)}"
     summary = [(number, size, *centres[number].tolist()) for number, size in sorted(sizes.items())]
@@ -73,22 +76,25 @@ def _regroup(
     points: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None = None
 ) -> tuple[np.ndarray, dict[int, int], int]:
     """One pass: means and sizes of the groups at ``anchors``, and how many rows ``earlier`` put elsewhere."""
-    sums = ", ".join(f"sum(cast(bigint({share} * {_FIXED_POINT}) AS decimal(15, 0)) * copies)" for share in SHARES)
     groups = (
         points.withColumn("cluster_no", _nearest(anchors))
         .withColumn("earlier_no", F.col("cluster_no") if earlier is None else _nearest(earlier))
         .groupBy("cluster_no")
-        .agg(F.sum("copies"), F.expr("sum(if(cluster_no = earlier_no, 0, copies))"), F.expr(f"array({sums})"))
+        .agg(F.sum("copies"), F.expr("sum(if(cluster_no = earlier_no, 0, copies))"), F.expr(f"array({_SUMS})"))
         .collect()
     )
     means, sizes, moved = anchors.copy(), {}, 0
     for number, size, newcomers, totals in groups:
-        means[number] = [float(total / size / _FIXED_POINT) for total in totals]
+        means[number] = _mean(totals, size)
         sizes[number] = size
         moved += newcomers
     return means, sizes, moved
 
 
+def _mean(totals: list[Decimal], size: int) -> list[float]:
+    return [float(total / size / _FIXED_POINT) for total in totals]
+
+
 def _squared_distances_sql(centres: np.ndarray) -> str:
     distances = (
         " + ".join(f"({share} - {at!r}D) * ({share} - {at!r}D)" for share, at in zip(SHARES, centre, strict=True))
@@ -103,29 +109,21 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _least_squared_distance(centres: np.ndarray) -> Column:
-    return F.expr(f"array_min({_squared_distances_sql(centres)})") if len(centres) else F.lit(1.0)
+    return F.expr(f"array_min({_squared_distances_sql(centres)})")
 
 
 def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on candidates that stand for all points.
-
-    Each pass draws points in proportion to their copies and their squared distance from the candidates so far.
-    """
-    candidates = np.empty((0, len(SHARES)))
-    for seed in range(_SEEDING_PASSES):
-        luck = F.expr(f"shiftrightunsigned(xxhash64({seed}, {', '.join(SHARES)}), 11) + 1")
-        ranked = points.withColumn("priority", F.col("copies") * _least_squared_distance(candidates) / luck)
-        drawn = ranked.orderBy(F.desc("priority"), *SHARES).take(_DRAWS_PER_CLUSTER * clusters)
-        candidates = np.vstack([candidates, *(row[: len(SHARES)] for row in drawn if row.priority > 0)])
-    if not len(candidates):
+    """The best of several k-means++ runs on the cells' means. With too few cells some start empty, as copies."""
+    cell = F.array(*(F.floor(F.col(share) * _GRID_STEPS) for share in SHARES))
+    cells = sorted(points.groupBy(cell).agg(F.sum("copies"), F.expr(f"array({_SUMS})")).collect())
+    if not cells:
         return np.zeros((1, len(SHARES)))
-    means, sizes, _ = _regroup(points, candidates)
-    weights = np.array([sizes[number] for number in range(len(means))])
-    runs = [_run_on_candidates(means, weights, min(clusters, len(means)), seed) for seed in range(_STARTS)]
-    return min(runs, key=lambda run: run[0])[1]
+    means, weights = np.array([_mean(totals, size) for _, size, totals in cells]), np.array([row[1] for row in cells])
+    runs = [_run_on_cells(means, weights, min(clusters, len(cells)), seed) for seed in range(_STARTS)]
+    return np.resize(min(runs, key=lambda run: run[0])[1], (clusters, len(SHARES)))
 
 
-def _run_on_candidates(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
+def _run_on_cells(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
