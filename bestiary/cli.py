@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -23,9 +23,9 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_folder, shown = JOBS[options.pop("job")], options.pop("save_result"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_folder, shown = jobs[options.pop("job")], options.pop("save_result"), options.pop("show")
     expect_empty = options.pop("expect_empty")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = job(build_session(), **options)
@@ -37,10 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{job.__name__} has findings")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("bestiary", description="Load, refresh, check and analyse a creature catalogue.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         manual = inspect.getdoc(job)
         command = commands.add_parser(
             name,
