@@ -19,7 +19,12 @@ Store = Callable[[DataFrame], DataFrame]
 ROW_KEY = ["key_id", "key_hash"]
 
 # Rows can be megabytes long, so the writer must look at its size after each, and keep row groups small.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 

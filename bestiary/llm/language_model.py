@@ -1,47 +1,52 @@
-"""A hierarchical Pitman-Yor bigram model (Teh, 2006), learned from all of a corpus, for scoring by perplexity.
+"""A hierarchical Pitman-Yor bigram model (Teh, 2006), learned from all of a corpus; ``perplexity`` scores with it.
 
 Every context has a Chinese restaurant whose customers are the words that follow it. Each of its tables sends one
-customer to the parent restaurant, which all contexts share, and the parent draws from a uniform distribution over
-the vocabulary and one unknown word. Gibbs sweeps alternate between the two levels (see ``seating``), and a word's
-probability is the mean of its predictive probabilities under the last few seatings.
+*guest* to the parent restaurant, which all contexts share, and the parent draws from a uniform distribution over
+the vocabulary and one unknown word.
 
-No count is pruned. The model is two distributed tables that grow with the corpus; see ``word_pairs``.
+A Gibbs sweep (see ``seating``) takes two shuffles. The buckets of pairs seat their customers and report to the parts
+of the vocabulary; those seat the parent's guests and answer with new draws. No count is pruned: the model is a few
+distributed tables that grow with the corpus (see ``word_pairs``).
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bestiary.llm.frames import Store, working_tables
-from bestiary.llm.ragged import as_binary, as_lists, from_binary, from_lists, owners_of, run_offsets, sorted_set
+from bestiary.llm.ragged import as_binary, from_binary, run_offsets, sorted_set
 from bestiary.llm.seating import Restaurants
 from bestiary.llm.tasks import chunks, map_chunks
 from bestiary.llm.word_pairs import (
-    PACKED,
-    WordTable,
+    END,
+    PAIRS,
+    broadcast,
     bucket_of,
-    codes_of,
+    deliver,
+    having,
+    of_several_kinds,
     pack,
+    pack_pairs,
+    pack_whole,
     pair_hashes,
     pair_keys,
-    pairs_of,
     tokens_of,
     unpack,
+    unpack_pairs,
 )
-from bestiary.operators.joins import lookup_join
-from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.shape import stack
 
-_PAIRS = f"{PACKED}, counts binary, tables binary"
-_SEATING = ("guests", "tables", "opened")
-_SUMS = {"n_known": np.int32, "base_score": np.float64, "score": np.float64}
+_CHUNKS_PER_COUNT = 8
+_REPEATED = "bucket long, words binary, ends binary, counts binary"
+_REPORTS = "part long, bucket long, reported binary, joined binary, tables binary"
+_RESULTS = "part long, bucket long, draws binary, tables binary, seating binary, guests long, served long"
 
 
 @dataclass(frozen=True)
@@ -59,20 +64,33 @@ class PitmanYor:
 
 @dataclass(frozen=True)
 class BigramModel:
-    """``pairs`` holds each pair's ``counts`` and its ``tables``, summed over the samples.
-
-    For each sample, ``words`` holds a word's ``guests`` and ``tables`` in the parent, and the tables ``opened`` in its
-    own restaurant; ``parent_totals`` are the sums of the first two.
+    """A trained model, whose tables have packed rows.
+
+    common: the sorted hashes of the common words, and their numbers, which go by frequency.
+    words: for each ``part``, its sorted ``words`` and their ``counts``.
+    pairs: for each ``bucket``, the sorted pairs that were seen once, and in a second row the others with ``counts``.
+    seatings: for each ``sample``, the ``tables`` of each bucket's repeated pairs, and each part's ``seating``: a
+        word's guests and tables in the parent, and the tables in its own restaurant.
+    parent_totals: the parent's guests and tables in each sample.
     """
 
     settings: PitmanYor
     tokens: int
     vocabulary_size: int
-    buckets: int
-    words: WordTable
-    pairs: DataFrame
+    common: tuple[np.ndarray, np.ndarray]
+    words: DataFrame | None = None
+    pairs: DataFrame | None = None
+    seatings: DataFrame | None = None
     parent_totals: tuple[tuple[int, int], ...] = ()
 
+    @property
+    def buckets(self) -> int:
+        return max(math.ceil(self.tokens / self.settings.bucket_tokens), 1 + min(self.tokens >> 16, 7))
+
+    @property
+    def parts(self) -> int:
+        return max(self.buckets // 4, self.vocabulary_size >> 18, min(self.buckets, 8))
+
 
 def fit_bigram_model(docs: DataFrame, keep: Store, settings: PitmanYor | None = None) -> BigramModel:
     """Learn from the ``text`` of every row, repeated or not. The model's tables are written with ``keep``.
@@ -83,234 +101,166 @@ def fit_bigram_model(docs: DataFrame, keep: Store, settings: PitmanYor | None =
     """
     settings, texts = settings or PitmanYor(), docs.select("text")
     with working_tables(docs) as store:
-        seen = map_chunks(texts, _count_words, "word long, count long")
+        seen = texts.mapInArrow(_count_words, "word long, count long")
         counts = store(seen.groupBy("word").agg(F.sum("count").alias("count")))
-        tokens, vocabulary_size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        words = WordTable.of(counts, settings.common_words)
-        buckets = max(math.ceil(tokens / settings.bucket_tokens), 1 + min(tokens >> 16, 15))
-        pairs = keep(_count_pairs(texts, words.broadcast_codes(), buckets))
-        # A pair that was seen once sits at one table, and takes no part in the sweeps.
-        model = BigramModel(settings, tokens, vocabulary_size, buckets, words, pairs.where("is_repeated"))
-        model = _sample_seatings(model, store, keep)
-    return replace(model, pairs=stack([pairs.where("NOT is_repeated"), model.pairs]).drop("is_repeated"))
-
-
-def score_texts(docs: DataFrame, model: BigramModel, passes: int = 1) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
-
-    ``score`` is the log10 probability of the whole text, and ``base_score`` that under add-one smoothed word counts,
-    for comparison. A null or empty text is its end token alone. Rows with repeated or null ids are each scored, an
-    empty table gives no rows, and other columns are ignored. More ``passes`` each score a share of the documents,
-    and so need less disk at a time.
-    """
-    texts, codes = docs.select(F.col("doc_id").cast("long"), "text"), model.words.broadcast_codes()
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes))
-    scored = stack(_score(texts.where(share == number), model, codes) for number in range(passes))
-    base = F.col("base_score") - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary_size + 1)
-    return scored.withColumns({"base_score": base, "perplexity": F.pow(10, -F.col("score") / F.col("n_tokens"))})
+        bands = sorted(counts.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count")).collect())[::-1]
+        tokens, sizes = sum(band[2] for band in bands), np.cumsum([0, *(band[1] for band in bands)])
+        # The common words are those from the lowest power of two that no more than so many reach.
+        too_many = [band[0] for band, size in zip(bands, sizes[1:], strict=True) if size > settings.common_words]
+        model = BigramModel(settings, tokens, int(sizes[-1]), _common_words(counts, 2 ** max(too_many, default=0)))
+        with broadcast(docs.sparkSession, model.common) as common:
+            words, pairs = keep(_pack_words(counts, model.parts)), keep(_count_pairs(texts, common, model.buckets))
+            repeated = store(_repeated_pairs(pairs, common, model.parts))
+        return _sample_seatings(replace(model, words=words, pairs=pairs), repeated, store, keep)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens in batched((tokens_of(rows["text"])[0] for rows in chunks(batches)), _CHUNKS_PER_COUNT):
+        yield pa.record_batch(list(np.unique(np.concatenate(tokens), return_counts=True)), ["word", "count"])
+
 
+def _common_words(counts: DataFrame, least_count: int) -> tuple[np.ndarray, np.ndarray]:
+    chosen = counts.where((F.col("count") >= least_count) & (F.col("word") != END)).toArrow()
+    by_frequency = np.append(END, chosen.sort_by([("count", "descending"), ("word", "ascending")])["word"])
+    numbers = np.argsort(by_frequency)
+    return by_frequency[numbers], numbers.astype(np.int32)
 
-def _count_words(rows: pa.RecordBatch) -> dict:
-    return dict(zip(["word", "count"], np.unique(tokens_of(rows["text"])[0], return_counts=True), strict=True))
 
+def _pack_words(counts: DataFrame, parts: int) -> DataFrame:
+    def pack_part(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("word")
+        words, counts = (pack_whole(rows[name].to_numpy()) for name in ("word", "count"))
+        return pa.table({"part": rows["part"][:1], "words": words, "counts": counts})
+
+    dealt = counts.withColumn("part", F.pmod("word", F.lit(parts)))
+    return deliver([dealt], "part", pack_part, "part long, words binary, counts binary")
 
-def _count_pairs(texts: DataFrame, codes: Broadcast, buckets: int) -> DataFrame:
-    """Two rows for each bucket: the pairs seen once, and the repeated ones with their counts and no tables yet."""
 
-    def deal(rows: pa.RecordBatch) -> dict:
+def _count_pairs(texts: DataFrame, common: Broadcast, buckets: int) -> DataFrame:
+    common_count = len(common.value[0])
+
+    def count_chunk(rows: pa.RecordBatch) -> dict:
         tokens, _ = tokens_of(rows["text"])
-        pairs = pairs_of(tokens)
-        hashes = pair_hashes(pairs)
+        hashes = pair_hashes(tokens)
         order = np.argsort(hashes)
         runs = run_offsets(hashes[order])
-        distinct = order[runs[:-1]]
-        homes = bucket_of(hashes[distinct], buckets)
-        offsets = run_offsets(homes)
-        packed = pack(homes[offsets[:-1]], pairs_of(codes_of(tokens, codes.value))[distinct], pairs[distinct], offsets)
-        return {**packed, "counts": as_binary(np.diff(runs).astype(np.int32), offsets)}
+        distinct, counts = order[runs[:-1]], np.diff(runs).astype(np.int32)
+        return pack_pairs(tokens, common, distinct, bucket_of(hashes[distinct], buckets), counts=counts)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        common_count, rare = codes.value.shape[1], sorted_set(from_lists(rows["rare"])[0])
-        keys, places = np.unique(pair_keys(unpack(rows, common_count, rare)), return_inverse=True)
-        counts = np.bincount(places, from_binary(rows["counts"], np.int32)[0]).astype(np.int64)
-        numbers = np.column_stack(np.divmod(np.concatenate([keys[counts == 1], keys[counts > 1]]), 1 << 32))
-        hashes = np.append(rare, 0)[(numbers - common_count).clip(min=-1)]
-        numbers, counts = np.where(numbers < common_count, numbers, -1).astype(np.int32), counts[counts > 1]
-        homes, repeated = rows["bucket"].take([0, 0]), np.array([0, 0, len(counts)])
-        packed = pack(homes, numbers, hashes, np.array([0, len(keys) - len(counts), len(keys)]))
-        figures = {"counts": as_binary(counts, repeated), "tables": as_binary(0 * counts, repeated)}
-        return pa.table({**packed, **figures, "is_repeated": [False, True]})
-
-    dealt = map_chunks(texts, deal, f"{PACKED}, counts binary")
-    return dealt.groupBy("bucket").applyInArrow(add_up, f"{_PAIRS}, is_repeated boolean")
-
-
-def _sample_seatings(model: BigramModel, store: Store, keep: Store) -> BigramModel:
-    """Run the sweeps, from plain word frequencies and about as many tables as the prior expects."""
-    settings, parent = model.settings, model.settings.parent
-    uniform, random = 1 / (model.vocabulary_size + 1), np.random.default_rng(settings.seed)
-    expected_tables = F.pow("count", (1 + settings.contexts.discount) / 2)
-    start = {"pull": settings.contexts.new_table_mass(expected_tables), "share": F.col("count") / max(model.tokens, 1)}
-    words, pairs = replace(model.words, rows=model.words.rows.withColumns(start)), model.pairs.drop("is_repeated")
-    tables, totals = model.vocabulary_size, []
-    for sweep in range(settings.burn_in + settings.samples):
-        seated = store(_seat_contexts(pairs, words, settings, sweep))
-        pairs, weight = seated.select(pairs.columns), parent.draw_pulls(tables, random) * uniform
-        state = store(_seat_parent(words.rows.drop("pull", "share"), seated, model, weight, sweep))
-        guests, tables, masses = (total or 0 for total in state.groupBy().sum("guests", "tables", "mass").first())
-        # The parent's distribution is a Dirichlet draw over its dishes and the mass that it leaves to new tables.
-        fresh = float(random.gamma(parent.new_table_mass(tables)))
-        state = state.withColumn("share", (F.col("mass") + fresh * uniform) / (round(masses, 2) + fresh))
-        if sweep >= settings.burn_in:
-            state = state.withColumnsRenamed({name: f"{name}_{len(totals)}" for name in _SEATING})
-            totals.append((guests, tables))
-        words = replace(words, rows=state.drop("mass", *_SEATING))
-    words = replace(words, rows=keep(words.rows.drop("pull", "share")))
-    return replace(model, words=words, pairs=keep(pairs), parent_totals=tuple(totals))
-
-
-def _seat_contexts(pairs: DataFrame, words: WordTable, settings: PitmanYor, sweep: int) -> DataFrame:
-    """Seat the repeated pairs anew. Each bucket also tallies, by word, the customers who opened no table."""
-
-    def seat(rows: pa.Table, numbers, figures: dict[str, np.ndarray]) -> dict:
-        random = np.random.default_rng([settings.seed, sweep, 0, rows["bucket"][0].as_py()])
-        pairs, (counts, whole) = numbers(rows), from_binary(rows["counts"], np.int64)
-        weights = figures["pull"][pairs[:, 0]] * figures["share"][pairs[:, 1]]
-        tables = settings.contexts.draw_tables(counts, weights, random)
-        summed = from_binary(rows["tables"], np.int64)[0] + tables * (sweep >= settings.burn_in)
-        joined = np.array([np.bincount(side, counts - tables, len(figures["word"])) for side in pairs.T], np.int64)
-        tallied = np.flatnonzero(joined.any(axis=0))
-        tallies = zip(["word", "as_context", "as_dish"], [figures["word"][tallied], *joined[:, tallied]], strict=True)
-        return {
-            **{name: rows[name] for name in rows.column_names},
-            "tables": as_binary(summed, whole),
-            **{name: as_lists(values, np.array([0, len(tallied)])) for name, values in tallies},
-        }
-
-    schema = f"{_PAIRS}, word array<long>, as_context array<long>, as_dish array<long>"
-    return words.map_groups(pairs, ["bucket"], ["pull", "share"], seat, schema)
-
-
-def _seat_parent(words: DataFrame, seated: DataFrame, model: BigramModel, weight: float, sweep: int) -> DataFrame:
-    """Seat the parent's guests, one from each table below, and draw each word's ``pull`` and Dirichlet ``mass``."""
-    settings = model.settings
-    tallies = seated.selectExpr("inline(arrays_zip(word, as_context, as_dish))").groupBy("word")
-    joined = tallies.agg(F.sum("as_context").alias("as_context"), F.sum("as_dish").alias("as_dish"))
-    counted = words.join(joined.hint("merge"), "word", "left").selectExpr(
-        *words.columns,
-        "count - coalesce(as_context, 0) AS opened",
-        "count - coalesce(as_dish, 0) AS guests",
-        f"pmod(word, {model.buckets}) AS part",
-    )
+        rare, counts = sorted_set(unpack(rows, "rare")), unpack(rows, "counts", np.int32)
+        sent = pair_keys(unpack_pairs(rows, common_count, rare))
+        keys, totals = np.unique(sent, return_counts=True)
+        np.add.at(totals, np.searchsorted(keys, sent[counts > 1]), counts[counts > 1].astype(np.int64) - 1)
 
-    def seat(rows: pa.Table) -> pa.Table:
-        random = np.random.default_rng([settings.seed, sweep, 1, rows["part"][0].as_py()])
-        rows = rows.sort_by("word")
-        guests = rows["guests"].to_numpy()
-        tables = settings.parent.draw_tables(guests, np.full(len(rows), weight), random)
-        return pa.table(
-            {
-                **{name: rows[name] for name in rows.column_names},
-                "tables": tables,
-                "mass": random.gamma(guests - settings.parent.discount * tables).astype(np.float32),
-                "pull": settings.contexts.draw_pulls(rows["opened"].to_numpy(), random).astype(np.float32),
-            }
-        )
+        def row(some_keys: np.ndarray) -> dict:
+            numbers = np.column_stack([some_keys >> 32, some_keys]).astype(np.int32)
+            hashes = rare[numbers[numbers >= common_count] - common_count]
+            numbers[numbers >= common_count] = -1
+            return {"bucket": rows["bucket"][:1], "codes": pack_whole(numbers), "rare": pack_whole(hashes)}
+
+        repeated = {**row(keys[totals > 1]), "counts": pack_whole(totals[totals > 1])}
+        return of_several_kinds(row(keys[totals == 1]), repeated)
 
-    schema = f"{', '.join(f'{name} long' for name in counted.columns)}, tables long, mass float, pull float"
-    return counted.groupBy("part").applyInArrow(seat, schema).drop("part")
-
-
-def _score(texts: DataFrame, model: BigramModel, codes: Broadcast) -> DataFrame:
-    """Send every token's pair to its bucket, and the buckets' sums for each text back to the text's chunk."""
-    settings = model.settings
-    with working_tables(texts) as store:
-        dealt = store(_deal_tokens(texts, codes, model.buckets))
-        asked = dealt.where("doc_ids IS NULL").drop("doc_ids", "n_tokens")
-        # A bucket that is asked too much, as for one very frequent pair, is served in slices.
-        load = F.ceil(F.sum(F.length("owners") / 2) / (2 * settings.bucket_tokens))
-        slices = measure(asked.groupBy("bucket").agg(load.alias("slices")))
-        asked = lookup_join(asked, slices, ["bucket"]).withColumn("slice", F.pmod(F.xxhash64("chunk"), "slices"))
-        known = lookup_join(model.pairs, slices, ["bucket"]).selectExpr("*", "explode(sequence(0, slices - 1)) slice")
-        figures = ["count", *(f"{name}_{sample}" for sample in range(settings.samples) for name in _SEATING)]
-        predictor = _Predictor(settings, model.vocabulary_size, model.parent_totals)
-        schema = f"chunk long, {', '.join(f'{name} binary' for name in ['owners', *_SUMS])}"
-        sums = model.words.map_groups(stack([asked, known]), ["bucket", "slice"], figures, predictor.answer, schema)
-        listed = dealt.where("doc_ids IS NOT NULL").selectExpr("chunk AS chunk", "doc_ids", "n_tokens")
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return materialize(store(stack([listed, sums]).groupBy("chunk").applyInArrow(_add_sums, schema)))
-
-
-def _deal_tokens(texts: DataFrame, codes: Broadcast, buckets: int) -> DataFrame:
-    """For each chunk, a row that lists its documents, and packed rows whose ``owners`` index that list.
-
-    A chunk's number is only good within this one result, which must be stored before it is used.
+    schema = f"{PAIRS}, counts binary"
+    return deliver([map_chunks(texts, count_chunk, schema)], "bucket", add_up, schema)
+
+
+def _repeated_pairs(pairs: DataFrame, common: Broadcast, parts: int) -> DataFrame:
+    """What the sweeps work on; a pair that was seen once sits at one table, and takes no part.
+
+    Each bucket lists the ``words`` of its repeated pairs, sorted by part, and the pairs' ``ends`` index that list.
     """
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, rows in enumerate(chunks(batches), TaskContext.get().partitionId() << 32):
-            tokens, text_offsets = tokens_of(rows["text"])
-            pairs = pairs_of(tokens)
-            homes = bucket_of(pair_hashes(pairs), buckets)
-            order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
-            offsets, coded = run_offsets(homes[order]), pairs_of(codes_of(tokens, codes.value))
-            packed = pack(homes[order[offsets[:-1]]], coded.take(order, axis=0), pairs.take(order, axis=0), offsets)
-            owners = as_binary(owners_of(text_offsets).astype(np.uint16)[order], offsets)
-            whole = np.array([0, len(rows)])
-            listing = {"doc_ids": as_lists(rows["doc_id"], whole), "n_tokens": as_lists(np.diff(text_offsets), whole)}
-            parts = [pa.table({**packed, "owners": owners}), pa.table(listing)]
-            table = pa.concat_tables(parts, promote_options="default")
-            yield from table.append_column("chunk", [np.full(len(table), chunk)]).to_batches()
+    def with_own_words(row: pa.RecordBatch) -> pa.RecordBatch:
+        (hashes, codes), rare = common.value, sorted_set(unpack(row, "rare"))
+        by_number = np.append(hashes, rare)
+        by_number[codes] = hashes
+        words, ends = np.unique(by_number[unpack_pairs(row, len(codes), rare)], return_inverse=True)
+        order = np.argsort(words % parts, kind="stable")
+        listed = {"words": pack_whole(words[order]), "ends": pack_whole(np.argsort(order).astype(np.int32)[ends])}
+        return pa.record_batch({"bucket": row["bucket"], **listed, "counts": row["counts"]})
+
+    return pairs.where("length(counts) > 0").mapInArrow(
+        lambda batches: (with_own_words(rows.slice(row, 1)) for rows in batches for row in range(len(rows))), _REPEATED
+    )
 
-    return texts.mapInArrow(deal, f"{PACKED}, owners binary, doc_ids array<long>, n_tokens array<long>, chunk long")
+
+def _sample_seatings(model: BigramModel, repeated: DataFrame, store: Store, keep: Store) -> BigramModel:
+    settings, random = model.settings, np.random.default_rng(model.settings.seed)
+    uniform = 1 / (model.vocabulary_size + 1)
+    totals, results = [(model.vocabulary_size, model.vocabulary_size)], []
+    for number in range(1 + settings.burn_in + settings.samples):
+        guests, tables = totals[-1]
+        sweep = _Sweep(
+            settings,
+            number,
+            model.parts,
+            parent_weight=settings.parent.draw_pulls(tables, random) * uniform,
+            fresh_mass=random.gamma(settings.parent.new_table_mass(tables)) * uniform,
+            total_mass=settings.parent.strength + guests,
+        )
+        answers = [result.where("draws IS NOT NULL").select("bucket", "part", "draws") for result in results[-1:]]
+        reports = deliver([repeated, *answers], "bucket", sweep.seat_contexts, _REPORTS)
+        result, sums = deliver([model.words, reports], "part", sweep.seat_parent, _RESULTS), Observation()
+        results.append(store(result.observe(sums, *(F.sum(name).alias(name) for name in ("guests", "served")))))
+        totals.append((sums.get["guests"] or 0, sums.get["served"] or 0))
+    samples = [rows.withColumn("sample", F.lit(number)) for number, rows in enumerate(results[-settings.samples :])]
+    seatings = keep(stack(samples).where("draws IS NULL").select("sample", "bucket", "tables", "part", "seating"))
+    return replace(model, seatings=seatings, parent_totals=tuple(totals[-settings.samples :]))
 
 
 @dataclass(frozen=True)
-class _Predictor:
+class _Sweep:
+    """One sweep. Number 0 only sets out about as many tables as the prior expects.
+
+    The parent's share of a word is a Dirichlet draw: the word's own mass plus its part of the mass for new tables,
+    over the total, which so many draws all but fix.
+    """
+
     settings: PitmanYor
-    vocabulary_size: int
-    parent_totals: tuple[tuple[int, int], ...]
-
-    def answer(self, rows: pa.Table, numbers, figures: dict[str, np.ndarray]) -> dict:
-        """For each chunk that asks this bucket, the ``_SUMS`` over the tokens of each of its texts."""
-        asked, known = rows.filter(pc.is_valid(rows["chunk"])), rows.filter(pc.is_null(rows["chunk"]))
-        pairs, (owners, offsets) = numbers(asked), from_binary(asked["owners"], np.uint16)
-        counts = figures["count"][pairs[:, 1]]
-        masses = self._own_masses(pair_keys(pairs), known, numbers) + self._inherited_masses(*pairs.T, figures)
-        probabilities = masses / (self.settings.contexts.strength + figures["count"][pairs[:, 0]])
-        firsts = run_offsets(owners, owners_of(offsets))[:-1]
-        offsets, values = np.searchsorted(firsts, offsets), [counts > 0, np.log10(counts + 1), np.log10(probabilities)]
-        sums = {
-            name: as_binary(np.add.reduceat(value, firsts, dtype=kind), offsets)
-            for (name, kind), value in zip(_SUMS.items(), values, strict=True)
-        }
-        return {"chunk": asked["chunk"], "owners": as_binary(owners[firsts], offsets), **sums}
-
-    def _own_masses(self, keys: np.ndarray, known: pa.Table, numbers) -> np.ndarray:
-        """Each pair's count less the discount for its mean number of tables; 0 for a pair that was never seen."""
-        discount, masses, order = self.settings.contexts.discount, np.zeros(len(keys)), np.argsort(keys)
-        keys = keys[order]
-        for row in (known.slice(number, 1) for number in range(len(known))):
-            if len(seen := pair_keys(numbers(row))):
-                places = np.searchsorted(seen, keys).clip(max=len(seen) - 1)
-                is_seen = seen[places] == keys
-                counts, tables = (from_binary(row[name], np.int64)[0] for name in ("counts", "tables"))
-                repeated = counts - discount * tables / self.settings.samples
-                masses[order[is_seen]] = repeated[places[is_seen]] if len(counts) else 1 - discount
-        return masses
-
-    def _inherited_masses(self, contexts: np.ndarray, dishes: np.ndarray, figures: dict[str, np.ndarray]) -> np.ndarray:
-        """The mean over the samples of the context's mass for new tables, times the parent's probability."""
-        parent, total = self.settings.parent, np.zeros(len(dishes))
-        for sample, (guests, tables) in enumerate(self.parent_totals):
-            served = figures[f"guests_{sample}"][dishes] - parent.discount * figures[f"tables_{sample}"][dishes]
-            shares = (served + parent.new_table_mass(tables) / (self.vocabulary_size + 1)) / (parent.strength + guests)
-            total += self.settings.contexts.new_table_mass(figures[f"opened_{sample}"][contexts]) * shares
-        return total / len(self.parent_totals)
-
-
-def _add_sums(rows: pa.Table) -> pa.Table:
-    doc_ids, owners = pc.list_flatten(rows["doc_ids"]), from_binary(rows["owners"], np.uint16)[0]
-    sums = {name: np.bincount(owners, from_binary(rows[name], kind)[0], len(doc_ids)) for name, kind in _SUMS.items()}
-    sums["n_known"] = sums["n_known"].astype(np.int64)
-    return pa.table({"doc_id": doc_ids, "n_tokens": pc.list_flatten(rows["n_tokens"]), **sums})
+    number: int
+    parts: int
+    parent_weight: float
+    fresh_mass: float
+    total_mass: float
+
+    def seat_contexts(self, rows: pa.Table) -> pa.Table:
+        """A bucket seats its pairs, and reports for each word how many customers joined a table that was there."""
+        bucket, words, counts = rows["bucket"][0].as_py(), unpack(rows, "words"), unpack(rows, "counts")
+        contexts, dishes = ends = unpack(rows, "ends", np.int32).reshape(-1, 2).T
+        if self.number:
+            pulls, masses = unpack(rows.select(["part", "draws"]).sort_by("part"), "draws", np.float32).reshape(-1, 2).T
+            weights = pulls[contexts] * (masses[dishes].astype(np.float64) + self.fresh_mass) / self.total_mass
+            tables = self.settings.contexts.draw_tables(counts, weights, self._random(0, bucket))
+        else:
+            tables = np.rint(counts**self.settings.contexts.discount).astype(np.int64)
+        joined = np.column_stack([np.bincount(end, counts - tables, len(words)) for end in ends]).astype(np.int64)
+        seated = {"part": [bucket % self.parts], "tables": self._if_sampled(tables)}
+        result = of_several_kinds(pack("part", words % self.parts, reported=words, joined=joined), seated)
+        return result.append_column("bucket", [np.full(len(result), bucket)])
+
+    def seat_parent(self, rows: pa.Table) -> pa.Table:
+        """A part seats its words' guests, and answers each report with draws of the words' pulls and masses."""
+        settings, part, counts = self.settings, rows["part"][0].as_py(), unpack(rows, "counts")
+        random, reports = self._random(1, part), having(rows.select(["bucket", "reported"]), "reported")
+        reported, offsets = from_binary(reports["reported"], np.int64)
+        words, joined = np.searchsorted(unpack(rows, "words"), reported), unpack(rows, "joined").reshape(-1, 2)
+        opened, guests = (counts - np.bincount(words, side, len(counts)).astype(np.int64) for side in joined.T)
+        tables = settings.parent.draw_tables(guests, np.full(len(counts), self.parent_weight), random)
+        asked, draws = np.flatnonzero(np.bincount(words)), np.zeros((len(counts), 2), np.float32)
+        draws[asked, 0] = settings.contexts.draw_pulls(opened[asked], random)
+        draws[asked, 1] = random.gamma(guests[asked] - settings.parent.discount * tables[asked])
+        seating = self._if_sampled(np.column_stack([guests, tables, opened]))
+        result = of_several_kinds(
+            {"bucket": reports["bucket"], "draws": as_binary(draws.take(words, axis=0), offsets)},
+            having(rows.select(["bucket", "tables"]), "tables"),
+            {"seating": seating, "guests": [guests.sum()], "served": [tables.sum()]},
+        )
+        return result.append_column("part", [np.full(len(result), part)])
+
+    def _if_sampled(self, seating: np.ndarray) -> pa.Array:
+        return pack_whole(seating) if self.number > self.settings.burn_in else pa.nulls(1, pa.binary())
+
+    def _random(self, level: int, receiver: int) -> np.random.Generator:
+        return np.random.default_rng([self.settings.seed, self.number, level, receiver])

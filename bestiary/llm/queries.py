@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from bestiary.llm.decontamination import find_contamination
 from bestiary.llm.frames import working_tables
 from bestiary.llm.language_id import fit_language_model, identify_languages
-from bestiary.llm.language_model import fit_bigram_model, score_texts
+from bestiary.llm.language_model import fit_bigram_model
 from bestiary.llm.near_duplicates import group_near_duplicates
 from bestiary.llm.packing import cut_into_pieces, pack_pieces
+from bestiary.llm.perplexity import score_texts
 from bestiary.llm.quality import fit_quality_model, score_quality
 from bestiary.llm.substring_dedup import remove_repeats
 from bestiary.llm.token_counts import count_tokens
@@ -85,7 +86,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     docs, held_out = read_documents(spark, source), _is_held_out(7, 2)
     with working_tables(docs) as keep:
         model = fit_bigram_model(docs.where(~held_out), keep)
-        scores = score_texts(docs, model, passes=3)
+        scores = score_texts(docs, model, passes=min(2, 1 + model.tokens // 10**7))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
 

@@ -47,9 +47,12 @@ class Restaurants:
         stirling, runs = self.log_stirling(int(sizes.max(initial=1))), run_offsets(sizes[order])
         for alike in map(order.__getitem__, map(slice, runs[:-1], runs[1:])):
             choices = np.arange(1, sizes[alike[0]] + 1)
-            odds = stirling[len(choices), choices] + np.outer(log_weights[alike], choices)
-            odds = np.exp(odds - odds.max(axis=1, keepdims=True))
-            tables[alike] = random.multinomial(numbers[alike], odds / odds.sum(axis=1, keepdims=True)) @ choices
+            odds = stirling[len(choices), choices, None] + np.outer(choices, log_weights[alike])
+            odds = np.exp((odds - odds.max(axis=0)).clip(min=-80))
+            tables[alike] = 1 + (odds.cumsum(axis=0)[:-1] < random.random(len(alike)) * odds.sum(axis=0)).sum(axis=0)
+            for place in np.flatnonzero(numbers[alike] > 1):
+                chances = odds[:, place] / odds[:, place].sum()
+                tables[alike[place]] = random.multinomial(numbers[alike[place]], chances) @ choices
         return np.bincount(dishes, tables, len(customers)).astype(np.int64)
 
     def log_stirling(self, most_customers: int) -> np.ndarray:

@@ -1,26 +1,29 @@
-"""Pairs of a context and a word in packed rows, dealt into buckets by their hash.
+"""Words and pairs of words in packed rows.
 
-A row per token would make the shuffles of a language model several times larger than the corpus. Here a row holds
-all pairs that one chunk of text sends to one bucket. A *common* word, one of a bounded list that is broadcast, is
-written as its number in ``codes``. Any other is marked -1 there, with its 64-bit hash in the row's ``rare`` list,
-and a join brings its figures to the buckets that need them. A frequent context is spread over all buckets.
+A row per token would make the shuffles of a language model several times larger than the corpus. Here a row holds,
+as raw arrays, all that one sender has for one receiver. Pairs are dealt into *buckets* by their hash, so a frequent
+context is spread over all of them, and words into *parts* by theirs.
+
+In a pair, a *common* word, one of a bounded list that is broadcast, is written as its number in ``codes``. Any other
+is marked -1 there, with its 64-bit hash in the row's ``rare`` array.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.llm.ragged import as_binary, as_lists, from_binary, from_lists, offsets_of
+from bestiary.llm.ragged import as_binary, from_binary, offsets_of, run_offsets
 from bestiary.llm.words import Words, mix
+from bestiary.operators.shape import stack
 
 # The token that ends a text, which is also the context of its first word.
 END = 0
-PACKED = "bucket long, codes binary, rare array<long>"
+PAIRS = "bucket long, codes binary, rare binary"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,12 +32,17 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes.view(np.int64), words.offsets[1:], END), offsets_of(words.counts + 1)
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.roll(tokens, 1), tokens])
+def pairs_at(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The tokens at some places, each after its context. That of the first is the ``END`` of the last text."""
+    return np.column_stack([tokens[places - 1], tokens[places]])
+
 
+def pair_hashes(tokens: np.ndarray) -> np.ndarray:
+    return mix(np.roll(tokens.view(np.uint64), 1) * np.uint64(3) + tokens.view(np.uint64))
 
-def pair_hashes(pairs: np.ndarray) -> np.ndarray:
-    return mix(mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64))
+
+def pair_keys(numbers: np.ndarray) -> np.ndarray:
+    return numbers[:, 0].astype(np.int64) << 32 | numbers[:, 1]
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -42,79 +50,77 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
 
 
-def codes_of(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Each token's number among the common words, given as their sorted hashes above their numbers, or else -1."""
-    distinct, places = np.unique(tokens, return_inverse=True)
-    found = np.searchsorted(common[0], distinct).clip(max=common.shape[1] - 1)
-    return np.where(common[0, found] == distinct, common[1, found], -1).astype(np.int32)[places]
+def codes_of(tokens: np.ndarray, common: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Each token's number if it is among the sorted hashes of the ``common`` words, and else -1."""
+    encoded = pa.array(tokens).dictionary_encode()
+    distinct, codes = encoded.dictionary.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
+    order = np.argsort(distinct)
+    places, is_common = look_up(common, distinct[order])
+    codes[order] = np.where(is_common, numbers[places], -1)
+    return codes[encoded.indices.to_numpy()]
+
 
+def look_up(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands among the sorted, known ones, of which there are some; and whether it does."""
+    places = np.searchsorted(known, wanted).clip(max=len(known) - 1)
+    return places, known[places] == wanted
 
-def pack(buckets: np.ndarray, codes: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> dict:
-    """The ``PACKED`` columns of rows that hold the pairs between the offsets."""
-    is_rare = codes.ravel() < 0
-    rare = as_lists(hashes.ravel()[is_rare], offsets_of(is_rare)[2 * offsets])
-    return {"bucket": buckets, "codes": as_binary(codes, offsets), "rare": rare}
 
+def pack_pairs(tokens: np.ndarray, common: Broadcast, places: np.ndarray, buckets: np.ndarray, **figures) -> dict:
+    """The ``PAIRS`` columns for the pairs at some places, which are in the order of their buckets, with figures."""
+    codes, offsets = pairs_at(codes_of(tokens, *common.value), places), run_offsets(buckets)
+    rare = np.flatnonzero(codes.ravel() < 0)
+    return {
+        "bucket": buckets[offsets[:-1]],
+        "codes": as_binary(codes, offsets),
+        "rare": as_binary(tokens[places[rare >> 1] + (rare & 1) - 1], np.searchsorted(rare, 2 * offsets)),
+        **{name: as_binary(values, offsets) for name, values in figures.items()},
+    }
 
-def unpack(rows: pa.Table, common_count: int, rare_words: np.ndarray) -> np.ndarray:
+
+def unpack_pairs(rows: pa.Table, common_count: int, rare_words: np.ndarray) -> np.ndarray:
     """The pairs of packed rows as word numbers, with the sorted ``rare_words`` numbered after the common ones."""
-    numbers = from_binary(rows["codes"], np.int32)[0].astype(np.int64)
-    numbers[numbers < 0] = common_count + np.searchsorted(rare_words, from_lists(rows["rare"])[0])
+    numbers = unpack(rows, "codes", np.int32).copy()
+    numbers[numbers < 0] = common_count + np.searchsorted(rare_words, unpack(rows, "rare"))
     return numbers.reshape(-1, 2)
 
 
-def pair_keys(numbers: np.ndarray) -> np.ndarray:
-    return numbers[:, 0] << 32 | numbers[:, 1]
-
-
-@dataclass(frozen=True)
-class WordTable:
-    """Rows with a ``word``, its ``count`` and other figures. ``END`` and the words from ``least_count`` are common."""
-
-    rows: DataFrame
-    least_count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, most_common: int) -> "WordTable":
-        """Choose a power of two as the least count, so that at most ``most_common`` words reach it."""
-        bands = sorted(rows.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True)
-        too_many = np.cumsum([words for _, words in bands]) > most_common
-        return cls(rows, 2 ** bands[too_many.argmax()][0] if too_many.any() else 1)
-
-    def common(self, *columns: str) -> pa.Table:
-        """The common words in the order of their numbers, the most frequent first."""
-        chosen = self.rows.where((F.col("count") >= self.least_count) | (F.col("word") == END))
-        table = chosen.select("word", "count", *(name for name in columns if name != "count")).toArrow()
-        return table.take(np.lexsort([table["word"].to_numpy(), -table["count"].to_numpy()]))
-
-    def broadcast_codes(self) -> Broadcast:
-        """What ``codes_of`` needs."""
-        hashes = self.common()["word"].to_numpy()
-        order = np.argsort(hashes)
-        codes = np.stack([hashes[order], order]) if len(order) else np.array([[END], [-1]])
-        return self.rows.sparkSession.sparkContext.broadcast(codes)
-
-    def map_groups(
-        self, packed: DataFrame, keys: list[str], columns: list[str], function: Callable, schema: str
-    ) -> DataFrame:
-        """Call ``function(rows, numbers, figures)`` for each group of packed rows, which must be of bounded size.
-
-        ``numbers(rows)`` unpacks some of the rows, and ``figures`` maps "word" and the ``columns`` to arrays that
-        those numbers index. A word that the table lacks has zeros.
-        """
-        common = self.common(*columns)
-        shared = packed.sparkSession.sparkContext.broadcast({n: common[n].to_numpy() for n in ["word", *columns]})
-        needed = packed.select(*keys, F.explode("rare").alias("word")).distinct()
-        known = needed.join(self.rows.select("word", *columns).hint("merge"), "word")
-        # A cogroup cannot tell its sides apart while they share a column.
-        known = known.select([F.col(name).alias(name) for name in known.columns])
-
-        def apply(rows: pa.Table, rare: pa.Table) -> pa.Table:
-            words, count = np.unique(from_lists(rows["rare"])[0], return_counts=True)[0], len(shared.value["word"])
-            places, figures = count + np.searchsorted(words, rare["word"].to_numpy()), {}
-            for name, values in shared.value.items():
-                figures[name] = np.pad(values, (0, len(words)))
-                figures[name][places] = rare[name].to_numpy()
-            return pa.table(function(rows, lambda some: unpack(some, count, words), figures))
-
-        return packed.groupBy(keys).cogroup(known.groupBy(keys)).applyInArrow(apply, schema)
+def pack(address: str, receivers: np.ndarray, **columns: np.ndarray) -> dict:
+    """A row for each receiver, in the column ``address``, with its entries of the other columns in order."""
+    order = np.argsort(receivers, kind="stable")
+    offsets = run_offsets(receivers[order])
+    packed = {name: as_binary(values.take(order, axis=0), offsets) for name, values in columns.items()}
+    return {address: receivers[order[offsets[:-1]]], **packed}
+
+
+def pack_whole(values: np.ndarray) -> pa.BinaryArray:
+    return as_binary(values, np.array([0, len(values)]))
+
+
+def unpack(rows: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
+    """The entries of all rows, one after the other."""
+    return from_binary(rows[column], dtype)[0]
+
+
+def having(rows: pa.Table, column: str) -> pa.Table:
+    return rows.filter(pc.is_valid(rows[column]))
+
+
+def of_several_kinds(*kinds: dict | pa.Table) -> pa.Table:
+    """Rows of several kinds in one table, with nulls in the columns that a kind lacks."""
+    return pa.concat_tables(map(pa.table, kinds), promote_options="default")
+
+
+def deliver(senders: list[DataFrame], address: str, receive: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Shuffle the rows of several tables to their receivers, each of which gets a bounded amount."""
+    return stack(senders).groupBy(address).applyInArrow(lambda rows: receive(rows), schema)
+
+
+@contextmanager
+def broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast whose memory and files are freed at the end of the ``with`` block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from bestiary.llm.frames import store_in
-from bestiary.llm.language_model import PitmanYor, fit_bigram_model, score_texts
+from bestiary.llm.language_model import PitmanYor, fit_bigram_model
+from bestiary.llm.perplexity import score_texts
 from bestiary.llm.seating import ROOM_SIZE, Restaurants
 from bestiary.paths import SharedPath
 from tests.llm.corpus import documents, in_any_order, lower_case, spaced_words, with_clashing_columns, with_odd_rows
