@@ -15,18 +15,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bestiary.llm.ragged import as_binary, from_binary, offsets_of
 
-_CACHED_STRINGS = 400_000
+_CACHED_STRINGS = 600_000
 _ID_BYTES = 4
 
-# Split patterns in which nothing reaches from a visible character into a following space.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The split pattern of word-level vocabularies, as their files state it.
+_WORD_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# That pattern and the byte-level one for Latin-1 text. In neither does a pre-token reach from a visible character
+# into a space, or from a letter into one of the marks.
+_LETTERS, _NUMBERS, _MARKS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", ".,\n"
+_WORD_LEVEL_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+"
+_BYTE_LEVEL_PATTERN = (
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^\s{_LETTERS}{_NUMBERS}]+|\s+(?!\S)|\s+"
+)
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others as U+0100 onwards.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -62,9 +67,11 @@ class Vocabulary(ABC):
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(known) > _CACHED_STRINGS:
             known.clear()
-        missing = [segment for segment in distinct if segment not in known]
-        known.update(zip(missing, self._encode_segments(missing), strict=True))
-        return [known[segment] for segment in distinct], encoded.indices.to_numpy(), offsets
+        encodings = list(map(known.get, distinct))
+        missing = [place for place, ids in enumerate(encodings) if ids is None]
+        for place, ids in zip(missing, self._encode_segments([distinct[place] for place in missing]), strict=True):
+            encodings[place] = known[distinct[place]] = ids
+        return encodings, encoded.indices.to_numpy(), offsets
 
     @cached_property
     def _known(self) -> dict[str, bytes]:
@@ -109,31 +116,27 @@ class _TokenizerFile(Vocabulary):
         self._library.no_padding()
         settings = json.loads(definition)
         pattern, self._lower_case = _known_splitting(settings)
-        self._pattern = pattern and regex.compile(pattern)
+        self._pattern = pattern and re.compile(pattern)
         added = [re.escape(token["content"]) for token in settings["added_tokens"]]
         self._needs_library = re.compile("|".join([_BEYOND_PLAIN_LATIN.pattern, *added]) if self._pattern else "")
         suffix = settings["model"].get("end_of_word_suffix") or ""
         spellings = (token.removesuffix(suffix).translate(_LETTER_TO_BYTE) for token in self._library.get_vocab())
         strings = {spelling.encode("latin-1", "ignore").decode(errors="ignore") for spelling in spellings}
         self.whole_tokens = {text: ids for text in strings if pattern and len(ids := self._merge(text)) == _ID_BYTES}
-        self._merged: dict[str, bytes] = {}
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return _cut(texts, self._pattern is not None)
+        return _cut(texts, True, _MARKS) if self._pattern else _cut(texts, False)
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        if len(self._merged) > _CACHED_STRINGS // 2:
-            self._merged.clear()
-        return [self._encode_segment(segment) for segment in segments]
-
-    def _encode_segment(self, segment: str) -> bytes:
-        if self._needs_library.search(segment):
-            return _as_bytes(self._library.encode(segment, add_special_tokens=False).ids)
-        whole, merged = self.whole_tokens, self._merged
-        pre_tokens = self._pattern.findall(segment.lower() if self._lower_case else segment)
-        return b"".join(
-            [whole.get(text) or merged.get(text) or merged.setdefault(text, self._merge(text)) for text in pre_tokens]
-        )
+        encodings, needs_library, whole_tokens = [], self._needs_library.search, self.whole_tokens
+        for segment in segments:
+            if needs_library(segment):
+                ids = _as_bytes(self._library.encode(segment, add_special_tokens=False).ids)
+            else:
+                pre_tokens = self._pattern.findall(segment.lower() if self._lower_case else segment)
+                ids = b"".join([whole_tokens.get(text) or self._merge(text) for text in pre_tokens])
+            encodings.append(ids)
+        return encodings
 
     def _merge(self, pre_token: str) -> bytes:
         is_spelt_as_it_is = pre_token.isascii() and pre_token.isalnum()
@@ -161,11 +164,12 @@ def _known_splitting(settings: dict) -> tuple[str | None, bool]:
     """A tokenizer's split pattern and whether it lower-cases. No pattern if it is set up in any other way."""
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
     has_plain_added_tokens = not any(
-        " " in token["content"] or any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        set(token["content"]) & {" ", *_MARKS}
+        or any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
         for token in settings["added_tokens"]
     )
     bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    words = {"type": "Split", "pattern": {"Regex": _WORD_LEVEL_PATTERN}, "behavior": "Removed", "invert": True}
+    words = {"type": "Split", "pattern": {"Regex": _WORD_LEVEL_SPLIT}, "behavior": "Removed", "invert": True}
     single_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     tidying = [{"type": "NFC"}, single_spaces, {"type": "Lowercase"}]
     if has_plain_added_tokens and not normalizer and splitter == {**bytes_only, "use_regex": True}:
@@ -176,8 +180,8 @@ def _known_splitting(settings: dict) -> tuple[str | None, bool]:
     return None, False
 
 
-def _cut(texts: pa.Array, before_spaces: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut between texts and, if that is allowed, before each space that follows anything but white space."""
+def _cut(texts: pa.Array, before_spaces: bool, marks: str = "") -> tuple[pa.Array, np.ndarray]:
+    """Cut between texts, before the ``marks`` after a to z, and if allowed before a space after a non-space."""
     data, text_offsets = from_binary(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     if before_spaces:
@@ -185,6 +189,8 @@ def _cut(texts: pa.Array, before_spaces: bool) -> tuple[pa.Array, np.ndarray]:
         after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
         endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
         is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    for mark in marks.encode():
+        is_cut[1:-1] |= (data[1:] == mark) & (data[:-1] - np.uint8(0x61) < 26)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
