@@ -15,7 +15,7 @@ from bestiary.plans.profile.publish import of_generation
 from bestiary.schemas import CHANGE_ORDER, CREATURES
 from bestiary.session import concurrently
 from bestiary.sinks.catalog import Labels, Namespace
-from bestiary.sinks.upsert import UpsertTable
+from bestiary.sinks.upsert import StateTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def incremental_profile_refresh(
     catalog = Namespace(output_folder(spark, target), namespace)
     folder = catalog.folder / f"generation_{generation:d}"
     profile = VersionedTable(folder / LIVE_PROFILE_TABLE)
-    ledger = UpsertTable(folder / LEDGER_TABLE, "id", CHANGE_ORDER)
+    ledger = StateTable(folder / LEDGER_TABLE, "id", CHANGE_ORDER)
 
     def stored_profile() -> DataFrame:
         if profile.exists():
@@ -65,7 +65,7 @@ def incremental_profile_refresh(
     return current.select("id", "name", "type_1", *_RULES.metrics)
 
 
-def _deciding(changes: DataFrame, ledger: UpsertTable, generation: int) -> DataFrame:
+def _deciding(changes: DataFrame, ledger: StateTable, generation: int) -> DataFrame:
     """Each id's latest change, unless it is applied already.
 
     Only a change that puts its id in the profile takes its values through the shuffle, as ``member``.

@@ -6,11 +6,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.operators.joins import rows_with_keys
 from bestiary.operators.latest import latest_per_key, overlay
 from bestiary.operators.materialize import Measured, measure
 from bestiary.operators.shape import project
 from bestiary.paths import SharedPath
+from bestiary.sinks.keyed import KeyedTable
 from bestiary.sinks.versioned import Part, VersionedTable
 
 # The table is rewritten once the updates beside it exceed this share of its rows. A lower share makes reads
@@ -27,7 +27,7 @@ class UpsertTable:
     """
 
     def __init__(self, path: SharedPath, key: str, order: Sequence[str]) -> None:
-        self.stored = VersionedTable(path, key=key)
+        self.stored = VersionedTable(path)
         self.key = key
         self.order = order
 
@@ -56,6 +56,17 @@ class UpsertTable:
         state = self.stored.read([main])
         return overlay(state, self._measured(batches), self.key, self.order) if batches else state
 
+    def _measured(self, parts: Sequence[Part]) -> Measured:
+        return Measured(self.stored.read(parts), sum(part.row_count for part in parts))
+
+
+class StateTable(UpsertTable):
+    """What a job remembers about each key. It is stored in buckets, so that a batch reads only those it touches."""
+
+    def __init__(self, path: SharedPath, key: str, order: Sequence[str]) -> None:
+        super().__init__(path, key, order)
+        self.stored = KeyedTable(path, key)
+
     def rows_of(self, keys: Measured) -> DataFrame:
         """The current rows of some distinct keys. While those are few, little is read and none of it shuffled."""
         return self._look_up(keys, self.stored.current().parts)
@@ -68,11 +79,8 @@ class UpsertTable:
         return before, latest_per_key(before.unionByName(batch.rows), [self.key], self.order)
 
     def _look_up(self, keys: Measured, parts: Sequence[Part]) -> DataFrame:
-        held = measure(rows_with_keys(self.stored.read(parts), keys, self.key))
+        held = measure(self.stored.rows_of(keys, parts))
         if len(parts) <= 1:
             return held.rows
         was_updated = F.col(self.order[0]).isNotNull()
         return overlay(held.rows.where(~was_updated), held.where(was_updated), self.key, self.order)
-
-    def _measured(self, parts: Sequence[Part]) -> Measured:
-        return Measured(self.stored.read(parts), sum(part.row_count for part in parts))

@@ -12,7 +12,7 @@ and the version files have to stay.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Any
@@ -59,13 +59,12 @@ class Version:
 
 
 class VersionedTable:
-    """The table in a folder, which need not exist yet. Its files are sorted by ``key``, if one is named."""
+    """The table in a folder, which need not exist yet."""
 
-    def __init__(self, path: SharedPath, save: Save = DataFrameWriter.parquet, key: str | None = None) -> None:
+    def __init__(self, path: SharedPath, save: Save = DataFrameWriter.parquet) -> None:
         self.path = path
         self.data = path / "data"
         self._save = save
-        self._key = key
         self._seen: Version | None = None
 
     def exists(self) -> bool:
@@ -107,9 +106,14 @@ class VersionedTable:
         version = self.current()
         return self.read_folders([part.folder for part in (version.parts if parts is None else parts)], version.schema)
 
-    def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        """Some folders under ``data``, whether or not a version names them."""
-        reader = self.path.spark.read.schema(schema).option("basePath", self.data.uri)
+    def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """Some folders under ``data``, whether or not a version names them.
+
+        Folders above a write give partition values. Those inside it only arrange its files.
+        """
+        has_no_partitions = all(folder.startswith("rows-") for folder in folders)
+        reader = self.path.spark.read.schema(schema)
+        reader = reader.options(basePath=self.data.uri, recursiveFileLookup=has_no_partitions)
         return project(reader.parquet(*((self.data / folder).uri for folder in folders)), schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
@@ -144,7 +148,6 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> Part:
         folder, written = unique_name("rows"), Observation()
-        rows = rows.sortWithinPartitions(self._key) if self._key else rows
         self._save(rows.observe(written, F.count("*").alias("rows")).write, (self.data / folder).uri)
         return Part(folder, written.get["rows"])
 

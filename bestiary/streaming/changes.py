@@ -18,7 +18,7 @@ from bestiary.plans.profile.build import in_generation
 from bestiary.plans.reports.standings import highest_bmi
 from bestiary.schemas import CHANGE_ORDER, CHANGES, CREATURES, STATS
 from bestiary.sinks.catalog import Labels, Namespace
-from bestiary.sinks.upsert import UpsertTable
+from bestiary.sinks.upsert import StateTable, UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import read_table
 from bestiary.streaming.runner import StreamJob, is_due
@@ -65,7 +65,7 @@ def stream_type_counts(
     puts their new ones in.
     """
     job = StreamJob(TYPE_COUNTS_TABLE, spark, source, target, every)
-    state = UpsertTable(job.own_folder / STATE_TABLE, "id", CHANGE_ORDER)
+    state = StateTable(job.own_folder / STATE_TABLE, "id", CHANGE_ORDER)
     counts = VersionedTable(job.folder / TYPE_COUNTS_TABLE)
     columns = ["gen", "type_1", "is_legendary"]
     if not state.exists():
@@ -136,7 +136,7 @@ def stream_bmi_leaders(
     searched only then. Otherwise the list is merged with the batch's challengers, and only their ids are looked up.
     """
     job = StreamJob(LEADERS_TABLE, spark, source, target, every)
-    state = UpsertTable(job.own_folder / STATE_TABLE, "id", CHANGE_ORDER)
+    state = StateTable(job.own_folder / STATE_TABLE, "id", CHANGE_ORDER)
     board, catalog = VersionedTable(job.folder / LEADERS_TABLE), Namespace(job.folder, namespace)
     standing = F.when(
         ~F.col("is_delete") & in_generation(generation) & has_measures(),
@@ -174,7 +174,7 @@ def _add_up(*counts: DataFrame) -> DataFrame:
     return stack(counts).groupBy("gen", "type_1").agg(*totals).where("type_count > 0")
 
 
-def _merged_board(board: DataFrame, changes: DataFrame, state: UpsertTable, leaders: int) -> DataFrame | None:
+def _merged_board(board: DataFrame, changes: DataFrame, state: StateTable, leaders: int) -> DataFrame | None:
     """The list after a batch, if that needs no creature besides the leaders and the batch's challengers.
 
     All others stood behind the last leader. So they stay out if the new last place has a higher BMI, or is that

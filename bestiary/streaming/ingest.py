@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.metrics import MEASURES, base_stats, bmi, egg_hatch_time
-from bestiary.operators.joins import join_on_key, rows_with_keys
+from bestiary.operators.joins import join_on_key
 from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.shape import stack
 from bestiary.paths import SharedPath
@@ -17,6 +17,7 @@ from bestiary.plans.profile.build import in_generation
 from bestiary.schemas import BASE, BATTLE, CREATURES, CSV_RECORDS, REPRO, STATS
 from bestiary.session import concurrently
 from bestiary.sinks.catalog import Labels, Namespace
+from bestiary.sinks.keyed import KeyedTable
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.csv_folder import CSV_FILES, CSV_PREFIX, read_csv_files, report_unread_files
 from bestiary.sources.csv_records import accepted, judge_by_position, rejected
@@ -81,7 +82,7 @@ def stream_source_join(
     appends the combinations whose last row it brought.
     """
     job = StreamJob(JOINED_TABLE, spark, source, target, every)
-    arrivals = VersionedTable(job.own_folder / ARRIVALS_TABLE, key="id")
+    arrivals = KeyedTable(job.own_folder / ARRIVALS_TABLE, "id")
     joined, catalog = VersionedTable(job.folder / JOINED_TABLE), Namespace(job.folder, namespace)
     base, battle, repro = concurrently(
         spark,
@@ -116,11 +117,11 @@ def stream_source_join(
     return joined.read()
 
 
-def _last_arrivals_and_partners(arrivals: VersionedTable) -> DataFrame:
+def _last_arrivals_and_partners(arrivals: KeyedTable) -> DataFrame:
     """The rows of the last batch, marked ``is_new``, and the earlier rows that share an id with them."""
     *earlier, last = arrivals.current().parts
     newcomers = arrivals.read([last]).withColumn("is_new", F.lit(True))
     if not earlier:
         return newcomers
-    partners = materialize(rows_with_keys(arrivals.read(earlier), measure(newcomers.select("id").distinct()), "id"))
+    partners = materialize(arrivals.rows_of(measure(newcomers.select("id").distinct()), earlier))
     return newcomers.unionByName(partners.withColumn("is_new", F.lit(False)))

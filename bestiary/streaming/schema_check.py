@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bestiary.operators.materialize import measure
 from bestiary.plans.monitoring.schemas import CHANGE_KINDS, builds_of, compare_last_builds
 from bestiary.schemas import ASSET_RUNS, RUN_ORDER
-from bestiary.sinks.upsert import UpsertTable
+from bestiary.sinks.upsert import StateTable
 from bestiary.streaming.runner import StreamJob, is_due
 
 LIVE_VERDICTS_TABLE = "live_schema_verdicts"
@@ -20,7 +20,7 @@ def stream_schema_check(
     Those two builds are stored with the verdict, and they are all that a later event has to be set against.
     """
     job = StreamJob(LIVE_VERDICTS_TABLE, spark, source, target, every)
-    verdicts = UpsertTable(job.folder / LIVE_VERDICTS_TABLE, "asset_id", ["batch_id"])
+    verdicts = StateTable(job.folder / LIVE_VERDICTS_TABLE, "asset_id", ["batch_id"])
 
     def apply_batch(builds: DataFrame, batch_id: int) -> None:
         if not is_due(verdicts, batch_id):

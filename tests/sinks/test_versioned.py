@@ -7,7 +7,7 @@ from bestiary.operators.materialize import measure
 from bestiary.paths import SharedPath
 from bestiary.schemas import SchemaError
 from bestiary.sinks import versioned
-from bestiary.sinks.upsert import UpsertTable
+from bestiary.sinks.upsert import StateTable, UpsertTable
 from bestiary.sinks.versioned import VersionedTable
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -86,7 +86,7 @@ def test_superseded_folders_are_listed_but_left_alone(spark, target):
 
 def test_upserts_in_any_order_equal_a_dictionary(any_spark, target, monkeypatch):
     monkeypatch.setattr(versioned, "MOST_PARTS", 4)
-    table = UpsertTable(SharedPath(any_spark, target.uri), "id", ["time"])
+    table = StateTable(SharedPath(any_spark, target.uri), "id", ["time"])
     expected = [(id, None, copy) for id in [None, *range(25)] for copy in range(2)]
     table.start_from(frame(any_spark, expected, ROW))
 
