@@ -9,6 +9,7 @@ because range boundaries are sampled and both passes must see the same ones.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ _BLOCK, _SEQUENCE, _ORIGIN, _WHOLE = "_block", "_sequence", "_origin", "_whole"
 # as the row, its default sample would run to gigabytes, so it is thinned to about this many values.
 _MOST_SAMPLED_VALUES = 5_000_000
 _SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+# ``monotonically_increasing_id`` counts a partition's rows in so many bits, below the partition's number.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -144,13 +147,14 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     so that even a flood of exact copies is cut into several blocks. Those compress to almost nothing and
     adaptive execution would merge them again, so their number is fixed.
     """
-    traced = rows.withColumn(_ORIGIN, F.spark_partition_id())
-    blocks, block_count = _cut_into_blocks(traced, [*order, _ORIGIN], shuffle_partitions(rows.sparkSession))
-
-    one_row_per_block = blocks.groupBy(_BLOCK).agg(F.count("*"), F.min(_SEQUENCE)).collect()
-    shifts, next_position = [0] * block_count, 1
-    for block, size, first_sequence in sorted(one_row_per_block):
-        shifts[block] = next_position - first_sequence
+    traced, count = rows.withColumn(_ORIGIN, F.spark_partition_id()), shuffle_partitions(rows.sparkSession)
+    # The blocks are counted while they are written. With more bins than blocks, the histogram is exact.
+    sizes = F.histogram_numeric(_BLOCK, F.lit(count + 1))
+    blocks, figures = _cut_into_blocks(traced, [*order, _ORIGIN], count, sizes=sizes)
+
+    shifts, next_position = [0] * count, 1
+    for block, size in sorted((int(block), int(size)) for block, size in figures["sizes"] or []):
+        shifts[block] = next_position - (block << _ROW_BITS)
         next_position += size
     position = F.expr(f"{_SEQUENCE} + {sql_array(shifts, 'bigint')}[{_BLOCK}]")
     return blocks.withColumn(name, position).drop(_ORIGIN, _BLOCK, _SEQUENCE)
@@ -176,7 +180,8 @@ def _scan_whole_groups(rows: DataFrame, group: Sequence[str], order: Order, /, *
 
 
 def _scan_blocks(count: int | None, rows: DataFrame, group: Sequence[str], order: Order, /, **scans: Scan) -> DataFrame:
-    blocks, count = _cut_into_blocks(rows, [*group, *order], count)
+    blocks, figures = _cut_into_blocks(rows, [*group, *order], count, last_block=F.max(_BLOCK))
+    count = (figures["last_block"] or 0) + 1
     by_block = blocks.repartitionById(count, _BLOCK)
     if count == 1:
         return _scan_whole_groups(by_block, [_BLOCK, *group], order, **scans).drop(_BLOCK, _SEQUENCE)
@@ -205,8 +210,10 @@ def _scan_blocks(count: int | None, rows: DataFrame, group: Sequence[str], order
     )
 
 
-def _cut_into_blocks(rows: DataFrame, order: Order, count: int | None) -> tuple[DataFrame, int]:
-    """Sorted and numbered blocks, and how many there are. Without a ``count``, adaptive execution chooses it."""
+def _cut_into_blocks(
+    rows: DataFrame, order: Order, count: int | None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Sorted and numbered blocks, and aggregates over them. Without a ``count``, adaptive execution chooses it."""
     ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
     places = {_BLOCK: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
     numbered = ranges.sortWithinPartitions(*order).withColumns(places)
@@ -215,5 +222,4 @@ def _cut_into_blocks(rows: DataFrame, order: Order, count: int | None) -> tuple[
     affordable = max(1, _MOST_SAMPLED_VALUES // (len(order) * (count or shuffle_partitions(spark))))
     if affordable < int(spark.conf.get(_SAMPLE_SETTING)):
         spark.conf.set(_SAMPLE_SETTING, str(affordable))
-    blocks, figures = materialize_with(numbered, last_block=F.max(_BLOCK))
-    return blocks, (figures["last_block"] or 0) + 1
+    return materialize_with(numbered, **aggregates)

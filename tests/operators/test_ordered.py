@@ -120,3 +120,10 @@ def test_no_task_scans_a_whole_hot_group(spark_at_scale):
     with session_settings(spark_at_scale, {HOT_KEY_ROWS_SETTING: "1000"}):
         scanned = scan_groups(rows, ["kind"], lambda share, scanner: all_scans(share, ["kind"], scanner))
     assert largest_task_share(scanned) < 0.15
+
+
+@pytest.mark.parametrize(("partitions", "count"), [(1, 50), (60, 0), (60, 7), (60, 5000)])
+def test_positions_are_exact_whether_blocks_are_many_few_or_empty(spark, partitions, count):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        numbered = with_position(spark.range(count), [F.desc("id")], "place")
+    assert dict(numbered.collect()) == {id: count - id for id in range(count)}
