@@ -7,16 +7,18 @@ round changed to their edges.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import lookup_join
-from bestiary.operators.materialize import Measured, materialize, measure
+from bestiary.operators.materialize import Measured, materialize, measure, with_fresh_estimate
 from bestiary.operators.shape import stack
 
 # The results of so many rounds are merged into one checkpoint, which keeps plans small.
 _MOST_PARTS = 32
+_DOUBLINGS_PER_ESTIMATE = 7
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,10 @@ class Graph:
         # No path improves on a seed, so without its incoming edges it heads a chain of its own.
         edges = lookup_join(self.edges, frontier.select(F.col("node").alias("target")), ["target"], "anti")
         (followers, shortcuts), found = _shorten_chains(edges), [frontier.rows]
+        labelled = frontier.count
         while frontier.count:
-            offers = measure(_best(_extended(shortcuts, frontier)))
-            held = lookup_join(stack(found), offers.select("node"), ["node"], "semi")
-            rivals = stack([held.withColumn("is_new", F.lit(False)), offers.rows.withColumn("is_new", F.lit(True))])
-            frontier = measure(_best(rivals).where("is_new").drop("is_new")) if offers.count else offers
-            found = _with_part(found, frontier.rows)
+            frontier = _improvements(_extended(shortcuts, frontier), Measured(stack(found), labelled))
+            found, labelled = _with_part(found, frontier.rows), labelled + frontier.count
         heads = measure(_best(stack(found)))
         return measure(heads.rows.unionByName(_extended(followers, heads)))
 
@@ -83,7 +83,7 @@ def _shorten_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     incoming = measure(edges.groupBy("target").agg(F.count("*").alias("inputs"), F.min("source").alias("node")))
     climbing = incoming.where("inputs = 1").select("node", "target", F.expr("1L AS length"), F.expr("false AS at_head"))
     arrived = 0
-    while True:
+    for doubling in count(1):
         steps = [F.col(name).alias(f"next_{name}") for name in ("node", "length", "at_head")]
         doubled = lookup_join(
             climbing.rows.where("NOT at_head"), climbing.select(F.col("target").alias("node"), *steps), ["node"], "left"
@@ -97,6 +97,8 @@ def _shorten_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         climbing, before = measure(paths, arrived=F.count_if("at_head")), arrived
         if (arrived := climbing.figures["arrived"]) in (before, climbing.count):
             break
+        if doubling % _DOUBLINGS_PER_ESTIMATE == 0:
+            climbing = with_fresh_estimate(climbing)
     followers = climbing.where("at_head").select("node", "target", "length")
     merging = lookup_join(edges, incoming.where("inputs > 1").select("target", "inputs"), ["target"])
     by_source = followers.select(F.col("target").alias("source"), "node", "length")
@@ -110,6 +112,16 @@ def _extended(paths: DataFrame, labels: Measured) -> DataFrame:
     return lookup_join(paths, labels, ["node"]).selectExpr("target AS node", "hops + length AS hops", "seed")
 
 
+def _improvements(offers: DataFrame, labels: Measured) -> Measured:
+    """Each node's best offer, if it beats the node's labels. Of many labels, only those with an offer are shuffled."""
+    held = labels.rows
+    if not labels.is_small:
+        reached = measure(_best(offers))
+        offers, held = reached.rows, lookup_join(held, reached.select("node"), ["node"], "semi")
+    rivals = stack([held.withColumn("is_new", F.lit(False)), offers.withColumn("is_new", F.lit(True))])
+    return measure(_best(rivals).where("is_new").drop("is_new"))
+
+
 def _best(labels: DataFrame) -> DataFrame:
     least = F.min(F.struct(*labels.drop("node").columns))
     return labels.groupBy("node").agg(least.alias("best")).select("node", "best.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
 from bestiary.functions.sql import sql_name
-from bestiary.paths import shared_folder
+from bestiary.paths import shared_folder, staging_folder
 from bestiary.session import broadcast_limit
 
 # Room for a fixed-width value, or for the pointer to a longer one, with its share of row overhead.
@@ -72,6 +72,18 @@ def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     return Measured(stored, figures.pop("count"), figures.pop("content") or 0, figures)
 
 
+def with_fresh_estimate(table: Measured) -> Measured:
+    """The same rows, with a size estimate that starts again from a stored copy.
+
+    A checkpoint inherits the planner's estimate, and a join multiplies those of its sides. In a loop of self-joins
+    the number's digits double with every step, until planning stalls on the number itself.
+    """
+    spark = table.rows.sparkSession
+    with staging_folder(spark) as folder:
+        table.rows.write.parquet(folder.uri)
+        return replace(table, rows=materialize(spark.read.schema(table.rows.schema).parquet(folder.uri)))
+
+
 def _fixed_bytes(kind: DataType) -> int:
     if isinstance(kind, StructType):
         return _VALUE_BYTES + sum(_fixed_bytes(member.dataType) for member in kind)

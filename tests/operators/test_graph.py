@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 from bestiary.operators.graph import Graph
+from bestiary.operators.materialize import measure, with_fresh_estimate
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -71,3 +72,15 @@ def test_a_deep_hashed_chain_with_a_hub_and_a_cycle(spark):
     found = graph.waves(graph.nearest_seed(nodes_of(spark, ids[:1])).rows)
     chain = [(ids[n], n if n < 1100 else n - 999, n + 1 if n < 2000 else None) for n in range(3000)]
     assert rows_of(found, "node", "hops", "wave") == sorted(chain + [(id, 501, 502) for id in ids[3000:]])
+
+
+def test_a_size_estimate_that_self_joins_have_blown_up_starts_again(spark):
+    def estimate(table):
+        return int(table.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+    table = measure(spark.range(1000))
+    for _ in range(2):
+        table = measure(table.rows.join(table.rows, "id"))
+    fresh = with_fresh_estimate(table)
+    assert estimate(fresh) < 10**6 < estimate(table)
+    assert rows_of(fresh.rows) == rows_of(table.rows)
