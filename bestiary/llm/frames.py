@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.sql import sql_name
-from bestiary.operators.materialize import measure
+from bestiary.operators.joins import lookup_join
+from bestiary.operators.materialize import Measured, measure
 from bestiary.paths import SharedPath, staging_folder, unique_name
 from bestiary.session import session_settings
 
@@ -28,22 +29,28 @@ _PARQUET_OPTIONS = {
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def row_key(prefix: str = "") -> dict[str, Column]:
+def row_key() -> dict[str, Column]:
     """Two numbers that tell rows apart even if ids repeat or are null. Rows that share them have the same text."""
-    id_part = F.coalesce(F.col(f"{prefix}doc_id").cast("long"), F.lit(-(2**63)))
-    return dict(zip(ROW_KEY, [id_part, F.xxhash64(f"{prefix}text")], strict=True))
+    id_part = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    return dict(zip(ROW_KEY, [id_part, F.xxhash64("text")], strict=True))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").withColumns(row_key())
 
 
-def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the other columns of ``found``, which has at most one row per ``ROW_KEY``; null where it has none."""
-    added = [name for name in found.columns if name not in ROW_KEY]
-    same_row = [value == F.col(f"found.{name}") for name, value in row_key("docs.").items()]
-    joined = docs.drop(*added).alias("docs").join(found.alias("found"), same_row, "left")
-    return joined.select("docs.*", *(f"found.{sql_name(name)}" for name in added))
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each document's ``ROW_KEY``, beside the whole ``row`` in one column, where no name of its own can clash."""
+    return docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in row_key().items()))
+
+
+def attach(docs: DataFrame, found: Measured) -> DataFrame:
+    """Add the other columns of ``found``, which has at most one row per ``ROW_KEY``; null where it has none.
+
+    A row that is repeated very often is spread over several tasks.
+    """
+    added = [name for name in found.rows.columns if name not in ROW_KEY]
+    return lookup_join(keyed_rows(docs.drop(*added)), found, ROW_KEY, "left").select("row.*", *map(sql_name, added))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

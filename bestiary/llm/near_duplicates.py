@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.llm.components import connected_components, relabel
-from bestiary.llm.frames import ROW_KEY, Store, keyed_texts, row_key, with_fields, working_tables
+from bestiary.llm.frames import ROW_KEY, Store, keyed_rows, keyed_texts, with_fields, working_tables
 from bestiary.llm.sketches import Similarity
 from bestiary.llm.tasks import map_whole_groups, per_text
 from bestiary.operators.joins import lookup_join
@@ -48,8 +48,8 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays.
     """
     kept = _components(docs, similarity or Similarity(), block_shingles).where("kept").select(ROW_KEY)
-    rows = docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in row_key().items()))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))).where("copy = 1")
+    copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    once = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
     return once.join(kept.distinct().hint("merge"), ROW_KEY, "semi").select("row.*")
 
 

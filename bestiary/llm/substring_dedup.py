@@ -55,7 +55,7 @@ def remove_repeats(
         found = measure(_repeated_spans(texts, search, store))
     spans = F.col("spans")
     return (
-        attach(docs, F.broadcast(found.rows) if found.is_small else found.rows.hint("merge"))
+        attach(docs, found)
         .withColumn("spans", F.coalesce(spans, no_spans()))
         .withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long"))
         .withColumns({"n_removed": words_in(spans), "clean_text": cut_spans(F.col("text"), spans)})
@@ -192,7 +192,7 @@ def _shared_passages(texts: DataFrame, search: _Search) -> DataFrame:
         .agg(F.collect_list(F.col("first_word").cast("int")).alias("lone"))
     )
     schema = f"{place}, copies long, first_word long, first_byte long, anchor long, text binary"
-    passages = map_chunks(texts.join(lone.hint("merge"), ROW_KEY, "left"), search.cut_passages, schema, 1 << 20)
+    passages = map_chunks(lookup_join(texts, lone, ROW_KEY, "left"), search.cut_passages, schema, 1 << 20)
     return passages.withColumn("passage_hash", F.xxhash64("text"))
 
 

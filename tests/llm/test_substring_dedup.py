@@ -3,6 +3,9 @@ from collections import Counter
 import pytest
 
 from bestiary.llm.substring_dedup import remove_repeats
+from bestiary.operators.materialize import materialize
+from tests.comparison import largest_task_share
+from tests.faults import losing_tasks
 from tests.llm.corpus import documents, edited, in_any_order, prose, spaced_words, with_clashing_columns, with_odd_rows
 
 
@@ -58,5 +61,12 @@ def test_a_stock_phrase_in_every_document_is_split_without_loss(spark_at_scale):
     assert outcome(cleaned.collect()) == by_brute_force(rows, 35)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_and_survives_the_loss_of_tasks(spark_at_scale):
+    rows = [(seed, prose(seed, 40)) if seed % 3 else (None, prose(0, 40)) for seed in range(900)]
+    cleaned = materialize(remove_repeats(losing_tasks(documents(spark_at_scale, rows))))
+    assert outcome(cleaned.collect()) == by_brute_force(rows, 35)
+    assert largest_task_share(cleaned) < 0.25
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
