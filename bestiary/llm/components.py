@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.frames import working_tables
 from bestiary.operators.joins import lookup_join
-from bestiary.operators.materialize import Measured, measure
+from bestiary.operators.materialize import Measured, measure, with_fresh_estimate
 
-# A checkpoint keeps the planner's size estimate, which every step raises to its cube until planning stalls on the
-# number itself. A stored table starts from its true size again.
+# Every step raises the planner's size estimate to its cube.
 _STEPS_PER_RESET = 5
 
 
@@ -28,8 +26,7 @@ def connected_components(links: DataFrame) -> Measured:
         renamed = relabel(relabel(links.rows, "a", renamings[-1]), "b", renamings[-1])
         links = measure(renamed.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.count and len(renamings) % _STEPS_PER_RESET == 0:
-            with working_tables(links.rows) as store:
-                links = measure(store(links.rows))
+            links = with_fresh_estimate(links)
     labels = renamings.pop() if renamings else links.select(F.col("a").alias("node"), F.col("b").alias("label"))
     for renaming in reversed(renamings):
         labels = measure(relabel(renaming.rows, "label", labels))
