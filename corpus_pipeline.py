@@ -14,6 +14,7 @@ from bestiary.llm.packing import cut_into_pieces, pack_pieces
 from bestiary.llm.quality import fit_quality_model, score_quality
 from bestiary.llm.queries import PACKING_TOKENIZER, read_corpus_table, read_documents
 from bestiary.llm.substring_dedup import remove_repeats
+from bestiary.operators.shape import stack
 from bestiary.paths import output_folder
 from bestiary.sinks.versioned import VersionedTable
 
@@ -63,19 +64,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, and return the packed pieces.
 
     Each stage publishes a Parquet table under ``target``, or in the session's shared folder, and the next reads it.
+    Every table notes what it was made from. With ``resume``, a stage is skipped if ``target`` has its result for the
+    present input, so a run that died goes on where it stopped, and one whose source files changed starts over.
     """
+    if resume and not target:
+        raise ValueError("only a run with a target can be resumed")
     folder, docs = output_folder(spark, target), read_documents(spark, sf_dir)
+    origin = _source_stamp(spark, sf_dir) if target else None
     for name, stage in STAGES:
         table = VersionedTable(folder / name)
-        table.replace(stage(spark, docs, sf_dir))
-        docs = table.read()
+        if not resume or table.note("origin") != origin:
+            table.replace(stage(spark, docs, sf_dir), origin=origin)
+        docs, origin = table.read(), table.current().parts[0].folder
     return docs
 
 
+def _source_stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and times of all files that the stages read. No column is read for it."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    tables = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    return str(stack(table.selectExpr(stamp) for table in tables).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The documents with each whole row in one column, where no column that an operator adds can clash with it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

@@ -4,6 +4,7 @@ import pytest
 from bestiary.operators.shape import literal_rows
 from corpus_pipeline import STAGES, run
 from tests.comparison import stored
+from tests.faults import crash_before_commit
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns, with_odd_rows
 from tests.llm.test_token_counts import library_encoder
 
@@ -52,3 +53,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, inbox, target)
 )
 def test_odd_and_empty_tables_pass_through_every_stage(spark, inbox, rows, packed):
     assert {row.doc_id for row in run(spark, write_source(spark, inbox, rows, [])).collect()} == packed
+
+
+def test_a_run_resumes_at_the_stage_that_died_and_starts_over_when_the_source_grows(spark, inbox, target, monkeypatch):
+    source, calls = write_source(spark, inbox, [(1, "a")], []), []
+    stages = [(name, lambda _, docs, __, name=name: calls.append(name) or docs) for name in ("first", "second")]
+    monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+    with crash_before_commit("second"):
+        run(spark, source, target.uri)
+    assert run(spark, source, target.uri, resume=True).count() == 1
+    assert calls == ["first", "second", "second"]
+
+    spark.read.parquet(f"{source}/documents.parquet").write.parquet(f"{source}/documents.parquet", "append")
+    assert run(spark, source, target.uri, resume=True).count() == 2
+    assert calls[3:] == ["first", "second"]
+    with pytest.raises(ValueError, match="target"):
+        run(spark, source, resume=True)
