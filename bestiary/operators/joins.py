@@ -22,6 +22,9 @@ def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
     """Inner-join tables that share only ``key``, shuffling each once.
 
     Null keys match nothing and repeated keys give every combination. Filter and project the tables first.
+
+    The join is always a merge, whose sorts can spill. Spark takes a few columns of compressed files for far
+    smaller than they are, and would otherwise broadcast millions of keys as a hash table that every task holds.
     """
     for table in tables:
         require_columns(table, [key])
@@ -36,8 +39,8 @@ def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
         # might broadcast them or merge their partitions, and so hand them to a single task again.
         partitions, keys = shuffle_partitions(sides[0].sparkSession), [key, SALT]
         salted = (with_salt(rows, [key], hot_keys, side) for side, rows in enumerate(sides))
-        sides = [rows.repartition(partitions, *keys).hint("merge") for rows in salted]
-    return reduce(lambda left, right: left.join(right, keys), sides).drop(SALT)
+        sides = [rows.repartition(partitions, *keys) for rows in salted]
+    return reduce(lambda left, right: left.join(right.hint("merge"), keys), sides).drop(SALT)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,6 +1,7 @@
 -- Every combination of base, battle and reproduction rows that share an id.
 -- The few ids that would overload a task are joined apart. The source with most of such an id's rows deals
 -- them out in turn over several salts, in an order that a retry repeats; the others repeat theirs under every salt.
+-- The sources are always merged: for a reader of few columns, Spark would broadcast all their ids.
 WITH hot_rows AS (
     SELECT /*+ BROADCAST(hot) */ *, xxhash64(to_json(struct(base, battle, repro))) AS turn
     FROM (
@@ -16,10 +17,10 @@ salted AS (
         explode(if(side = _largest_table, array(int(place % _salts)), sequence(0, _salts - 1))) AS salt
     FROM (SELECT *, monotonically_increasing_id() + spark_partition_id() AS place FROM (TABLE hot_rows SORT BY turn))
 )
-SELECT *
+SELECT /*+ MERGE(battle_rows, repro_rows) */ *
 FROM (SELECT * FROM ${base} WHERE NOT ${is_hot})
-JOIN (SELECT * FROM ${battle} WHERE NOT ${is_hot}) USING (id)
-JOIN (SELECT * FROM ${repro} WHERE NOT ${is_hot}) USING (id)
+JOIN (SELECT * FROM ${battle} WHERE NOT ${is_hot}) AS battle_rows USING (id)
+JOIN (SELECT * FROM ${repro} WHERE NOT ${is_hot}) AS repro_rows USING (id)
 UNION ALL
 SELECT /*+ MERGE(second, third) */ id, base.*, battle.*, repro.*
 FROM (SELECT /*+ REPARTITION(${partitions}, id, salt) */ id, salt, base FROM salted WHERE side = 0)

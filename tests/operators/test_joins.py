@@ -51,6 +51,14 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
         assert "BroadcastHashJoin" in plan_of(lookup_join(rows, lookup.where("id < 2"), ["id"]))
 
 
+def test_keys_that_are_small_only_on_disk_are_not_broadcast(spark, target):
+    spark.range(200_000).selectExpr("id", *(f"0L AS stat_{no}" for no in range(30))).write.parquet(target.uri)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        joined = join_on_key([spark.read.parquet(target.uri).select("id") for _ in range(3)])
+        assert joined.toArrow().num_rows == 200_000
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_no_task_gets_a_whole_hot_key(spark_at_scale):
     rows, other = skewed(spark_at_scale), spark_at_scale.range(60_000).withColumn("value", F.col("id") * 2)
     assert largest_task_share(rows.join(other, "id")) > 0.4

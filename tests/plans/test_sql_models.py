@@ -8,7 +8,7 @@ from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
 from tests.builders import add_creatures, creature, creatures_frame, sized
-from tests.comparison import assert_same_rows, largest_task_share, rows_of, stored
+from tests.comparison import assert_same_rows, largest_task_share, plan_of, rows_of, stored
 
 
 def test_the_metric_views_agree_with_the_table(spark, odd_source, target):
@@ -22,6 +22,13 @@ def test_the_metric_views_agree_with_the_table(spark, odd_source, target):
         assert_same_rows(view, profile.select(view.columns))
 
 
+def test_reading_few_columns_of_the_joined_view_broadcasts_no_source(spark, inbox, target):
+    publish_sql_profile(spark, add_creatures(inbox, [creature(1), creature(2)]), target.uri, "narrow")
+    ids = spark.table("narrow.joined").select("id")
+    assert rows_of(ids) == [(1,), (2,)]
+    assert "BroadcastHashJoin [id#" not in plan_of(ids) and "SortMergeJoin [id#" in plan_of(ids)
+
+
 def test_sources_in_a_namespace_may_keep_their_delivered_column_names(spark, target):
     raw, rows = Namespace(target / "raw"), creatures_frame(spark, [creature(1, sp_attack=65)])
     for table in REFRESH_SOURCES:
