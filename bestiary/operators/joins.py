@@ -2,20 +2,23 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.sql import sql_name
-from bestiary.operators.materialize import Measured, measure
+from bestiary.functions.sql import sql_name, sql_names
+from bestiary.operators.materialize import Measured, materialize, measure
 from bestiary.operators.shape import rename, require_columns
 from bestiary.operators.skew import SALT, find_hot_keys, with_salt
 from bestiary.schemas import SchemaError
-from bestiary.session import shuffle_partitions
+from bestiary.session import broadcast_limit, shuffle_partitions
 
 _KEY_RANGES = 16
+# What a word of a bitmap and its number measure as a row.
+_BITMAP_ROW_BYTES = 36
 
 
 def join_on_key(tables: Sequence[DataFrame], key: str = "id") -> DataFrame:
@@ -61,6 +64,45 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     return null_safe_join(left, right.hint("merge"), keys, how).drop(SALT)
 
 
+def tally_join(rows: DataFrame, tally: Measured, keys: Sequence[str], size: str) -> DataFrame:
+    """An inner ``lookup_join`` to a tally whose column ``size`` counts each key's ``rows``. That column is left out.
+
+    If the tally is too large to broadcast, as many of its most frequent keys as fit are broadcast all the same.
+    ``rows`` are then read twice, but only those of the rarer keys are shuffled.
+    """
+    lookup = replace(tally, rows=tally.rows.drop(size))
+    if lookup.is_small or not (room := lookup.broadcast_rows):
+        return lookup_join(rows, lookup, keys)
+    stored, frequent_keys, is_frequent = materialize(tally.rows), 0, F.lit(False)
+    # The keys of n rows have at most sqrt(2n) different sizes.
+    for key_size, count in sorted(stored.groupBy(size).count().collect(), reverse=True):
+        if frequent_keys + count > room:
+            break
+        frequent_keys, is_frequent = frequent_keys + count, F.col(size) >= key_size
+    rare = replace(lookup, rows=stored.where(~is_frequent).drop(size), count=lookup.count - frequent_keys)
+    if not frequent_keys:
+        return lookup_join(rows, rare, keys)
+    frequent = replace(lookup, rows=stored.where(is_frequent).drop(size), count=frequent_keys)
+    others = lookup_join(rows, frequent, keys, "anti")
+    return lookup_join(rows, frequent, keys).unionByName(lookup_join(others, rare, keys))
+
+
+def possible_matches(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``lookup``, and some others. It spares a join that few rows match its shuffle.
+
+    The keys are hashed into a bitmap that fits the broadcast threshold. The fuller that is, the more rows pass by
+    chance, so the join still has to follow. A lookup that can be broadcast itself lets all rows pass.
+    """
+    _require_equal_types([rows, lookup.rows], keys)
+    words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
+    if lookup.is_small or words < 1:
+        return rows
+    key_hash = f"xxhash64({sql_names(keys)})"
+    word, bit = f"pmod(shiftright({key_hash}, 6), {words})", f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = materialize(lookup.rows.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "semi")
+
+
 def rows_with_keys(stored: DataFrame, keys: Measured, key: str) -> DataFrame:
     """The stored rows whose integer ``key`` is among the distinct, non-null ``keys``.
 

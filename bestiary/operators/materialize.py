@@ -48,6 +48,12 @@ class Measured:
         """Whether the rows fit under the session's broadcast threshold, and so into one task."""
         return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def broadcast_rows(self) -> int:
+        """How many such rows fit under the session's broadcast threshold, whichever of them are taken."""
+        room = broadcast_limit(self.rows.sparkSession) - replace(self, count=0).size_bytes
+        return int(max(room, 0) // _fixed_bytes(self.rows.schema))
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot undo it."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.sql import sql_name
-from bestiary.operators.joins import lookup_join
+from bestiary.operators.joins import tally_join
 from bestiary.operators.ordered import restart_per_group, scan_tally, sum_before, with_position
 
 # Rows without a value come "first" or "last", or get a null rank and take no place ("unranked").
@@ -43,12 +43,13 @@ def with_shared_rank(
     """Rank 1 plus the rows of the ``group`` strictly ahead, so ties share a rank and gaps follow.
 
     ``inputs`` are the columns that ``value`` is computed from. Only their distinct combinations are
-    evaluated and sorted; the rows then look their rank up, so they are read twice.
+    evaluated and sorted; the rows then look their rank up, so they are read several times.
     """
     keys = [*group, *inputs]
     tally = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).withColumn(_VALUE, value)
     summed = scan_tally(tally, group, [_descending(nulls)], _ahead=sum_before("_rows"))
-    return lookup_join(rows, summed.select(*keys, _masked(F.col("_ahead") + 1, nulls).alias(name)), keys)
+    ranks = summed.select(*keys, "_rows", _masked(F.col("_ahead") + 1, nulls).alias(name))
+    return tally_join(rows, ranks, keys, "_rows")
 
 
 def _descending(nulls: Nulls) -> Column:

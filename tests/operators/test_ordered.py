@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bestiary.operators.materialize import materialize
 from bestiary.operators.ordered import (
     following,
     group_max,
@@ -102,6 +103,18 @@ def test_ranks_equal_plain_windows(any_spark, nulls, group):
     assert "SinglePartition" not in plan_of(ranked)
 
 
+@pytest.mark.parametrize(("rare_every", "kind"), [(10, "double"), (10, "string"), (1, "double")])
+def test_shared_ranks_shuffle_only_the_rows_of_rare_values(spark, rare_every, kind):
+    value = f"cast(if(id % {rare_every} = 0, id + 100, nullif(id % 7, 0)) AS {kind}) AS value"
+    rows = spark.range(8000, numPartitions=4).selectExpr("id", "id div 2000 AS origin", value)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        ranked = materialize(with_shared_rank(rows, F.col("value"), ["value"], "shared"))
+    shared = F.rank().over(Window.orderBy(F.desc_nulls_first("value"))).cast("bigint")
+    assert_same_rows(ranked, rows.withColumn("shared", shared))
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("origin")).collect()
+    assert sum(size for _, size, origins in tasks if origins > 1) == 8000 // rare_every
+
+
 def test_positions_and_scans_survive_the_loss_of_tasks(spark_at_scale):
     rows = events(spark_at_scale)
     assert with_position(losing_tasks(rows), ["id"], "place").where("place != id + 1").isEmpty()

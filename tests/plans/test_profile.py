@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql.types import StructType
 
+from bestiary.operators.joins import lookup_join
 from bestiary.operators.keys import RepeatedKeyError
 from bestiary.plans.ingest.csv_load import REJECTS_TABLE
 from bestiary.plans.profile.build import FRAME_RULES, SQL_RULES, build_profile, in_generation, join_sources
@@ -121,6 +122,23 @@ def test_the_validated_profile_quarantines_source_rows_with_their_reason(spark,
     assert quarantined == [(None, "null_id", 3), (2, "conflict", 4), (3, "bad_measure", 3), (5, "incomplete", 1)]
 
 
+def test_sound_rows_are_not_shuffled_for_a_quarantine_too_large_to_broadcast(spark, inbox, target, monkeypatch):
+    faulty, joined_rows = range(-500, 500, 20), []
+    rows = [sized(id, "1.0", "0.00") if id in faulty else creature(id) for id in range(-500, 500)]
+    source = add_creatures(inbox, [*rows, rows[0], creature(None)])
+
+    def counting_join(source_rows, *arguments):
+        joined_rows.append(source_rows.count())
+        return lookup_join(source_rows, *arguments)
+
+    monkeypatch.setattr("bestiary.plans.profile.validated.lookup_join", counting_join)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        publish_validated_profile(spark, source, target.uri)
+    quarantined = rows_of(stored(target, QUARANTINE_TABLE).groupBy("id", "reason").count())
+    assert quarantined == [(None, "null_id", 3), *((id, "bad_measure", 6 if id == -500 else 3) for id in faulty)]
+    assert 156 <= sum(joined_rows) < 400
+
+
 def test_all_profile_tables_are_read_by_name_with_their_labels(spark, inbox, target):
     source = add_creatures(inbox, [creature(1), sized(2, "1.0", "0.00"), creature(3, gen=2)])
     add_file(inbox, CHANGES, [delete(1, 2, 1)])
