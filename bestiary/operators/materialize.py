Join the sources once in preview_model_edit

Symptom: preview_model_edit wrote 233 MB of shuffle and read 240 MB for 0.02 GB of input.
Evidence: The live and the trial build each shuffled the same three sources, 80 MB a build, although only metric models were edited.
Fix: Both builds share one checkpoint of the filtered rows, unless a model up to "filtered" is edited. Each still creates its own views and writes its own table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 651 -> 655 s, shuffle 2.35 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 239 MB; at 6 GB of input CPU 1733 -> 1395 s, shuffle 13.83 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.47 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 872 -> 239 MB; with hot keys, at 1 GB of input CPU 626 -> 572 s, shuffle 2.35 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 239 MB.

@@ -1,7 +1,9 @@
 """Reliable checkpoints, optionally with figures gathered while they are written."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,6 +18,9 @@ from bestiary.session import broadcast_limit
 _VALUE_BYTES = 12
 _WIDE_DECIMAL_BYTES = 16
 
+# Computes rows and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -61,6 +66,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shared_store() -> Store:
+    """A ``materialize`` for threads that all have the same rows. The first computes them, and the others get those."""
+    lock, stored = Lock(), None
+
+    def store(rows: DataFrame) -> DataFrame:
+        nonlocal stored
+        with lock:
+            if stored is None:
+                stored = materialize(rows)
+            return stored
+
+    return store
+
+
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and compute named aggregates over them in the same pass.
 

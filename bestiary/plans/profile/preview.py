@@ -8,9 +8,10 @@ from pyspark.sql.types import NumericType, StructField
 
 from bestiary.functions.metrics import exact_bmi_sql
 from bestiary.functions.sql import sql_name, sql_text
+from bestiary.operators.materialize import materialize, shared_store
 from bestiary.operators.shape import stack, with_plain_names
 from bestiary.paths import output_folder
-from bestiary.plans.profile.sql_models import TABLE, SqlModels
+from bestiary.plans.profile.sql_models import ROW_MODELS, TABLE, SqlModels
 from bestiary.session import concurrently
 from bestiary.sinks.catalog import Namespace
 from bestiary.sinks.versioned import VersionedTable
@@ -44,10 +45,12 @@ def preview_model_edit(
     if (trial_namespace or "").lower() == live.name.lower():
         raise ValueError("the trial needs a namespace of its own")
     trial, published = Namespace(live.folder / "trial", trial_namespace), VersionedTable(live.folder / TABLE)
+    # Edits to later models leave both builds the same filtered rows, so the sources are joined only once.
+    store = shared_store() if set(edits or {}).isdisjoint(ROW_MODELS) else materialize
     tables = concurrently(
         spark,
-        lambda: published.read() if published.exists() else SqlModels(live).build(source, generation),
-        lambda: SqlModels(trial, edits).build(source, generation),
+        lambda: published.read() if published.exists() else SqlModels(live).build(source, generation, store),
+        lambda: SqlModels(trial, edits).build(source, generation, store),
     )
     return _differences(*map(with_plain_names, tables))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bestiary.functions.metrics import BASE_STATS_SQL, HATCH_TIME_SQL, bmi_sql, exact_bmi_sql
 from bestiary.functions.sql import sql_name, sql_names
 from bestiary.operators.keys import count_joined
-from bestiary.operators.materialize import materialize
+from bestiary.operators.materialize import Store, materialize
 from bestiary.operators.shape import literal_rows, plain_name, with_plain_names
 from bestiary.operators.skew import find_hot_keys, hot_keys_sql, is_hot_sql, most_hot_keys
 from bestiary.paths import output_folder
@@ -33,6 +33,8 @@ from bestiary.sources.tables import catalog_name, read_unchecked, stored_names,
 # The views in the order of building. Those of one layer read only earlier layers.
 LAYERS = (("base", "battle", "repro"), ("joined",), ("renamed",), ("filtered",), ("bmi", "bmi_rank", "hatch", "stats"))
 VIEWS = tuple(view for layer in LAYERS for view in layer)
+# The models that decide which rows the metrics are computed from.
+ROW_MODELS = tuple(view for layer in LAYERS[:-1] for view in layer)
 TABLE = "profile"
 METADATA_TABLE = "model_metadata"
 
@@ -92,13 +94,13 @@ class SqlModels:
             "most_hot_keys": most_hot_keys(self.spark),
         }
 
-    def build(self, source: str, generation: int) -> DataFrame:
-        """Create or replace the views and the table, and return the table."""
+    def build(self, source: str, generation: int, store: Store = materialize) -> DataFrame:
+        """Create or replace the views and the table, and return the table. ``store`` computes the filtered rows."""
         self._names |= {"generation": f"{generation:d}", **self._source_names(source)}
         for layer in LAYERS[:-1]:
             concurrently(self.spark, *(partial(self._publish_view, view) for view in layer))
         metric_views = (partial(self._publish_view, view) for view in _METRICS)
-        return concurrently(self.spark, self._publish_table, *metric_views)[0]
+        return concurrently(self.spark, partial(self._publish_table, store), *metric_views)[0]
 
     def _source_names(self, source: str) -> dict[str, str]:
         names, spellings = {}, {}
@@ -120,10 +122,10 @@ class SqlModels:
             query = f"SELECT * EXCEPT (exact_bmi) FROM {self._with_exact_bmi(query)}"
         self.catalog.publish_view(view, query, self._labels(view))
 
-    def _publish_table(self) -> DataFrame:
+    def _publish_table(self, store: Store) -> DataFrame:
         """The ranking reads the filtered rows twice, so they are computed once beforehand."""
         filtered = f"filtered_{uuid.uuid4().hex}"
-        materialize(self.catalog.read("filtered")).createTempView(filtered)
+        store(self.catalog.read("filtered")).createTempView(filtered)
         try:
             rows = self.spark.sql(self._query(TABLE, creatures=self._with_metrics(filtered, _METRICS)))
             return self.catalog.publish_table(TABLE, rows, self._labels(TABLE))

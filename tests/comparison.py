@@ -2,12 +2,14 @@
 
 import io
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.operators.materialize import materialize
@@ -60,6 +62,20 @@ def largest_task_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [_sort_key(value, digits) for digits in (9, 17) for value in row])

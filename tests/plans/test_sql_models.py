@@ -8,7 +8,7 @@ from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
 from tests.builders import add_creatures, creature, creatures_frame, sized
-from tests.comparison import assert_same_rows, largest_task_share, plan_of, rows_of, stored
+from tests.comparison import assert_same_rows, largest_task_share, plan_of, rows_of, shuffled_rows, stored
 
 
 def test_the_metric_views_agree_with_the_table(spark, odd_source, target):
@@ -82,3 +82,17 @@ def test_an_edit_reaches_the_trial_table_also_with_a_hot_id(spark_at_scale, inbo
     assert rows_of(preview_model_edit(spark_at_scale, source, target.uri, edits=edits)) == changes
     live = Namespace(target)
     assert set(rows_of(live.read("bmi"))) == set(rows_of(live.read(TABLE), "id", "bmi")) == {(1, 10), (2, 20)}
+
+
+def test_a_preview_of_edited_metrics_joins_the_sources_once(spark, inbox):
+    source = add_creatures(inbox, [creature(1), *(creature(id, gen=2) for id in range(2, 2000))])
+    one_build = shuffled_rows(spark, lambda: publish_sql_profile(spark, source))
+    assert shuffled_rows(spark, lambda: preview_model_edit(spark, source).collect()) < 1.5 * one_build
+
+
+def test_an_edit_before_the_join_reaches_only_the_trial_table(spark, inbox, target):
+    source = add_creatures(inbox, [creature(1), creature(1), creature(2, egg_steps=None), creature(None)])
+    doubled = "SELECT id, capturing_rate, gender_male_ratio, 2 * egg_steps AS egg_steps, egg_cycles FROM ${raw_repro}"
+    changes = preview_model_edit(spark, source, target.uri, edits={"repro": doubled})
+    assert rows_of(changes) == [(1, "egg_hatch_time", 52, 103), (1, "egg_steps", 5120, 10240)]
+    assert rows_of(stored(target, TABLE), "id", "egg_steps") == [*[(1, 5120)] * 8, (2, None)]
