@@ -29,6 +29,15 @@ def test_reading_few_columns_of_the_joined_view_broadcasts_no_source(spark, inbo
     assert "BroadcastHashJoin [id#" not in plan_of(ids) and "SortMergeJoin [id#" in plan_of(ids)
 
 
+def test_other_generations_are_dropped_at_the_scan_but_still_counted(any_spark, inbox, target):
+    rows = [creature(1), creature(2, gen=2), creature(3, gen=None), creature(None), creature(4), creature(4, gen=2)]
+    metadata = model_build_metadata(any_spark, add_creatures(inbox, rows), target.uri)
+    counts = dict(rows_of(metadata, "model_name", "row_count"))
+    assert [counts[model] for model in ("base", "joined", "filtered", TABLE)] == [6, 11, 5, 5]
+    with session_settings(target.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(gen,1)" in plan_of(Namespace(target).read("filtered"))
+
+
 def test_sources_in_a_namespace_may_keep_their_delivered_column_names(spark, target):
     raw, rows = Namespace(target / "raw"), creatures_frame(spark, [creature(1, sp_attack=65)])
     for table in REFRESH_SOURCES:
