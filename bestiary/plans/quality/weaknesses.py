Shuffle each row once in mislabelled_column_scan

Symptom: mislabelled_column_scan wrote and read 112 MB of shuffle for 0.03 GB of input.
Evidence: Rows were split by value before any shuffle, so 1.0 million became 4.9 million. Those were shuffled to be counted and again to be joined.
Fix: Rows are joined on id and split afterwards. A count of the ids finds those with many rows, which are still counted by value, so that their pairs are never formed. These ids are broadcast only if they measure small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 368 -> 208 s, shuffle 1.14 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 369 -> 202 MB; at 6 GB of input CPU 1270 -> 504 s, shuffle 7.37 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.61 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 369 -> 225 s, shuffle 1.14 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 369 -> 202 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.sql import sql_array, sql_names
 from bestiary.operators.joins import lookup_join, null_safe_join
-from bestiary.operators.materialize import materialize
+from bestiary.operators.keys import count_per_key
+from bestiary.operators.materialize import materialize, measure
 from bestiary.operators.shape import literal_rows
 from bestiary.paths import output_folder
 from bestiary.schemas import BATTLE, BATTLE_WEAKNESSES, CREATURES, FULL_BATTLE, WEAKNESSES, SchemaError
@@ -15,22 +16,18 @@ from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import conform, read_table
 
 _TYPE_PAIR = ("type_1", "type_2")
+# An id with more rows than this in two tables together is crowded. Any other gives at most four pairs for each row.
+_MOST_PAIRED_ROWS = 16
 
 
 def mislabelled_column_scan(spark: SparkSession, source: str) -> DataFrame:
     """For each weakness column of the battle table, find the column of the wide table that it agrees with most.
 
-    Agreement is counted over all pairs of rows that share an id, without forming them: per id and value,
-    it is the rows that hold the value in one column times the rows that hold it in the other.
+    Agreement is counted over all pairs of rows that share an id. Those of an id with many rows are never formed.
     """
-    cut = _holders(read_table(spark, source, BATTLE), BATTLE_WEAKNESSES, "cut")
-    wide = _holders(read_table(spark, source, CREATURES), WEAKNESSES, "wide")
+    cut, wide = read_table(spark, source, BATTLE), read_table(spark, source, CREATURES)
     # Weaknesses follow from the types, so the same two sets of columns meet again and again.
-    meetings = (
-        null_safe_join(cut, wide.hint("merge"), ["id", "value"])
-        .groupBy("cut_columns", "wide_columns")
-        .agg(F.expr("sum(cut_rows * wide_rows) AS pairs"))
-    )
+    meetings = _meetings(cut, wide).groupBy("cut_columns", "wide_columns").agg(F.sum("pairs").alias("pairs"))
     at_least_none = literal_rows(spark, [(0, 0, 0)], "cut_columns int, wide_columns int, pairs bigint")
     matches = ", ".join(f"'{name}', sum(pairs * getbit(wide_columns, {bit}))" for bit, name in enumerate(WEAKNESSES))
     best_first = "struct(-matches[name], name != column_name, name AS name)"
@@ -125,18 +122,56 @@ def usual_values(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     )
 
 
-def _holders(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
-    """How many rows of each id hold a value in exactly a certain set of columns, given as a bit mask.
+def _meetings(cut: DataFrame, wide: DataFrame) -> DataFrame:
+    """Partial counts of the ``pairs`` that hold a value in exactly ``cut_columns`` and ``wide_columns``, two bit masks.
 
-    Every row is also listed once under the null value, with no columns, which is what counts all pairs.
+    A plain join shuffles each row once, but squares the rows of a crowded id. Counting by value forms no pairs, but
+    shuffles each value of a row twice. So it is kept for the crowded ids, unless they are too many to broadcast.
     """
-    # Adding zero turns -0.0 into the 0.0 that it equals.
-    values = f"array_distinct(array(NULL, {', '.join(f'{name} + 0D' for name in columns)}))"
-    mask = " | ".join(f"if({name} = value, {1 << bit}, 0)" for bit, name in enumerate(columns))
+    sizes = count_per_key({"cut_rows": cut, "wide_rows": wide}, "id")
+    crowded = measure(sizes.where(f"id IS NOT NULL AND cut_rows + wide_rows > {_MOST_PAIRED_ROWS}").select("id"))
+    if not crowded.count:
+        return _meetings_by_pair(cut, wide)
+    if not crowded.is_small:
+        return _meetings_by_value(cut, wide)
+    few, many = ([lookup_join(rows, crowded, ["id"], how) for rows in (cut, wide)] for how in ("anti", "semi"))
+    return _meetings_by_pair(*few).unionByName(_meetings_by_value(*many))
+
+
+def _meetings_by_pair(cut: DataFrame, wide: DataFrame) -> DataFrame:
+    sources = [f"wide_{name}" for name in WEAKNESSES]
+    wide = wide.select("id", *WEAKNESSES).toDF("id", *sources)
+    pairs = cut.select("id", *BATTLE_WEAKNESSES).join(wide.hint("merge"), "id")
+    return _with_each_value(pairs, BATTLE_WEAKNESSES).selectExpr(
+        f"{_mask_sql(BATTLE_WEAKNESSES)} AS cut_columns", f"{_mask_sql(sources)} AS wide_columns", "1L AS pairs"
+    )
+
+
+def _meetings_by_value(cut: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per id and value, the pairs are the rows that hold it on one side times the rows that hold it on the other."""
+    cut, wide = _holders(cut, BATTLE_WEAKNESSES, "cut"), _holders(wide, WEAKNESSES, "wide")
+    joined = null_safe_join(cut, wide.hint("merge"), ["id", "value"])
+    return joined.selectExpr("cut_columns", "wide_columns", "cut_rows * wide_rows AS pairs")
+
+
+def _holders(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
+    """How many rows of each id hold a value in exactly a certain set of columns, given as a bit mask."""
     return (
-        rows.where("id IS NOT NULL")
-        .selectExpr("id", *columns, f"explode({values}) AS value")
-        .where("NOT isnan(value)")
-        .groupBy("id", "value", F.expr(f"{mask} AS {side}_columns"))
+        _with_each_value(rows.where("id IS NOT NULL").select("id", *columns), columns)
+        .groupBy("id", "value", F.expr(f"{_mask_sql(columns)} AS {side}_columns"))
         .agg(F.count("*").alias(f"{side}_rows"))
     )
+
+
+def _with_each_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once for every distinct ``value`` in its ``columns``, other than NaN.
+
+    Every row is also listed once under the null value, which no column holds. That is what counts all pairs.
+    """
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = f"array_distinct(array(NULL, {', '.join(f'{name} + 0D' for name in columns)}))"
+    return rows.selectExpr("*", f"explode({values}) AS value").where("NOT isnan(value)")
+
+
+def _mask_sql(columns: Sequence[str]) -> str:
+    return " | ".join(f"if({name} = value, {1 << bit}, 0)" for bit, name in enumerate(columns))
