@@ -25,7 +25,7 @@ from bestiary.operators.skew import find_hot_keys, hot_keys_sql, is_hot_sql, mos
 from bestiary.paths import output_folder
 from bestiary.plans.profile.build import SQL_RULES
 from bestiary.schemas import REFRESH_SOURCES, DeclaredTable
-from bestiary.session import concurrently, hot_key_rows, shuffle_partitions
+from bestiary.session import broadcast_limit, concurrently, hot_key_rows, shuffle_partitions
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
 from bestiary.sources.tables import catalog_name, read_unchecked, stored_names, table_files
@@ -39,6 +39,8 @@ TABLE = "profile"
 METADATA_TABLE = "model_metadata"
 
 _METRICS = LAYERS[-1]
+# What a BMI, its exact form and its rank measure as a row.
+_RANK_ROW_BYTES = 116
 _WITH_PERSONAL_DATA = ("bmi", "bmi_rank", TABLE)
 _METADATA_COLUMNS = (
     "model_name string, ordinal int, column_name string, data_type string, materialized string, row_count bigint"
@@ -92,6 +94,7 @@ class SqlModels:
             "partitions": shuffle_partitions(self.spark),
             "hot_key_rows": hot_key_rows(self.spark),
             "most_hot_keys": most_hot_keys(self.spark),
+            "common_bmis": max(broadcast_limit(self.spark) // _RANK_ROW_BYTES, most_hot_keys(self.spark)),
         }
 
     def build(self, source: str, generation: int, store: Store = materialize) -> DataFrame:

@@ -38,6 +38,17 @@ def test_other_generations_are_dropped_at_the_scan_but_still_counted(any_spark,
         assert "EqualTo(gen,1)" in plan_of(Namespace(target).read("filtered"))
 
 
+def test_only_the_rows_of_rare_bmis_are_shuffled_for_their_rank(spark, inbox, target):
+    weights = [*["500.0"] * 4000, *(f"{kilograms}.0" for kilograms in range(100, 0, -1))]
+    rows = [sized(0, None), *(sized(id, weight) for id, weight in enumerate(weights, start=1)), sized(None, "900.0")]
+    source = add_creatures(inbox, [*rows, *[sized(5000, "0.0")] * 2])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_rows(spark, lambda: publish_sql_profile(spark, source, target.uri))
+    common, rare = [(id, 2) for id in range(1, 4001)], [(id, id + 1) for id in range(4001, 4101)]
+    assert rows_of(stored(target, TABLE), "id", "bmi_rank") == [(0, 1), *common, *rare, *[(5000, 4102)] * 8]
+    assert shuffled < (len(REFRESH_SOURCES) + 0.5) * len(rows)
+
+
 def test_sources_in_a_namespace_may_keep_their_delivered_column_names(spark, target):
     raw, rows = Namespace(target / "raw"), creatures_frame(spark, [creature(1, sp_attack=65)])
     for table in REFRESH_SOURCES:
