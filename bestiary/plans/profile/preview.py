Compare the preview's tables in one shuffle by id

Symptom: preview_model_edit still wrote 102 MB of shuffle and read 108 MB for 0.02 GB of input, with a draft of the rank model that shuffles as much as the present one.
Evidence: The comparison split 236,920 rows into about 700,000 cells and shuffled those twice, some 10 MB each time.
Fix: One pre-aggregated shuffle by id settles every id whose rows are alike on each side. Only the other ids are still compared value by value.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 651 -> 655 s, shuffle 2.35 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 239 MB; at 6 GB of input CPU 1733 -> 1395 s, shuffle 13.83 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.47 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 872 -> 239 MB; with hot keys, at 1 GB of input CPU 626 -> 572 s, shuffle 2.35 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 239 MB.

@@ -1,6 +1,6 @@
 """Trying out an edit to the SQL models before it goes live."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from pyspark.sql.types import NumericType, StructField
 
 from bestiary.functions.metrics import exact_bmi_sql
 from bestiary.functions.sql import sql_name, sql_text
+from bestiary.operators.joins import lookup_join
+from bestiary.operators.keys import one_row_per_key
 from bestiary.operators.materialize import materialize, shared_store
-from bestiary.operators.shape import stack, with_plain_names
+from bestiary.operators.shape import project, stack, with_plain_names
 from bestiary.paths import output_folder
 from bestiary.plans.profile.sql_models import ROW_MODELS, TABLE, SqlModels
 from bestiary.session import concurrently
@@ -56,22 +58,52 @@ def preview_model_edit(
 
 
 def _differences(live: DataFrame, trial: DataFrame) -> DataFrame:
-    """A checksum of each column comes first, so that only the columns that differ somewhere are shuffled."""
+    """A checksum of each column comes first, so that only the columns that differ somewhere are shuffled.
+
+    One shuffle by id settles every id whose rows are alike on each side. Only the others are compared value by value.
+    """
     both = stack([live.withColumn("_is_live", F.lit(True)), trial.withColumn("_is_live", F.lit(False))])
     fields = both.drop("_is_live").schema
-    texts = {field.name: f"to_json(array({sql_name(field.name)}))" for field in fields}
-    balances = [f"sum(cast(xxhash64(id, {text}) AS decimal(20)) * if(_is_live, 1, -1))" for text in texts.values()]
+    texts = map(_json_sql, fields)
+    balances = [f"sum(cast(xxhash64(id, {text}) AS decimal(20)) * if(_is_live, 1, -1))" for text in texts]
     unequal = [field for field, balance in zip(fields, both.selectExpr(balances).first(), strict=True) if balance]
 
+    compared = unequal or [fields["id"]]
+    both = project(both, ["id", "_is_live", *(field.name for field in compared if field.name != "id")])
+    values = [f"{_comparable_sql(field)} AS value_{place}" for place, field in enumerate(compared)]
+    sides = {"live": both.where("_is_live"), "trial": both.where("NOT _is_live")}
+    per_id = materialize(one_row_per_key({side: rows.selectExpr("id", *values) for side, rows in sides.items()}, "id"))
+    varies = F.col("live_varies") | F.col("trial_varies")
+    varying = lookup_join(both, per_id.where(varies).select("id"), ["id"], "semi")
+    return _row_differences(per_id.where(~varies), compared).unionByName(_set_differences(varying, compared))
+
+
+def _row_differences(per_id: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Compare each id's one ``live`` row with its one ``trial`` row. Either may be missing."""
+
+    def change(place: int, field: StructField) -> str:
+        live, trial = f"live.value_{place}", f"trial.value_{place}"
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        numbers = [f"double({value if _is_number(field) else 'NULL'}) + 0D" for value in (live, trial)]
+        return f"""struct({sql_text(field.name)} AS column_name,
+            {numbers[0]} AS live_value, {numbers[1]} AS trial_value,
+            live IS NULL OR trial IS NULL OR NOT {live} <=> {trial} AS differs)"""
+
+    changes = ", ".join(change(place, field) for place, field in enumerate(fields))
+    return per_id.selectExpr("id", f"inline(array({changes}))").where("differs").drop("differs")
+
+
+def _set_differences(both: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Compare each id's set of live values with its set of trial values, column by column."""
+
     def cell(field: StructField) -> str:
-        is_number = isinstance(field.dataType, NumericType)
-        number = f"double({sql_name(field.name) if is_number else 'NULL'})"
+        number = f"double({sql_name(field.name) if _is_number(field) else 'NULL'})"
         # A double says it all, and as a grouping key it makes zero equal to minus zero.
-        text = "string(NULL)" if field.dataType.typeName() == "double" else texts[field.name]
+        text = "string(NULL)" if field.dataType.typeName() == "double" else _json_sql(field)
         return f"struct({sql_text(field.name)} AS column_name, {text} AS text, {number} AS number)"
 
     return (
-        both.selectExpr("id", "_is_live", f"inline(array({', '.join(map(cell, unequal or [fields['id']]))}))")
+        both.selectExpr("id", "_is_live", f"inline(array({', '.join(map(cell, fields))}))")
         .groupBy("id", "column_name", "text", "number")
         .agg(F.bool_or("_is_live").alias("in_live"), F.bool_or(~F.col("_is_live")).alias("in_trial"))
         .groupBy("id", "column_name")
@@ -83,3 +115,16 @@ def _differences(live: DataFrame, trial: DataFrame) -> DataFrame:
         .where("differs")
         .drop("differs")
     )
+
+
+def _is_number(field: StructField) -> bool:
+    return isinstance(field.dataType, NumericType)
+
+
+def _json_sql(field: StructField) -> str:
+    return f"to_json(array({sql_name(field.name)}))"
+
+
+def _comparable_sql(field: StructField) -> str:
+    """A number as it is, and anything else as text, since not every type can be compared."""
+    return sql_name(field.name) if _is_number(field) else _json_sql(field)

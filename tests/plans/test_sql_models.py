@@ -1,13 +1,13 @@
 import pytest
 
 from bestiary.operators.shape import rename
-from bestiary.plans.profile.preview import preview_model_edit
+from bestiary.plans.profile.preview import _differences, preview_model_edit
 from bestiary.plans.profile.sql_models import METADATA_TABLE, TABLE, VIEWS, model_build_metadata, publish_sql_profile
 from bestiary.schemas import HEADER_NAMES, REFRESH_SOURCES
 from bestiary.session import HOT_KEY_ROWS_SETTING, session_settings
 from bestiary.sinks.catalog import Labels, Namespace
 from bestiary.sinks.versioned import VersionedTable
-from tests.builders import add_creatures, creature, creatures_frame, sized
+from tests.builders import add_creatures, creature, creatures_frame, frame, sized
 from tests.comparison import assert_same_rows, largest_task_share, plan_of, rows_of, shuffled_rows, stored
 
 
@@ -116,3 +116,39 @@ def test_an_edit_before_the_join_reaches_only_the_trial_table(spark, inbox, targ
     changes = preview_model_edit(spark, source, target.uri, edits={"repro": doubled})
     assert rows_of(changes) == [(1, "egg_hatch_time", 52, 103), (1, "egg_steps", 5120, 10240)]
     assert rows_of(stored(target, TABLE), "id", "egg_steps") == [*[(1, 5120)] * 8, (2, None)]
+
+
+def test_the_comparison_shuffles_a_row_once_however_many_columns_differ(spark):
+    ids = spark.range(1000, numPartitions=2)
+    live, trial = (ids.selectExpr("id", *(f"id + {by} AS {name}" for name in "abc")) for by in (0, 1))
+    # Each task also sends one row of checksums.
+    assert shuffled_rows(spark, lambda: _differences(live, trial).collect()) == 2 * (1000 + 2)
+
+
+def test_the_comparison_goes_by_sets_of_values_also_for_null_repeated_and_missing_ids(any_spark):
+    nan, large, columns = float("nan"), 2**53, "id bigint, x double, n bigint, `a.b` string"
+    rows_by_id = {
+        None: ([(1.0, 1, "a")], [(2.0, 1, "a")]),
+        1: ([(nan, large, None)], [(nan, large + 1, "null")]),
+        2: ([(0.0, None, "a")] * 2, [(-0.0, None, "a")]),
+        3: ([(None, None, None)], []),
+        4: ([(1.0, 1, "a"), (2.0, 2, "b")], [(1.0, 2, "b"), (2.0, 1, "a")]),
+        5: ([(1.0, 1, "a"), (2.0, 1, "a"), (3.0, None, "a")], [(1.0, 1, "a"), (3.0, 1, "a")]),
+        6: ([(None, 1, "a")], [(0.0, 1, "a")]),
+    }
+    live, trial = (
+        frame(any_spark, [(id, *row) for id, rows in rows_by_id.items() for row in rows[side]], columns)
+        for side in (0, 1)
+    )
+    assert rows_of(_differences(live, trial)) == [
+        (None, "x", 1, 2),
+        (1, "a.b", None, None),
+        (1, "n", large, large),
+        (3, "a.b", None, None),
+        (3, "id", 3, None),
+        (3, "n", None, None),
+        (3, "x", None, None),
+        (5, "n", 1, 1),
+        (5, "x", 3, 3),
+        (6, "x", None, 0),
+    ]
